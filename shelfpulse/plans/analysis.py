@@ -1,10 +1,7 @@
 """Jobs that start from the typed weekly table instead of raw exports."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from shelfpulse.concurrency import run_together
 from shelfpulse.frames import aggregate, project
 from shelfpulse.metrics import WEEK
 from shelfpulse.operators import summaries
@@ -18,8 +15,8 @@ from shelfpulse.operators.temporal import add_row_changes
 from shelfpulse.plans.sections import ISSUE_COLUMNS, run_stamp
 from shelfpulse.rules import DEFAULT_RULES, Rules
 from shelfpulse.sinks.editions import Editions, periods_of
+from shelfpulse.sinks.files import write_tables
 from shelfpulse.sinks.reports import label_weeks, publish_reports
-from shelfpulse.workspace import stage
 
 
 def analyze_performance(
@@ -27,7 +24,7 @@ def analyze_performance(
 ) -> dict[str, DataFrame]:
     """Write rated and flagged rows, and each week's findings, statistics and status counts."""
     products = weekly.where("asin IS NOT NULL")
-    return _write_tables(
+    return write_tables(
         folder,
         detail=add_quality_flag(add_anomaly_flags(add_statuses(weekly, rules), rules)),
         quality_findings=quality_findings(weekly),
@@ -41,7 +38,7 @@ def summarize_weeks(
 ) -> dict[str, DataFrame]:
     """Write each week's executive ``summary`` together with its ``top_issues``."""
     best = top_issues(detect_issues(add_row_changes(products), rules), rules)
-    return _write_tables(
+    return write_tables(
         folder,
         summary=summaries.executive_summary(products, rules),
         top_issues=add_commentary(best).selectExpr(*WEEK, *ISSUE_COLUMNS),
@@ -63,9 +60,3 @@ def publish_weeks(products: DataFrame, reports: Editions, rules: Rules = DEFAULT
     run_log = project(summary, *report, "rows_processed", **run_stamp(rules))
     parts = {"detail": detail, "summary": summary, "run_log": run_log}
     publish_reports(reports, parts, periods_of(label_weeks(products)))
-
-
-def _write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
-    spark = next(iter(tables.values())).sparkSession
-    writes = (partial(stage, table, f"{folder}/{name}") for name, table in tables.items())
-    return dict(zip(tables, run_together(spark, *writes), strict=True))

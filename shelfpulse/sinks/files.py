@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse import storage
 from shelfpulse.concurrency import run_together
-from shelfpulse.workspace import new_folder
+from shelfpulse.workspace import new_folder, stage
 
 # Standard quoting, with cells written exactly as they are.
 CSV_OPTIONS = {
@@ -25,6 +25,13 @@ def counting(frame: DataFrame) -> tuple[DataFrame, Observation]:
     return frame.observe(tally, F.expr("count(*) AS rows")), tally
 
 
+def write_tables(folder: str, /, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write each table as Parquet to ``<folder>/<name>`` and return them as read back."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(stage, table, f"{folder}/{name}") for name, table in tables.items())
+    return dict(zip(tables, run_together(spark, *writes), strict=True))
+
+
 def write_csv(frame: DataFrame, path: str) -> int:
     """Write a new folder of headed CSV files and return the number of rows."""
     counted, tally = counting(frame)

@@ -5,8 +5,9 @@ import pytest
 
 from shelfpulse.session import build_session
 from shelfpulse.sizing import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, SMALL_INPUT_BYTES
+from shelfpulse.sources.tables import SCHEMAS
 from tests.awkward_data import write_awkward_tables
-from tests.support import settings
+from tests.support import settings, write_table
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,14 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in SCHEMAS:
+        write_table(folder, table, [])
+    return str(folder)
+
+
 @pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     """Realistic tables, and tiny ones that are full of edge cases."""
