@@ -1,4 +1,4 @@
-"""Entry point for ``python -m shelfpulse`` and for ``spark-submit``."""
+"""Entry point for ``python -m shelfpulse``."""
 
 import sys
 

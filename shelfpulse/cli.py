@@ -4,7 +4,6 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import cached_property
 from pathlib import Path
 
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse import storage
 from shelfpulse.frames import MissingColumns
+from shelfpulse.metrics import reviewed_with
 from shelfpulse.operators import profitability
 from shelfpulse.plans import audits, dimensions
 from shelfpulse.plans.intake import report_rejections
@@ -19,12 +19,12 @@ from shelfpulse.plans.review import ReviewScope, run_review
 from shelfpulse.plans.sales import load_sales
 from shelfpulse.plans.transform import ReviewContext
 from shelfpulse.plans.workbooks import deliver_workbooks
-from shelfpulse.rules import InvalidRule, Rules
+from shelfpulse.rules import Rules
 from shelfpulse.session import build_session
 from shelfpulse.sinks.files import write_tables
 from shelfpulse.sinks.history import read_history, write_compacted
 from shelfpulse.sources import selection
-from shelfpulse.sources.dropzone import read_folder, watch_folder
+from shelfpulse.sources.folders import read_folder, watch_folder
 from shelfpulse.sources.sheets import read_sheets
 from shelfpulse.sources.tables import conform, empty_table
 from shelfpulse.sources.vocabulary import DEFAULT_METRIC_ALIASES
@@ -43,6 +43,7 @@ class Run:
         settings = json.loads(Path(options.settings).read_text("utf-8")) if options.settings else {}
         self.rules = Rules.from_settings(settings)
         self.aliases = DEFAULT_METRIC_ALIASES | settings.get("metric_aliases", {})
+        self.metrics = reviewed_with(self.aliases.values())
         self.read = read_all_formats if options.read_workbooks else read_sheets
 
     @cached_property
@@ -72,11 +73,16 @@ class Run:
 
     def review_context(self, history: DataFrame) -> ReviewContext:
         lines = self.vendor_lines(self.options.vendor_map)
-        context = ReviewContext(
-            self.watch_lists, conform(lines, "vendor_map"), history, self.aliases, self.rules
-        )
         products = conform(lines, "vendor_products").where("asin IS NOT NULL")
-        return context if products.isEmpty() else replace(context, vendor_products=products)
+        return ReviewContext(
+            watch_lists=self.watch_lists,
+            vendor_map=conform(lines, "vendor_map"),
+            history=history,
+            aliases=self.aliases,
+            rules=self.rules,
+            vendor_products=None if products.isEmpty() else products,
+            metrics=self.metrics,
+        )
 
 
 def review(run: Run) -> bool:
@@ -93,7 +99,7 @@ def review(run: Run) -> bool:
     )
     if options.write_workbooks:
         folder = new_folder(run.spark, "workbooks", finished.reports.folder)
-        deliver_workbooks(finished, folder)
+        deliver_workbooks(finished, folder, run.metrics)
         log.info("wrote workbooks to %s", folder)
     return bool(finished.weeks)
 
@@ -149,9 +155,13 @@ def refresh_vendors(run: Run) -> bool:
     """Add the vendor codes in file names to the vendor map, a CSV file at --output."""
     options = run.options
     existing = options.output if storage.exists(run.spark, options.output) else None
-    vendor_map = conform(run.vendor_lines(options.vendor_map or existing), "vendor_map")
-    keep_names = not options.discard_names
-    dimensions.refresh_vendor_map(run.files, run.watch_lists, vendor_map, options.output, keep_names)
+    replaced = run.vendor_lines(existing)
+    if not replaced.where("asin IS NOT NULL").isEmpty():
+        raise FileExistsError(f"{options.output} assigns products, which a refresh would drop")
+    lines = run.vendor_lines(options.vendor_map) if options.vendor_map else replaced
+    dimensions.refresh_vendor_map(
+        run.files, run.watch_lists, lines, options.output, keep_names=not options.discard_names
+    )
     return True
 
 
@@ -211,7 +221,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        return 0 if options.action(Run(options)) else 1
-    except (InvalidRule, MissingColumns) as error:
+        run = Run(options)
+    except (OSError, ValueError) as error:
+        log.error("bad settings: %s", error)
+        return 2
+    try:
+        return 0 if options.action(run) else 1
+    except (FileExistsError, MissingColumns) as error:
         log.error("%s", error)
         return 2

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.sql import commas, record
@@ -49,6 +49,12 @@ def aggregate(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> Data
     return frame.groupBy(*keys).agg(*map(F.expr, _named(measures)))
 
 
+def observed(frame: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:
+    """The table, and aggregates over it that its first action fills in at no extra cost."""
+    observation = Observation()
+    return frame.observe(observation, *map(F.expr, _named(measures))), observation
+
+
 def stack(frame: DataFrame, kept: Sequence[str], rows: Iterable[Mapping[str, object]]) -> DataFrame:
     """Turn each row into several, one for each mapping of column names to expressions."""
     return frame.selectExpr(*kept, f"inline(array({commas(record(**row) for row in rows)}))")

@@ -80,6 +80,13 @@ def decode_header(header: str) -> str:
     return let(f"if(_period = '', {other}, {metric})", _period=extract(header, _PERIOD))
 
 
+def header_form(decoded: str) -> str:
+    """Which form a header has, such as ``currency_week``, ``plain_t12m`` or ``static``."""
+    unit = translated(f"{decoded}.unit", {"$": "currency", "%": "percent", "units": "units"})
+    prefix = f"if({decoded}.period IS NULL, NULL, coalesce({unit}, 'plain'))"
+    return f"concat_ws('_', {prefix}, {decoded}.period_type)"
+
+
 def period_label(decoded: str) -> str:
     """The period in one spelling: ``Week 49``, ``T12M``, ``Nov 2026``, ``Q4`` or the range."""
     kind, period = f"{decoded}.period_type", f"{decoded}.period"

@@ -23,6 +23,10 @@ class Metric:
     short_name: str | None = None
     delivered_change: str | None = None
 
+    def __post_init__(self) -> None:
+        if not (self.name.isascii() and self.name.isidentifier()):
+            raise ValueError(f"a metric's name must be usable as a column name: {self.name!r}")
+
     @property
     def column(self) -> str:
         return self.name.lower()
@@ -66,6 +70,14 @@ REVIEWED = (*CRITICAL, MARGIN, CONTRIBUTION_MARGIN, FILL_RATE, CONFIRMATION_RATE
 ARCHIVED = (*CRITICAL, MARGIN, CONTRIBUTION_MARGIN, FILL_RATE, OUT_OF_STOCK)
 
 
+def reviewed_with(names: Iterable[str]) -> tuple[Metric, ...]:
+    """The reviewed metrics, followed by the other ``names`` for reports to carry along."""
+    by_column = {metric.column: metric for metric in REVIEWED}
+    for name in names:
+        by_column.setdefault(name.lower(), Metric(name))
+    return tuple(by_column.values())
+
+
 def present(frame: DataFrame, metrics: Iterable[Metric]) -> list[Metric]:
     """Those of ``metrics`` that a table has; operators skip the others."""
     columns = set(frame.columns)

@@ -25,7 +25,9 @@ def infer_week_year(weekly: DataFrame, base_year: int, by: str = "source_file")
 
     A delivery with weeks from 52 and up to 2 runs over New Year, so the latter lie a year later.
     """
-    deliveries = aggregate(weekly, [by], _crosses="min(week_number) <= 2 AND max(week_number) >= 52")
+    deliveries = aggregate(
+        weekly, [by], _crosses="min(week_number) <= 2 AND max(week_number) >= 52"
+    )
     year = f"{base_year:d} + if(_crosses AND week_number <= 2, 1, 0)"
     return derive(attach(weekly, deliveries, [by]), week_year=year).drop("_crosses")
 

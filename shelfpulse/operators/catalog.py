@@ -45,7 +45,9 @@ def cross_reference(frame: DataFrame, watch_lists: DataFrame) -> DataFrame:
         project(frame, "asin", in_data="true"), project(watch_lists, "asin", in_data="false")
     )
     status = case(
-        ("bool_and(in_data)", "'orphaned'"), ("bool_or(in_data)", "'matched'"), otherwise="'missing'"
+        ("bool_and(in_data)", "'orphaned'"),
+        ("bool_or(in_data)", "'matched'"),
+        otherwise="'missing'",
     )
     return aggregate(mentions.where(_HAS_ID), ["asin"], status=status)
 
@@ -129,7 +131,9 @@ def unmatched_samples(matches: DataFrame, watch_lists: DataFrame, size: int = 20
 
 
 def _match_counts(matches: DataFrame) -> DataFrame:
-    counts = aggregate(matches, ["file_path"], products="count(asin)", matched="count_if(is_listed)")
+    counts = aggregate(
+        matches, ["file_path"], products="count(asin)", matched="count_if(is_listed)"
+    )
     return derive(counts, match_percentage=f"coalesce({percent('matched', 'products')}, 0D)")
 
 

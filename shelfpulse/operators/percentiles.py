@@ -1,22 +1,23 @@
 """Exact percentiles per group, for groups of any size.
 
-Spark's ``percentile`` holds a whole group in the memory of one task. That is done here only
-for groups known to be small. Otherwise each wanted rank is cornered with histograms, which
-aggregate map-side, until the values around it are few enough to sort.
+Spark's ``percentile`` holds a whole group in the memory of one task. That is done here only for
+groups known to be small. Otherwise a histogram locates the wanted ranks, and only the buckets
+that hold one are refined, down to single values. Two scans usually suffice.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.frames import aggregate, derive, project, stack
+from shelfpulse.frames import aggregate, derive, project, stack, union_sources
 from shelfpulse.functions.arithmetic import interpolate, percentile_of, percentile_ranks
 from shelfpulse.functions.sql import commas
+from shelfpulse.operators.histograms import equal_parts, histogram, magnitude, refine
 from shelfpulse.operators.series import window
 from shelfpulse.sizing import MAX_GROUP_ROWS, attach, groups_fit_a_task
-from shelfpulse.workspace import checkpoint
+from shelfpulse.workspace import measured_checkpoint
 
-_BUCKETS = 2048
+_PARTS = 2048
 
 
 def group_statistics(
@@ -26,129 +27,77 @@ def group_statistics(
     levels: Sequence[int],
     measures: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """One row per group with ``<column>_p<level>`` and any other aggregates in ``measures``.
+    """Per group, ``<column>_p<level>`` and any other aggregates in ``measures``.
 
     Levels are whole percents. Percentiles ignore nulls and interpolate linearly at
-    ``level / 100 * (n - 1)``.
+    ``level / 100 * (n - 1)``. Without ``measures``, a group that has no values may be absent.
     """
     measures = dict(measures or {})
-    if groups_fit_a_task(frame, keys):
-        ordered = {f"_sorted_{column}": f"sort_array(collect_list({column}))" for column in columns}
-        percentiles = {
-            f"{column}_p{level}": percentile_of(f"_sorted_{column}", level)
-            for column in columns
-            for level in levels
-        }
-        groups = aggregate(frame, keys, **measures, **ordered)
-        return project(groups, *keys, *measures, **percentiles)
-
-    extents = {
-        f"_extent_{column}": f"array(min(double({column})), max(double({column})))"
-        for column in columns
-    }
-    counts = {f"_count_{column}": f"count({column})" for column in columns}
-    groups = checkpoint(aggregate(frame, keys, **measures, **extents, **counts))
-    percentiles = _distributed_percentiles(frame, groups, keys, columns, levels)
-    return attach(groups.drop(*extents, *counts), percentiles, keys)
-
-
-def _distributed_percentiles(
-    frame: DataFrame,
-    groups: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    levels: Sequence[int],
+    if not groups_fit_a_task(frame, keys):
+        percentiles = _select_by_rank(frame, keys, columns, levels)
+        if not measures:
+            return percentiles
+        return attach(aggregate(frame, keys, **measures), percentiles, keys)
+    ordered = {f"_sorted_{column}": f"sort_array(collect_list({column}))" for column in columns}
+    picks = {f"{c}_p{n}": percentile_of(f"_sorted_{c}", n) for c in columns for n in levels}
+    return project(aggregate(frame, keys, **measures, **ordered), *keys, *measures, **picks)
+
+
+def _select_by_rank(
+    frame: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Sequence[int]
 ) -> DataFrame:
-    """Select by rank.
-
-    A search looks for the value at ``_rank`` and knows that it lies between ``_low`` and
-    ``_high``, a span that holds ``_inside`` values and has ``_below`` values under it.
-    """
     series = (*keys, "_column")
     values = stack(
-        frame, keys, ({"_column": i, "_value": f"double({c}) + 0D"} for i, c in enumerate(columns))
+        frame, keys, ({"_column": i, "_value": f"double({c})"} for i, c in enumerate(columns))
     ).where("_value IS NOT NULL")
-    searches = _first_searches(groups, keys, columns, levels)
-    too_wide = f"_inside > {MAX_GROUP_ROWS.of(frame)} AND _low < _high"
-    while not searches.where(too_wide).isEmpty():
-        narrowed = _narrow(values, searches.where(too_wide), series)
-        searches = checkpoint(searches.where(f"NOT ({too_wide})").unionByName(narrowed))
-
-    span = (*series, "_low", "_high")
-    remaining = _values_in_spans(values, searches.where("_low < _high"), series)
-    ordered = aggregate(remaining, span, _sorted="sort_array(collect_list(_value))")
-    found = derive(
-        _join_spans(searches, ordered, span),
-        _value="coalesce(get(_sorted, int(_rank - _below)), _low)",
-    )
-    percentiles = aggregate(
-        found,
-        (*series, "_count", "_level"),
-        _value=interpolate("min(_value)", "max(_value)", "_count", "_level"),
-    )
-    return aggregate(
-        percentiles,
-        keys,
-        **{
-            f"{column}_p{level}": f"max(_value) FILTER (WHERE _column = {i} AND _level = {level})"
-            for i, column in enumerate(columns)
-            for level in levels
-        },
+    found = project(
+        _buckets_at_ranks(values, series, levels), "*", _level=f"explode(array({commas(levels)}))"
     )
+    lower, upper = (_holds(rank) for rank in percentile_ranks("_count", "_level"))
 
+    def percentile(place: int, level: int) -> str:
+        own = f"FILTER (WHERE _column = {place} AND _level = {level})"
+        return interpolate(f"min(_low) {own}", f"max(_low) {own}", f"max(_count) {own}", level)
 
-def _first_searches(
-    groups: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Sequence[int]
-) -> DataFrame:
-    wanted = stack(
-        groups,
+    return aggregate(
+        found.where(f"{lower} OR {upper}"),
         keys,
-        (
-            {
-                "_column": i,
-                "_level": level,
-                "_count": f"_count_{column}",
-                "_low": f"_extent_{column}[0] + 0D",
-                "_high": f"_extent_{column}[1] + 0D",
-            }
-            for i, column in enumerate(columns)
-            for level in levels
-        ),
-    ).where("_count > 0")
-    ranks = f"explode(array_distinct(array({commas(percentile_ranks('_count', '_level'))})))"
-    return project(wanted, "*", _rank=ranks, _below="0L", _inside="_count")
-
-
-def _narrow(values: DataFrame, searches: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Shrink each search to the histogram bucket that holds its rank.
-
-    The two ends of a span never share a bucket, so every pass makes progress.
-    """
-    span = (*series, "_low", "_high")
-    bucketed = derive(
-        _values_in_spans(values, searches, series),
-        _bucket=f"width_bucket(_value, _low, _high, {_BUCKETS})",
+        **{f"{c}_p{n}": percentile(place, n) for place, c in enumerate(columns) for n in levels},
     )
-    histogram = derive(
-        aggregate(
-            bucketed, (*span, "_bucket"), _size="count(*)", _from="min(_value)", _to="max(_value)"
-        ),
-        _earlier=f"sum(_size) OVER ({window(span, ['_from'])}) - _size",
-    )
-    hits = _join_spans(searches, histogram, span).where(
-        "_rank - _below BETWEEN _earlier AND _earlier + _size - 1"
-    )
-    moved = derive(hits, _low="_from", _high="_to", _below="_below + _earlier", _inside="_size")
-    return moved.selectExpr(*searches.columns)
 
 
-def _values_in_spans(values: DataFrame, searches: DataFrame, series: Sequence[str]) -> DataFrame:
-    spans = searches.selectExpr(*series, "_low", "_high").distinct()
-    return attach(values, spans, series, "inner").where("_value BETWEEN _low AND _high")
+def _buckets_at_ranks(values: DataFrame, series: Sequence[str], levels: Sequence[int]) -> DataFrame:
+    """The single-valued buckets that hold a wanted rank.
 
-
-def _join_spans(searches: DataFrame, other: DataFrame, span: Sequence[str]) -> DataFrame:
-    """A shuffle join on the span, packed in a struct so that null group keys match."""
-    packed = f"struct({commas(span)})"
-    other = derive(other, _span=packed).drop(*span).hint("merge")
-    return derive(searches, _span=packed).join(other, "_span", "left").drop("_span")
+    Each knows the ``_count`` of its series and how many of those values lie ``_below`` it.
+    """
+    ranks = (rank for level in levels for rank in percentile_ranks("_count", level))
+    is_wanted = " OR ".join(_holds(rank) for rank in ranks)
+    is_open, is_sortable = "_low < _high", f"_size <= {MAX_GROUP_ROWS.of(values)}"
+    buckets = derive(
+        histogram(values, series, magnitude("_value")),
+        _count=f"sum(_size) OVER (PARTITION BY {commas(series)})",
+        _below=f"sum(_size) OVER ({window(series, ['_low'])}) - _size",
+    ).where(is_wanted)
+    while True:
+        buckets, left = measured_checkpoint(
+            buckets, open=f"count_if({is_open})", large=f"count_if({is_open} AND NOT {is_sortable})"
+        )
+        finer = refine(
+            values,
+            buckets.where(is_open),
+            left["open"],
+            series,
+            bucket=f"if({is_sortable}, _value, {equal_parts(_PARTS)})",
+            _count="max(_count)",
+            _below="max(_below)",
+        )
+        within = f"sum(_size) OVER ({window((*series, '_from'), ['_low'])}) - _size"
+        narrowed = derive(finer, _below=f"_below + {within}").where(is_wanted).drop("_from")
+        buckets = union_sources(buckets.where(f"NOT {is_open}"), narrowed)
+        if not left["large"]:
+            return buckets
+
+
+def _holds(rank: str) -> str:
+    return f"{rank} - _below BETWEEN 0 AND _size - 1"

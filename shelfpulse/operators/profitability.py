@@ -151,7 +151,9 @@ def active_products(
     weeks = aggregate(
         sold, FISCAL_PERIODS, lines="count(*)", sketch=f"theta_sketch_agg(asin, {precision:d})"
     )
-    grains = {"week": "fiscal_week", "month": "fiscal_month", "quarter": "fiscal_quarter", "year": 1}
+    grains = {
+        "week": "fiscal_week", "month": "fiscal_month", "quarter": "fiscal_quarter", "year": 1
+    }
     periods = stack(
         weeks,
         ("fiscal_year", "lines", "sketch"),

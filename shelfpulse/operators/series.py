@@ -117,7 +117,9 @@ def _cut_hot_keys(frame: DataFrame, series: Series) -> DataFrame | None:
     fraction = min(1.0, _SAMPLES_PER_BLOCK / limit)
     key = f"xxhash64({commas(series.keys)})"
     sample = project(frame, key=key, id=series.row_id).sample(fraction, seed=0)
-    sizes = aggregate(sample, ["key"], rows=f"count(*) / {fraction}D", low="min(id)", high="max(id)")
+    sizes = aggregate(
+        sample, ["key"], rows=f"count(*) / {fraction}D", low="min(id)", high="max(id)"
+    )
     hot = sizes.where(f"rows > {limit}").orderBy(F.desc("rows")).take(_MAX_HOT_KEYS)
     if not hot:
         return None

@@ -222,7 +222,9 @@ def _compare_periods(
             for metric, (amount, count) in parts.items()
         }
         frame = project(frame, "*", **values)
-        frame = project(frame, "*", **{f"_before{v}": f"last({v}) OVER ({earlier})" for v in values})
+        frame = project(
+            frame, "*", **{f"_before{v}": f"last({v}) OVER ({earlier})" for v in values}
+        )
         for value in values:
             pair = (value, f"_before{value}")
             settled = (denoised(v) if digits is None else rounded(v, digits) for v in pair)

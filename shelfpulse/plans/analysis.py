@@ -7,7 +7,7 @@ from shelfpulse.metrics import WEEK
 from shelfpulse.operators import summaries
 from shelfpulse.operators.anomalies import add_anomaly_flags
 from shelfpulse.operators.commentary import add_commentary
-from shelfpulse.operators.issues import detect_issues, top_issues
+from shelfpulse.operators.issues import top_issues
 from shelfpulse.operators.quality import add_quality_flag, quality_findings
 from shelfpulse.operators.statistics import summary_statistics
 from shelfpulse.operators.status import add_statuses, status_counts
@@ -37,7 +37,7 @@ def summarize_weeks(
     products: DataFrame, folder: str, rules: Rules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
     """Write each week's executive ``summary`` together with its ``top_issues``."""
-    best = top_issues(detect_issues(add_row_changes(products), rules), rules)
+    best = top_issues(add_row_changes(products), rules)
     return write_tables(
         folder,
         summary=summaries.executive_summary(products, rules),

@@ -1,4 +1,4 @@
-"""Audits of a drop zone. Each writes headed CSV reports to a new folder and returns the main one."""
+"""Audits of a drop zone. Each writes CSV reports to a new folder and returns the main one."""
 
 import logging
 from collections.abc import Mapping

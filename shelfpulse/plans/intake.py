@@ -2,9 +2,9 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from shelfpulse.frames import observed
 from shelfpulse.sinks.files import write_csv
 from shelfpulse.sources.sheets import IS_LOADABLE, manifest, rejections, sheet_cells
 from shelfpulse.workspace import stage
@@ -14,14 +14,13 @@ log = logging.getLogger(__name__)
 
 def account_for_files(sheets: DataFrame, folder: str) -> DataFrame:
     """Write the ``manifest`` of a scan, log its processed and failed files, and return it."""
-    tally = Observation()
-    observed = manifest(sheets).observe(
-        tally,
-        F.expr("count_if(status IN ('loaded', 'empty')) AS processed"),
-        F.expr("count_if(status = 'failed') AS failed"),
-        F.expr("count_if(status = 'unsupported') AS unsupported"),
+    entries, tally = observed(
+        manifest(sheets),
+        processed="count_if(status IN ('loaded', 'empty'))",
+        failed="count_if(status = 'failed')",
+        unsupported="count_if(status = 'unsupported')",
     )
-    stored = stage(observed, f"{folder}/manifest")
+    stored = stage(entries, f"{folder}/manifest")
     log.log(
         logging.WARNING if tally.get["failed"] else logging.INFO,
         "%(processed)d files processed, %(failed)d failed, %(unsupported)d unsupported",

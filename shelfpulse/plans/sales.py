@@ -5,12 +5,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.frames import cached, project, union_sources
+from shelfpulse.frames import cached, observed, project, union_sources
 from shelfpulse.functions.numbers import whole_units
 from shelfpulse.metrics import REVENUE, UNITS, Metric
 from shelfpulse.operators import daily, exports, feeds
 from shelfpulse.plans.intake import account_for_files
-from shelfpulse.sinks.files import counting
 from shelfpulse.sources.sheets import IS_DAILY_REPORT, IS_EXPORT, IS_FEED
 from shelfpulse.sources.tables import SCHEMAS
 from shelfpulse.sources.vocabulary import DEFAULT_FEED_ALIASES, DEFAULT_METRIC_ALIASES, FeedAlias
@@ -75,7 +74,7 @@ def load_sales(
 ) -> DataFrame:
     """Write ``sales`` and a ``manifest`` to a new folder, parsing each file once."""
     with cached(sheets):
-        lines, tally = counting(sales_lines(sheets, metric_aliases, feed_aliases))
+        lines, tally = observed(sales_lines(sheets, metric_aliases, feed_aliases), rows="count(*)")
         sales = stage(lines, f"{folder}/sales")
         account_for_files(sheets, folder)
     log.info("loaded %d sales lines into %s/sales", tally.get["rows"], folder)

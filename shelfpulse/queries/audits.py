@@ -26,9 +26,14 @@ def header_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.selectExpr(*_HEADER, "metric_text", "unit", *period, "is_percentage")
 
 
+def header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole trail of every header: its form, its parts, its metric and its grade."""
+    return headers.header_audit(_loadable(spark, data_dir), inputs.metric_aliases(spark, data_dir))
+
+
 def metric_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header with its canonical metric and how sure that mapping is."""
-    audit = headers.header_audit(_loadable(spark, data_dir), inputs.metric_aliases(spark, data_dir))
+    audit = header_audit(spark, data_dir)
     return audit.selectExpr(*_HEADER, "metric_name", "confidence", "flag_status")
 
 
@@ -42,7 +47,9 @@ def critical_metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def header_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header gate per file and overall, published with the audit of every header."""
     aliases = inputs.metric_aliases(spark, data_dir)
-    return audits.audit_headers(inputs.sheets(spark, data_dir), aliases, new_folder(spark, "headers"))
+    return audits.audit_headers(
+        inputs.sheets(spark, data_dir), aliases, new_folder(spark, "headers")
+    )
 
 
 def required_columns_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +65,9 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, centre, spread, outliers and negatives of each numeric export column."""
-    profile = _profile(spark, data_dir).where("column_type = 'numeric' AND null_count < total_values")
+    profile = _profile(spark, data_dir).where(
+        "column_type = 'numeric' AND null_count < total_values"
+    )
     return profile.selectExpr(*profiling.COLUMN, *profiling.NUMERIC_FIGURES)
 
 

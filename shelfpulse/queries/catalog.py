@@ -34,7 +34,9 @@ def selection_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly rows of watch-listed products; all rows if nothing is listed."""
     weekly = read_table(spark, data_dir, "weekly_metrics")
     kept = catalog.keep_listed(weekly, _watch_lists(spark, data_dir))
-    return kept.selectExpr("row_id", "asin", "vendor_code", *WEEK, "ordered_revenue", "ordered_units")
+    return kept.selectExpr(
+        "row_id", "asin", "vendor_code", *WEEK, "ordered_revenue", "ordered_units"
+    )
 
 
 SELECTION_FILTER_SQL = f"""

@@ -76,7 +76,7 @@ _SCORES = f"""(
     SELECT *, v AS current_value, {sql.change("v", "previous_value")} AS percentage_change,
         round(coalesce(100 * abs(percentage_change) * weight
             * CASE WHEN percentage_change > 0 THEN 0.5 ELSE 1 END, 0), 6) AS impact_score,
-        CASE WHEN metric = 'Net_PPM' THEN {sql.status("v", 0.05, 0.15)} ELSE 'N/A' END AS rag_status,
+        if(metric = 'Net_PPM', {sql.status("v", 0.05, 0.15)}, 'N/A') AS rag_status,
         impact_score > 10 OR (metric = 'Net_PPM' AND v < 0.15) AS is_issue
     FROM (
         SELECT *, lag(v) OVER (PARTITION BY asin, metric ORDER BY week_year, week_number, row_id)
@@ -116,7 +116,7 @@ FROM {_SCORES} WHERE is_issue QUALIFY priority_rank <= 3"""
 
 def top_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline of a review: the three product issues that matter most each week."""
-    best = issues.top_issues(issues.detect_issues(_changes(spark, data_dir)))
+    best = issues.top_issues(_changes(spark, data_dir))
     issue = ("row_id", "asin", "metric", "current_value", *_SCORE, "rag_status")
     return best.selectExpr(*WEEK, "issue_rank", *issue)
 

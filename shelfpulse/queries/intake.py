@@ -6,7 +6,7 @@ from shelfpulse.plans import intake
 from shelfpulse.queries import inputs
 from shelfpulse.sources import dropzone, sheets
 from shelfpulse.sources.tables import read_table
-from shelfpulse.workspace import new_folder
+from shelfpulse.workspace import new_folder, stage
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +44,12 @@ def raw_cell_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.archive_cells(csv_sheets, new_folder(spark, "raw"))
 
 
+def latest_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the newest data file in each folder, where that file is a headed table."""
+    newest = stage(dropzone.mark_latest(_files(spark, data_dir)).where("is_latest"))
+    return sheets.sheet_cells(sheets.read_sheets(newest).where(sheets.IS_LOADABLE))
+
+
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of all JSON deliveries in one long table; broken files are reported."""
     scalars = sheets.read_json_scalars(_files(spark, data_dir))

@@ -82,14 +82,28 @@ def fiscal_week_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return profitability.fiscal_week_metrics(_sales(spark, data_dir), _calendar(spark, data_dir))
 
 
-FISCAL_WEEK_METRICS_SQL = f"""
+_WEEK_METRICS_OF = f"""
 SELECT *, avg(net_ppm) OVER w AS net_ppm_4w_ma, avg(ordered_units) OVER w AS ordered_units_4w_ma
 FROM (
     SELECT asin, fiscal_year, fiscal_week, fiscal_month, max(product_title) AS product_title,
         round(sum(l.ordered_revenue), 6) AS ordered_revenue, {_UNITS}, {_NET_SALES},
         round(sum(l.ccogs), 6) AS ccogs, {_GROSS_PROFIT}, {_NET_PPM}
-    FROM {_LINES} l WHERE fiscal_year IS NOT NULL GROUP BY 1, 2, 3, 4)
+    FROM {{lines}} l WHERE fiscal_year IS NOT NULL GROUP BY 1, 2, 3, 4)
 WINDOW w AS (PARTITION BY asin ORDER BY fiscal_year, fiscal_week, fiscal_month ROWS 3 PRECEDING)"""
+FISCAL_WEEK_METRICS_SQL = _WEEK_METRICS_OF.format(lines=_LINES)
+
+
+def listed_week_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for watch-listed products only, on the default calendar, which has every date."""
+    watch_lists = read_table(spark, data_dir, "watch_lists")
+    return profitability.fiscal_week_metrics(_sales(spark, data_dir), watch_lists=watch_lists)
+
+
+_LISTED_LINES = f"""(
+    SELECT *, {_DEFAULT_PERIODS} FROM (
+        SELECT * EXCLUDE ({", ".join(calendars.FISCAL_PERIODS)}), snapshot_date::DATE AS day
+        FROM {_LINES} WHERE {sql.IS_LISTED}))"""
+LISTED_WEEK_METRICS_SQL = _WEEK_METRICS_OF.format(lines=_LISTED_LINES)
 
 
 def profitability_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,8 +89,8 @@ def performer_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 # Stated by ranks, which rounding cannot disturb: a value reaches the outer tenth if nine tenths
 # of the other values lie at or on the inner side of it.
 _DECILES = ", ".join(
-    f"{{0}} IS NOT NULL AND 10 * (count({{0}}) OVER (PARTITION BY {_WEEK} ORDER BY {{0}} {way}) - 1)"
-    f" >= 9 * (count({{0}}) OVER (PARTITION BY {_WEEK}) - 1) AS {{0}}_{end}"
+    f"{{0}} IS NOT NULL AND 10 * (count({{0}}) OVER (PARTITION BY {_WEEK} ORDER BY {{0}} {way})"
+    f" - 1) >= 9 * (count({{0}}) OVER (PARTITION BY {_WEEK}) - 1) AS {{0}}_{end}"
     for way, end in (("ASC", "top"), ("DESC", "bottom"))
 )
 PERFORMER_FLAGS_SQL = f"""
@@ -120,7 +120,9 @@ FROM weekly_metrics"""
 def iterative_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue anomalies, including those that only show once larger ones are set aside."""
     flagged = anomalies.iterative_anomalies(inputs.product_weeks(spark, data_dir))
-    return flagged.selectExpr("row_id", "asin", *WEEK, "ordered_revenue", "flagged_round", "z_score")
+    return flagged.selectExpr(
+        "row_id", "asin", *WEEK, "ordered_revenue", "flagged_round", "z_score"
+    )
 
 
 def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:

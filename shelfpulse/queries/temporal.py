@@ -86,7 +86,7 @@ def period_over_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return temporal.period_over_period(_valid_weeks(spark, data_dir), _BY_MONDAY)
 
 
-_PERIOD_VALUE = "CASE WHEN metric IN ('Net_PPM', 'Average_Selling_Price') THEN avg(v) ELSE sum(v) END"
+_PERIOD_VALUE = "if(metric IN ('Net_PPM', 'Average_Selling_Price'), avg(v), sum(v))"
 PERIOD_OVER_PERIOD_SQL = f"""
 WITH grains AS (
     SELECT *, unnest(['month', 'quarter', 'year']) AS grain

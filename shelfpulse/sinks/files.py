@@ -3,11 +3,11 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from shelfpulse import storage
 from shelfpulse.concurrency import run_together
+from shelfpulse.frames import observed
 from shelfpulse.workspace import new_folder, stage
 
 # Standard quoting, with cells written exactly as they are.
@@ -19,12 +19,6 @@ CSV_OPTIONS = {
 }
 
 
-def counting(frame: DataFrame) -> tuple[DataFrame, Observation]:
-    """The table, and an observation that holds its ``rows`` once it has been written."""
-    tally = Observation()
-    return frame.observe(tally, F.expr("count(*) AS rows")), tally
-
-
 def write_tables(folder: str, /, **tables: DataFrame) -> dict[str, DataFrame]:
     """Write each table as Parquet to ``<folder>/<name>`` and return them as read back."""
     spark = next(iter(tables.values())).sparkSession
@@ -34,7 +28,7 @@ def write_tables(folder: str, /, **tables: DataFrame) -> dict[str, DataFrame]:
 
 def write_csv(frame: DataFrame, path: str) -> int:
     """Write a new folder of headed CSV files and return the number of rows."""
-    counted, tally = counting(frame)
+    counted, tally = observed(frame, rows="count(*)")
     counted.write.options(**CSV_OPTIONS).csv(path)
     return tally.get["rows"]
 

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.workspace import checkpoint
+from shelfpulse.workspace import measured_checkpoint
 
 
 class Limit(NamedTuple):
@@ -53,19 +53,23 @@ def lookup(facts: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "
 
 
 def attach(
-    facts: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    figures: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    count: int | None = None,
 ) -> DataFrame:
     """Put figures computed per group on the rows of the group; null is a key like any other.
 
-    The figures are counted first and broadcast if they are few, which spares the facts a
-    shuffle. If they are many, a shuffle join with adaptive skew handling takes over.
+    The figures are counted, unless their ``count`` is known, and broadcast if they are few, which
+    spares the facts a shuffle. If they are many, a shuffle join with skew handling takes over.
     """
     if not is_small(facts):
-        figures = checkpoint(figures)
-        if figures.count() <= MAX_BROADCAST_ROWS.of(facts):
-            figures = F.broadcast(figures)
-        else:
-            figures = figures.hint("rebalance")
+        if count is None:
+            figures, size = measured_checkpoint(figures, rows="count(*)")
+            count = size["rows"]
+        are_few = count <= MAX_BROADCAST_ROWS.of(facts)
+        figures = F.broadcast(figures) if are_few else figures.hint("rebalance")
     twins = {key: f"_group_{key}" for key in keys}
     same_group = " AND ".join(f"{key} <=> {twin}" for key, twin in twins.items())
     joined = facts.join(figures.withColumnsRenamed(twins), F.expr(same_group), how)

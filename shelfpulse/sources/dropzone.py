@@ -1,8 +1,7 @@
-"""The drop zone as a table of files: ``file_path``, ``modified_at`` and ``file_bytes``."""
+"""What can be told about a table of files (``file_path, modified_at, file_bytes``) unparsed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from shelfpulse import storage
 from shelfpulse.frames import aggregate, derive, project
 from shelfpulse.functions import filenames, records
 from shelfpulse.functions.sql import case, extract, matches, text, translated
@@ -14,26 +13,6 @@ HISTORICAL_FOLDER = "historical"
 # File formats and the suffixes that mark them, in any case.
 FORMATS = {"csv": "csv", "json": "json", "workbook": "xlsx|xls|xlsm"}
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def read_folder(spark: SparkSession, root: str) -> DataFrame:
-    """All files below ``root``, on any file system that Spark reads.
-
-    Spark does not list names that start with a dot or an underscore.
-    """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return _relative_to(listing, root)
-
-
-def watch_folder(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files below ``root`` as a stream; each path is delivered once."""
-    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return _relative_to(reader.load(root), root)
-
 
 def describe_files(files: DataFrame) -> DataFrame:
     """Add ``file_name``, ``folder`` and ``format``, which is null for hidden and stray files."""
@@ -51,18 +30,24 @@ def data_files(files: DataFrame) -> DataFrame:
     return describe_files(files).where("format IS NOT NULL")
 
 
+def mark_latest(files: DataFrame, by: str = "modified_at") -> DataFrame:
+    """The data files with ``is_latest`` on one per folder, by ``modified_at`` or ``file_name``."""
+    listed = data_files(files)
+    newest = aggregate(listed, ["folder"], _newest=f"max(struct({by}, file_path)).file_path")
+    marked = derive(attach(listed, newest, ["folder"]), is_latest="file_path = _newest")
+    return marked.drop("_newest")
+
+
 def inventory(files: DataFrame) -> DataFrame:
     """The data files with their size, the newest of each folder, and what their names tell."""
-    listed = data_files(files)
-    newest = aggregate(listed, ["folder"], newest="max(struct(modified_at, file_path)).file_path")
     return project(
-        attach(derive(listed, size_bytes="bigint(length(file_bytes))"), newest, ["folder"]),
+        mark_latest(files),
         "file_path",
         "file_name",
         suffix="lower(" + extract("file_name", r"(\.[^.]*)\z") + ")",
-        size_bytes="size_bytes",
+        size_bytes="bigint(length(file_bytes))",
         modified_at="modified_at",
-        is_latest="file_path = newest",
+        is_latest="is_latest",
         name_date=filenames.name_date("file_name"),
         name_vendor=filenames.name_vendor("file_name"),
     )
@@ -95,14 +80,3 @@ def dialects(files: DataFrame) -> DataFrame:
         has_bom=records.has_byte_order_mark("file_bytes"),
         delimiter=translated(records.delimiter_of(records.decoded_text("file_bytes")), names),
     )
-
-
-def _relative_to(listing: DataFrame, root: str) -> DataFrame:
-    prefix = storage.qualified(listing.sparkSession, root).rstrip("/") + "/"
-    below = f"substr(path, {len(prefix) + 1})"
-    return project(
-        listing,
-        file_path=f"if(startswith(path, {text(prefix)}), {below}, substring_index(path, '/', -1))",
-        modified_at="CAST(modificationTime AS TIMESTAMP_NTZ)",
-        file_bytes="content",
-    )

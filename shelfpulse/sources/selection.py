@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.frames import aggregate, derive_once, project
+from shelfpulse.frames import MissingColumns, aggregate, derive_once, project
 from shelfpulse.functions.sql import cell_at, first_position, matches
 from shelfpulse.sources.sheets import IS_LOADABLE, sheet_rows
 from shelfpulse.sources.tables import SCHEMAS
@@ -21,18 +21,28 @@ def list_lines(sheets: DataFrame) -> DataFrame:
 def list_products(sheets: DataFrame) -> DataFrame:
     """The distinct ids of each watch list, with their first row and how often they occur."""
     lines = list_lines(sheets)
-    return aggregate(lines, ("file_path", "asin"), first_row_no="min(row_no)", occurrences="count(*)")
+    return aggregate(
+        lines, ("file_path", "asin"), first_row_no="min(row_no)", occurrences="count(*)"
+    )
 
 
 def watch_lists_from(sheets: DataFrame) -> DataFrame:
     """Sheets as the ``watch_lists`` table."""
-    return project(list_lines(sheets), source_file="substring_index(file_path, '/', -1)", asin="asin")
+    return project(
+        list_lines(sheets), source_file="substring_index(file_path, '/', -1)", asin="asin"
+    )
 
 
 def vendor_lines_from(sheet: DataFrame) -> DataFrame:
-    """A vendor map file with the columns of both ``vendor_map`` and ``vendor_products``."""
+    """A vendor map file with the columns of both ``vendor_map`` and ``vendor_products``.
+
+    A damaged map is refused, because reading it as empty would silently unassign every product.
+    """
+    has_codes = "exists(headers, _header -> lower(_header) = 'vendor_code')"
+    if not sheet.where(f"({IS_LOADABLE} AND {has_codes}) IS NOT TRUE").isEmpty():
+        raise MissingColumns("the vendor map is unreadable or lacks the vendor_code column")
     names = ("vendor_code", "vendor_name", "asin")
-    lines = _columns(sheet.where(IS_LOADABLE), **{name: rf"(?i)\A{name}\z" for name in names})
+    lines = _columns(sheet, **{name: rf"(?i)\A{name}\z" for name in names})
     return lines.where("vendor_code IS NOT NULL").selectExpr("row_no AS line_no", *names)
 
 

@@ -27,4 +27,6 @@ def read_workbooks(files: DataFrame, sheet: str | None = None) -> DataFrame:
 
 def read_all_formats(files: DataFrame) -> DataFrame:
     """``read_sheets`` with workbooks decoded too; any job takes these sheets in its place."""
-    return union_sources(read_sheets(files).where("NOT format <=> 'workbook'"), read_workbooks(files))
+    return union_sources(
+        read_sheets(files).where("NOT format <=> 'workbook'"), read_workbooks(files)
+    )

@@ -1,10 +1,14 @@
 """The few file operations that Spark has no API for, on any file system that it reads."""
 
+import re
 import uuid
+from urllib.parse import quote
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
+_CHECKSUMMED = "org.apache.hadoop.fs.ChecksumFileSystem"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
@@ -17,6 +21,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def arrow_uri(path: str) -> str:
+    """A qualified path as ``pyarrow.fs`` takes it, for Python tasks that touch files."""
+    return quote(re.sub(r"^s3[an]:", "s3:", path), safe=":/@")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -30,11 +39,19 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def files_matching(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
+    """The path and modification time, in milliseconds, of each file that matches a glob."""
+    system, location = _locate(spark, pattern)
+    entries = (entry for entry in system.globStatus(location) or [] if entry.isFile())
+    return [(entry.getPath().toString(), entry.getModificationTime()) for entry in entries]
+
+
+def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
+    """A small file, or the first ``limit`` bytes of any file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
     finally:
         stream.close()
 
@@ -53,11 +70,16 @@ def create_text(spark: SparkSession, path: str, content: str) -> None:
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Write the content of one file to another. A folder is refused as the target."""
+    """Write the content of one file to another. A folder is refused as the target.
+
+    No checksum file is left beside it, since that would make it unreadable once edited by hand.
+    """
     source_system, origin = _locate(spark, source)
     target_system, destination = _locate(spark, target)
     if target_system.isDirectory(destination):
         raise IsADirectoryError(target)
+    if is_instance_of(spark.sparkContext._gateway, target_system, _CHECKSUMMED):
+        target_system = target_system.getRawFileSystem()
     getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes(
         source_system.open(origin), target_system.create(destination, True), 1 << 16, True
     )

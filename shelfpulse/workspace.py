@@ -8,9 +8,12 @@ import re
 import tempfile
 import uuid
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfpulse.frames import observed
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,6 +43,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def measured_checkpoint(frame: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """A checkpoint, and aggregates over all of it that were taken on the way."""
+    measured, observation = observed(frame, **measures)
+    return checkpoint(measured), observation.get
+
+
 def stage(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Write a table as Parquet and return it as read back.
 

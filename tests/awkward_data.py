@@ -10,7 +10,9 @@ from shelfpulse.sources.tables import SCHEMAS
 from shelfpulse.sources.vocabulary import DEFAULT_FEED_ALIASES, DEFAULT_METRIC_ALIASES
 from tests.support import write_table
 
-PRODUCTS = [f"B{n:09d}" for n in range(1, 15)] + ["b000000001", " B000000002", "", "Ünï-😀", "\uffee"]
+PRODUCTS = [f"B{n:09d}" for n in range(1, 15)] + [
+    "b000000001", " B000000002", "", "Ünï-😀", "\uffee"
+]
 HOT_PRODUCT = PRODUCTS[0]
 VENDORS = ["V0001", "V0002", "00123", "1E234", "a/b=c", "", " ", None]
 WEEKS = [(2025, 52), (2025, 53), (2026, 0), (2026, 1), (2026, 2), (2026, 14), (2026, 48)]
@@ -27,7 +29,9 @@ METRIC_HEADERS = [
     *("Net Receipts($)({})", "CP($)({})", " Deal \t GMS ($)({})", "Revenue WoW({})(%)"),
     *("Mobile GV({})", "Clicks (% Of All)({})(%)", "PPM($)({})(%)", "GV (Units)({})"),
 ]
-OTHER_HEADERS = ["Brand Name", "SKU", "Product Title", "ASIN", "", "Notes", "GV(week 1)", "(Week 1)"]
+OTHER_HEADERS = [
+    "Brand Name", "SKU", "Product Title", "ASIN", "", "Notes", "GV(week 1)", "(Week 1)"
+]
 EXPORT_PERIODS = {
     "V0001-W49-W50-2026.csv": ("Week 49 ", "Week 50", "T12M"),
     "V0001-W50-2026 (copy).CSV": ("Week050", "Q 42026"),
@@ -62,7 +66,7 @@ OTHER_FILES = {
     "weekly/performance/.V0008-W49.csv": "ASIN\nB000000001\n",
     "weekly/performance/empty.csv": "",
     "weekly/performance/old/V0009-W01.csv": "ASIN,Product GMS($)(T12M )\nB000000001,5\n,5\n",
-    "weekly/ratings/V0001-ratings_202613.csv": "ASIN\tItem Name\nB000000001\tCafé\n".encode("latin-1"),
+    "weekly/ratings/V0001-ratings_202613.csv": b"ASIN\tItem Name\nB000000001\tCaf\xe9\n",
     "daily/V0001-Daily_202612060630.csv": MATRIX.format(10, 6),
     "daily/V0001-DAILY_202612070630.csv": MATRIX.format(20, "N/A"),
     "daily/shop-daily.csv": MATRIX.format(30, 1),
@@ -79,8 +83,8 @@ OTHER_FILES = {
         "2026-12-01 24:00:00;B000000003\n2026-1-1;B000000003\n0000-01-01;B000000003\n"
     ),
     "historical/lines.json": (
-        '\ufeff{"ASIN": "B000000001", "Title": "a \\"b\\" }, \\u00e9\\ud83d\\ude00", "CP": 1.10}\r\n'
-        ' \n{}\n{"gift": true, "CP": "2", "ASIN": 12, "CP": -1e2, "Title": null, "": ""}'
+        '\ufeff{"ASIN": "B000000001", "Title": "a \\"b\\" }, \\u00e9\\ud83d\\ude00", "CP": 1.10}'
+        '\r\n \n{}\n{"gift": true, "CP": "2", "ASIN": 12, "CP": -1e2, "Title": null, "": ""}'
     ),
     "historical/array.json": '[\n {"SKU": 1.50, "Date": "2026-12-02"},\n {"a\\/b": false}\n]\n',
     "historical/keyless.json": "[{}]",
@@ -168,8 +172,9 @@ def _export(chance, periods):
     headers += ["ASIN", *chance.sample(OTHER_HEADERS, 5)]
     chance.shuffle(headers)
     styles = [chance.choice([CELLS, CELLS[:5], ["0.1", "0.03", "1", "20%"]]) for _ in headers]
+    columns = list(zip(headers, styles, strict=True))
     rows = [
-        [_product(chance) if h == "ASIN" else chance.choice(s) for h, s in zip(headers, styles, strict=True)]
+        [_product(chance) if name == "ASIN" else chance.choice(style) for name, style in columns]
         for _ in range(14)
     ]
     rows[3] = rows[3][: len(headers) // 2]
@@ -213,7 +218,8 @@ def _write(chance):
     year, week = chance.choice(WEEKS)
     metric = chance.choice(["Ordered_Revenue", "Ordered_Units", "Net_PPM", "PPM"])
     value, when = _figure(chance) or 0.0, chance.choice(ARRIVALS)
-    return _product(chance), chance.choice(VENDORS), week, year, metric, value, when, chance.choice("ab")
+    asin, vendor = _product(chance), chance.choice(VENDORS)
+    return asin, vendor, week, year, metric, value, when, chance.choice("ab")
 
 
 def _sale(chance):

@@ -38,6 +38,13 @@ def metric_resolution(world):
         }
 
 
+def header_audit(world):
+    units = {"$": "currency_", "%": "percent_", "units": "units_", None: "plain_"}
+    for parts, grade in zip(header_catalog(world), metric_resolution(world), strict=True):
+        prefix = units[parts["unit"]] if parts["period_label"] else ""
+        yield parts | grade | {"header_form": prefix + parts["period_type"]}
+
+
 def _gated_headers(world):
     files = {
         file.file_path: file.decoded
@@ -48,7 +55,9 @@ def _gated_headers(world):
 
 
 def _occurrences(world, headers, text):
-    return sum(h.text == text and h.confidence(world.aliases) in ("HIGH", "MEDIUM") for h in headers)
+    return sum(
+        h.text == text and h.confidence(world.aliases) in ("HIGH", "MEDIUM") for h in headers
+    )
 
 
 def critical_metric_coverage(world):
@@ -72,6 +81,17 @@ def header_validation_report(world):
         }
 
 
+def required_columns_audit(world):
+    for file in world.loadable:
+        is_present = "ASIN" in file.headers
+        yield {
+            "file_path": file.file_path,
+            "required_column": "ASIN",
+            "is_present": is_present,
+            "column_no": file.headers.index("ASIN") + 1 if is_present else None,
+        }
+
+
 def _filled(file, column):
     cells = (row[column] for row in file.rows)
     return [cell for cell in cells if cell.lower() not in ("", "n/a", "na", "null", "none", "nan")]

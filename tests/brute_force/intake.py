@@ -77,7 +77,16 @@ def file_kind(world):
 
 
 def raw_cell_archive(world):
-    for file in (file for file in world.loadable if file.is_csv):
+    return _cells(file for file in world.loadable if file.is_csv)
+
+
+def latest_file_rows(world):
+    newest = {row["file_path"] for row in file_inventory(world) if row["is_latest"]}
+    return _cells(file for file in world.loadable if file.file_path in newest)
+
+
+def _cells(files):
+    for file in files:
         for row_no, row in enumerate(file.rows, 1):
             for column, header in enumerate(file.headers):
                 yield {

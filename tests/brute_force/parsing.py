@@ -144,7 +144,9 @@ class JsonNumber(str):
 
 def json_objects(text):
     def parse(document):
-        return json.loads(document, parse_int=JsonNumber, parse_float=JsonNumber, parse_constant=list)
+        return json.loads(
+            document, parse_int=JsonNumber, parse_float=JsonNumber, parse_constant=list
+        )
 
     try:
         is_array = text.lstrip().startswith("[")
@@ -171,7 +173,9 @@ class File:
         self.folder, _, self.name = self.file_path.rpartition("/")
         self.suffix = "." + self.name.lower().rpartition(".")[2] if "." in self.name else ""
         self.is_workbook = self.suffix in (".xlsx", ".xls", ".xlsm")
-        self.is_data = self.name[0] != "." and (self.is_workbook or self.suffix in (".csv", ".json"))
+        self.is_data = self.name[0] != "." and (
+            self.is_workbook or self.suffix in (".csv", ".json")
+        )
         self.is_csv = self.is_data and self.suffix == ".csv"
         records = self._records()
         self.is_sound = records is not None

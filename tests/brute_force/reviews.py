@@ -27,7 +27,9 @@ def _list_vendors(world):
 
 
 def _standing_values(world):
-    writes = grouped(world.table("metric_history"), "asin", "metric_name", "week_year", "week_number")
+    writes = grouped(
+        world.table("metric_history"), "asin", "metric_name", "week_year", "week_number"
+    )
     return {
         key: max((w["processed_timestamp"], w["source_file"], w["metric_value"]) for w in group)[2]
         for key, group in writes.items()

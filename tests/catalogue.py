@@ -4,15 +4,17 @@ import importlib
 import importlib.util
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import shelfpulse.queries
 from tests.brute_force.world import world_of
-from tests.support import assert_same_rows, duckdb_rows, rows_of
+from tests.support import assert_same_rows, duckdb_rows, plan_of, rows_of
 
 # Columns whose wording or value is free; they only must not be empty.
 OPEN_COLUMNS = ("commentary", "next_actions", "insight_text", "rules_applied", "generated_at")
+UNWANTED_OPERATORS = "CartesianProduct|NestedLoopJoin|EvalPython"
 
 
 @dataclass(frozen=True)
@@ -22,7 +24,9 @@ class Query:
     brute_force: Callable | None
 
     def check(self, spark, data_dir):
-        actual = rows_of(self.run(spark, data_dir))
+        result = self.run(spark, data_dir)
+        assert not re.search(UNWANTED_OPERATORS, plan_of(result))
+        actual = rows_of(result)
         if self.sql:
             expected = duckdb_rows(self.sql, data_dir)
         else:

@@ -7,7 +7,7 @@ from shelfpulse.session import build_session
 from shelfpulse.sizing import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, SMALL_INPUT_BYTES
 from shelfpulse.sources.tables import SCHEMAS
 from tests.awkward_data import write_awkward_tables
-from tests.support import settings, write_table
+from tests.support import session_with, write_table
 
 
 @pytest.fixture(scope="session")
@@ -22,17 +22,25 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+    return session
+
+
+@pytest.fixture(scope="session")
+def cramped(spark):
+    """A session in which tiny tables take the plans that are meant for huge and skewed ones."""
+    limits = {SMALL_INPUT_BYTES: -1, MAX_GROUP_ROWS: 6, MAX_BROADCAST_ROWS: 40}
+    return session_with(spark, {limit.setting: value for limit, value in limits.items()})
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    """Realistic tables."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
+    """Tiny tables that are full of edge cases."""
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
@@ -44,17 +52,3 @@ def empty_dir(tmp_path_factory):
     for table in SCHEMAS:
         write_table(folder, table, [])
     return str(folder)
-
-
-@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    """Realistic tables, and tiny ones that are full of edge cases."""
-    return request.getfixturevalue(request.param)
-
-
-@pytest.fixture
-def as_if_large(spark):
-    """Make tiny tables take the plans that are meant for huge and skewed ones."""
-    limits = {SMALL_INPUT_BYTES: -1, MAX_GROUP_ROWS: 6, MAX_BROADCAST_ROWS: 40}
-    with settings(spark, {limit.setting: value for limit, value in limits.items()}):
-        yield

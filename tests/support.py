@@ -2,7 +2,6 @@
 
 import csv
 import math
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -24,15 +23,22 @@ ARROW_TYPES = {
 ARRIVAL = datetime(2026, 12, 15, 9)
 
 
-@contextmanager
-def settings(spark, values):
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
+def session_with(spark, settings):
+    """A sibling session, so that its settings reach no other test."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, str(value))
+    return session
+
+
+def evaluate(spark, expression, inputs, kind="string"):
+    """The value of a SQL expression of ``x`` for each input."""
+    frame = spark.createDataFrame([(value,) for value in inputs], f"x {kind}")
+    return [row[0] for row in frame.selectExpr(expression).collect()]
+
+
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def write_table(folder, table, rows, file_name=None):
