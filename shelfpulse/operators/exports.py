@@ -175,7 +175,7 @@ def _leftmost(names: str, columns: str) -> str:
 
 def _sources(columns: str) -> str:
     """Where to read each of ``columns``, and whether it is written in percentage points."""
-    betrays = let(numbers.betrays_points("_cell"), _cell=cell_at("_cells", "_column.column_no"))
+    betrays = numbers.betrays_points(cell_at("_cells", "_column.column_no"))
     source = record(
         column_no="_column.column_no",
         in_points=f"_column.unit <=> '%' AND exists(rows, _cells -> {betrays})",
@@ -185,8 +185,5 @@ def _sources(columns: str) -> str:
 
 def _value() -> str:
     """The value that ``_source`` points at among a row's ``cells``."""
-    value = let(
-        numbers.cell_value("_cell", "_source.in_points"),
-        _cell=cell_at("cells", "_source.column_no"),
-    )
+    value = numbers.cell_value(cell_at("cells", "_source.column_no"), "_source.in_points")
     return f"if(_source.column_no IS NULL, NULL, {value})"

@@ -16,7 +16,7 @@ from shelfpulse.operators.calendars import FISCAL_PERIODS, add_fiscal_periods
 from shelfpulse.operators.catalog import keep_listed
 from shelfpulse.operators.series import Series, window
 from shelfpulse.operators.status import rag
-from shelfpulse.operators.temporal import TO_DATE, add_period_changes, add_to_date
+from shelfpulse.operators.temporal import TO_DATE, add_period_figures
 from shelfpulse.operators.vendors import list_vendor_of_products
 from shelfpulse.rules import DEFAULT_RULES, Rules
 from shelfpulse.sizing import lookup
@@ -132,8 +132,8 @@ def daily_sales_metrics(sales: DataFrame) -> DataFrame:
         ordered_units="sum(ordered_units)",
     )
     series = Series(period=("sales_date",), row_id=None)
-    figures = add_to_date(days.repartition("asin"), series, [REVENUE, UNITS])
-    figures = add_period_changes(figures, series, [REVENUE], digits=MONEY_DIGITS)
+    products = days.repartition("asin")
+    figures = add_period_figures(products, series, [REVENUE, UNITS], digits=MONEY_DIGITS)
     money = [REVENUE.column, *(f"{REVENUE.column}_{suffix}" for suffix in TO_DATE.values())]
     return derive(figures, **{amount: rounded(amount, MONEY_DIGITS) for amount in money})
 

@@ -74,10 +74,11 @@ def add_to_date(
     """
     metrics = present(frame, metrics)
     averaged = [metric for metric in metrics if metric.is_rate or metric in also_averaged]
-    starts = _period_starts(*series.period)
+    (day,) = series.period
     amounts = {f"_sum_{m.column}": f"coalesce({m.column}, 0)" for m in metrics}
     amounts |= {f"_count_{m.column}": f"int({m.column} IS NOT NULL)" for m in averaged}
-    totals = running_totals(derive(frame, **starts), series, list(starts), amounts)
+    levels = list(_period_starts(day))
+    totals = running_totals(_add_period_starts(frame, day), series, levels, amounts)
     is_double = {name: kind == "double" for name, kind in frame.dtypes}
 
     def to_date(metric: Metric, grain: str) -> str:
@@ -92,8 +93,7 @@ def add_to_date(
         for metric in metrics
         for grain, suffix in reversed(TO_DATE.items())
     }
-    helpers = [*starts, *(f"{amount}_{start}" for amount in amounts for start in starts)]
-    return derive(totals, **figures).drop(*helpers)
+    return project(totals, *(c for c in frame.columns if c not in figures), **figures)
 
 
 def add_period_changes(
@@ -123,6 +123,19 @@ def add_period_changes(
     return lookup(rows, changes, [*series.keys, "_first_day"]).drop("_first_day")
 
 
+def add_period_figures(
+    frame: DataFrame,
+    series: Series,
+    metrics: Sequence[Metric] = CRITICAL,
+    also_averaged: Collection[Metric] = (),
+    digits: int | None = None,
+) -> DataFrame:
+    """``add_to_date`` and ``add_period_changes`` together, sharing one sort."""
+    (day,) = series.period
+    changes = add_period_changes(_add_period_starts(frame, day), series, metrics, digits)
+    return add_to_date(changes, series, metrics, also_averaged).drop(*_period_starts(day))
+
+
 def period_over_period(
     frame: DataFrame, series: Series, metrics: Sequence[Metric] = CRITICAL
 ) -> DataFrame:
@@ -135,14 +148,11 @@ def period_over_period(
         ({"grain": text(g), "period_start": f"trunc(_first_day, '{g}')"} for g in PERIOD_CHANGE),
     )
     period = (*series.keys, "grain", "period_start")
-    values = aggregate(
-        by_grain,
-        period,
-        **{
-            m.column: _period_value(m, f"sum(_sum_{m.column})", f"sum(_count_{m.column})")
-            for m in metrics
-        },
-    )
+    measures = {
+        m.column: denoised(_period_value(m, f"sum(_sum_{m.column})", f"sum(_count_{m.column})"))
+        for m in metrics
+    }
+    values = aggregate(by_grain, period, **measures)
     earlier = window((*series.keys, "grain"), ["period_start"])
     paired = stack(
         derive(values, **{m.previous: f"lag({m.column}) OVER ({earlier})" for m in metrics}),
@@ -171,7 +181,7 @@ def add_temporal_metrics(
     rows = add_calendar_periods(dated, "week_start")
     rows = add_trailing_windows(add_row_changes(rows, metrics, series), metrics, series)
     by_date = replace(series, period=("week_start",))
-    figures = add_period_changes(add_to_date(rows, by_date, metrics), by_date, metrics)
+    figures = add_period_figures(rows, by_date, metrics)
     undated = {
         name: f"if(week_start IS NULL, NULL, {name})"
         for name in (f"{m.column}_{s}" for m in present(weekly, metrics) for s in TO_DATE.values())
@@ -183,8 +193,14 @@ def _period_starts(day: str) -> dict[str, str]:
     return {f"_{grain}": f"trunc({day}, '{grain}')" for grain in PERIOD_CHANGE}
 
 
+def _add_period_starts(frame: DataFrame, day: str) -> DataFrame:
+    """Columns that are already there stay, so that Spark can tell that a sort on them holds."""
+    starts = _period_starts(day)
+    return frame if set(starts) <= set(frame.columns) else derive(frame, **starts)
+
+
 def _period_value(metric: Metric, total: str, count: str) -> str:
-    return denoised(total if metric.is_additive else f"try_divide({total}, {count})")
+    return total if metric.is_additive else f"try_divide({total}, {count})"
 
 
 def _monthly_totals(frame: DataFrame, series: Series, metrics: Sequence[Metric]) -> DataFrame:
@@ -206,27 +222,27 @@ def _compare_periods(
     parts: Mapping[Metric, tuple[str, str]],
     digits: int | None,
 ) -> DataFrame:
-    """Period changes by windows alone, given what each row adds to a metric's sum and count."""
-    columns = frame.columns
-    frame = derive(frame, **_period_starts(day))
-    changes = {}
-    for grain, span in reversed(PERIOD_CHANGE.items()):
-        whole = f"OVER (PARTITION BY {commas(keys)}, _{grain})"
-        earlier = f"{window(keys, [f'_{grain}'])} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        values = {
-            f"_{metric.change(span)}": (
-                f"sum({amount}) {whole}"
-                if metric.is_additive
-                else f"try_divide(sum({amount}) {whole}, sum({count}) {whole})"
-            )
-            for metric, (amount, count) in parts.items()
-        }
-        frame = project(frame, "*", **values)
-        frame = project(
-            frame, "*", **{f"_before{v}": f"last({v}) OVER ({earlier})" for v in values}
-        )
-        for value in values:
-            pair = (value, f"_before{value}")
+    """Period changes by windows alone, given what each row adds to a metric's sum and count.
+
+    The last row of each period hands the period's values on to the rows after it. All windows
+    agree on one sort order, which is also that of ``running_totals``.
+    """
+    levels = list(_period_starts(day))
+    values, handed_on, changes = {}, {}, {}
+    for depth, span in enumerate(PERIOD_CHANGE.values(), start=1):
+        period = window((*keys, *levels[:depth]), (*levels[depth:], day))
+        whole = f"OVER ({period} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+        values[f"_last_day_{span}"] = f"max({day}) {whole}"
+        for metric, (amount, count) in parts.items():
+            name, total = f"_{metric.change(span)}", f"sum({amount}) {whole}"
+            values[name] = _period_value(metric, total, f"sum({count}) {whole}")
+            pair = (name, f"_before_{span}.{name}")
             settled = (denoised(v) if digits is None else rounded(v, digits) for v in pair)
-            changes[value.removeprefix("_")] = relative_change(*settled)
-    return project(frame, *(column for column in columns if column not in changes), **changes)
+            changes[metric.change(span)] = relative_change(*settled)
+        figures = f"struct({commas(f'_{metric.change(span)}' for metric in parts)})"
+        handed_on[f"_before_{span}"] = (
+            f"last(if({day} = _last_day_{span}, {figures}, NULL), true) OVER "
+            f"({window(keys, (*levels, day))} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        )
+    compared = project(project(_add_period_starts(frame, day), "*", **values), "*", **handed_on)
+    return project(compared, *(c for c in frame.columns if c not in changes), **changes)

@@ -49,9 +49,10 @@ def backfill(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -
     Files are the unit of a batch, so a table with too few of them is first split into more.
     """
     stored = read_table(spark, data_dir, table)
-    path, files = table_path(data_dir, table), len(stored.inputFiles())
-    if files < max(batches, 2):
+    path = table_path(data_dir, table)
+    if len(stored.inputFiles()) < max(batches, 2):
         path = new_folder(spark, "backfill")
-        files = batches * (1 if is_small(stored) else spark.sparkContext.defaultParallelism)
-        stored.repartition(files).write.parquet(path)
-    return stream_table(spark, path, table, math.ceil(files / batches))
+        pieces = batches * (1 if is_small(stored) else spark.sparkContext.defaultParallelism)
+        stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / pieces)).parquet(path)
+        stored = spark.read.schema(stored.schema).parquet(path)
+    return stream_table(spark, path, table, math.ceil(len(stored.inputFiles()) / batches))

@@ -7,7 +7,13 @@ from shelfpulse.functions.sql import text
 from shelfpulse.operators.exports import lay_out
 from shelfpulse.plans.review import SheetReader, archive_rows
 from shelfpulse.plans.sections import review_sections
-from shelfpulse.plans.transform import ReviewContext, delivered_weeks, newest_rows, transform_weeks
+from shelfpulse.plans.transform import (
+    ReviewContext,
+    add_vendors,
+    delivered_weeks,
+    newest_rows,
+    transform_weeks,
+)
 from shelfpulse.sinks.editions import PERIOD, Editions, periods_of
 from shelfpulse.sinks.history import append_history, not_yet_archived
 from shelfpulse.sinks.reports import label_weeks, shelve
@@ -16,15 +22,16 @@ from shelfpulse.sources.tables import empty_table
 from shelfpulse.streaming.batches import process_available
 from shelfpulse.workspace import stage
 
-PRODUCT_WEEKS, REJECTED = "product_weeks", "rejected_files"
+DELIVERED, REJECTED, TRANSFORMED = "delivered_weeks", "rejected_files", "transformed_weeks"
 
 
 class IncrementalReview:
     """Reports in ``folder`` that follow a stream of delivered files.
 
-    Only the products of a batch are transformed again, and only the weeks from their first
-    restated one on are published again. Month, quarter and year changes are left out: they look
-    ahead, so every delivery would rewrite a year of reports.
+    Each batch is merged into ``intake`` and archived. The ``reports`` then catch up with the
+    intake: only the products that changed are transformed again, and only the weeks from their
+    first change on are published again. Month, quarter and year changes are left out, because they
+    look ahead and every delivery would rewrite a year of reports.
 
     ``archive_to`` must not be the table behind ``context.history``, or results would depend on
     the order of arrival.
@@ -37,59 +44,74 @@ class IncrementalReview:
         archive_to: str | None = None,
         read: SheetReader = read_sheets,
     ) -> None:
-        self.reports = Editions(context.history.sparkSession, folder)
+        spark = context.history.sparkSession
+        self.intake = Editions(spark, f"{folder}/intake")
+        self.reports = Editions(spark, folder)
         self._context = context
         self._archive_to = archive_to
         self._read = read
-        self._may_be_replay = True
-
-    def catch_up(self, files: DataFrame) -> Editions:
-        """Take in the files that have not been processed yet, and return the reports."""
-        self._may_be_replay = True
-        process_available(files, self.reports, self._take_in)
-        if not self.reports.has(PRODUCT_WEEKS):
-            self._take_in(empty_table(self.reports.spark, "drop_files"), None)
+
+    def catch_up(self, files: DataFrame, publish_each_batch: bool = False) -> Editions:
+        """Take in the files that have not been processed yet, and return the current reports.
+
+        A backlog is reported on once, at its end, unless ``publish_each_batch`` is set.
+        """
+        first_batch = self.intake.last_batch + 1
+
+        def apply(batch: DataFrame, number: int) -> None:
+            self._take_in(batch, number, may_be_replay=number == first_batch)
+            if publish_each_batch:
+                self._refresh_reports()
+
+        process_available(files, self.intake, apply)
+        if not self.intake.has(DELIVERED):
+            self._take_in(empty_table(files.sparkSession, "drop_files"), -1, may_be_replay=False)
+        self._refresh_reports()
         return self.reports
 
-    def _take_in(self, files: DataFrame, batch: int | None) -> None:
+    def _take_in(self, files: DataFrame, batch: int, may_be_replay: bool) -> None:
         with cached(self._read(files).where(IN_EXPORT_FOLDER)) as sheets:
             exports = lay_out(sheets.where(IS_EXPORT), self._context.aliases)
-            changed = stage(self._transform_again(stage(delivered_weeks(exports, self._context))))
-            weeks = periods_of(label_weeks(changed))
-            table = self._whole_weeks(changed.drop("is_new"), weeks)
-            sections = review_sections(table, self._context.rules) | {PRODUCT_WEEKS: table}
+            rows = delivered_weeks(exports, self._context)
+            arrived = stage(label_weeks(derive(rows, batch=f"{batch}L")))
+            self._archive(arrived, may_be_replay)
+            if self.intake.has(DELIVERED):
+                stored = self.intake.read(DELIVERED, periods_of(arrived))
+                arrived = newest_rows(union_sources(arrived, stored))
             rejected = derive(rejections(sheets, IS_EXPORT), **{PERIOD: text(f"batch-{batch}")})
-            self._archive(changed.where("is_new"))
-            self.reports.publish(shelve(sections) | {REJECTED: rejected}, weeks, batch)
-
-    def _transform_again(self, arrived: DataFrame) -> DataFrame:
-        """The rows that a batch can change: those of its products, from their first new week."""
-        rows = derive(arrived, is_new="true")
-        if not self.reports.has(PRODUCT_WEEKS):
-            return transform_weeks(rows, self._context, period_changes=False)
-        products = arrived.selectExpr("asin").distinct()
-        stored = self.reports.read(PRODUCT_WEEKS).selectExpr(*arrived.columns, "false AS is_new")
-        merged = stage(newest_rows(union_sources(rows, stored.join(products, "asin", "left_semi"))))
-        table = derive(
-            transform_weeks(merged, self._context, period_changes=False),
-            is_affected="bool_or(is_new) OVER (PARTITION BY asin ORDER BY week_start)",
-        )
-        return table.where("is_affected").drop("is_affected")
-
-    def _whole_weeks(self, changed: DataFrame, weeks: set[str]) -> DataFrame:
-        """The changed rows, and the stored rows of the same weeks that they do not replace."""
-        if not self.reports.has(PRODUCT_WEEKS):
-            return changed
-        stored = self.reports.read(PRODUCT_WEEKS, weeks).drop(PERIOD)
-        others = stored.join(changed, ["asin", "week_start"], "left_anti")
-        return stage(union_sources(changed, others))
-
-    def _archive(self, table: DataFrame) -> None:
-        """Archive before publishing. Only the first batch after a start can have been begun."""
-        if self._archive_to is None:
+            self.intake.publish({DELIVERED: arrived, REJECTED: rejected}, batch=batch)
+
+    def _archive(self, arrived: DataFrame, may_be_replay: bool) -> None:
+        if self._archive_to is not None:
+            rows = archive_rows(add_vendors(arrived, self._context))
+            if may_be_replay:
+                rows = not_yet_archived(rows, self._archive_to)
+            append_history(rows, self._archive_to)
+
+    def _refresh_reports(self) -> None:
+        delivered = self.intake.read(DELIVERED).drop(PERIOD)
+        if not self.reports.has(TRANSFORMED):
+            weeks, table = set(), stage(self._transform(delivered))
+        elif self.reports.last_batch < self.intake.last_batch:
+            changed = stage(self._changed_rows(delivered))
+            weeks = periods_of(label_weeks(changed))
+            stored = self.reports.read(TRANSFORMED, weeks).drop(PERIOD)
+            unchanged = stored.join(changed, ["asin", "week_start"], "left_anti")
+            table = stage(union_sources(changed, unchanged))
+        else:
             return
-        rows = archive_rows(table)
-        if self._may_be_replay:
-            rows = not_yet_archived(rows, self._archive_to)
-        append_history(rows, self._archive_to)
-        self._may_be_replay = False
+        sections = review_sections(table, self._context.rules) | {TRANSFORMED: table}
+        self.reports.publish(shelve(sections), weeks, self.intake.last_batch)
+
+    def _changed_rows(self, delivered: DataFrame) -> DataFrame:
+        """Each product's rows from the first week on that was delivered since the last reports."""
+        is_new = f"batch > {self.reports.last_batch}"
+        products = delivered.where(is_new).selectExpr("asin").distinct()
+        rows = derive(
+            self._transform(stage(delivered.join(products, "asin", "left_semi"))),
+            is_affected=f"bool_or({is_new}) OVER (PARTITION BY asin ORDER BY week_start)",
+        )
+        return rows.where("is_affected").drop("is_affected")
+
+    def _transform(self, delivered: DataFrame) -> DataFrame:
+        return transform_weeks(delivered, self._context, period_changes=False)

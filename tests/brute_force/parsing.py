@@ -184,7 +184,8 @@ class File:
         self.headers, self.rows = (records[0], records[1:]) if headed else ([], records or [])
         self.rows = [row + [""] * (len(self.headers) - len(row)) for row in self.rows]
         self.decoded = [Header.of(raw) for raw in self.headers]
-        self.is_export = self.is_csv and self.folder == "weekly/performance" and "ASIN" in self.headers
+        is_in_place = self.is_csv and self.folder == "weekly/performance"
+        self.is_export = is_in_place and "ASIN" in self.headers
 
     @property
     def _named_daily(self):

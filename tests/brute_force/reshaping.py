@@ -46,7 +46,8 @@ def unpivot_weeks(world, metrics=UNPIVOTED, files=None):
                 if file.mondays[column] == monday or header.kind in ("t12m", "month", "quarter"):
                     sources.setdefault(header.metric(world.aliases), column)
             for row_no, asin, row in file.product_rows:
-                yield {
+                found = {metric: file.value(row, column) for metric, column in sources.items()}
+                yield {metric.lower(): found.get(metric) for metric in metrics} | {
                     "file_path": file.file_path,
                     "row_no": row_no,
                     "week_start": monday,
@@ -54,7 +55,7 @@ def unpivot_weeks(world, metrics=UNPIVOTED, files=None):
                     "brand_name": file.static(row, "Brand Name"),
                     "sku": file.static(row, "SKU"),
                     "product_title": file.static(row, "Product Title"),
-                } | {m.lower(): file.value(row, sources[m]) if m in sources else None for m in metrics}
+                }
 
 
 def select_week(world):

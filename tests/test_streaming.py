@@ -91,23 +91,26 @@ def test_a_late_export_restates_later_weeks_and_survives_a_stop(spark, tmp_path)
         file = (f"weekly/performance/{name}-2025.csv", datetime(2026, 1, day), content)
         write_table(tmp_path / "in", "drop_files", [file], name)
 
-    def catch_up():
-        stream = stream_table(spark, tmp_path / "in", "drop_files")
-        return IncrementalReview(context, tmp_path / "out", archive).catch_up(stream)
+    def catch_up(**options):
+        review = IncrementalReview(context, tmp_path / "out", archive)
+        review.catch_up(stream_table(spark, tmp_path / "in", "drop_files"), **options)
+        return review
 
     for week in (10, 11, 12):
         deliver(f"w{week}", 1, revenue_export(week, **{FIRST: 100, SECOND: 100}))
-    untouched = catch_up().paths("detail", ["2025-W10"])
+    untouched = catch_up(publish_each_batch=True).reports.paths("detail", ["2025-W10"])
 
     deliver("again", 2, revenue_export(11, **{FIRST: 50}))
     deliver("junk", 2, b"no ids here\n")
-    with stopping(after_publishing=False):
-        catch_up()
-    reports = catch_up()
+    for after_publishing in (False, True):
+        with stopping(after_publishing):
+            catch_up()
+    review = catch_up()
+    reports, rejected = review.reports, review.intake.read("rejected_files")
 
     detail = read_report(reports, "detail", vendor="ALL").orderBy("asin", "week_start").collect()
     assert [row.revenue_wow for row in detail] == [None, -0.5, 1, None, 0, 0]
     assert [row.ordered_revenue_l4w for row in detail] == [100, 150, 250, 100, 200, 300]
     assert reports.paths("detail", ["2025-W10"]) == untouched
-    assert [row.reason for row in reports.read("rejected_files").collect()] == ["no id column"]
+    assert [row.reason for row in rejected.collect()] == ["no id column"]
     assert read_history(spark, archive).count() == 6 + 1
