@@ -43,10 +43,11 @@ def case(*branches: tuple[str, str], otherwise: str = "NULL") -> str:
 def let(body: str, **bindings: str) -> str:
     """Evaluate each binding once, in order, and use them by name in ``body``.
 
-    Spark shares no subexpressions inside a lambda, so a costly value is bound before reuse.
+    Spark shares no subexpressions inside a lambda, so a costly value is bound before reuse. A fold
+    over no elements hands its start value to the finishing lambda without copying anything.
     """
     for name, value in reversed(bindings.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
+        body = f"aggregate(array(), {value}, (_bound, _none) -> _bound, {name} -> {body})"
     return body
 
 

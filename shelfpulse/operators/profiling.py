@@ -10,7 +10,7 @@ from shelfpulse.frames import aggregate, derive, derive_once, project
 from shelfpulse.functions.arithmetic import denoised, is_beyond, percent, percentile_of, z_score
 from shelfpulse.functions.arrays import array_deviation, array_mean, count_where
 from shelfpulse.functions.numbers import DECIMAL
-from shelfpulse.functions.sql import cell_at, is_blank, matches, record, stripped
+from shelfpulse.functions.sql import case, cell_at, is_blank, let, matches, record, stripped
 from shelfpulse.operators.statistics import fences
 from shelfpulse.rules import DEFAULT_RULES
 
@@ -139,8 +139,7 @@ def _add_distribution(columns: DataFrame) -> DataFrame:
         mean=array_mean("numbers"),
         **{f"p{level}": percentile_of("numbers", level) for level in (25, 50, 75)},
     )
-    lower, upper = fences("p25", "p75")
-    return derive(centred, deviation=array_deviation("numbers", "mean"), lower=lower, upper=upper)
+    return derive(centred, deviation=array_deviation("numbers", "mean"))
 
 
 def _general_figures() -> dict[str, str]:
@@ -165,21 +164,23 @@ def _general_figures() -> dict[str, str]:
 
 
 def _numeric_figures() -> dict[str, str]:
-    def counted(condition: str, applies: str = "true") -> str:
-        count = count_where("numbers", "_x", condition)
-        return f"if(size(numbers) > 0 AND {applies}, {count}, NULL)"
+    def counted(condition: str, **bindings: str) -> str:
+        count = let(count_where("numbers", "_x", condition), **bindings)
+        return f"if(size(numbers) > 0, {count}, NULL)"
 
     lowest, highest = "get(numbers, 0)", "try_element_at(numbers, -1)"
-    is_far = is_beyond(z_score("_x", "mean", "deviation"), DEFAULT_RULES.z_limit)
+    is_far = is_beyond(z_score("_x", "_mean", "_deviation"), DEFAULT_RULES.z_limit)
+    deviation = f"if(size(numbers) > 1 AND {lowest} = {highest}, 0D, deviation)"
+    lower, upper = fences("p25", "p75")
     return {
         "min_value": denoised(lowest),
         "max_value": denoised(highest),
         "mean_value": denoised("mean"),
         "median_value": denoised("p50"),
-        "std_value": denoised(f"if(size(numbers) > 1 AND {lowest} = {highest}, 0D, deviation)"),
-        "outliers_iqr": counted("_x < lower OR _x > upper", "lower <= upper"),
-        "outliers_zscore": counted(f"{is_far} AND {lowest} < {highest}"),
-        "negative_values": counted("_x < 0", matches("raw_header", AMOUNT_HEADERS)),
+        "std_value": denoised(deviation),
+        "outliers_iqr": counted("_x < _lower OR _x > _upper", _lower=lower, _upper=upper),
+        "outliers_zscore": counted(is_far, _mean="mean", _deviation=deviation),
+        "negative_values": case((matches("raw_header", AMOUNT_HEADERS), counted("_x < 0"))),
     }
 
 

@@ -1,6 +1,5 @@
 """Real folders, on any file system that Spark reads, as tables."""
 
-import codecs
 import logging
 
 import pyarrow as pa
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse import storage
 from shelfpulse.frames import project, union_sources
-from shelfpulse.functions.records import DELIMITERS
+from shelfpulse.functions.records import delimiter_of, is_utf8
 from shelfpulse.functions.sql import text
 
 log = logging.getLogger(__name__)
@@ -18,7 +17,6 @@ log = logging.getLogger(__name__)
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Spark never lists a name that starts with an underscore; such deliveries are looked for apart.
 _UNLISTED = "{_*.*,*/_*.*,*/*/_*.*,*/*/*/_*.*}"
-_SNIFFED_BYTES = 1 << 16
 
 
 def read_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -51,23 +49,17 @@ def read_large_csv(
 ) -> DataFrame:
     """One CSV file of any size as text columns, through Spark's splittable reader.
 
-    A dialect that is not given is guessed from the start of the file. Cells with line breaks need
+    An encoding that is not given costs a scan to detect. Cells with line breaks need
     ``multiline``, which reads the file in one task.
     """
-    head = storage.read_bytes(spark, path, _SNIFFED_BYTES)
-    try:
-        start, guessed = codecs.getincrementaldecoder("utf-8-sig")().decode(head), "UTF-8"
-    except UnicodeDecodeError:
-        start, guessed = head.decode("latin-1"), "ISO-8859-1"
-    first_line = start.lstrip("\r\n").partition("\n")[0]
-    return spark.read.csv(
-        str(path),
-        header=True,
-        escape='"',
-        sep=delimiter or max(DELIMITERS.values(), key=first_line.count),
-        encoding=encoding or guessed,
-        multiLine=multiline,
-    )
+    lines = spark.read.text(str(path))
+    if encoding is None:
+        encoding = "UTF-8" if lines.where(f"NOT {is_utf8('value')}").isEmpty() else "ISO-8859-1"
+    if delimiter is None:
+        header = lines.where("value != ''").selectExpr(delimiter_of("value")).first()
+        delimiter = header[0] if header else ","
+    dialect = {"sep": delimiter, "encoding": encoding, "escape": '"', "multiLine": multiline}
+    return spark.read.csv(str(path), header=True, **dialect)
 
 
 def _fetch(spark: SparkSession, files: list[tuple[str, int]]) -> DataFrame:

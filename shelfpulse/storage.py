@@ -46,12 +46,12 @@ def files_matching(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
     return [(entry.getPath().toString(), entry.getModificationTime()) for entry in entries]
 
 
-def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
-    """A small file, or the first ``limit`` bytes of any file."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
 

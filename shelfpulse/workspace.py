@@ -4,7 +4,6 @@ Everything goes below ``spark.checkpoint.dir``, which all executors reach and wh
 them. Each use gets a folder of its own, so nothing is ever overwritten or removed.
 """
 
-import re
 import tempfile
 import uuid
 from datetime import UTC, datetime
@@ -12,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfpulse import storage
 from shelfpulse.frames import observed
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -20,12 +20,16 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+    in_use = context.getCheckpointDir()
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        if not (in_use or "").startswith(storage.qualified(spark, configured)):
+            context.setCheckpointDir(configured)
+        return configured
+    if in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfpulse-"))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfpulse-"))
+    return context.getCheckpointDir()
 
 
 def unique_name(label: str) -> str:

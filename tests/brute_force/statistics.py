@@ -16,6 +16,7 @@ def iterative_anomalies(world):
             centre, deviation = mean(revenues), stdev(revenues)
             scored = [r | {"z_score": (r["ordered_revenue"] - centre) / deviation} for r in left]
             left = [row for row in scored if abs(round(row["z_score"], 9)) <= 3]
-            yield from (row | {"flagged_round": turn} for row in scored if row not in left)
-            if len(left) == len(scored):
+            flagged = [row for row in scored if abs(round(row["z_score"], 9)) > 3]
+            yield from (row | {"flagged_round": turn} for row in flagged)
+            if not flagged:
                 break
