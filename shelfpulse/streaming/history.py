@@ -1,30 +1,68 @@
-"""Keep a table of standing weekly values current."""
+"""Keep a table of standing weekly values current.
+
+The table is stored wide, with one row per product and week and the newest write of each metric
+side by side. A merge then moves a ninth of the rows that the long form has.
+"""
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.frames import union_sources
-from shelfpulse.operators.history import history_rows, standing_values
-from shelfpulse.sinks.editions import PERIOD, Editions, periods_of
+from shelfpulse.frames import aggregate, project, stack, union_sources
+from shelfpulse.functions.sql import record, text
+from shelfpulse.metrics import ARCHIVED, WEEK
+from shelfpulse.operators.history import KEY, RECENCY
+from shelfpulse.sinks.editions import Editions, periods_of
 from shelfpulse.sinks.reports import label_weeks
 from shelfpulse.streaming.batches import process_available
 
 STANDING = "standing_values"
+_PRODUCT_WEEK = ("asin", *WEEK)
 
 
 def upsert_history(weekly: DataFrame, opening_history: DataFrame, folder: str) -> DataFrame:
-    """Upsert a stream of weekly rows into the table at ``folder``, and return that table.
+    """Upsert a stream of weekly rows into the table at ``folder``, and return it in long form.
 
-    The first run seeds it from ``opening_history``. The newest write wins and nulls are never
-    written, so neither the order of rows nor replays change the outcome.
+    The first run seeds it with the archived metrics of ``opening_history``. The newest write wins
+    and nulls are never written, so neither the order of rows nor replays change the outcome.
     """
     store = Editions(weekly.sparkSession, folder)
     if not store.has(STANDING):
-        store.publish({STANDING: label_weeks(standing_values(opening_history))})
+        store.publish({STANDING: _newest_writes(_archived_writes(opening_history))})
 
     def upsert(batch: DataFrame, number: int) -> None:
         stored = store.read(STANDING, periods_of(label_weeks(batch)))
-        merged = standing_values(union_sources(history_rows(batch), stored))
-        store.publish({STANDING: label_weeks(merged)}, batch=number)
+        merged = _newest_writes(union_sources(_weekly_writes(batch), stored))
+        store.publish({STANDING: merged}, batch=number)
 
     process_available(weekly, store, upsert)
-    return store.read(STANDING).drop(PERIOD)
+    return read_standing_values(store)
+
+
+def read_standing_values(store: Editions) -> DataFrame:
+    """One row per product, week and metric that has a value."""
+    metrics = ({"metric_name": text(metric.name), "write": metric.column} for metric in ARCHIVED)
+    writes = stack(store.read(STANDING), _PRODUCT_WEEK, metrics).where("write IS NOT NULL")
+    return writes.selectExpr(
+        *KEY, "write.metric_value", "write.processed_timestamp", "write.source_file"
+    )
+
+
+def _write(condition: str, *recency: str) -> str:
+    return f"if({condition}, {record(**dict(zip(RECENCY, recency, strict=True)))}, NULL)"
+
+
+def _archived_writes(history: DataFrame) -> DataFrame:
+    writes = {m.column: _write(f"metric_name = {text(m.name)}", *RECENCY) for m in ARCHIVED}
+    return project(history, *_PRODUCT_WEEK, **writes)
+
+
+def _weekly_writes(weekly: DataFrame) -> DataFrame:
+    writes = {
+        column: _write(f"{column} IS NOT NULL", "loaded_at", "source_file", column)
+        for column in (metric.column for metric in ARCHIVED)
+    }
+    return project(weekly.where("asin IS NOT NULL"), *_PRODUCT_WEEK, **writes)
+
+
+def _newest_writes(writes: DataFrame) -> DataFrame:
+    newest = {metric.column: f"max({metric.column})" for metric in ARCHIVED}
+    return label_weeks(aggregate(writes, _PRODUCT_WEEK, **newest))
