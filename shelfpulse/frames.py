@@ -1,6 +1,6 @@
 """DataFrame shorthands that take named Spark SQL expressions."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -14,10 +14,19 @@ class MissingColumns(ValueError):
     """A table or file lacks columns that a job cannot do without."""
 
 
+def has_column(frame: DataFrame, name: str) -> bool:
+    """Whether a table has a column, in any case, as Spark resolves names."""
+    return name.lower() in map(str.lower, frame.columns)
+
+
+def columns_of(frame: DataFrame, without: Collection[str] = ()) -> list[str]:
+    """A table's columns, quoted so that any name can be passed through an expression list."""
+    kept = (column for column in frame.columns if column.lower() not in without)
+    return [f"`{column.replace('`', '``')}`" for column in kept]
+
+
 def require_columns(frame: DataFrame, required: Iterable[str], table: str) -> None:
-    found = {column.lower() for column in frame.columns}
-    missing = [column for column in required if column.lower() not in found]
-    if missing:
+    if missing := [column for column in required if not has_column(frame, column)]:
         raise MissingColumns(f"{table} lacks required columns: {commas(missing)}")
 
 

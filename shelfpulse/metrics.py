@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from shelfpulse.frames import has_column
+
 WEEK = ("week_year", "week_number")
 
 # A metric whose name holds one of these words is a rate.
@@ -80,5 +82,4 @@ def reviewed_with(names: Iterable[str]) -> tuple[Metric, ...]:
 
 def present(frame: DataFrame, metrics: Iterable[Metric]) -> list[Metric]:
     """Those of ``metrics`` that a table has; operators skip the others."""
-    columns = set(frame.columns)
-    return [metric for metric in metrics if metric.column in columns]
+    return [metric for metric in metrics if has_column(frame, metric.column)]

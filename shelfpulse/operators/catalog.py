@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.frames import aggregate, derive, project, top_rows, union_sources
+from shelfpulse.frames import aggregate, columns_of, derive, project, top_rows, union_sources
 from shelfpulse.functions.arithmetic import percent
 from shelfpulse.functions.sql import case
 from shelfpulse.sizing import lookup
@@ -21,7 +21,7 @@ def keep_listed(frame: DataFrame, watch_lists: DataFrame | None) -> DataFrame:
     if watch_lists is None or watch_lists.where(_HAS_ID).isEmpty():
         return frame
     kept = lookup(frame, listed_products(watch_lists), ["asin"], "left_semi")
-    return kept.selectExpr(*frame.columns)
+    return kept.selectExpr(*columns_of(frame))
 
 
 def tracked_products(watch_lists: DataFrame, vendor_products: DataFrame) -> DataFrame:

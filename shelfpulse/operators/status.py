@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.frames import aggregate, derive, stack
+from shelfpulse.frames import aggregate, derive, has_column, stack
 from shelfpulse.functions.arithmetic import RATIO_DIGITS, rounded
 from shelfpulse.functions.sql import case, double, text
 from shelfpulse.metrics import REVENUE, WEEK
@@ -40,8 +40,7 @@ def column_status(column: str, rules: Rules) -> str:
 
 
 def rated_columns(frame: DataFrame, rules: Rules) -> list[str]:
-    columns = set(frame.columns)
-    return [column for column in rules.thresholds if column in columns]
+    return [column for column in rules.thresholds if has_column(frame, column)]
 
 
 def add_statuses(frame: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -1,7 +1,7 @@
 """Changes, trailing windows and to-date figures along each product's rows.
 
 Windows count rows, so they reach across missing weeks; ``history.add_calendar_changes`` is the
-calendar-exact form. All operators partition by the series keys, so a chain of them shuffles once.
+calendar-exact form. Unless a key is hot, a chain of these operators shuffles once.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -9,7 +9,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.frames import aggregate, derive, project, stack
+from shelfpulse.frames import aggregate, columns_of, derive, project, stack
 from shelfpulse.functions.arithmetic import denoised, relative_change, rounded
 from shelfpulse.functions.sql import commas, text
 from shelfpulse.metrics import CRITICAL, Metric, present
@@ -79,7 +79,7 @@ def add_to_date(
     amounts |= {f"_count_{m.column}": f"int({m.column} IS NOT NULL)" for m in averaged}
     levels = list(_period_starts(day))
     totals = running_totals(_add_period_starts(frame, day), series, levels, amounts)
-    is_double = {name: kind == "double" for name, kind in frame.dtypes}
+    is_double = {name.lower(): kind == "double" for name, kind in frame.dtypes}
 
     def to_date(metric: Metric, grain: str) -> str:
         total = f"_sum_{metric.column}__{grain}"
@@ -93,7 +93,7 @@ def add_to_date(
         for metric in metrics
         for grain, suffix in reversed(TO_DATE.items())
     }
-    return project(totals, *(c for c in frame.columns if c not in figures), **figures)
+    return project(totals, *columns_of(frame, without=figures), **figures)
 
 
 def add_period_changes(
@@ -176,8 +176,9 @@ def add_temporal_metrics(
     Rows of a week that does not exist get no calendar figures. Columns that the table already
     has are kept unless ``overwrite`` is set.
     """
-    own = {column: f"_own_{column}" for column in ([] if overwrite else weekly.columns)}
-    dated = add_week_start(derive(weekly, **{copy: column for column, copy in own.items()}))
+    copies = {f"_own_{place}": column for place, column in enumerate(columns_of(weekly))}
+    restored = {} if overwrite else dict(zip(weekly.columns, copies, strict=True))
+    dated = add_week_start(derive(weekly, **copies))
     rows = add_calendar_periods(dated, "week_start")
     rows = add_trailing_windows(add_row_changes(rows, metrics, series), metrics, series)
     by_date = replace(series, period=("week_start",))
@@ -186,7 +187,7 @@ def add_temporal_metrics(
         name: f"if(week_start IS NULL, NULL, {name})"
         for name in (f"{m.column}_{s}" for m in present(weekly, metrics) for s in TO_DATE.values())
     }
-    return derive(figures, **(undated | own)).drop(*own.values())
+    return derive(derive(figures, **undated), **restored).drop(*copies)
 
 
 def _period_starts(day: str) -> dict[str, str]:
@@ -245,4 +246,4 @@ def _compare_periods(
             f"({window(keys, (*levels, day))} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         )
     compared = project(project(_add_period_starts(frame, day), "*", **values), "*", **handed_on)
-    return project(compared, *(c for c in frame.columns if c not in changes), **changes)
+    return project(compared, *columns_of(frame, without=changes), **changes)

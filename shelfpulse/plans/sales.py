@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.frames import cached, observed, project, union_sources
+from shelfpulse.frames import cached, has_column, observed, project, union_sources
 from shelfpulse.functions.numbers import whole_units
 from shelfpulse.metrics import REVENUE, UNITS, Metric
 from shelfpulse.operators import daily, exports, feeds
@@ -25,7 +25,7 @@ def conform_sales(frame: DataFrame) -> DataFrame:
     """Order and cast to the nine sales columns. What is absent or null becomes '' or 0."""
 
     def column(name: str, kind: str) -> str:
-        source = name if name in frame.columns else "NULL"
+        source = name if has_column(frame, name) else "NULL"
         if kind == "bigint":
             return whole_units(f"try_cast({source} AS DOUBLE)")
         default = {"string": "''", "double": "0D"}.get(kind, "NULL")

@@ -31,7 +31,8 @@ class Threshold:
     def __post_init__(self) -> None:
         if not (_is_number(self.red) and _is_number(self.amber)):
             raise InvalidRule(f"a threshold needs both a red and an amber limit: {self}")
-        if self.red > self.amber if self.higher_is_better else self.red < self.amber:
+        red_is_better = self.red > self.amber if self.higher_is_better else self.red < self.amber
+        if red_is_better:
             raise InvalidRule(f"the red limit must be the worse one: {self}")
 
 

@@ -76,8 +76,13 @@ def attach(
     return joined.drop(*twins.values())
 
 
-def cluster_for_write(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring the rows of each output partition together, splitting those that are large."""
+def cluster(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by keys. A small table is kept on all cores instead of being coalesced."""
     if is_small(frame):
         return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
-    return frame.hint("rebalance", *keys)
+    return frame.repartition(*keys)
+
+
+def cluster_for_write(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring the rows of each output partition together, splitting those that are large."""
+    return cluster(frame, keys) if is_small(frame) else frame.hint("rebalance", *keys)

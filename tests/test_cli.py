@@ -37,9 +37,8 @@ def report(home, name):
 def test_review_applies_settings_and_archives(spark, home):
     (home / "settings.json").write_text(json.dumps({"weights": {"Net_PPM": 0}}))
     assert run(home, "review", "--settings", home / "settings.json") == 0
-    (summary,) = read_report(
-        Editions(spark, home / "out"), "summary", (2025, 50), "V0001"
-    ).collect()
+    (folder,) = (home / "out" / "exports").iterdir()
+    (summary,) = read_report(Editions(spark, folder), "summary", (2025, 50), "V0001").collect()
     assert (summary.revenue, summary.top_metric) == (150, "Ordered_Revenue")
     assert cli.main(["compact-history", f"{home}/out/history", "-o", f"{home}/compacted"]) == 0
     assert read_history(spark, f"{home}/compacted").count() == 6
