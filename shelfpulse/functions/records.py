@@ -18,7 +18,8 @@ _QUOTED = r'"(?:[^"]++|"")*+'
 _BARE = r"(?:[^§\r\n]++|\r(?!\n))*+"
 _CELL = rf'(?:{_QUOTED}"?)?+{_BARE}'
 _CLOSED_CELL = rf'(?:{_QUOTED}"|(?!")){_BARE}'
-_RECORD = rf'[^"\r\n]++(?=\r?\n)|(?!\r?\n|\z){_CELL}(?:[§]{_CELL})*+'
+# A quote opens a cell only at the start of the text or after a delimiter or line break.
+_RECORD = rf'(?:[^"\r\n]++|(?<![^§\n]){_QUOTED}"?|"|\r(?!\n))++'
 _CLOSED_RECORD = rf"\A{_CLOSED_CELL}(?:[§]{_CLOSED_CELL})*+\z"
 _QUOTED_PARTS = r'(?s)\A"((?:[^"]++|"")*+)"(.*)'
 

@@ -151,9 +151,7 @@ def active_products(
     weeks = aggregate(
         sold, FISCAL_PERIODS, lines="count(*)", sketch=f"theta_sketch_agg(asin, {precision:d})"
     )
-    grains = {
-        "week": "fiscal_week", "month": "fiscal_month", "quarter": "fiscal_quarter", "year": 1
-    }
+    grains = {grain: f"fiscal_{grain}" for grain in ("week", "month", "quarter")} | {"year": "1"}
     periods = stack(
         weeks,
         ("fiscal_year", "lines", "sketch"),

@@ -10,11 +10,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Reviews have wide rows: keep generated methods small enough for the JVM to compile them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Reviews have wide plans: keep their generated code compilable and cached, and spend little
+    # on describing them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

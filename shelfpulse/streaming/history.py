@@ -7,26 +7,29 @@ side by side. A merge then moves a ninth of the rows that the long form has.
 from pyspark.sql import DataFrame
 
 from shelfpulse.frames import aggregate, project, stack, union_sources
-from shelfpulse.functions.sql import record, text
+from shelfpulse.functions.sql import record, text, texts
 from shelfpulse.metrics import ARCHIVED, WEEK
-from shelfpulse.operators.history import KEY, RECENCY
-from shelfpulse.sinks.editions import Editions, periods_of
+from shelfpulse.operators.history import KEY, RECENCY, standing_values
+from shelfpulse.sinks.editions import PERIOD, Editions, periods_of
 from shelfpulse.sinks.reports import label_weeks
 from shelfpulse.streaming.batches import process_available
 
-STANDING = "standing_values"
+# The metrics that weekly rows write, and any others that the opening history holds.
+STANDING, OTHERS = "standing_values", "other_values"
 _PRODUCT_WEEK = ("asin", *WEEK)
 
 
 def upsert_history(weekly: DataFrame, opening_history: DataFrame, folder: str) -> DataFrame:
     """Upsert a stream of weekly rows into the table at ``folder``, and return it in long form.
 
-    The first run seeds it with the archived metrics of ``opening_history``. The newest write wins
-    and nulls are never written, so neither the order of rows nor replays change the outcome.
+    The first run seeds it from ``opening_history``. The newest write wins and nulls are never
+    written, so neither the order of rows nor replays change the outcome.
     """
     store = Editions(weekly.sparkSession, folder)
     if not store.has(STANDING):
-        store.publish({STANDING: _newest_writes(_archived_writes(opening_history))})
+        others = opening_history.where(f"metric_name NOT IN ({texts(m.name for m in ARCHIVED)})")
+        archived = _newest_writes(_archived_writes(opening_history))
+        store.publish({STANDING: archived, OTHERS: label_weeks(standing_values(others))})
 
     def upsert(batch: DataFrame, number: int) -> None:
         stored = store.read(STANDING, periods_of(label_weeks(batch)))
@@ -41,9 +44,7 @@ def read_standing_values(store: Editions) -> DataFrame:
     """One row per product, week and metric that has a value."""
     metrics = ({"metric_name": text(metric.name), "write": metric.column} for metric in ARCHIVED)
     writes = stack(store.read(STANDING), _PRODUCT_WEEK, metrics).where("write IS NOT NULL")
-    return writes.selectExpr(
-        *KEY, "write.metric_value", "write.processed_timestamp", "write.source_file"
-    )
+    return union_sources(store.read(OTHERS).drop(PERIOD), writes.selectExpr(*KEY, "write.*"))
 
 
 def _write(condition: str, *recency: str) -> str:

@@ -216,7 +216,7 @@ def _weekly_rows(chance):
 
 def _write(chance):
     year, week = chance.choice(WEEKS)
-    metric = chance.choice(["Ordered_Revenue", "Ordered_Units", "Net_PPM", "PPM"])
+    metric = chance.choice(["Ordered_Revenue", "Ordered_Units", "Net_PPM", "PPM", "Sessions"])
     value, when = _figure(chance) or 0.0, chance.choice(ARRIVALS)
     asin, vendor = _product(chance), chance.choice(VENDORS)
     return asin, vendor, week, year, metric, value, when, chance.choice("ab")
