@@ -10,10 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.frames import aggregate, derive, project, union_sources
+from shelfpulse.frames import aggregate, derive, observed, project, union_sources
 from shelfpulse.functions.sql import commas
-from shelfpulse.llm.distributed import measured_stage, with_preceding
-from shelfpulse.workspace import stage
+from shelfpulse.llm.distributed import with_preceding
+from shelfpulse.workspace import new_folder, stage
 
 
 def sort_suffixes(sequences: DataFrame) -> tuple[DataFrame, int]:
@@ -26,22 +26,28 @@ def sort_suffixes(sequences: DataFrame) -> tuple[DataFrame, int]:
     on, which doubles the depth. Those that stand alone or have ended are set aside, so the work
     shrinks from pass to pass, and the passes grow with the logarithm of the longest repeat.
     """
+    spark, passes = sequences.sparkSession, []
+
+    def stored(ranked: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        unsettled = "count_if(is_open AND length > depth)"
+        counted, counts = observed(ranked, rows="count(*)", unsettled=unsettled)
+        passes.append(new_folder(spark, "suffixes"))
+        return stage(counted, passes[-1]).where("is_open"), counts.get
+
+    def with_settled(still_open: DataFrame) -> DataFrame:
+        settled = spark.read.schema(still_open.schema).parquet(*passes).where("NOT is_open")
+        return settled.union(still_open).select("sequence", "pos", "length", "rank", "shared")
+
     symbols = sequences.selectExpr("sequence", "size(symbols) AS size", "posexplode(symbols)")
-    keyed = project(
-        symbols, "sequence", "pos", length="size - pos", rank="0L", shared="0", next="col"
-    )
-    ranked, counts = _refine(keyed, "substring(hex(next), 1, 3)", 0)
-    total, settled, depth = counts["rows"], [], 1
+    # The depth is a column and no literal, so that all passes share their generated code.
+    keyed = derive(symbols, length="size - pos", depth="0", rank="0L", shared="0", next="col")
+    still_open, counts = stored(_refine(keyed, "substring(hex(next), 1, 3)"))
+    total = counts["rows"]
     while counts["unsettled"]:
-        known = union_sources(*settled, ranked).where(f"pos >= {depth}")
-        ahead = project(known, "sequence", pos=f"pos - {depth}", next="rank")
-        is_open = f"ties > 1 AND length >= {depth}"
-        settled.append(ranked.where(f"NOT ({is_open})"))
-        keyed = ranked.where(is_open).drop("ties").join(ahead, ["sequence", "pos"], "left")
-        keyed = derive(keyed, next="coalesce(next + 1, 0)")
-        ranked, counts = _refine(keyed, _slice_of("next", total), depth)
-        depth *= 2
-    return union_sources(*settled, ranked).drop("ties"), total
+        known = project(with_settled(still_open), "sequence", ahead="pos", next="rank + 1")
+        keyed = derive(still_open, ahead="pos + depth").join(known, ["sequence", "ahead"], "left")
+        still_open, counts = stored(_refine(keyed.fillna({"next": 0}), _slice_of("next", total)))
+    return with_settled(still_open), total
 
 
 def _slice_of(rank: str, total: int) -> str:
@@ -49,21 +55,21 @@ def _slice_of(rank: str, total: int) -> str:
     return f"{rank} div {math.isqrt(total) + 1}"
 
 
-def _refine(keyed: DataFrame, slice_of_next: str, depth: int) -> tuple[DataFrame, dict[str, int]]:
+def _refine(keyed: DataFrame, slice_of_next: str) -> DataFrame:
     """Order the suffixes of each rank, which agree on ``depth`` symbols, by ``next``."""
     buckets = derive(aggregate(keyed, ["rank", "next"], ties="count(*)"), slice=slice_of_next)
     placed = with_preceding(buckets, "sum", "ties", ["rank"], ["next"])
-    ranked = project(
+    doubled = "greatest(2 * depth, 1)"
+    return project(
         keyed.join(placed, ["rank", "next"]),
         "sequence",
         "pos",
         "length",
-        "ties",
         rank="rank + preceding",
-        shared=f"if(preceding > 0, {depth}, shared)",
+        shared="if(preceding > 0, depth, shared)",
+        is_open=f"ties > 1 AND length >= {doubled}",
+        depth=doubled,
     )
-    unsettled = f"count_if(ties > 1 AND length > {max(2 * depth, 1)})"
-    return measured_stage(ranked, rows="count(*)", unsettled=unsettled)
 
 
 def lcp_array(suffixes: DataFrame, sequences: DataFrame) -> DataFrame:
