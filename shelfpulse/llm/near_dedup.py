@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.frames import aggregate, derive, project, top_rows
+from shelfpulse.functions.sql import commas
 from shelfpulse.llm import blocks, minhash
 from shelfpulse.llm.components import connected_components
 from shelfpulse.llm.distributed import salted_join, split_join
@@ -66,7 +67,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     stars = stage(_star_edges(members, similarity))
     roots = connected_components(_confirmed(stars, texts, similarity))
     undecided = texts.join(_in_mixed_buckets(members, roots), "node")
-    bridges = stage(_bridges(undecided, similarity).join(stars, ["node", "other"], "left_anti"))
+    bridges = stage(_bridges(undecided, similarity))
     roots = connected_components(roots.union(_confirmed(bridges, texts, similarity)))
 
     rooted = _with_root(nodes.select("node", "digest", "document"), roots)
@@ -108,8 +109,8 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
     members = project(nodes, "node", "n_shingles", bucket="explode(buckets)")
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    return split_join(members, shared, ["bucket"], "left_semi")
+    shared = aggregate(members, ["bucket"], members="count(*)").where("members > 1")
+    return split_join(members, shared, ["bucket"])
 
 
 def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -119,12 +120,15 @@ def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _star_edges(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair each ``node`` with the ``other`` that has the fewest shingles in its bucket.
+    """Pair each ``node`` with its bucket's centre, the ``other`` whose buckets are fullest.
 
-    That one adds least to what the bucket has in common, so it is the likeliest to be linked.
+    That is the most typical text of a group of near copies, so it is the likeliest to be linked,
+    and it is the centre in all its bands, so that their edges coincide.
     """
-    centres = aggregate(members, ["bucket"], centre="min(struct(n_shingles, node))")
-    could_fit = similarity.reached("centre.n_shingles", "centre.n_shingles", "n_shingles")
+    rated = derive(members, company="sum(members) OVER (PARTITION BY node)")
+    centres = aggregate(rated, ["bucket"], centre="max(struct(company, n_shingles, node))")
+    sizes = ("n_shingles", "centre.n_shingles")
+    could_fit = similarity.reached(f"least({commas(sizes)})", *sizes)
     spokes = split_join(members, centres, ["bucket"]).where(f"node != centre.node AND {could_fit}")
     return project(spokes, "node", other="centre.node").distinct()
 
