@@ -57,12 +57,15 @@ def _densified(minima: np.ndarray) -> np.ndarray:
     bins, filled = minima.shape[1], minima != _EMPTY
     dense = minima.copy()
     rows, columns = np.nonzero(~filled & filled.any(axis=1, keepdims=True))
-    seeds = np.arange(bins, dtype=np.uint64)
+    tried = 0
     while len(rows):
-        seeds = blocks.mixed(seeds + _MULTIPLIER)
-        offered = minima[rows, (seeds % bins).view(np.int64)[columns]]
-        dense[rows, columns] = offered
-        rows, columns = rows[offered == _EMPTY], columns[offered == _EMPTY]
+        # Ever more probes at a time, as only the bins of very small sets need many.
+        attempts = np.arange(tried * bins, (2 * tried + 1) * bins, dtype=np.uint64)
+        probes = (blocks.mixed(attempts + _MULTIPLIER) % bins).view(np.int64).reshape(-1, bins)
+        offered = minima[rows, probes[:, columns]]
+        first = offered[(offered != _EMPTY).argmax(axis=0), np.arange(len(rows))]
+        dense[rows, columns] = first
+        rows, columns, tried = rows[first == _EMPTY], columns[first == _EMPTY], 2 * tried + 1
     return dense
 
 
