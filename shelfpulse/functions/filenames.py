@@ -50,3 +50,9 @@ def reporting_year(name: str, modified_at: str) -> str:
 
 def _last_number(name: str, pattern: str) -> str:
     return f"try_cast(try_element_at({extract_all(name, pattern)}, -1) AS INT)"
+
+
+def folder_name(name: str) -> str:
+    """A name that any file system takes: a readable start, and a hash of the exact name."""
+    readable = f"left(regexp_replace({name}, '[^A-Za-z0-9]+', '-'), 64)"
+    return f"{readable} || '-' || left(sha2({name}, 256), 16)"

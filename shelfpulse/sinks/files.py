@@ -50,4 +50,4 @@ def write_csv_file(dimension: DataFrame, path: str, order: str) -> None:
     draft = new_folder(spark, "draft")
     dimension.repartition(1).sortWithinPartitions(order).write.options(**CSV_OPTIONS).csv(draft)
     (part,) = (name for name in storage.names_in(spark, draft) if name.endswith(".csv"))
-    storage.copy_file(spark, f"{draft}/{part}", path)
+    storage.replace_file(spark, f"{draft}/{part}", path)

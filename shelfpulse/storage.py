@@ -7,6 +7,8 @@ from urllib.parse import quote
 from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
+from shelfpulse.functions.filenames import folder_name
+
 _CHECKSUMMED = "org.apache.hadoop.fs.ChecksumFileSystem"
 
 
@@ -39,11 +41,9 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def files_matching(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
-    """The path and modification time, in milliseconds, of each file that matches a glob."""
-    system, location = _locate(spark, pattern)
-    entries = (entry for entry in system.globStatus(location) or [] if entry.isFile())
-    return [(entry.getPath().toString(), entry.getModificationTime()) for entry in entries]
+def folder_for(spark: SparkSession, name: str) -> str:
+    """The folder name for any text; no two texts share one."""
+    return spark.sql(f"SELECT {folder_name(':name')}", {"name": name}).first()[0]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -59,7 +59,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def create_text(spark: SparkSession, path: str, content: str) -> None:
     """Create a small file that appears whole or not at all."""
     system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    draft = _draft_beside(location)
     stream = system.create(draft, False)
     try:
         stream.write(content.encode())
@@ -69,17 +69,27 @@ def create_text(spark: SparkSession, path: str, content: str) -> None:
         raise FileExistsError(path)
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Write the content of one file to another. A folder is refused as the target.
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give ``target`` the content of ``source``, whole or not at all. A folder is refused.
 
     No checksum file is left beside it, since that would make it unreadable once edited by hand.
     """
     source_system, origin = _locate(spark, source)
-    target_system, destination = _locate(spark, target)
-    if target_system.isDirectory(destination):
+    system, destination = _locate(spark, target)
+    if system.isDirectory(destination):
         raise IsADirectoryError(target)
-    if is_instance_of(spark.sparkContext._gateway, target_system, _CHECKSUMMED):
-        target_system = target_system.getRawFileSystem()
-    getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes(
-        source_system.open(origin), target_system.create(destination, True), 1 << 16, True
-    )
+    gateway, hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop
+    if is_instance_of(gateway, system, _CHECKSUMMED):
+        system = system.getRawFileSystem()
+    draft = _draft_beside(destination)
+    hadoop.io.IOUtils.copyBytes(source_system.open(origin), system.create(draft), 1 << 16, True)
+    if not system.rename(draft, destination):
+        # File systems such as HDFS rename onto an existing file only when told to.
+        options = gateway.new_array(hadoop.fs.Options.Rename, 1)
+        options[0] = hadoop.fs.Options.Rename.OVERWRITE
+        files = hadoop.fs.FileContext.getFileContext(system.getUri(), system.getConf())
+        files.rename(draft, destination, options)
+
+
+def _draft_beside(location: JavaObject) -> JavaObject:
+    return location.suffix(f".{uuid.uuid4().hex}.draft")

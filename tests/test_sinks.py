@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from shelfpulse import storage
 from shelfpulse.frames import MissingColumns
 from shelfpulse.operators.history import standing_values
 from shelfpulse.plans.analysis import publish_weeks
@@ -12,7 +13,7 @@ from shelfpulse.queries import inputs
 from shelfpulse.sinks.editions import Editions
 from shelfpulse.sinks.files import write_csv, write_csv_file
 from shelfpulse.sinks.history import append_history, read_history, write_compacted
-from shelfpulse.sinks.reports import read_report
+from shelfpulse.sinks.reports import read_report, report_path
 from shelfpulse.sources.tables import read_table
 from tests.support import assert_same_rows, read_csv_report, rows_of
 
@@ -43,15 +44,20 @@ def test_a_publisher_that_missed_an_edition_is_refused(spark, tmp_path):
         second.publish({"t": periods(spark, b=2)})
 
 
-def test_a_report_is_read_alone_and_goes_when_its_week_is_replaced(cramped, awkward_dir, tmp_path):
-    products = inputs.product_weeks(cramped, awkward_dir).where("week_number IN (48, 49)")
-    reports = Editions(cramped, tmp_path)
+def test_a_report_is_read_alone_and_goes_when_its_week_is_replaced(spark, awkward_dir, tmp_path):
+    products = inputs.product_weeks(spark, awkward_dir).where("week_number IN (48, 49)")
+    reports = Editions(spark, tmp_path)
     publish_weeks(products, reports)
-    own = read_report(reports, "detail", (2026, 49), "00123").selectExpr("input_file_name()")
-    assert {Path(row[0]).parent.name for row in own.collect()} == {"shelf=vendor-00123"}
+    folder = report_path(reports, (2026, 49), "00123")
+    expected = products.where("week_year = 2026 AND week_number = 49 AND vendor_code = '00123'")
+    for own in (spark.read.parquet(folder), read_report(reports, "detail", (2026, 49), "00123")):
+        assert_same_rows(rows_of(own.select("row_id")), rows_of(expected.select("row_id")))
+        files = own.selectExpr("input_file_name()").collect()
+        assert {Path(row[0]).parent.name for row in files} == {Path(folder).name}
 
     other_week = rows_of(read_report(reports, "detail", (2026, 48)))
     publish_weeks(products.where("week_number = 49 AND vendor_code != '00123'"), reports)
+    assert report_path(reports, (2026, 49), "00123") is None
     for section in ("detail", "summary", "run_log"):
         assert read_report(reports, section, (2026, 49), "00123").isEmpty()
         assert not read_report(reports, section, (2026, 49), "ALL").isEmpty()
@@ -81,3 +87,18 @@ def test_csv_cells_are_written_exactly(spark, tmp_path):
 def test_a_folder_is_never_replaced_by_a_file(spark, tmp_path):
     with pytest.raises(IsADirectoryError):
         write_csv_file(spark.range(1), str(tmp_path), "id")
+
+
+def test_a_hand_kept_file_is_replaced_by_a_rename(spark, tmp_path):
+    (tmp_path / "map.csv").write_text("old")
+    (tmp_path / "same-file").hardlink_to(tmp_path / "map.csv")
+    write_csv_file(spark.range(1), str(tmp_path / "map.csv"), "id")
+    contents = {path.name: path.read_text() for path in tmp_path.iterdir()}
+    assert contents == {"map.csv": "id\n0\n", "same-file": "old"}
+
+
+def test_no_two_names_share_a_folder(spark):
+    names = ["a (1).csv", "a__1_.csv", "東京.csv", "大阪.csv", "v" * 300, "v" * 301, "a", "A", "'"]
+    folders = {storage.folder_for(spark, name).lower() for name in names}
+    assert len(folders) == len(names)
+    assert all(folder.replace("-", "").isalnum() and len(folder) < 100 for folder in folders)
