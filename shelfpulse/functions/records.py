@@ -12,6 +12,7 @@ from shelfpulse.functions.sql import case, extract, extract_all, let, matches, t
 
 # Candidate delimiters by name; ties go to the earlier one.
 DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}
+ENCODINGS = ("utf-8", "latin-1")
 
 # CSV patterns, with § standing for the file's delimiter.
 _QUOTED = r'"(?:[^"]++|"")*+'
@@ -38,10 +39,18 @@ def is_utf8(content: str) -> str:
     return f"is_valid_utf8(string({content}))"
 
 
-def decoded_text(content: str) -> str:
-    """UTF-8 without its byte order mark if all bytes are valid, else Latin-1."""
+def decoded_text(content: str, encoding: str | None = None) -> str:
+    """UTF-8 without its byte order mark if all bytes are valid, else Latin-1.
+
+    One of ``ENCODINGS`` settles the choice; the text is null if the bytes do not fit it.
+    """
+    if encoding not in (None, *ENCODINGS):
+        raise ValueError(f"the encoding must be one of {ENCODINGS}")
+    as_latin = f"decode({content}, 'ISO-8859-1')"
+    if encoding == "latin-1":
+        return as_latin
     return case(
-        (f"NOT {is_utf8(content)}", f"decode({content}, 'ISO-8859-1')"),
+        (f"NOT {is_utf8(content)}", "NULL" if encoding else as_latin),
         (has_byte_order_mark(content), f"string(substring({content}, 4))"),
         otherwise=f"string({content})",
     )
@@ -57,8 +66,11 @@ def delimiter_of(body: str) -> str:
     )
 
 
-def csv_records(body: str) -> str:
-    """All non-empty records as arrays of unquoted cells; null if a quote stays open."""
+def csv_records(body: str, delimiter: str | None = None) -> str:
+    """All non-empty records as arrays of unquoted cells; null if a quote stays open.
+
+    ``delimiter`` names one of ``DELIMITERS``; by default it is detected.
+    """
     inside, after = (extract("_cell", _QUOTED_PARTS, group) for group in (1, 2))
     unquoted = f"""if(startswith(_cell, '"'), replace({inside}, '""', '"') || {after}, _cell)"""
     raw_cells = f"regexp_extract_all(_delimiter || _record, {_in_dialect(f'[§]({_CELL})')}, 1)"
@@ -70,7 +82,7 @@ def csv_records(body: str) -> str:
     return let(
         f"if(size(_records) = 0 OR {is_closed}, transform(_records, _record -> {cells}), NULL)",
         _body=body,
-        _delimiter=delimiter_of("_body"),
+        _delimiter=text(DELIMITERS[delimiter]) if delimiter else delimiter_of("_body"),
         _records=f"regexp_extract_all(_body, {_in_dialect(_RECORD)}, 0)",
     )
 

@@ -15,7 +15,7 @@ from shelfpulse.functions.arithmetic import percent
 from shelfpulse.functions.arrays import count_where
 from shelfpulse.functions.sql import case, cell_at, let, record, text, texts
 from shelfpulse.metrics import REVIEWED, Metric
-from shelfpulse.sources.sheets import sheet_rows
+from shelfpulse.sources.sheets import delivery_columns, sheet_rows
 
 # Static headers and the columns that they fill.
 DESCRIPTIONS = {"Brand Name": "brand_name", "SKU": "sku", "Product Title": "product_title"}
@@ -99,14 +99,15 @@ def unpivot_weeks(laid_out: DataFrame, metrics: Sequence[Metric] = REVIEWED) ->
         for header, name in ({grammar.ID_HEADER: "asin"} | DESCRIPTIONS).items()
     }
     planned = derive_once(laid_out, weeks=f"transform({_WEEKS}, _week -> {week})", **places)
+    arrival = ("modified_at", *delivery_columns(laid_out))
     products = derive(
-        sheet_rows(planned, "modified_at", "weeks", *places),
+        sheet_rows(planned, *arrival, "weeks", *places),
         **{name: f"nullif({cell_at('cells', name)}, '')" for name in places},
     ).where("asin IS NOT NULL")
     reading = record(
         week_start="_week.week_start", figures=f"transform(_week.sources, _source -> {_value()})"
     )
-    origin = ("file_path", "modified_at", "row_no")
+    origin = ("file_path", *arrival, "row_no")
     weeks = products.selectExpr(*origin, *places, f"inline(transform(weeks, _week -> {reading}))")
     figures = {metric.column: f"figures[{place}]" for place, metric in enumerate(metrics)}
     return project(weeks, *origin, "week_start", *places, **figures)

@@ -45,9 +45,12 @@ def raw_cell_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of the newest data file in each folder, where that file is a headed table."""
-    newest = stage(dropzone.mark_latest(_files(spark, data_dir)).where("is_latest"))
-    return sheets.sheet_cells(sheets.read_sheets(newest).where(sheets.IS_LOADABLE))
+    """The cells of the newest data file in each folder; one that cannot be read is reported."""
+    files = stage(dropzone.mark_latest(_files(spark, data_dir)).where("is_latest"))
+    newest = stage(sheets.read_sheets(files))
+    is_readable = f"({sheets.IS_LOADABLE} OR {sheets.IS_DAILY_REPORT})"
+    intake.report_rejections(newest, is_readable, new_folder(spark, "latest"))
+    return sheets.sheet_cells(newest.where(is_readable))
 
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:

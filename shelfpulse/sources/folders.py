@@ -1,6 +1,11 @@
-"""Real folders, on any file system that Spark reads, as tables."""
+"""Real folders as tables of files, listed and read by the executors.
 
-import logging
+Spark's own listing leaves out empty files and all that lies behind a leading underscore or dot,
+and its file stream never looks at a path twice. A drop zone must account for every file, so tasks
+walk it themselves, through ``pyarrow.fs``.
+"""
+
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
@@ -8,36 +13,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse import storage
-from shelfpulse.frames import project, union_sources
+from shelfpulse.frames import aggregate, derive, project, union_sources
 from shelfpulse.functions.records import delimiter_of, is_utf8
-from shelfpulse.functions.sql import text
-
-log = logging.getLogger(__name__)
+from shelfpulse.sources.tables import SCHEMAS, schema_of
+from shelfpulse.workspace import measured_checkpoint
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# Spark never lists a name that starts with an underscore; such deliveries are looked for apart.
-_UNLISTED = "{_*.*,*/_*.*,*/*/_*.*,*/*/*/_*.*}"
+_ENTRY_SCHEMA = "path string, file_path string, is_folder boolean, size bigint, micros bigint"
+_BYTES_PER_TASK = 64 << 20
+# A file counts as sent again when its time or its size changes.
+_VERSION = ("file_path", "micros", "size")
 
 
 def read_folder(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path, modified_at, file_bytes`` of the files below ``root``, or of one file."""
-    root = storage.qualified(spark, root)
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    if unlisted := storage.files_matching(spark, f"{root}/{_UNLISTED}"):
-        listing = union_sources(listing, _fetch(spark, unlisted))
-    return _relative_to(listing, root)
-
-
-def watch_folder(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files below ``root`` as a stream. Each path is delivered once, however old it is."""
-    root = storage.qualified(spark, root)
-    for path, _ in storage.files_matching(spark, f"{root}/{_UNLISTED}"):
-        log.warning("a stream cannot see %s; deliver it without the leading underscore", path)
-    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return _relative_to(reader.load(root), root)
+    """``file_path, modified_at, file_bytes`` of all files below ``root``, or of one file.
+
+    A file is fetched only if its bytes are used; they are null if it cannot be read.
+    """
+    uri = _uri_of(spark, root)
+    return _fetched(_list_files(spark, uri), uri).select(*SCHEMAS["drop_files"])
+
+
+def record_deliveries(spark: SparkSession, root: str, journal: str) -> None:
+    """Append the files below ``root`` that are new or replaced to a Parquet table of deliveries.
+
+    ``delivery_id`` rises from call to call. A file that could not be read is tried again.
+    """
+    uri, number = _uri_of(spark, root), 1
+    listing = _list_files(spark, uri)
+    if storage.exists(spark, journal):
+        schema = f"{schema_of('workbook_files')}, micros bigint, size bigint, was_read boolean"
+        known = spark.read.schema(schema).parquet(journal)
+        number += aggregate(known, [], last="max(delivery_id)").first().last or 0
+        listing = listing.join(known.where("was_read"), list(_VERSION), "left_anti")
+        if listing.isEmpty():
+            return
+    deliveries = derive(
+        _fetched(listing, uri), delivery_id=f"{number}L", was_read="file_bytes IS NOT NULL"
+    )
+    deliveries.drop("path").write.mode("append").parquet(journal)
 
 
 def read_large_csv(
@@ -62,28 +75,60 @@ def read_large_csv(
     return spark.read.csv(str(path), header=True, **dialect)
 
 
-def _fetch(spark: SparkSession, files: list[tuple[str, int]]) -> DataFrame:
+def _uri_of(spark: SparkSession, root: str) -> str:
+    if not storage.exists(spark, root):
+        raise FileNotFoundError(f"{root} does not exist")
+    return storage.arrow_uri(storage.qualified(spark, root))
+
+
+def _list_files(spark: SparkSession, uri: str) -> DataFrame:
+    """Walk a tree level by level, with the folders of each level dealt over all tasks."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = fs.FileSystem.from_uri(uri)
+        for folder in (row for batch in batches for row in batch.to_pylist()):
+            own = system.get_file_info(folder["path"] or top)
+            found = [own] if own.is_file else system.get_file_info(fs.FileSelector(own.path))
+            rows = [
+                {
+                    "path": entry.path,
+                    "file_path": folder["prefix"] + entry.base_name,
+                    "is_folder": entry.type == fs.FileType.Directory,
+                    "size": entry.size or 0,
+                    "micros": (entry.mtime_ns or 0) // 1000,
+                }
+                for entry in found
+            ]
+            yield from pa.Table.from_pylist(rows).to_batches(10_000) if rows else ()
+
+    folders, levels = project(spark.range(1), path="string(NULL)", prefix="''"), []
+    while True:
+        level, found = measured_checkpoint(
+            folders.mapInArrow(entries, _ENTRY_SCHEMA), folders="count_if(is_folder)"
+        )
+        levels.append(level.where("NOT is_folder").drop("is_folder"))
+        if not found["folders"]:
+            return union_sources(*levels)
+        folders = project(level.where("is_folder"), "path", prefix="file_path || '/'")
+        folders = folders.repartition(min(found["folders"], spark.sparkContext.defaultParallelism))
+
+
+def _fetched(listing: DataFrame, uri: str) -> DataFrame:
     @F.arrow_udf("binary")
-    def content(uris: pa.Array) -> pa.Array:
-        contents = []
-        for uri in uris.to_pylist():
-            system, path = fs.FileSystem.from_uri(uri)
-            with system.open_input_file(path) as file:
-                contents.append(file.read())
-        return pa.array(contents, pa.binary())
-
-    rows = [(path, storage.arrow_uri(path), millis) for path, millis in files]
-    listing = spark.createDataFrame(rows, "path string, uri string, millis bigint")
-    dated = listing.withColumn("modificationTime", F.timestamp_millis("millis"))
-    return dated.withColumn("content", content("uri"))
-
-
-def _relative_to(listing: DataFrame, root: str) -> DataFrame:
-    prefix = root.rstrip("/") + "/"
-    below = f"substr(path, {len(prefix) + 1})"
-    return project(
-        listing,
-        file_path=f"if(startswith(path, {text(prefix)}), {below}, substring_index(path, '/', -1))",
-        modified_at="CAST(modificationTime AS TIMESTAMP_NTZ)",
-        file_bytes="content",
-    )
+    def content(paths: pa.Array) -> pa.Array:
+        system, _ = fs.FileSystem.from_uri(uri)
+
+        def read(path: str) -> bytes | None:
+            try:
+                with system.open_input_file(path) as file:
+                    return file.read()
+            except OSError:
+                return None
+
+        return pa.array(map(read, paths.to_pylist()), pa.binary())
+
+    size = aggregate(listing, [], files="count(*)", bytes="coalesce(sum(size), 0)").first()
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    spread = listing.repartition(max(min(size.files, cores), size.bytes // _BYTES_PER_TASK, 1))
+    dated = derive(spread, modified_at="CAST(timestamp_micros(micros) AS TIMESTAMP_NTZ)")
+    return dated.withColumn("file_bytes", content("path"))

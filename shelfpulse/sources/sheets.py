@@ -8,7 +8,7 @@ their headers.
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.frames import derive, derive_once, project
+from shelfpulse.frames import derive, derive_once, has_column, project
 from shelfpulse.functions import records
 from shelfpulse.functions.headers import ID_HEADER
 from shelfpulse.functions.numbers import finite
@@ -29,20 +29,28 @@ IS_EXPORT = f"{NAMED_EXPORT} AND is_sound AND {HAS_ID_COLUMN}"
 IS_FEED = f"{IS_LOADABLE} AND NOT ({IS_EXPORT})"
 
 
-def read_sheets(files: DataFrame) -> DataFrame:
+def read_sheets(
+    files: DataFrame, delimiter: str | None = None, encoding: str | None = None
+) -> DataFrame:
     """One sheet per file; a bad file never stops the scan.
 
     ``is_sound`` is false for a file that is no CSV or JSON, is unreadable, is cut off, or has more
-    cells in a row than headers. A daily report is ragged: all its records are rows.
+    cells in a row than headers. A daily report is ragged: all its records are rows. The
+    ``delimiter`` and ``encoding`` of CSV files are detected file by file unless they are given.
     """
-    body = records.decoded_text("file_bytes")
+    body = records.decoded_text("file_bytes", encoding)
     parsed = case(
-        ("format = 'csv'", records.csv_records(body)),
-        ("format = 'json'", records.json_records(body)),
+        ("format = 'csv'", records.csv_records(body, delimiter)),
+        ("format = 'json'", records.json_records(records.decoded_text("file_bytes"))),
     )
     return sheets_from_records(derive_once(spread_files(files), records=parsed))
 
 
+def delivery_columns(frame: DataFrame) -> list[str]:
+    """The id that tells deliveries of one path apart, for passing it on where there is one."""
+    return ["delivery_id"] if has_column(frame, "delivery_id") else []
+
+
 def spread_files(files: DataFrame) -> DataFrame:
     """Described and sized files, dealt out to all cores if the scan alone would leave some idle."""
     sized = derive(describe_files(files), size_bytes="bigint(length(file_bytes))")
@@ -59,6 +67,7 @@ def sheets_from_records(parsed: DataFrame) -> DataFrame:
     return project(
         parsed,
         *FILE_COLUMNS,
+        *delivery_columns(parsed),
         is_sound=f"records IS NOT NULL AND ({NAMED_DAILY} OR NOT {too_long})",
         headers=f"if({headless}, array(), records[0])",
         rows=f"if({headless}, records, slice(records, 2, size(records)))",
@@ -136,9 +145,13 @@ def sheet_rows(sheets: DataFrame, *kept: str) -> DataFrame:
 
 
 def sheet_cells(sheets: DataFrame) -> DataFrame:
-    """Every cell as delivered, under its header; cells that a short row lacks are empty."""
+    """Every cell as delivered, under its header; cells that a short row lacks are empty.
+
+    A daily report has no headers, so its cells come by position alone.
+    """
+    headers = "if(size(headers) > 0, headers, array_repeat(string(NULL), size(cells)))"
     cells = sheet_rows(sheets, "headers").selectExpr(
-        "file_path", "row_no", "cells", "posexplode_outer(headers) AS (place, raw_header)"
+        "file_path", "row_no", "cells", f"posexplode_outer({headers}) AS (place, raw_header)"
     )
     return project(
         cells.where("place IS NOT NULL"),

@@ -9,6 +9,8 @@ _FILES = {"file_path": "string", "modified_at": "timestamp_ntz", "file_bytes": "
 SCHEMAS = {
     "drop_files": _FILES,
     "selection_files": _FILES,
+    # One row per delivery, so a path comes again when a file is sent again under its name.
+    "workbook_files": {"delivery_id": "bigint"} | _FILES,
     "weekly_metrics": {
         "row_id": "bigint",
         "asin": "string",

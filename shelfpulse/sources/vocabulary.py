@@ -5,9 +5,7 @@ They are settings, kept by hand, and are folded into the expressions that read h
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
-
-MAX_ENTRIES = 10_000
+from pyspark.sql import DataFrame
 
 # Canonical weekly metrics and the header texts that stand for them.
 _METRIC_TEXTS = {
@@ -103,16 +101,9 @@ DEFAULT_FEED_ALIASES = tuple(
 
 def metric_aliases_from(table: DataFrame) -> dict[str, str]:
     """Metric names by header text, from a ``metric_aliases`` table."""
-    return dict(_entries(table.selectExpr("source_name", "metric_name")))
+    return dict(table.select("source_name", "metric_name").collect())
 
 
 def feed_aliases_from(table: DataFrame) -> tuple[FeedAlias, ...]:
     """The aliases of a ``feed_aliases`` table, by rank."""
-    return tuple(sorted(FeedAlias(*row) for row in _entries(table.selectExpr(*FeedAlias._fields))))
-
-
-def _entries(table: DataFrame) -> list[Row]:
-    entries = table.take(MAX_ENTRIES + 1)
-    if len(entries) > MAX_ENTRIES:
-        raise ValueError(f"a vocabulary may hold at most {MAX_ENTRIES} entries")
-    return entries
+    return tuple(sorted(FeedAlias(*row) for row in table.select(*FeedAlias._fields).collect()))

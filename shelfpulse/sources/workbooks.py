@@ -6,27 +6,31 @@ from pyspark.sql import functions as F
 
 from shelfpulse import xlsx
 from shelfpulse.frames import union_sources
+from shelfpulse.functions.headers import ID_HEADER
 from shelfpulse.sources.sheets import read_sheets, sheets_from_records, spread_files
 
 
 def read_workbooks(files: DataFrame, sheet: str | None = None) -> DataFrame:
-    """One sheet per workbook: the one named, by default its first.
+    """One sheet per file: the one named, by default the first with an id column, else the first.
 
-    Workbooks that are damaged, encrypted or in the old binary format come out as not sound.
+    Other files, and workbooks that are damaged, encrypted or in the old binary format, come out
+    as not sound.
     """
 
     @F.arrow_udf("array<array<string>>")
     def unzip(contents: pa.Array) -> pa.Array:
-        records = (xlsx.read_records(content.as_py(), sheet) for content in contents)
+        records = (xlsx.read_records(content.as_py(), sheet, ID_HEADER) for content in contents)
         return pa.concat_arrays([pa.array([r], pa.list_(pa.list_(pa.string()))) for r in records])
 
-    workbooks = spread_files(files).where("format = 'workbook'")
-    once = F.explode(F.array(unzip("file_bytes")))
-    return sheets_from_records(workbooks.withColumn("records", once))
+    once = F.explode(F.array(unzip(F.expr("if(format = 'workbook', file_bytes, NULL)"))))
+    return sheets_from_records(spread_files(files).withColumn("records", once))
 
 
-def read_all_formats(files: DataFrame) -> DataFrame:
+def read_all_formats(
+    files: DataFrame, delimiter: str | None = None, encoding: str | None = None
+) -> DataFrame:
     """``read_sheets`` with workbooks decoded too; any job takes these sheets in its place."""
     return union_sources(
-        read_sheets(files).where("NOT format <=> 'workbook'"), read_workbooks(files)
+        read_sheets(files, delimiter, encoding).where("NOT format <=> 'workbook'"),
+        read_workbooks(files).where("format = 'workbook'"),
     )

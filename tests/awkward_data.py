@@ -8,7 +8,8 @@ from datetime import date, datetime, timedelta
 
 from shelfpulse.sources.tables import SCHEMAS
 from shelfpulse.sources.vocabulary import DEFAULT_FEED_ALIASES, DEFAULT_METRIC_ALIASES
-from tests.support import write_table
+from tests.brute_force.parsing import File
+from tests.support import workbook_of, write_table
 
 PRODUCTS = [f"B{n:09d}" for n in range(1, 15)] + [
     "b000000001", " B000000002", "", "Ünï-😀", "\uffee"
@@ -152,10 +153,26 @@ def write_awkward_tables(folder, seed=7):
             for n in range(98)
         ],
     }
+    tables["workbook_files"] = _workbook_deliveries(chance)
     for table, rows in tables.items():
         write_table(folder, table, rows)
 
 
+def _workbook_deliveries(chance):
+    """Each export as a workbook behind a cover sheet, then corrected, then cut off."""
+    deliveries = []
+    for name, periods in EXPORT_PERIODS.items():
+        path = f"weekly/performance/{name.rpartition('.')[0]}.xlsx"
+        texts = (_export(chance, some) for some in (periods, periods[:1]))
+        versions = (File("export.csv", None, text.encode()) for text in texts)
+        books = [workbook_of(Cover=[["Weekly"]], Data=[f.headers, *f.rows]) for f in versions]
+        deliveries += [(path, chance.choice(ARRIVALS), book) for book in (*books, books[0][:300])]
+    deliveries.append(("weekly/performance/unreadable.xlsx", ARRIVALS[0], None))
+    deliveries.append(("elsewhere.xlsx", *deliveries[0][1:]))
+    chance.shuffle(deliveries)
+    return [(7 * n % 101, *delivery) for n, delivery in enumerate(deliveries)]
+
+
 def _files(chance, contents):
     return [
         (path, chance.choice(ARRIVALS), content.encode() if isinstance(content, str) else content)

@@ -82,13 +82,13 @@ def raw_cell_archive(world):
 
 def latest_file_rows(world):
     newest = {row["file_path"] for row in file_inventory(world) if row["is_latest"]}
-    return _cells(file for file in world.loadable if file.file_path in newest)
+    return _cells(file for file in world.files if file.file_path in newest)
 
 
 def _cells(files):
     for file in files:
         for row_no, row in enumerate(file.rows, 1):
-            for column, header in enumerate(file.headers):
+            for column, header in enumerate(file.headers or [None] * len(row)):
                 yield {
                     "file_path": file.file_path,
                     "row_no": row_no,

@@ -4,11 +4,13 @@ import csv
 import math
 from datetime import datetime
 from pathlib import Path
+from xml.sax.saxutils import escape
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from shelfpulse import xlsx
 from shelfpulse.sources.tables import SCHEMAS, schema_of
 
 ARROW_TYPES = {
@@ -64,6 +66,16 @@ def files_frame(spark, contents, modified_at=ARRIVAL):
     return spark.createDataFrame(rows, schema_of("drop_files"))
 
 
+def workbook_of(**sheets):
+    """The bytes of a workbook from the text records of its sheets."""
+
+    def line(record):
+        cells = (f'<c t="inlineStr"><is><t>{escape(cell)}</t></is></c>' for cell in record)
+        return f"<row>{''.join(cells)}</row>"
+
+    return xlsx.package({title: list(map(line, records)) for title, records in sheets.items()})
+
+
 def read_csv_report(path):
     """The rows of a CSV file, or of a folder of them."""
     rows = []

@@ -6,14 +6,16 @@ from zipfile import ZipFile
 import pytest
 
 from shelfpulse import xlsx
-from shelfpulse.frames import MissingColumns
+from shelfpulse.frames import MissingColumns, derive
 from shelfpulse.operators.exports import lay_out, unpivot_weeks
+from shelfpulse.sinks.workbooks import render_workbooks, text_block
 from shelfpulse.sources import vocabulary
 from shelfpulse.sources.folders import read_folder, read_large_csv
-from shelfpulse.sources.sheets import IS_EXPORT, manifest
+from shelfpulse.sources.sheets import IS_EXPORT, manifest, read_sheets, sheet_cells
 from shelfpulse.sources.tables import read_table
-from shelfpulse.sources.workbooks import read_all_formats
-from tests.support import files_frame, write_table
+from shelfpulse.sources.workbooks import read_all_formats, read_workbooks
+from shelfpulse.workspace import stage
+from tests.support import assert_same_rows, files_frame, rows_of, write_table
 
 
 @pytest.fixture
@@ -75,16 +77,44 @@ def test_workbooks_take_the_same_way_as_csv_exports(spark, workbook):
     assert from_csv.net_ppm == 1.15
 
 
-def test_a_folder_is_read_with_relative_paths_and_underscored_names(spark, tmp_path):
+def test_a_folder_accounts_for_deep_underscored_hidden_and_empty_files(spark, tmp_path):
     root = tmp_path / "drop zone"
-    contents = {"top.csv": b"1", "a/b c/d (copy).csv": b"2", "a/_orders 1.csv": b"3"}
+    loaded = ["top.csv", "a/b c/d (copy).csv", "a/_orders 1.csv", "a/b/c/d/_deep.csv", "_old/b.csv"]
+    contents = {path: f"id\n{path}\n".encode() for path in loaded}
+    contents |= {"a/empty.csv": b"", ".hidden.csv": b"x"}
     for path, content in contents.items():
         (root / path).parent.mkdir(parents=True, exist_ok=True)
         (root / path).write_bytes(content)
-    assert {row.file_path: row.file_bytes for row in read_folder(spark, root).collect()} == contents
+    files = read_folder(spark, root)
+    assert {row.file_path: row.file_bytes for row in files.collect()} == contents
+    statuses = {row.file_path: row.status for row in manifest(read_sheets(files)).collect()}
+    others = {"a/empty.csv": "empty", ".hidden.csv": "skipped"}
+    assert statuses == dict.fromkeys(loaded, "loaded") | others
     assert read_folder(spark, root / "top.csv").first().file_path == "top.csv"
 
 
+def test_a_given_dialect_overrides_the_detected_one(spark):
+    files = files_frame(spark, {"a.csv": "x,y,z;é\n1;2\n", "b.csv": b"x;\xe9\n"})
+
+    def headers(**dialect):
+        return [row.headers for row in read_sheets(files, **dialect).orderBy("file_path").collect()]
+
+    assert headers() == [["x", "y", "z;é"], ["x", "é"]]
+    assert headers(delimiter="semicolon", encoding="latin-1") == [["x,y,z", "Ã©"], ["x", "é"]]
+    assert headers(encoding="utf-8") == [["x", "y", "z;é"], None]
+
+
+def test_exports_survive_a_round_trip_through_workbooks(spark, sample_dir):
+    exports = read_sheets(read_table(spark, sample_dir, "drop_files")).where(IS_EXPORT)
+    records = exports.selectExpr("file_path workbook", "posexplode(concat(array(headers), rows))")
+    block = text_block("Export", records, "col", "pos = 0", "lpad(string(pos), 12, '0')")
+    books = render_workbooks([block]).selectExpr(
+        "workbook || '.xlsx' AS file_path", "localtimestamp() AS modified_at", "content file_bytes"
+    )
+    expected = derive(sheet_cells(exports), file_path="file_path || '.xlsx'")
+    assert_same_rows(rows_of(sheet_cells(read_workbooks(stage(books)))), rows_of(expected))
+
+
 def test_a_large_csv_is_read_in_its_own_dialect(spark, tmp_path):
     (tmp_path / "big.csv").write_bytes('ASIN;Title\nB1;"Café; ""x"""\n'.encode("latin-1"))
     assert read_large_csv(spark, tmp_path / "big.csv").collect() == [("B1", 'Café; "x"')]
@@ -96,7 +126,8 @@ def test_a_table_without_its_declared_columns_is_refused(spark, tmp_path):
         read_table(spark, tmp_path, "raw_sales")
 
 
-def test_an_oversized_vocabulary_is_refused(spark):
-    entries = spark.range(vocabulary.MAX_ENTRIES + 1)
-    with pytest.raises(ValueError, match="at most"):
-        vocabulary.metric_aliases_from(entries.selectExpr("id AS source_name", "id AS metric_name"))
+def test_a_large_vocabulary_is_taken_whole(spark):
+    entries = spark.range(12_000).selectExpr("'T' || id AS source_name", "'M' || id AS metric_name")
+    sheets = read_sheets(files_frame(spark, {"a-2026.csv": "ASIN,T11999(Week 5 )\n"}))
+    (sheet,) = lay_out(sheets, vocabulary.metric_aliases_from(entries)).collect()
+    assert sheet.layout[1].metric_name == "M11999"
