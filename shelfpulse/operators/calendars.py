@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.frames import aggregate, derive, project
+from shelfpulse.frames import aggregate, derive, has_column, project
 from shelfpulse.functions import dates
 from shelfpulse.sizing import attach
 
@@ -24,12 +24,15 @@ def infer_week_year(weekly: DataFrame, base_year: int, by: str = "source_file")
     """Add ``week_year`` to rows that only have a week number.
 
     A delivery with weeks from 52 and up to 2 runs over New Year, so the latter lie a year later.
+    A table without the column ``by`` is one delivery.
     """
+    rows = derive(weekly, _delivery=by if has_column(weekly, by) else "''")
     deliveries = aggregate(
-        weekly, [by], _crosses="min(week_number) <= 2 AND max(week_number) >= 52"
+        rows, ["_delivery"], _crosses="min(week_number) <= 2 AND max(week_number) >= 52"
     )
     year = f"{base_year:d} + if(_crosses AND week_number <= 2, 1, 0)"
-    return derive(attach(weekly, deliveries, [by]), week_year=year).drop("_crosses")
+    dated = derive(attach(rows, deliveries, ["_delivery"]), week_year=year)
+    return dated.drop("_delivery", "_crosses")
 
 
 def add_calendar_periods(frame: DataFrame, day: str) -> DataFrame:

@@ -5,21 +5,18 @@ of consecutive rows. Each block is a window partition of its own, and receives t
 from the blocks before it: their last rows, or their totals.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfpulse.frames import aggregate, derive, project, top_rows, union_sources
 from shelfpulse.functions.sql import commas
 from shelfpulse.metrics import WEEK
 from shelfpulse.sizing import MAX_GROUP_ROWS, attach, is_small
+from shelfpulse.workspace import measured_checkpoint, stage
 
-# Keys beyond the hottest thousand hold under 0.1% of the rows each, and take the plain window.
-_MAX_HOT_KEYS = 1000
-_MAX_SLICES = 4096
+BLOCK = "_block"
 _SAMPLES_PER_BLOCK = 100
 
 
@@ -28,12 +25,15 @@ class Series:
     """How rows form time series: ``keys`` name a series and ``period`` orders it.
 
     ``row_id`` is a unique integer column that orders the rows of one period. Without it a series
-    has one row per period, so the calendar bounds its length and no key can be hot.
+    has one row per period, so the calendar bounds its length and no key can be hot. The last
+    two fields are set by ``cut_once``.
     """
 
     keys: tuple[str, ...] = ("asin",)
     period: tuple[str, ...] = WEEK
     row_id: str | None = "row_id"
+    is_cut: bool = False
+    hot_rows: DataFrame | None = field(default=None, compare=False)
 
     @property
     def order(self) -> tuple[str, ...]:
@@ -47,6 +47,19 @@ def window(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {commas(keys)} ORDER BY {commas(order)}"
 
 
+def cut_once(frame: DataFrame, series: Series, inputs: Sequence[str]) -> tuple[DataFrame, Series]:
+    """Cut hot keys for a whole chain of windows that read only ``inputs``.
+
+    Pass the returned table and series along the chain, and drop ``BLOCK`` at its end. The rows of
+    hot keys are stored, so what blocks borrow is found without running the earlier windows again.
+    """
+    blocked, hot_rows = _blocks(frame, series)
+    if hot_rows is not None:
+        needed = dict.fromkeys((*series.keys, BLOCK, *series.order, *inputs))
+        hot_rows = stage(hot_rows.select(*needed))
+    return blocked, replace(series, is_cut=True, hot_rows=hot_rows)
+
+
 def look_back(
     frame: DataFrame,
     series: Series,
@@ -58,13 +71,13 @@ def look_back(
 
     ``columns`` turns the text of a window specification into named expressions.
     """
-    blocked = _cut_hot_keys(frame, series)
-    if blocked is None:
+    blocked, hot_rows = _blocks(frame, series)
+    if hot_rows is None:
         return derive(frame, **columns(window(series.keys, series.order)))
-    lead_in = _lead_in_rows(blocked, series, inputs, max(reach, 1))
+    lead_in = _lead_in_rows(hot_rows, series, inputs, max(reach, 1))
     padded = union_sources(blocked, derive(lead_in, _borrowed="true"))
-    computed = derive(padded, **columns(window((*series.keys, "_block"), series.order)))
-    return computed.where("_borrowed IS NULL").drop("_block", "_borrowed")
+    computed = derive(padded, **columns(window((*series.keys, BLOCK), series.order)))
+    return computed.where("_borrowed IS NULL").drop("_borrowed", *_own_block(series))
 
 
 def running_totals(
@@ -75,7 +88,7 @@ def running_totals(
     ``levels`` are nested period columns, widest first, so one sort serves all of them. The
     amounts must not be null.
     """
-    blocked = _cut_hot_keys(frame, series)
+    blocked, hot_rows = _blocks(frame, series)
 
     def totals(keys: Sequence[str], summands: Mapping[str, str], until: str) -> dict[str, str]:
         return {
@@ -88,12 +101,12 @@ def running_totals(
             for name, summand in summands.items()
         }
 
-    if blocked is None:
+    if hot_rows is None:
         return derive(frame, **totals(series.keys, amounts, "CURRENT ROW"))
 
-    block = (*series.keys, "_block")
+    block = (*series.keys, BLOCK)
     block_sums = aggregate(
-        blocked.where("_block IS NOT NULL"),
+        hot_rows,
         (*block, *levels, *series.period),
         **{series.row_id: f"min({series.row_id})"},
         **{name: f"sum({amount})" for name, amount in amounts.items()},
@@ -102,47 +115,70 @@ def running_totals(
     carried = project(block_sums, *block, **{f"_carried{n}": sql for n, sql in earlier.items()})
     within = derive(attach(blocked, carried, block), **totals(block, amounts, "CURRENT ROW"))
     combined = derive(within, **{n: f"{n} + coalesce(_carried{n}, 0)" for n in earlier})
-    return combined.drop("_block", *(f"_carried{name}" for name in earlier))
+    return combined.drop(*_own_block(series), *(f"_carried{name}" for name in earlier))
+
 
+def _own_block(series: Series) -> tuple[str, ...]:
+    """The block column, unless a chain still needs it."""
+    return () if series.is_cut else (BLOCK,)
 
-def _cut_hot_keys(frame: DataFrame, series: Series) -> DataFrame | None:
-    """The table with a ``_block`` on the rows of hot keys, or None if no key is hot.
 
-    A block is one period and one slice of the key's row ids. The sample only steers how rows are
-    spread over tasks; it has no bearing on results.
+def _blocks(frame: DataFrame, series: Series) -> tuple[DataFrame, DataFrame | None]:
+    """The table with a block on the rows of hot keys, and those rows; None if no key is hot.
+
+    A block is one period of a key, or the part of it between two bounds on the row id.
     """
+    if series.is_cut:
+        return frame, series.hot_rows
     if series.row_id is None or is_small(frame):
-        return None
-    limit = MAX_GROUP_ROWS.of(frame)
-    fraction = min(1.0, _SAMPLES_PER_BLOCK / limit)
-    key = f"xxhash64({commas(series.keys)})"
-    sample = project(frame, key=key, id=series.row_id).sample(fraction, seed=0)
-    sizes = aggregate(
-        sample, ["key"], rows=f"count(*) / {fraction}D", low="min(id)", high="max(id)"
+        return frame, None
+    bounds, size = measured_checkpoint(
+        _block_bounds(frame, series), all="sum(size(_bounds) + 1)", most="max(size(_bounds))"
     )
-    hot = sizes.where(f"rows > {limit}").orderBy(F.desc("rows")).take(_MAX_HOT_KEYS)
-    if not hot:
-        return None
-    widths = commas(
-        f"{row.key}L, {(row.high - row.low) // min(math.ceil(row.rows / limit), _MAX_SLICES) + 1}L"
-        for row in hot
+    if not size["all"]:
+        return frame, None
+    hot_keys = derive(bounds.select(*series.keys).distinct(), _slice="0")
+    rows = attach(frame, hot_keys, series.keys, count=size["all"])
+    rows = attach(rows, bounds, (*series.keys, *series.period), count=size["all"])
+    # A binary search, written out step by step so that it stays in generated code.
+    for step in (1 << bit for bit in reversed(range(size["most"].bit_length()))):
+        is_past = f"get(_bounds, _slice + {step - 1}) <= {series.row_id}"
+        rows = derive(rows, _slice=f"_slice + if({is_past}, {step}, 0)")
+    label = f"concat_ws('/', {commas(f'string({part})' for part in (*series.period, '_slice'))})"
+    blocked = derive(rows, **{BLOCK: f"nvl2(_slice, {label}, NULL)"}).drop("_slice", "_bounds")
+    return blocked, blocked.where(f"{BLOCK} IS NOT NULL")
+
+
+def _block_bounds(frame: DataFrame, series: Series) -> DataFrame:
+    """For the periods of hot keys, the sorted row ids at which a new block starts.
+
+    They are quantiles of a sample, so blocks have about equally many rows however the ids are
+    spaced. The sample only steers how rows are spread over tasks; it has no bearing on results.
+    """
+    limit = MAX_GROUP_ROWS.of(frame)
+    per_block = min(_SAMPLES_PER_BLOCK, limit)
+    sample = stage(frame.select(*series.keys, *series.order).sample(per_block / limit, seed=0))
+    hot_keys = sample.groupBy(*series.keys).count().where(f"count > {per_block}")
+    period = (*series.keys, *series.period)
+    ranked = derive(
+        attach(sample, hot_keys, series.keys, "left_semi"),
+        _place=f"row_number() OVER ({window(period, [series.row_id])})",
     )
-    id_slice = f"{series.row_id} DIV element_at(map({widths}), {key})"
-    label = f"concat_ws('/', {commas(f'string({part})' for part in (*series.period, id_slice))})"
-    return derive(frame, _block=f"if({key} IN ({commas(f'{r.key}L' for r in hot)}), {label}, NULL)")
+    starts = f"sort_array(collect_list(if(_place % {per_block} = 0, {series.row_id}, NULL)))"
+    return aggregate(ranked, period, _bounds=starts)
 
 
 def _lead_in_rows(
-    blocked: DataFrame, series: Series, inputs: Sequence[str], reach: int
+    hot_rows: DataFrame, series: Series, inputs: Sequence[str], reach: int
 ) -> DataFrame:
     """For each block, copies of the ``reach`` rows before it, labelled as its own.
 
     Those rows are all among the last ``reach`` rows of earlier blocks, so only these tails of a
     hot key ever meet in one task.
     """
-    block = (*series.keys, "_block")
+    block = (*series.keys, BLOCK)
     payload = (*series.order, *inputs)
-    hot_rows = blocked.where("_block IS NOT NULL").selectExpr(*block, *payload)
+    hot_rows = hot_rows.selectExpr(*block, *payload)
     tails = top_rows(hot_rows, block, [f"{c} DESC" for c in series.order], reach, "_from_end")
     whole_key = window(series.keys, series.order)
     openers = derive(

@@ -9,12 +9,28 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.frames import aggregate, columns_of, derive, project, stack
+from shelfpulse.frames import (
+    MissingColumns,
+    aggregate,
+    columns_of,
+    derive,
+    has_column,
+    project,
+    stack,
+)
 from shelfpulse.functions.arithmetic import denoised, relative_change, rounded
 from shelfpulse.functions.sql import commas, text
 from shelfpulse.metrics import CRITICAL, Metric, present
-from shelfpulse.operators.calendars import add_calendar_periods, add_week_start
-from shelfpulse.operators.series import PRODUCT_ROWS, Series, look_back, running_totals, window
+from shelfpulse.operators.calendars import add_calendar_periods, add_week_start, infer_week_year
+from shelfpulse.operators.series import (
+    BLOCK,
+    PRODUCT_ROWS,
+    Series,
+    cut_once,
+    look_back,
+    running_totals,
+    window,
+)
 from shelfpulse.sizing import lookup
 
 TRAILING_WEEKS = (4, 12)
@@ -28,14 +44,7 @@ def add_row_changes(
 ) -> DataFrame:
     """Add each metric's previous value and ``_wow`` change against the row before."""
     metrics = present(frame, metrics)
-    lagged = look_back(
-        frame,
-        series,
-        [metric.column for metric in metrics],
-        1,
-        lambda rows: {m.previous: f"lag({m.column}) OVER ({rows})" for m in metrics},
-    )
-    return derive(lagged, **{m.change(): relative_change(m.column, m.previous) for m in metrics})
+    return _look_back(frame, series, metrics, compared=metrics)
 
 
 def add_trailing_windows(
@@ -46,9 +55,20 @@ def add_trailing_windows(
     also_averaged: Collection[Metric] = (),
 ) -> DataFrame:
     """Add ``<metric>_l4w`` and so on: the mean of rates and ``also_averaged``, else the sum."""
-    metrics = present(frame, metrics)
+    return _look_back(frame, series, present(frame, metrics), (), lengths, also_averaged)
 
-    def windows(rows: str) -> dict[str, str]:
+
+def _look_back(
+    frame: DataFrame,
+    series: Series,
+    metrics: Sequence[Metric],
+    compared: Sequence[Metric],
+    lengths: Sequence[int] = (),
+    also_averaged: Collection[Metric] = (),
+) -> DataFrame:
+    """Changes of ``compared`` and trailing windows of ``metrics``, from one set of earlier rows."""
+
+    def trailing(rows: str) -> dict[str, str]:
         return {
             f"{metric.column}_l{length}w": (
                 f"{'avg' if metric.is_rate or metric in also_averaged else 'sum'}({metric.column}) "
@@ -58,8 +78,15 @@ def add_trailing_windows(
             for length in lengths
         }
 
-    trailing = look_back(frame, series, [m.column for m in metrics], max(lengths) - 1, windows)
-    return derive(trailing, **{name: denoised(name) for name in windows("")})
+    def windows(rows: str) -> dict[str, str]:
+        return {m.previous: f"lag({m.column}) OVER ({rows})" for m in compared} | trailing(rows)
+
+    reach = max(lengths, default=2) - 1
+    return derive(
+        look_back(frame, series, [metric.column for metric in metrics], reach, windows),
+        **{m.change(): relative_change(m.column, m.previous) for m in compared},
+        **{name: denoised(name) for name in trailing("")},
+    )
 
 
 def add_to_date(
@@ -166,28 +193,46 @@ def period_over_period(
 
 
 def add_temporal_metrics(
-    weekly: DataFrame,
+    frame: DataFrame,
     metrics: Sequence[Metric] = CRITICAL,
     series: Series = PRODUCT_ROWS,
     overwrite: bool = False,
+    base_year: int | None = None,
+    day: str | None = None,
 ) -> DataFrame:
-    """Add dates, changes, trailing windows and to-date figures to a weekly table.
+    """Add dates, changes, trailing windows and to-date figures.
 
-    Rows of a week that does not exist get no calendar figures. Columns that the table already
-    has are kept unless ``overwrite`` is set.
+    Rows are dated by their week, or by the date column ``day`` if one is named. A table with week
+    numbers but no ``week_year`` needs the ``base_year`` in which its deliveries begin. Rows without
+    a date get no calendar figures. Columns that the table already has are kept unless
+    ``overwrite`` is set.
     """
-    copies = {f"_own_{place}": column for place, column in enumerate(columns_of(weekly))}
-    restored = {} if overwrite else dict(zip(weekly.columns, copies, strict=True))
-    dated = add_week_start(derive(weekly, **copies))
-    rows = add_calendar_periods(dated, "week_start")
-    rows = add_trailing_windows(add_row_changes(rows, metrics, series), metrics, series)
-    by_date = replace(series, period=("week_start",))
-    figures = add_period_figures(rows, by_date, metrics)
+    metrics = present(frame, metrics)
+    copies = {f"_own_{place}": column for place, column in enumerate(columns_of(frame))}
+    restored = {} if overwrite else dict(zip(frame.columns, copies, strict=True))
+    frame = derive(frame, **copies)
+    if day is None:
+        dated = derive(add_week_start(_with_year(frame, base_year)), _day="week_start")
+    else:
+        dated, series = derive(frame, _day=f"date({day})"), replace(series, period=("_day",))
+    calendar = ("_day", *_period_starts("_day"))
+    inputs = (*calendar, *(metric.column for metric in metrics))
+    rows, series = cut_once(_add_period_starts(dated, "_day"), series, inputs)
+    rows = _look_back(add_calendar_periods(rows, "_day"), series, metrics, metrics, TRAILING_WEEKS)
+    figures = add_period_figures(rows, replace(series, period=("_day",)), metrics)
     undated = {
-        name: f"if(week_start IS NULL, NULL, {name})"
-        for name in (f"{m.column}_{s}" for m in present(weekly, metrics) for s in TO_DATE.values())
+        name: f"if(_day IS NULL, NULL, {name})"
+        for name in (f"{m.column}_{span}" for m in metrics for span in TO_DATE.values())
     }
-    return derive(derive(figures, **undated), **restored).drop(*copies)
+    return derive(derive(figures, **undated), **restored).drop(*copies, *calendar, BLOCK)
+
+
+def _with_year(weekly: DataFrame, base_year: int | None) -> DataFrame:
+    if has_column(weekly, "week_year"):
+        return weekly
+    if base_year is None:
+        raise MissingColumns("a table without week_year needs a base year or a date column")
+    return infer_week_year(weekly, base_year)
 
 
 def _period_starts(day: str) -> dict[str, str]:
