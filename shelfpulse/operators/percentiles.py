@@ -14,7 +14,7 @@ from shelfpulse.functions.arithmetic import interpolate, percentile_of, percenti
 from shelfpulse.functions.sql import commas
 from shelfpulse.operators.histograms import equal_parts, histogram, magnitude, refine
 from shelfpulse.operators.series import window
-from shelfpulse.sizing import MAX_GROUP_ROWS, attach, groups_fit_a_task
+from shelfpulse.sizing import MAX_GROUP_ROWS, attach, is_small
 from shelfpulse.workspace import measured_checkpoint
 
 _PARTS = 2048
@@ -33,11 +33,29 @@ def group_statistics(
     ``level / 100 * (n - 1)``. Without ``measures``, a group that has no values may be absent.
     """
     measures = dict(measures or {})
-    if not groups_fit_a_task(frame, keys):
+    if is_small(frame):
+        return _by_sorting(frame, keys, columns, levels, measures)
+    if not measures:
+        return _select_by_rank(frame, keys, columns, levels)
+    figures, groups = measured_checkpoint(
+        aggregate(frame, keys, _group_rows="count(*)", **measures),
+        count="count(*)",
+        large=f"count_if(_group_rows > {MAX_GROUP_ROWS.of(frame)})",
+    )
+    if groups["large"]:
         percentiles = _select_by_rank(frame, keys, columns, levels)
-        if not measures:
-            return percentiles
-        return attach(aggregate(frame, keys, **measures), percentiles, keys)
+    else:
+        percentiles = _by_sorting(frame, keys, columns, levels, {})
+    return attach(figures.drop("_group_rows"), percentiles, keys, count=groups["count"])
+
+
+def _by_sorting(
+    frame: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    levels: Sequence[int],
+    measures: Mapping[str, str],
+) -> DataFrame:
     ordered = {f"_sorted_{column}": f"sort_array(collect_list({column}))" for column in columns}
     picks = {f"{c}_p{n}": percentile_of(f"_sorted_{c}", n) for c in columns for n in levels}
     return project(aggregate(frame, keys, **measures, **ordered), *keys, *measures, **picks)

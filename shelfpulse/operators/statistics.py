@@ -34,9 +34,18 @@ def summary_statistics(
 ) -> DataFrame:
     """Row and product counts, and each metric's count, mean, median, range and total."""
     metrics = present(frame, metrics)
-    measures = per_metric(metrics, "count", "avg", "min", "max", "sum")
-    figures = group_statistics(frame, by, [m.column for m in metrics], [50], measures)
-    sizes = aggregate(frame, by, total_rows="count(*)", total_asins="count(DISTINCT asin)")
+    columns = [metric.column for metric in metrics]
+    figures = group_statistics(frame, by, columns, [50], summary_measures(metrics))
+    return summary_rows(figures, metrics, by)
+
+
+def summary_measures(metrics: Sequence[Metric], counted: str = "*") -> dict[str, str]:
+    """The aggregates that ``summary_rows`` needs besides the medians."""
+    sizes = {"total_rows": f"count({counted})", "total_asins": "count(DISTINCT asin)"}
+    return sizes | per_metric(metrics, "count", "avg", "min", "max", "sum")
+
+
+def summary_rows(figures: DataFrame, metrics: Sequence[Metric], by: Sequence[str]) -> DataFrame:
     suffixes = {
         "value_count": "count",
         "mean_value": "avg",
@@ -45,7 +54,7 @@ def summary_statistics(
         "max_value": "max",
         "sum_value": "sum",
     }
-    rows = _metric_rows(attach(figures, sizes, by), sizes.columns, metrics, suffixes)
+    rows = _metric_rows(figures, (*by, "total_rows", "total_asins"), metrics, suffixes)
     return rows.selectExpr(*by, "metric", "total_rows", "total_asins", *suffixes)
 
 

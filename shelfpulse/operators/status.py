@@ -12,6 +12,7 @@ from shelfpulse.rules import DEFAULT_RULES, Rules, Threshold
 
 STATUSES = ("RED", "AMBER", "GREEN")
 UNRATED = "N/A"
+TALLIES = {f"{status.lower()}_count": status for status in STATUSES} | {"na_count": UNRATED}
 IMPROVING, STABLE, DECLINING = "↑ Improving", "→ Stable", "↓ Declining"
 # A revenue change of at most this size is stable.
 TREND_BAND = 0.05
@@ -53,30 +54,23 @@ def status_counts(
     frame: DataFrame, rules: Rules = DEFAULT_RULES, by: Sequence[str] = WEEK
 ) -> DataFrame:
     """Rows of each status per group and rated column, zeros included."""
-    measures = rated_columns(frame, rules)
-    tallies = {f"{status.lower()}_count": status for status in STATUSES} | {"na_count": UNRATED}
-    counts = aggregate(
-        add_statuses(frame, rules),
-        by,
-        _rows="count(*)",
-        **{
-            f"{measure}_{tally}": f"count_if({measure}_rag = {text(status)})"
-            for measure in measures
-            for tally, status in tallies.items()
-        },
-    )
-    return stack(
-        counts,
-        by,
-        (
-            {
-                "measure": text(measure),
-                **{tally: f"{measure}_{tally}" for tally in tallies},
-                "rated_count": f"_rows - {measure}_na_count",
-            }
-            for measure in measures
-        ),
-    )
+    columns = rated_columns(frame, rules)
+    return status_rows(aggregate(frame, by, **status_measures(columns, rules)), columns, by)
+
+
+def status_measures(columns: Sequence[str], rules: Rules, among: str = "true") -> dict[str, str]:
+    """Aggregates named ``<column>_<tally>``, over the rows that meet the condition ``among``."""
+    return {
+        f"{c}_{tally}": f"count_if({among} AND {column_status(c, rules)} = {text(status)})"
+        for c in columns
+        for tally, status in TALLIES.items()
+    }
+
+
+def status_rows(figures: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One row per group and column, from ``status_measures``."""
+    rows = ({"measure": text(c)} | {tally: f"{c}_{tally}" for tally in TALLIES} for c in columns)
+    return derive(stack(figures, by, rows), rated_count="red_count + amber_count + green_count")
 
 
 def add_trend(frame: DataFrame, band: float = TREND_BAND) -> DataFrame:

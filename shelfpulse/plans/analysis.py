@@ -2,34 +2,49 @@
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.frames import aggregate, project
-from shelfpulse.metrics import WEEK
-from shelfpulse.operators import summaries
-from shelfpulse.operators.anomalies import add_anomaly_flags
+from shelfpulse.frames import aggregate, derive, project
+from shelfpulse.metrics import CRITICAL, WEEK, present
+from shelfpulse.operators import quality, statistics, status, summaries
+from shelfpulse.operators.anomalies import add_anomaly_flags, moments
 from shelfpulse.operators.commentary import add_commentary
 from shelfpulse.operators.issues import top_issues
-from shelfpulse.operators.quality import add_quality_flag, quality_findings
-from shelfpulse.operators.statistics import summary_statistics
-from shelfpulse.operators.status import add_statuses, status_counts
+from shelfpulse.operators.percentiles import group_statistics
 from shelfpulse.operators.temporal import add_row_changes
 from shelfpulse.plans.sections import ISSUE_COLUMNS, run_stamp
 from shelfpulse.rules import DEFAULT_RULES, Rules
 from shelfpulse.sinks.editions import Editions, periods_of
 from shelfpulse.sinks.files import write_tables
 from shelfpulse.sinks.reports import label_weeks, publish_reports
+from shelfpulse.workspace import stage
 
 
 def analyze_performance(
     weekly: DataFrame, folder: str, rules: Rules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
-    """Write rated and flagged rows, and each week's findings, statistics and status counts."""
-    products = weekly.where("asin IS NOT NULL")
+    """Write rated and flagged rows, and each week's findings, statistics and status counts.
+
+    All weekly figures come from one aggregate. Totals rows count for the quality checks alone, so
+    their metrics are blanked once those are made.
+    """
+    metrics, checks = present(weekly, CRITICAL), quality.quality_checks(weekly)
+    columns, rated = [metric.column for metric in metrics], status.rated_columns(weekly, rules)
+    blanked = {column: f"nvl2(asin, {column}, NULL)" for column in columns}
+    measures = (
+        quality.quality_measures(checks)
+        | statistics.summary_measures(metrics, counted="asin")
+        | status.status_measures(rated, rules, among="asin IS NOT NULL")
+        | moments(columns)
+    )
+    checked = derive(quality.mark_failures(weekly, checks), **blanked)
+    figures = stage(group_statistics(checked, WEEK, columns, [50], measures))
+    of_products = figures.where("total_rows > 0")
+    flagged = add_anomaly_flags(status.add_statuses(weekly, rules), rules, figures=figures)
     return write_tables(
         folder,
-        detail=add_quality_flag(add_anomaly_flags(add_statuses(weekly, rules), rules)),
-        quality_findings=quality_findings(weekly),
-        statistics=summary_statistics(products),
-        status_counts=status_counts(products, rules),
+        detail=quality.add_quality_flag(flagged),
+        quality_findings=quality.quality_rows(figures, checks, WEEK),
+        statistics=statistics.summary_rows(of_products, metrics, WEEK),
+        status_counts=status.status_rows(of_products, rated, WEEK),
     )
 
 
@@ -47,7 +62,7 @@ def summarize_weeks(
 
 def publish_weeks(products: DataFrame, reports: Editions, rules: Rules = DEFAULT_RULES) -> None:
     """Publish rated detail, a summary and a run log per week and vendor, and for the portfolio."""
-    detail = summaries.fan_out(add_statuses(products, rules))
+    detail = summaries.fan_out(status.add_statuses(products, rules))
     report = (*WEEK, *summaries.AUDIENCE)
     summary = aggregate(
         detail,

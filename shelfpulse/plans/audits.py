@@ -22,33 +22,33 @@ HAS_METRIC_HEADERS = f"format != 'json' AND folder IN ({texts((EXPORT_FOLDER, HI
 
 def audit_quality(sheets: DataFrame, folder: str) -> DataFrame:
     """Profile every column of every export, and return the summary per file."""
-    with cached(sheets.where(IN_EXPORT_FOLDER)) as candidates:
-        profile = stage(profiling.profile_columns(candidates.where(IS_EXPORT)))
-        files = profiling.file_quality(profile)
-        _write(
-            folder,
-            rejected_files=rejections(candidates, IS_EXPORT),
-            columns=profile.where("total_values > 0").drop("size_bytes"),
-            files=files,
-            totals=profiling.quality_rollup(profile),
-            column_types=profiling.quality_by_type(profile),
-        )
+    candidates = stage(sheets.where(IN_EXPORT_FOLDER))
+    profile = stage(profiling.profile_columns(candidates.where(IS_EXPORT)))
+    files = profiling.file_quality(profile)
+    _write(
+        folder,
+        rejected_files=rejections(candidates, IS_EXPORT),
+        columns=profile.where("total_values > 0").drop("size_bytes"),
+        files=files,
+        totals=profiling.quality_rollup(profile),
+        column_types=profiling.quality_by_type(profile),
+    )
     return files
 
 
 def audit_overlap(sheets: DataFrame, watch_lists: DataFrame, folder: str) -> DataFrame:
     """Reconcile every export with the watch lists, and return the match rates per file."""
-    with cached(sheets.where(IN_EXPORT_FOLDER)) as candidates:
-        products = exports.export_products(candidates.where(IS_EXPORT))
-        matches = stage(catalog.match_products(products, watch_lists))
-        files = checkpoint(catalog.overlap(matches, watch_lists))
-        _write(
-            folder,
-            rejected_files=rejections(candidates, IS_EXPORT),
-            files=files,
-            totals=catalog.overlap_rollup(matches, watch_lists),
-            recurring_orphans=catalog.recurring_orphans(matches),
-        )
+    candidates = stage(sheets.where(IN_EXPORT_FOLDER))
+    products = exports.export_products(candidates.where(IS_EXPORT))
+    matches = stage(catalog.match_products(products, watch_lists))
+    files = checkpoint(catalog.overlap(matches, watch_lists))
+    _write(
+        folder,
+        rejected_files=rejections(candidates, IS_EXPORT),
+        files=files,
+        totals=catalog.overlap_rollup(matches, watch_lists),
+        recurring_orphans=catalog.recurring_orphans(matches),
+    )
     return files
 
 

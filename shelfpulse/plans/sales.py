@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.frames import cached, has_column, observed, project, union_sources
+from shelfpulse.frames import has_column, observed, project, union_sources
 from shelfpulse.functions.numbers import whole_units
 from shelfpulse.metrics import REVENUE, UNITS, Metric
 from shelfpulse.operators import daily, exports, feeds
@@ -73,9 +73,9 @@ def load_sales(
     feed_aliases: Sequence[FeedAlias] = DEFAULT_FEED_ALIASES,
 ) -> DataFrame:
     """Write ``sales`` and a ``manifest`` to a new folder, parsing each file once."""
-    with cached(sheets):
-        lines, tally = observed(sales_lines(sheets, metric_aliases, feed_aliases), rows="count(*)")
-        sales = stage(lines, f"{folder}/sales")
-        account_for_files(sheets, folder)
+    sheets = stage(sheets)
+    lines, tally = observed(sales_lines(sheets, metric_aliases, feed_aliases), rows="count(*)")
+    sales = stage(lines, f"{folder}/sales")
+    account_for_files(sheets, folder)
     log.info("loaded %d sales lines into %s/sales", tally.get["rows"], folder)
     return sales
