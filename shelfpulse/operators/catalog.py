@@ -140,3 +140,9 @@ def _match_counts(matches: DataFrame) -> DataFrame:
 def _add_list_sizes(frame: DataFrame, watch_lists: DataFrame) -> DataFrame:
     sizes = "struct(count(DISTINCT asin) AS products, count(*) AS lines)"
     return frame.withColumn("lists", aggregate(watch_lists.where(_HAS_ID), [], n=sizes).scalar())
+
+
+def refreshed_watch_lists(watch_lists: DataFrame, delivered: DataFrame) -> DataFrame:
+    """All lines in force, and once each delivered line that the list of its name lacks."""
+    lines = watch_lists.select("source_file", "asin")
+    return lines.union(delivered.select(*lines.columns).subtract(lines))

@@ -1,17 +1,36 @@
-"""Maintain the two hand-kept dimensions: the vendor map and the fiscal calendar."""
+"""Maintain the hand-kept dimensions: the watch lists, the vendor map and the fiscal calendar."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
 from shelfpulse.operators.calendars import default_calendar
-from shelfpulse.operators.vendors import refreshed_vendor_map
+from shelfpulse.operators.catalog import refreshed_watch_lists
+from shelfpulse.operators.vendors import refreshed_vendor_map, watch_list_changes
+from shelfpulse.plans.intake import report_rejections
 from shelfpulse.sinks.files import write_csv_file
-from shelfpulse.workspace import checkpoint
+from shelfpulse.sources.selection import IS_WATCH_LIST, watch_lists_from
+from shelfpulse.sources.tables import table_path
+from shelfpulse.workspace import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
 
+def refresh_watch_lists(
+    sheets: DataFrame, watch_lists: DataFrame, vendor_map: DataFrame, folder: str
+) -> DataFrame:
+    """Take delivered lists into those in force, and return what that changes for each product.
+
+    ``folder`` gets the refreshed ``watch_lists`` table and a report of the lists that failed.
+    """
+    sheets = stage(sheets)
+    report_rejections(sheets, IS_WATCH_LIST, folder)
+    lines = refreshed_watch_lists(watch_lists, watch_lists_from(sheets))
+    refreshed = stage(lines, table_path(folder, "watch_lists"))
+    log.info("wrote the refreshed watch lists to %s", folder)
+    return watch_list_changes(watch_lists, refreshed, vendor_map)
+
+
 def refresh_vendor_map(
     files: DataFrame,
     watch_lists: DataFrame,

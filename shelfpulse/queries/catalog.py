@@ -6,6 +6,7 @@ from shelfpulse.metrics import WEEK
 from shelfpulse.operators import catalog
 from shelfpulse.operators.exports import export_products
 from shelfpulse.plans.audits import audit_overlap
+from shelfpulse.plans.dimensions import refresh_watch_lists
 from shelfpulse.plans.intake import report_rejections
 from shelfpulse.queries import inputs
 from shelfpulse.queries import shared_sql as sql
@@ -30,6 +31,16 @@ def selection_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.list_products(sheets)
 
 
+def watch_list_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product after taking in the raw watch-list files: added, reassigned or kept."""
+    return refresh_watch_lists(
+        read_sheets(read_table(spark, data_dir, "selection_files")),
+        _watch_lists(spark, data_dir),
+        read_table(spark, data_dir, "vendor_map"),
+        new_folder(spark, "watch-lists"),
+    )
+
+
 def selection_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly rows of watch-listed products; all rows if nothing is listed."""
     weekly = read_table(spark, data_dir, "weekly_metrics")

@@ -1,4 +1,4 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
 from tests.brute_force.parsing import File
 from tests.brute_force.world import mean, percentage, values
@@ -18,6 +18,35 @@ def selection_scan(world):
             }
 
 
+def watch_list_refresh(world):
+    vendors = sorted(world.table("vendor_map"), key=lambda line: line["line_no"])
+    names = {line["vendor_code"]: line["vendor_name"] for line in vendors}
+    before, delivered = defaultdict(set), defaultdict(set)
+    for line in world.list_lines:
+        before[line["asin"]].add(line["source_file"])
+    for line in selection_scan(world):
+        delivered[line["asin"]].add(line["file_path"].split("/")[-1])
+
+    def code_of(lists):
+        for line in vendors:
+            if line["vendor_name"] and any(line["vendor_name"].lower() in n.lower() for n in lists):
+                return line["vendor_code"]
+        return None
+
+    for asin in before.keys() | delivered.keys():
+        lists = before[asin] | delivered[asin]
+        code, previous = code_of(lists), code_of(before[asin])
+        kind = "kept" if code == previous else "reassigned"
+        yield {
+            "asin": asin,
+            "list_count": len(lists),
+            "vendor_code": code,
+            "vendor_name": names.get(code),
+            "previous_vendor_code": previous,
+            "change_kind": kind if before[asin] else "added",
+        }
+
+
 def catalog_overlap_report(world):
     for file in world.exports:
         matched = len(file.ids & world.listed)
