@@ -4,13 +4,14 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse import storage
 from shelfpulse.frames import MissingColumns
+from shelfpulse.functions.records import DELIMITERS, ENCODINGS
 from shelfpulse.metrics import reviewed_with
 from shelfpulse.operators import profitability
 from shelfpulse.plans import audits, dimensions
@@ -24,11 +25,12 @@ from shelfpulse.session import build_session
 from shelfpulse.sinks.files import write_tables
 from shelfpulse.sinks.history import read_history, write_compacted
 from shelfpulse.sources import selection
-from shelfpulse.sources.folders import read_folder, watch_folder
+from shelfpulse.sources.folders import read_folder
 from shelfpulse.sources.sheets import read_sheets
 from shelfpulse.sources.tables import conform, empty_table
 from shelfpulse.sources.vocabulary import DEFAULT_METRIC_ALIASES
 from shelfpulse.sources.workbooks import read_all_formats
+from shelfpulse.streaming.batches import watch_folder
 from shelfpulse.streaming.review import IncrementalReview
 from shelfpulse.workspace import new_folder, stage
 
@@ -44,7 +46,9 @@ class Run:
         self.rules = Rules.from_settings(settings)
         self.aliases = DEFAULT_METRIC_ALIASES | settings.get("metric_aliases", {})
         self.metrics = reviewed_with(self.aliases.values())
-        self.read = read_all_formats if options.read_workbooks else read_sheets
+        read = read_all_formats if options.read_workbooks else read_sheets
+        self.read = partial(read, delimiter=options.delimiter, encoding=options.encoding)
+        self._read_lookup = read
 
     @cached_property
     def spark(self) -> SparkSession:
@@ -63,13 +67,13 @@ class Run:
     def watch_lists(self) -> DataFrame:
         if not self.options.watch_lists:
             return empty_table(self.spark, "watch_lists")
-        sheets = self.read(read_folder(self.spark, self.options.watch_lists))
+        sheets = self._read_lookup(read_folder(self.spark, self.options.watch_lists))
         report_rejections(sheets, selection.IS_WATCH_LIST, new_folder(self.spark, "selection"))
         return stage(selection.watch_lists_from(sheets))
 
     def vendor_lines(self, path: str | None) -> DataFrame:
         files = read_folder(self.spark, path) if path else empty_table(self.spark, "drop_files")
-        return stage(selection.vendor_lines_from(self.read(files)))
+        return stage(selection.vendor_lines_from(self._read_lookup(files)))
 
     def review_context(self, history: DataFrame) -> ReviewContext:
         lines = self.vendor_lines(self.options.vendor_map)
@@ -94,7 +98,7 @@ def review(run: Run) -> bool:
         run.review_context(read_history(run.spark, history)),
         options.output,
         None if options.no_archive else history,
-        ReviewScope(options.file, not options.all, options.vendor, options.week),
+        ReviewScope(options.file, not options.all, options.vendor, options.week, options.only),
         run.read,
     )
     if options.write_workbooks:
@@ -105,7 +109,7 @@ def review(run: Run) -> bool:
 
 
 def catch_up(run: Run) -> bool:
-    """Bring a standing review up to date with the exports that arrived since the last run."""
+    """Bring a standing review up to date with the exports that are new or were replaced."""
     options, spark = run.options, run.spark
     history = empty_table(spark, "metric_history")
     if options.history:
@@ -113,7 +117,8 @@ def catch_up(run: Run) -> bool:
     standing = IncrementalReview(
         run.review_context(history), options.output, f"{options.output}/history", run.read
     )
-    standing.catch_up(watch_folder(spark, options.drop_zone, options.files_per_batch))
+    journal = f"{options.output}/deliveries"
+    standing.catch_up(watch_folder(spark, options.drop_zone, journal, options.files_per_batch))
     return True
 
 
@@ -179,7 +184,7 @@ def build_parser() -> argparse.ArgumentParser:
         name = action.__name__.replace("_", "-")
         summary = action.__doc__
         command = jobs.add_parser(name, help=summary.replace("%", "%%"), description=summary)
-        command.set_defaults(action=action, read_workbooks=False)
+        command.set_defaults(action=action, read_workbooks=False, delimiter=None, encoding=None)
         option = command.add_argument
         option("--output", "-o", required=True, help="where results are written")
         option("--settings", help="JSON file with thresholds, weights and metric aliases")
@@ -189,6 +194,8 @@ def build_parser() -> argparse.ArgumentParser:
             option("--watch-lists", help="folder of watch-list files")
             option("--vendor-map", help="file with vendor_code, vendor_name and optionally ASIN")
             option("--read-workbooks", action="store_true", help="decode .xlsx deliveries too")
+            option("--delimiter", choices=DELIMITERS, help="of CSV deliveries (default: detected)")
+            option("--encoding", choices=ENCODINGS, help="of CSV deliveries (default: detected)")
         return option
 
     option = job(review)
@@ -196,13 +203,14 @@ def build_parser() -> argparse.ArgumentParser:
     option("--all", action="store_true", help="review all exports instead of the newest")
     option("--vendor", "-v", help="publish only this vendor's reports")
     option("--week", "-w", type=int, help="publish only this week number")
+    option("--only", choices=("vendor", "portfolio"), help="publish only this kind of report")
     option("--history", help="the history table (default: <output>/history)")
     option("--no-archive", action="store_true", help="do not append to the history")
     option("--write-workbooks", action="store_true", help="also deliver reports as workbooks")
 
     option = job(catch_up)
     option("--history", help="an earlier history to compare with; it is only read")
-    option("--files-per-batch", type=int, help="take in at most this many files at a time")
+    option("--files-per-batch", type=int, help="take in this many journal files at a time")
 
     option = job(profit)
     option("--calendar", help="fiscal calendar as CSV (default: years from 1 February)")
@@ -227,6 +235,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 2
     try:
         return 0 if options.action(run) else 1
-    except (FileExistsError, MissingColumns) as error:
+    except (FileExistsError, FileNotFoundError, MissingColumns) as error:
         log.error("%s", error)
         return 2

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.sinks.editions import Editions
 from shelfpulse.sizing import is_small
+from shelfpulse.sources.folders import record_deliveries
 from shelfpulse.sources.tables import read_table, schema_of, table_path
 from shelfpulse.workspace import new_folder
 
@@ -43,6 +44,17 @@ def stream_table(
     return reader.parquet(str(path))
 
 
+def watch_folder(
+    spark: SparkSession, root: str, journal: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The files below ``root`` as a stream of deliveries; one that is replaced comes again.
+
+    They are first copied to ``journal``, whose Parquet files ``files_per_batch`` counts.
+    """
+    record_deliveries(spark, root, journal)
+    return stream_table(spark, journal, "workbook_files", files_per_batch)
+
+
 def backfill(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of several batches, with its rows unchanged.
 

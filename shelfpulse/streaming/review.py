@@ -1,18 +1,25 @@
 """Keep the weekly review current as exports arrive, in any order."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfpulse.frames import cached, derive, union_sources
+from shelfpulse.frames import aggregate, derive, has_column, latest_rows, project, union_sources
+from shelfpulse.functions import dates
 from shelfpulse.functions.sql import text
 from shelfpulse.operators.exports import lay_out
+from shelfpulse.operators.temporal import TRAILING_WEEKS
 from shelfpulse.plans.review import SheetReader, archive_rows
 from shelfpulse.plans.sections import review_sections
 from shelfpulse.plans.transform import (
+    DELIVERY,
+    PRODUCT_WEEK,
     ReviewContext,
     add_vendors,
-    delivered_weeks,
     newest_rows,
     transform_weeks,
+    weeks_of_each_delivery,
 )
 from shelfpulse.sinks.editions import PERIOD, Editions, periods_of
 from shelfpulse.sinks.history import append_history, not_yet_archived
@@ -22,16 +29,23 @@ from shelfpulse.sources.tables import empty_table
 from shelfpulse.streaming.batches import process_available
 from shelfpulse.workspace import stage
 
-DELIVERED, REJECTED, TRANSFORMED = "delivered_weeks", "rejected_files", "transformed_weeks"
+# Tables of the intake: the export that stands for each path, its rows by week, and by batch the
+# files that were refused and the first calendar year in which each product changed.
+STANDING, DELIVERED = "standing_exports", "delivered_weeks"
+REJECTED, TOUCHED = "rejected_files", "touched_products"
+# Tables beside the reports: the rows behind them, and how many each product has in each year.
+TRANSFORMED, PRODUCT_YEARS = "transformed_weeks", "product_years"
 
 
 class IncrementalReview:
     """Reports in ``folder`` that follow a stream of delivered files.
 
-    Each batch is merged into ``intake`` and archived. The ``reports`` then catch up with the
-    intake: only the products that changed are transformed again, and only the weeks from their
-    first change on are published again. Month, quarter and year changes are left out, because they
-    look ahead and every delivery would rewrite a year of reports.
+    Each batch is merged into ``intake`` and archived. An export that is sent again under its name
+    replaces the earlier one wholly: rows that it lacks fall back on other exports, or vanish.
+
+    The ``reports`` then catch up. Changes over months, quarters and years reach back to the start
+    of a calendar year, so a product is transformed again from the first year in which it changed.
+    Of its past only what the windows need is read, and only weeks that differ are published again.
 
     ``archive_to`` must not be the table behind ``context.history``, or results would depend on
     the order of arrival.
@@ -70,16 +84,35 @@ class IncrementalReview:
         return self.reports
 
     def _take_in(self, files: DataFrame, batch: int, may_be_replay: bool) -> None:
-        with cached(self._read(files).where(IN_EXPORT_FOLDER)) as sheets:
-            exports = lay_out(sheets.where(IS_EXPORT), self._context.aliases)
-            rows = delivered_weeks(exports, self._context)
-            arrived = stage(label_weeks(derive(rows, batch=f"{batch}L")))
-            self._archive(arrived, may_be_replay)
-            if self.intake.has(DELIVERED):
-                stored = self.intake.read(DELIVERED, periods_of(arrived))
-                arrived = newest_rows(union_sources(arrived, stored))
-            rejected = derive(rejections(sheets, IS_EXPORT), **{PERIOD: text(f"batch-{batch}")})
-            self.intake.publish({DELIVERED: arrived, REJECTED: rejected}, batch=batch)
+        if not has_column(files, "delivery_id"):
+            files = derive(files, delivery_id=f"{batch}L")
+        sheets = stage(lay_out(self._read(files).where(IN_EXPORT_FOLDER), self._context.aliases))
+        exports = sheets.where(IS_EXPORT)
+        rows = changed = stage(label_weeks(weeks_of_each_delivery(exports, self._context)))
+        self._archive(rows, may_be_replay)
+
+        covered = "array_distinct(array_compact(layout.week_start))"
+        known = project(exports, *DELIVERY, weeks=covered)
+        if self.intake.has(STANDING):
+            known = union_sources(known, self.intake.read(STANDING).drop(PERIOD))
+        standing = stage(latest_rows(known, DELIVERY[:1], DELIVERY[1:]))
+        if self.intake.has(DELIVERED):
+            replaced = known.join(standing, list(DELIVERY), "left_anti")
+            mondays = project(replaced, week_start="explode(weeks)")
+            weeks = label_weeks(derive(mondays, **dates.iso_week("week_start")))
+            stored = self.intake.read(DELIVERED, periods_of(union_sources(rows, weeks)))
+            changed = union_sources(rows, stored.join(standing, list(DELIVERY), "left_anti"))
+            rows = union_sources(rows, stored.join(exports, list(DELIVERY), "left_anti"))
+
+        of_batch = {PERIOD: text(_batch_label(batch))}
+        touched = aggregate(changed, ["asin"], since="min(year(week_start))")
+        tables = {
+            STANDING: derive(standing, **{PERIOD: "'all'"}),
+            DELIVERED: rows.join(standing, list(DELIVERY), "left_semi"),
+            REJECTED: derive(rejections(sheets, IS_EXPORT), **of_batch),
+            TOUCHED: derive(touched, **of_batch),
+        }
+        self.intake.publish(tables, periods_of(rows), batch)
 
     def _archive(self, arrived: DataFrame, may_be_replay: bool) -> None:
         if self._archive_to is not None:
@@ -89,29 +122,75 @@ class IncrementalReview:
             append_history(rows, self._archive_to)
 
     def _refresh_reports(self) -> None:
-        delivered = self.intake.read(DELIVERED).drop(PERIOD)
         if not self.reports.has(TRANSFORMED):
-            weeks, table = set(), stage(self._transform(delivered))
+            table = stage(self._transform(self.intake.read(DELIVERED)))
+            self._publish(table, _product_years(table), set())
         elif self.reports.last_batch < self.intake.last_batch:
-            changed = stage(self._changed_rows(delivered))
-            weeks = periods_of(label_weeks(changed))
-            stored = self.reports.read(TRANSFORMED, weeks).drop(PERIOD)
-            unchanged = stored.join(changed, ["asin", "week_start"], "left_anti")
-            table = stage(union_sources(changed, unchanged))
-        else:
-            return
-        sections = review_sections(table, self._context.rules) | {TRANSFORMED: table}
-        self.reports.publish(shelve(sections), weeks, self.intake.last_batch)
-
-    def _changed_rows(self, delivered: DataFrame) -> DataFrame:
-        """Each product's rows from the first week on that was delivered since the last reports."""
-        is_new = f"batch > {self.reports.last_batch}"
-        products = delivered.where(is_new).selectExpr("asin").distinct()
-        rows = derive(
-            self._transform(stage(delivered.join(products, "asin", "left_semi"))),
-            is_affected=f"bool_or({is_new}) OVER (PARTITION BY asin ORDER BY week_start)",
-        )
-        return rows.where("is_affected").drop("is_affected")
+            self._restate(self._touched_products())
+
+    def _touched_products(self) -> DataFrame:
+        batches = range(self.reports.last_batch + 1, self.intake.last_batch + 1)
+        mentions = self.intake.read(TOUCHED, set(map(_batch_label, batches)))
+        return stage(aggregate(mentions, ["asin"], since="min(since)"))
+
+    def _restate(self, touched: DataFrame) -> None:
+        def flagged(rows: DataFrame, products: DataFrame, year: str) -> DataFrame:
+            is_due = f"coalesce({year} >= since, false)"
+            return derive(rows.join(products, "asin", "left"), _due=is_due).drop("since", PERIOD)
+
+        def due(rows: DataFrame, products: DataFrame = touched) -> DataFrame:
+            return flagged(rows, products, "year(week_start)").where("_due").drop("_due")
+
+        def others(rows: DataFrame, year: str = "year(week_start)") -> DataFrame:
+            return flagged(rows, touched, year).where("NOT _due").drop("_due")
+
+        needed = stage(self._with_lead_in(touched))
+        delivered = self.intake.read(DELIVERED, _periods_since(self.intake, DELIVERED, needed))
+        fresh = stage(due(self._transform(due(delivered, needed))))
+        stale = self.reports.read(TRANSFORMED, _periods_since(self.reports, TRANSFORMED, touched))
+        weeks = _weeks_that_differ(fresh, due(stale))
+        restated = label_weeks(fresh).where(F.col(PERIOD).isin(weeks)).drop(PERIOD)
+        table = stage(union_sources(restated, others(self.reports.read(TRANSFORMED, weeks))))
+        years = _periods_since(self.reports, PRODUCT_YEARS, touched)
+        counts = others(self.reports.read(PRODUCT_YEARS, years), "year")
+        self._publish(table, union_sources(_product_years(fresh), counts), weeks | years)
+
+    def _with_lead_in(self, touched: DataFrame) -> DataFrame:
+        """Move ``since`` back over whole years with rows, until these fill the longest window."""
+        earlier = self.reports.read(PRODUCT_YEARS).join(touched, "asin").where("year < since")
+        later_rows = "sum(rows) OVER (PARTITION BY asin ORDER BY year DESC) - rows"
+        lead_in = project(earlier, "asin", since="year", later_rows=later_rows)
+        needed = union_sources(touched, lead_in.where(f"later_rows < {max(TRAILING_WEEKS) - 1}"))
+        return aggregate(needed, ["asin"], since="min(since)")
 
     def _transform(self, delivered: DataFrame) -> DataFrame:
-        return transform_weeks(delivered, self._context, period_changes=False)
+        return transform_weeks(stage(newest_rows(delivered.drop(PERIOD))), self._context)
+
+    def _publish(self, table: DataFrame, product_years: DataFrame, replacing: set[str]) -> None:
+        tables = shelve(review_sections(table, self._context.rules) | {TRANSFORMED: table})
+        tables[PRODUCT_YEARS] = derive(product_years, **{PERIOD: "string(year)"})
+        self.reports.publish(tables, replacing, self.intake.last_batch)
+
+
+def _batch_label(batch: int) -> str:
+    return f"batch-{batch}"
+
+
+def _product_years(table: DataFrame) -> DataFrame:
+    return aggregate(derive(table, year="year(week_start)"), ("asin", "year"), rows="count(*)")
+
+
+def _periods_since(store: Editions, table: str, products: DataFrame) -> set[str]:
+    """The stored weeks or years from the earliest calendar year on that a product needs."""
+    first = aggregate(products, [], since="min(since)").first().since
+
+    def calendar_year(period: str) -> int:
+        year, _, week = period.partition("-W")
+        return date.fromisocalendar(int(year), int(week), 1).year if week else int(year)
+
+    return {p for p in store.periods(table) if first is not None and calendar_year(p) >= first}
+
+
+def _weeks_that_differ(fresh: DataFrame, stale: DataFrame) -> set[str]:
+    rows = label_weeks(derive(union_sources(fresh, stale), digest="md5(to_json(struct(*)))"))
+    return periods_of(rows.groupBy(PERIOD, *PRODUCT_WEEK, "digest").count().where("count = 1"))

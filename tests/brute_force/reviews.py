@@ -1,6 +1,9 @@
+import statistics
+from collections import Counter
 from datetime import timedelta
 
 from tests.brute_force import insights, reshaping
+from tests.brute_force.workbooks import Workbook
 from tests.brute_force.world import (
     CHANGES,
     CRITICAL,
@@ -9,12 +12,26 @@ from tests.brute_force.world import (
     margin_status,
     mean,
     percentage,
+    percentile,
     pick,
     snap,
     values,
 )
 
 READY_MADE = ("Revenue_WoW", "Units_WoW", "GlanceViews_WoW", "NetPPM_WoW", "ASP_WoW")
+RATES = "PPM Contribution_Margin Fill_Rate_Sourceable Vendor_Confirmation_Rate SoROOS_Pct".split()
+# The red and amber limit of each rule.
+LIMITS = {
+    "net_ppm": (0.05, 0.15),
+    "ppm": (0, 0.1),
+    "contribution_margin": (-0.1, 0.05),
+    "fill_rate_sourceable": (0.7, 0.9),
+    "vendor_confirmation_rate": (0.7, 0.9),
+    "soroos_pct": (0.2, 0.1),
+    "revenue_wow": (-0.2, -0.1),
+    "units_wow": (-0.2, -0.1),
+    "glance_views_wow": (-0.25, -0.1),
+}
 
 
 def _list_vendors(world):
@@ -36,10 +53,10 @@ def _standing_values(world):
     }
 
 
-def weekly_transform(world, files=None):
-    arrival = {file.file_path: file.modified_at for file in world.exports}
+def weekly_transform(world, files=None, metrics=CRITICAL):
+    arrival = {file.file_path: file.modified_at for file in files or world.exports}
     rows = sorted(
-        reshaping.unpivot_weeks(world, (*CRITICAL, *READY_MADE), files),
+        reshaping.unpivot_weeks(world, (*metrics, *READY_MADE), files),
         key=lambda row: (arrival[row["file_path"]], row["file_path"], row["row_no"]),
     )
     kept = {(r["asin"], r["week_start"]): r for r in rows if world.is_watched(r["asin"])}
@@ -47,7 +64,7 @@ def weekly_transform(world, files=None):
     for (asin, monday), row in sorted(kept.items()):
         earlier = [other for other in earlier[-3:] if other["asin"] == asin] + [row]
         revenues = values(earlier, "ordered_revenue")
-        result = pick(row, "asin", "week_start", "file_path", *map(str.lower, CRITICAL)) | {
+        result = pick(row, "asin", "week_start", "file_path", *map(str.lower, metrics)) | {
             "vendor_code": vendors.get(asin),
             "revenue_l4w": snap(sum(revenues)) if revenues else None,
             "net_ppm_l4w": snap(mean(values(earlier, "net_ppm"))),
@@ -62,8 +79,8 @@ def weekly_transform(world, files=None):
         yield result
 
 
-def _reports(world):
-    for (monday,), week in grouped(weekly_transform(world), "week_start").items():
+def _reports(world, metrics=CRITICAL):
+    for (monday,), week in grouped(weekly_transform(world, None, metrics), "week_start").items():
         yield {"week_start": monday, "scope": "portfolio", "vendor_code": "ALL"}, week
         for (code,), rows in grouped(week, "vendor_code").items():
             if code is not None:
@@ -115,6 +132,68 @@ def latest_export_review(world):
             }
 
 
+def corrected_export_review(world):
+    books = (Workbook(**row) for row in world.table("workbook_files"))
+    in_order = sorted(books, key=lambda book: (book.modified_at, book.delivery_id))
+    standing = {book.file_path: book for book in in_order if book.is_export}
+    copied = ("asin", "week_start", "file_path", "vendor_code", "revenue_wow", "revenue_l4w")
+    for row in weekly_transform(world, list(standing.values())):
+        best = next(iter(insights.issues_of(row)), {})
+        yield pick(row, *copied, *map(str.lower, CRITICAL)) | {
+            "delivery_id": standing[row["file_path"]].delivery_id,
+            "top_metric": best.get("metric"),
+            "impact_score": best.get("impact_score", 0.0),
+        }
+
+
+def _findings(rows, lines):
+    def judged(measure):
+        return [round(value, 9) for value in values(rows, measure)]
+
+    for measure, (red, amber) in LIMITS.items():
+        sign = 1 if red < amber else -1
+        grades = Counter(
+            "RED" if sign * v < sign * red else "AMBER" if sign * v < sign * amber else "GREEN"
+            for v in judged(measure)
+        )
+        grades["N/A"] = len(rows) - grades.total()
+        for grade in ("RED", "AMBER", "GREEN", "N/A"):
+            yield "status", measure, grade, grades[grade], len(rows), None, None
+    for measure in map(str.lower, CRITICAL):
+        if numbers := judged(measure):
+            first, third = percentile(numbers, 25), percentile(numbers, 75)
+            reach = 1.5 * (third - first)
+            low, high = round(first - reach, 9), round(third + reach, 9)
+            outside = sum(not low <= value <= high for value in numbers)
+            yield "outliers", measure, "iqr", outside, len(numbers), low, high
+            centre, spread = mean(numbers), len(numbers) > 2 and statistics.stdev(numbers)
+            far = sum(round(abs(value - centre) / spread, 9) > 3 for value in numbers if spread)
+            yield "outliers", measure, "zscore", far, len(numbers), None, None
+    for measure in ("ordered_revenue", "ordered_units", "glance_views"):
+        nulls = 0 if measure == "glance_views" else len(rows) - len(judged(measure))
+        yield "quality", measure, "null_values", nulls, len(rows), None, None
+        negatives = sum(value < 0 for value in judged(measure))
+        yield "quality", measure, "negative_values", negatives, len(rows), None, None
+    repeats = sum(lines[row["file_path"], row["asin"]] - 1 for row in rows)
+    yield "quality", "asin", "duplicate_asins", repeats, None, None, None
+
+
+def review_findings(world):
+    lines = Counter((f.file_path, asin) for f in world.exports for _, asin, _ in f.product_rows)
+    for report, rows in _reports(world, (*CRITICAL, *RATES)):
+        for section, measure, finding, count, whole, low, high in _findings(rows, lines):
+            if count or section != "quality":
+                yield report | {
+                    "section": section,
+                    "measure": measure,
+                    "finding": finding,
+                    "finding_count": count,
+                    "finding_percentage": whole and percentage(count, whole),
+                    "lower_bound": low,
+                    "upper_bound": high,
+                }
+
+
 def run_lineage(world):
     for file in world.exports:
         processed = sum(world.is_watched(asin) for _, asin, _ in file.product_rows)

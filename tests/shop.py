@@ -2,6 +2,7 @@
 
 from shelfpulse.plans.transform import ReviewContext
 from shelfpulse.sources.tables import read_table
+from shelfpulse.sources.vocabulary import DEFAULT_METRIC_ALIASES
 from tests.support import ARRIVAL, write_table
 
 FIRST, SECOND = "B000000001", "B000000002"
@@ -35,5 +36,6 @@ def open_shop(spark, folder):
     }
     for name, rows in tables.items():
         write_table(folder, name, rows)
+    write_table(folder, "metric_aliases", DEFAULT_METRIC_ALIASES.items())
     files, *lookups = (read_table(spark, folder, name) for name in tables)
     return files, ReviewContext(*lookups)

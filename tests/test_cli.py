@@ -8,7 +8,7 @@ from shelfpulse import cli
 from shelfpulse.sinks.editions import Editions
 from shelfpulse.sinks.history import read_history
 from shelfpulse.sinks.reports import read_report
-from tests.shop import DELIVERIES, FIRST, SECOND
+from tests.shop import DELIVERIES, EXPORT_PATH, FIRST, SECOND
 from tests.support import read_csv_report
 
 
@@ -61,10 +61,14 @@ def test_bad_settings_stop_a_job_before_spark_starts(home, monkeypatch):
     assert run(home, "review", "--settings", home / "settings.json") == 2
 
 
-def test_catch_up_takes_in_each_file_once(spark, home):
+def test_catch_up_takes_in_each_file_once_and_again_when_replaced(spark, home):
     assert [run(home, "catch-up") for _ in range(2)] == [0, 0]
     reports = Editions(spark, home / "out")
     assert (reports.last_batch, read_report(reports, "summary").count()) == (0, 4)
+    (home / "drop" / EXPORT_PATH).write_text(f"a,b,c;ASIN;Product GMS($)(Week 50 )\n;{FIRST};7\n")
+    assert run(home, "catch-up", "--delimiter", "semicolon", "--read-workbooks") == 0
+    summary = read_report(Editions(spark, home / "out"), "summary")
+    assert summary.select("week_number", "revenue").collect() == [(50, 7), (50, 7)]
 
 
 @pytest.mark.parametrize(

@@ -7,16 +7,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfpulse import storage
+from shelfpulse.plans.review import run_review
+from shelfpulse.sinks.editions import Editions
 from shelfpulse.sinks.history import read_history
 from shelfpulse.sinks.reports import read_report
-from shelfpulse.sources.tables import empty_table
+from shelfpulse.sources.tables import empty_table, schema_of
 from shelfpulse.streaming.alerts import maintain_alerts
 from shelfpulse.streaming.batches import stream_table
 from shelfpulse.streaming.history import upsert_history
 from shelfpulse.streaming.profitability import maintain_monthly_profit
 from shelfpulse.streaming.review import IncrementalReview
 from tests.shop import FIRST, SECOND, open_shop, revenue_export
-from tests.support import write_table
+from tests.support import assert_same_rows, rows_of, write_table
 
 
 @contextmanager
@@ -114,3 +116,52 @@ def test_a_late_export_restates_later_weeks_and_survives_a_stop(spark, tmp_path)
     assert reports.paths("detail", ["2025-W10"]) == untouched
     assert [row.reason for row in rejected.collect()] == ["no id column"]
     assert read_history(spark, archive).count() == 6 + 1
+
+
+def test_late_restated_and_corrected_exports_end_in_the_batch_review(spark, tmp_path, monkeypatch):
+    _, context = open_shop(spark, tmp_path / "shop")
+    standing, weeks_read, read = {}, set(), Editions.read
+
+    def catch_up(day, *exports):
+        files = [
+            (f"weekly/performance/{name}.csv", datetime(2027, 1, day), revenue_export(week, **sold))
+            for name, week, sold in exports
+        ]
+        standing.update({file[0]: file for file in files})
+        write_table(tmp_path / "in", "drop_files", files, f"day-{day}")
+        review = IncrementalReview(context, tmp_path / "out")
+        return review.catch_up(stream_table(spark, tmp_path / "in", "drop_files"))
+
+    def noting_weeks(store, table, periods=None):
+        if table == "delivered_weeks":
+            weeks_read.update(store.periods(table) if periods is None else periods)
+        return read(store, table, periods)
+
+    old = [("old-2021", 5, {FIRST: 7}), ("old-2022", 5, {FIRST: 9})]
+    lead_in = [(f"w{week}-2023", week, {FIRST: week}) for week in range(20, 30)]
+    catch_up(
+        1,
+        *old,
+        *lead_in,
+        ("autumn-2025", 40, {FIRST: 40, SECOND: 4}),
+        ("end-2025", 52, {FIRST: 100, SECOND: 10}),
+        ("start-2026", 2, {FIRST: 80, SECOND: 8}),
+        ("wrong-2026", 2, {FIRST: 999}),
+        ("moved-2026", 3, {SECOND: 5}),
+    )
+    monkeypatch.setattr(Editions, "read", noting_weeks)
+    reports = catch_up(
+        2,
+        ("late-2026", 1, {FIRST: 30}),
+        ("restated-2025", 52, {FIRST: 50}),
+        ("wrong-2026", 2, {}),
+        ("moved-2026", 6, {SECOND: 5}),
+    )
+    assert "2022-W05" in weeks_read and "2021-W05" not in weeks_read
+
+    files = spark.createDataFrame(list(standing.values()), schema_of("drop_files"))
+    whole = run_review(files, context, str(tmp_path / "batch")).reports
+    assert "2026-W03" not in whole.periods("detail")
+    for section in ("detail", "summary", "top_issues", "key_figures", "findings"):
+        streamed, expected = (rows_of(read_report(store, section)) for store in (reports, whole))
+        assert_same_rows(streamed, expected, ignoring=["delivery_id"])
