@@ -2,6 +2,8 @@
 
 import base64
 import json
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,14 +16,25 @@ from shelfpulse.llm.bpe_codec import ID_TYPE, BpeCodec
 ENCODING_BLOCK_BYTES = ARROW_BATCH_BYTES * 5 // 4
 
 
-def load_ranks(path: str) -> BpeCodec:
-    """The codec of a ``.tiktoken`` file, whose lines hold a token in Base64 and its rank."""
+@dataclass(frozen=True)
+class Vocabulary:
+    """Tokens and their ranks. The lookup tables are built where they are used, in the workers."""
+
+    ranks: dict[bytes, int]
+
+    @cached_property
+    def codec(self) -> BpeCodec:
+        return BpeCodec(self.ranks)
+
+
+def load_ranks(path: str) -> Vocabulary:
+    """Read a ``.tiktoken`` file, whose lines hold a token in Base64 and its rank."""
     entries = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
-    return BpeCodec({base64.b64decode(token): int(rank) for token, rank in entries})
+    return Vocabulary({base64.b64decode(token): int(rank) for token, rank in entries})
 
 
-def load_tokenizer_json(path: str) -> BpeCodec:
-    """The codec of a file of the ``tokenizers`` library. Special tokens become ordinary text.
+def load_tokenizer_json(path: str) -> Vocabulary:
+    """Read a file of the ``tokenizers`` library. Special tokens become ordinary text.
 
     A file is refused unless it is plain byte-level BPE whose ids follow the order of its merges.
     """
@@ -38,20 +51,20 @@ def load_tokenizer_json(path: str) -> BpeCodec:
     unprintable = dict(enumerate(sorted(set(range(256)) - set(printable)), 0x100))
     special = {token["content"] for token in tokenizer.get("added_tokens", ())}
     ordinary = ((token, rank) for token, rank in model["vocab"].items() if token not in special)
-    return BpeCodec({token.translate(unprintable).encode("latin-1"): n for token, n in ordinary})
+    return Vocabulary({token.translate(unprintable).encode("latin-1"): n for token, n in ordinary})
 
 
-def encode_texts(docs: DataFrame, codec: BpeCodec) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, as little-endian unsigned 32-bit integers, and their number ``n_tokens``.
 
     Every row is encoded whole and on its own, however long, repeated or not. Null and empty texts
     have no ids, and bytes that are not UTF-8 count as U+FFFD. Other columns, nulls included, pass
     through unless they have the name of a result. No rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encoded(block: pa.Array) -> dict:
-        ids = shared.value.encode(block)
+        ids = shared.value.codec.encode(block)
         counts = byte_lengths(ids) // ID_TYPE.itemsize
         return {"token_ids": ids.cast(pa.binary()), "n_tokens": counts}
 
@@ -59,14 +72,14 @@ def encode_texts(docs: DataFrame, codec: BpeCodec) -> DataFrame:
     return with_computed(on_all_cores(docs), encoded, fields, block_bytes=ENCODING_BLOCK_BYTES)
 
 
-def decode_ids(encoded: DataFrame, codec: BpeCodec) -> DataFrame:
+def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``: the bytes of ``token_ids``, which can end inside a character if cut.
 
     Null ids decode to no bytes. Rows and other columns are treated as by ``encode_texts``.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(codec)
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decoded(block: pa.Array) -> dict:
-        return {"decoded": shared.value.decode(block).cast(pa.binary())}
+        return {"decoded": shared.value.codec.decode(block).cast(pa.binary())}
 
     return with_computed(encoded, decoded, {"decoded": "binary"}, source="token_ids")

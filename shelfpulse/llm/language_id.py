@@ -110,9 +110,10 @@ def fit_language_classifier(
         raise ValueError("there are more languages than landmarks")
     if not languages:
         return LanguageClassifier(spectrum, (), np.zeros(0, int), np.zeros((0, 0), np.float32))
-    present = _choose_landmarks(examples, texts_by_language, landmarks // len(languages), spectrum)
-    grams = np.flatnonzero(present.any(axis=0))
-    basis = present[:, grams].T / np.sqrt(present.sum(axis=1), dtype=np.float32)
+    packed = _choose_landmarks(examples, texts_by_language, landmarks // len(languages), spectrum)
+    grams = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(packed)))
+    present = np.array([np.unpackbits(bits)[grams] for bits in packed])
+    basis = present.T / np.sqrt(present.sum(axis=1), dtype=np.float32)
     squares, targets, size = _normal_equations(examples, languages, spectrum, grams, basis)
 
     # The Nystroem features of a text are its kernel values times the inverse root of the
@@ -128,7 +129,7 @@ def fit_language_classifier(
 def _choose_landmarks(
     examples: DataFrame, texts_by_language: dict[str, int], each: int, spectrum: Spectrum
 ) -> np.ndarray:
-    """The presence vectors of the distinct texts of each language with the smallest hashes."""
+    """The packed presence vectors of the distinct texts of each language that hash lowest."""
 
     def packed(block: pa.Array) -> dict:
         rows = (row for present in spectrum.presence(block) for row in present)
@@ -140,8 +141,7 @@ def _choose_landmarks(
     likely = drawn.where(f"draw < double({translated('lang', shares)})").distinct()
     chosen = top_rows(likely, ["lang"], ["draw"], each, "place")
     rows = blocks.with_computed(chosen, packed, {"bits": "binary"}).select("bits").collect()
-    vectors = [np.frombuffer(bits, np.uint8) for bits in sorted(row.bits for row in rows)]
-    return np.unpackbits(vectors, axis=1).view(bool)
+    return np.array([np.frombuffer(bits, np.uint8) for bits in sorted(row.bits for row in rows)])
 
 
 def _normal_equations(

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfpulse.llm.blocks import as_bytes, blocks_of, map_batches, on_all_cores
-from shelfpulse.llm.bpe import ENCODING_BLOCK_BYTES
-from shelfpulse.llm.bpe_codec import ID_TYPE, BpeCodec
+from shelfpulse.llm.bpe import ENCODING_BLOCK_BYTES, Vocabulary
+from shelfpulse.llm.bpe_codec import ID_TYPE
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCES = pa.schema(
@@ -44,7 +44,7 @@ class _Piece(NamedTuple):
 
 def pack_documents(
     docs: DataFrame,
-    codec: BpeCodec,
+    vocabulary: Vocabulary,
     capacity: int = 1024,
     end_id: int = 0,
     min_gap: int = 16,
@@ -67,13 +67,13 @@ def pack_documents(
     """
     if min(capacity, min_gap, pool_size) < 1:
         raise ValueError("capacity, min_gap and pool_size must be at least 1")
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
         for batch in batches:
-            encoded = map(shared.value.encode, blocks_of(batch["text"], ENCODING_BLOCK_BYTES))
-            rows = (row for block in encoded for row in as_bytes(block))
+            blocks = blocks_of(batch["text"], ENCODING_BLOCK_BYTES)
+            rows = (row for block in blocks for row in as_bytes(shared.value.codec.encode(block)))
             for doc_id, row in zip(batch["doc_id"].to_pylist(), rows, strict=True):
                 ids = np.frombuffer(row + end, ID_TYPE)
                 yield _Piece(doc_id, len(ids), 0, ids)

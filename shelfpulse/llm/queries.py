@@ -65,10 +65,10 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The number of each text's tokens, and digests of their ids and of the decoded bytes."""
-    codec = bpe.load_ranks(vocabulary_path("tiktoken", tokenizer_dir))
-    encoded = bpe.encode_texts(read_documents(spark, data_dir).select("doc_id", "text"), codec)
+    vocabulary = bpe.load_ranks(vocabulary_path("tiktoken", tokenizer_dir))
+    encoded = bpe.encode_texts(read_documents(spark, data_dir).select("doc_id", "text"), vocabulary)
     return project(
-        bpe.decode_ids(encoded.drop("text"), codec),
+        bpe.decode_ids(encoded.drop("text"), vocabulary),
         "doc_id",
         "n_tokens",
         ids_sha256="sha2(token_ids, 256)",
@@ -126,8 +126,9 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    codec = bpe.load_tokenizer_json(vocabulary_path("json", tokenizer_dir))
-    return pieces_of(pack_documents(read_documents(spark, data_dir), codec)).drop("token_ids")
+    vocabulary = bpe.load_tokenizer_json(vocabulary_path("json", tokenizer_dir))
+    sequences = pack_documents(read_documents(spark, data_dir), vocabulary)
+    return pieces_of(sequences).drop("token_ids")
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

@@ -40,5 +40,10 @@ def no_documents_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def codec():
+def vocabulary():
     return bpe.load_ranks(vocabulary_path("tiktoken"))
+
+
+@pytest.fixture(scope="session")
+def codec(vocabulary):
+    return vocabulary.codec

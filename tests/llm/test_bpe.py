@@ -57,7 +57,7 @@ def test_pre_tokens_of_every_length_with_tied_pairs(name):
     unbroken = "".join(prose(3, 2000).replace(".", "").split())
     texts = [text[:n] for n in [*range(140), 5000] for text in ("a" * n, "=-" * n, unbroken)]
     expected = library_encoding(path).encode_ordinary_batch(texts)
-    assert encoded(bpe.load_ranks(path), texts) == expected
+    assert encoded(bpe.load_ranks(path).codec, texts) == expected
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "no_documents_dir"])
@@ -77,9 +77,9 @@ def test_whole_tables_survive_the_round_trip(spark, library, tables, request):
     assert_same_rows(rows_of(queries.bpe_round_trip(spark, data_dir)), expected)
 
 
-def test_repeated_rows_null_ids_and_clashing_columns(spark, codec):
+def test_repeated_rows_null_ids_and_clashing_columns(spark, vocabulary):
     docs = derive(docs_frame(spark, [(None, "Hello")] * 2), n_tokens="'old'", computed="5")
-    rows = rows_of(bpe.decode_ids(bpe.encode_texts(docs, codec), codec))
+    rows = rows_of(bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary))
     assert [(r["doc_id"], r["n_tokens"], r["computed"], r["decoded"]) for r in rows] == 2 * [
         (None, 1, 5, b"Hello")
     ]
