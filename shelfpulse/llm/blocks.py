@@ -81,7 +81,8 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 def document_key() -> Column:
     """What tells documents apart and orders them, even if ids are null or repeat."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # Typed as Parquet reads it back, so that joins need no cast and keep their partitioning.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def blocks_of(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
@@ -95,6 +96,8 @@ def blocks_of(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Ar
         stop = max(fitting, start + 1)
         yield texts[start:stop]
         start = stop
+    # Workers outlive their tasks, and Arrow's allocator would keep all that they ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:

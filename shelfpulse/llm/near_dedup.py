@@ -88,8 +88,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The rows, unchanged, that ``near_duplicate_groups`` keeps; of repeated rows only one."""
     key = blocks.unused_name(docs, "document")
     kept = near_duplicate_groups(docs, similarity).where("kept").select("document").toDF(key)
-    staying = docs.withColumn(key, blocks.document_key()).join(kept, key, "left_semi")
-    return staying.dropDuplicates([key]).drop(key)
+    distinct = docs.withColumn(key, blocks.document_key()).dropDuplicates([key])
+    return distinct.join(kept, key, "left_semi").drop(key)
 
 
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
