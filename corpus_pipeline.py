@@ -56,7 +56,8 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     ``n_chars`` is brought up to date where a text was cut.
     """
-    cut = remove_repeated_lines(_wrapped(docs)).where(f"removed_lines = 0 OR {has_word('text')}")
+    rows = _wrapped(docs).withColumn("given", F.col("given").withField("text", F.lit("")))
+    cut = remove_repeated_lines(rows).where(f"removed_lines = 0 OR {has_word('text')}")
     row = F.col("given").withField("text", F.col("text"))
     if has_column(docs, "n_chars"):
         row = row.withField("n_chars", F.expr("if(removed_lines = 0, given.n_chars, length(text))"))
