@@ -65,7 +65,10 @@ def with_computed(
     def per_block(texts: pa.Array) -> pa.Array:
         results = map(compute, blocks_of(texts, block_bytes))
         columns = ([result[name] for name in fields] for result in results)
-        return pa.concat_arrays([pa.StructArray.from_arrays(c, list(fields)) for c in columns])
+        rows = pa.concat_arrays([pa.StructArray.from_arrays(c, list(fields)) for c in columns])
+        # Workers outlive their tasks, and Arrow's allocator would keep all that they ever needed.
+        pa.default_memory_pool().release_unused()
+        return rows
 
     prepare_workers(docs.sparkSession)
     holder = unused_name(docs, "computed")
@@ -96,8 +99,6 @@ def blocks_of(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Ar
         stop = max(fitting, start + 1)
         yield texts[start:stop]
         start = stop
-    # Workers outlive their tasks, and Arrow's allocator would keep all that they ever needed.
-    pa.default_memory_pool().release_unused()
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:
