@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.frames import aggregate, derive, observed, project, union_sources
+from shelfpulse.frames import aggregate, derive, derive_once, observed, project, union_sources
 from shelfpulse.functions.sql import commas
 from shelfpulse.llm.distributed import with_preceding
 from shelfpulse.workspace import new_folder, stage
@@ -90,12 +90,14 @@ def lcp_array(suffixes: DataFrame, sequences: DataFrame) -> DataFrame:
         entries.where("shared > 0").join(smaller, "rank"),
         goes_on=f"lag({diagonal.format(0)}) {backwards} <=> {diagonal.format(1)}",
     )
-    in_doubt = "if(goes_on, NULL, slice(symbols, {} + shared + 1, shared))"
-    own = sequences.select("sequence", "symbols")
-    pairs = derive(pairs.join(own, "sequence"), doubted=in_doubt.format("pos")).drop("symbols")
-    same = f"zip_with(doubted, {in_doubt.format('other_pos')}, (a, b) -> a <=> b)"
+    for key, start, side in (("sequence", "pos", "own"), ("other", "other_pos", "others")):
+        whole = pairs.join(project(sequences, "symbols", **{key: "sequence"}), key)
+        in_doubt = f"if(goes_on, NULL, slice(symbols, {start} + shared + 1, shared))"
+        # Sliced as part of the join, or each suffix would be handed a copy of its whole sequence.
+        pairs = derive_once(whole, **{side: in_doubt}).drop("symbols")
+    same = "zip_with(own, others, (a, b) -> a <=> b)"
     compared = project(
-        pairs.join(own.withColumnRenamed("sequence", "other"), "other"),
+        pairs,
         "rank",
         "length",
         "sequence",

@@ -33,6 +33,14 @@ def test_ranks_and_common_prefixes_equal_those_of_sorting_all_suffixes(spark):
     assert {row.rank: row.lcp for row in lcp_array(suffixes, sequences).collect()} == expected
 
 
+def test_suffixes_are_compared_without_copying_their_whole_sequences(spark):
+    rows = [(0, [b"a", b"b", b"a"])]
+    sequences = stage(spark.createDataFrame(rows, "sequence bigint, symbols array<binary>"))
+    plan = plan_of(lcp_array(sort_suffixes(sequences)[0], sequences))
+    comparisons = [step for step in plan.splitlines() if "zip_with" in step]
+    assert comparisons and not any("symbols#" in step for step in comparisons)
+
+
 def test_sample_texts_equal_those_of_one_pass_in_order(spark, sample_dir, sample_docs):
     result = queries.line_dedup(spark, sample_dir)
     assert "Python" not in plan_of(result)
