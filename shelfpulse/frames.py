@@ -58,6 +58,14 @@ def aggregate(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> Data
     return frame.groupBy(*keys).agg(*map(F.expr, _named(measures)))
 
 
+def aggregate_sets(
+    frame: DataFrame, groupings: Sequence[Sequence[str]], /, **measures: str
+) -> DataFrame:
+    """One row per group of each grouping, from one scan. Keys outside a grouping are null."""
+    keys = dict.fromkeys(key for grouping in groupings for key in grouping)
+    return frame.groupingSets(groupings, *keys).agg(*map(F.expr, _named(measures)))
+
+
 def observed(frame: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:
     """The table, and aggregates over it that its first action fills in at no extra cost."""
     observation = Observation()

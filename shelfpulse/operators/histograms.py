@@ -8,8 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.frames import aggregate, derive, project
+from shelfpulse.frames import aggregate, aggregate_sets, derive, project
 from shelfpulse.sizing import attach
+from shelfpulse.workspace import stage
 
 _EXTENT = {"_size": "count(*)", "_low": "min(_value)", "_high": "max(_value)"}
 
@@ -30,6 +31,19 @@ def histogram(values: DataFrame, keys: Sequence[str], bucket: str, **measures: s
     return aggregate(bucketed, (*keys, "_bucket"), **_EXTENT, **measures).drop("_bucket")
 
 
+def histogram_and_subtotals(
+    values: DataFrame, keys: Sequence[str], subgroup: str, **measures: str
+) -> tuple[DataFrame, DataFrame]:
+    """From one scan, each group's histogram by ``magnitude`` and the measures of its subgroups."""
+    groupings = [(*keys, "_bucket"), (*keys, subgroup)]
+    bucketed = derive(values, _bucket=magnitude("_value"))
+    both = stage(aggregate_sets(bucketed, groupings, **_EXTENT, **measures))
+    return (
+        both.where("_bucket IS NOT NULL").select(*keys, *_EXTENT),
+        both.where("_bucket IS NULL").select(*keys, subgroup, *measures),
+    )
+
+
 def refine(
     values: DataFrame,
     buckets: DataFrame,

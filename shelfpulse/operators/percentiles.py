@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame
 from shelfpulse.frames import aggregate, derive, project, stack, union_sources
 from shelfpulse.functions.arithmetic import interpolate, percentile_of, percentile_ranks
 from shelfpulse.functions.sql import commas
-from shelfpulse.operators.histograms import equal_parts, histogram, magnitude, refine
+from shelfpulse.operators.histograms import (
+    equal_parts,
+    histogram,
+    histogram_and_subtotals,
+    magnitude,
+    refine,
+)
 from shelfpulse.operators.series import window
 from shelfpulse.sizing import MAX_GROUP_ROWS, attach, is_small
 from shelfpulse.workspace import measured_checkpoint
@@ -49,6 +55,30 @@ def group_statistics(
     return attach(figures.drop("_group_rows"), percentiles, keys, count=groups["count"])
 
 
+def percentiles_and_subtotals(
+    frame: DataFrame,
+    keys: Sequence[str],
+    subgroup: str,
+    columns: Sequence[str],
+    levels: Sequence[int],
+) -> tuple[DataFrame, DataFrame]:
+    """Each group's percentiles, and ``<column>_sum`` and ``<column>_count`` of its subgroups.
+
+    The subtotals come from the scan that makes the first histogram. A group or subgroup that has
+    no values is absent.
+    """
+    measures = {"sum": "sum(_value)", "count": "count(*)"}
+    values = _values_of(frame, (*keys, subgroup), columns)
+    coarse, parts = histogram_and_subtotals(values, (*keys, "_column"), subgroup, **measures)
+    side_by_side = {
+        f"{column}_{name}": f"max({name}) FILTER (WHERE _column = {place})"
+        for place, column in enumerate(columns)
+        for name in measures
+    }
+    subtotals = aggregate(parts, (*keys, subgroup), **side_by_side)
+    return _select_by_rank(frame, keys, columns, levels, coarse), subtotals
+
+
 def _by_sorting(
     frame: DataFrame,
     keys: Sequence[str],
@@ -61,16 +91,23 @@ def _by_sorting(
     return project(aggregate(frame, keys, **measures, **ordered), *keys, *measures, **picks)
 
 
+def _values_of(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row for each ``_value`` that is not null, with the place of its ``_column``."""
+    rows = ({"_column": i, "_value": f"double({c})"} for i, c in enumerate(columns))
+    return stack(frame, keys, rows).where("_value IS NOT NULL")
+
+
 def _select_by_rank(
-    frame: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Sequence[int]
+    frame: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    levels: Sequence[int],
+    coarse: DataFrame | None = None,
 ) -> DataFrame:
-    series = (*keys, "_column")
-    values = stack(
-        frame, keys, ({"_column": i, "_value": f"double({c})"} for i, c in enumerate(columns))
-    ).where("_value IS NOT NULL")
-    found = project(
-        _buckets_at_ranks(values, series, levels), "*", _level=f"explode(array({commas(levels)}))"
-    )
+    series, values = (*keys, "_column"), _values_of(frame, keys, columns)
+    coarse = coarse or histogram(values, series, magnitude("_value"))
+    buckets = _buckets_at_ranks(values, coarse, series, levels)
+    found = project(buckets, "*", _level=f"explode(array({commas(levels)}))")
     lower, upper = (_holds(rank) for rank in percentile_ranks("_count", "_level"))
 
     def percentile(place: int, level: int) -> str:
@@ -84,8 +121,10 @@ def _select_by_rank(
     )
 
 
-def _buckets_at_ranks(values: DataFrame, series: Sequence[str], levels: Sequence[int]) -> DataFrame:
-    """The single-valued buckets that hold a wanted rank.
+def _buckets_at_ranks(
+    values: DataFrame, coarse: DataFrame, series: Sequence[str], levels: Sequence[int]
+) -> DataFrame:
+    """The single-valued buckets that hold a wanted rank, refined from the ``coarse`` histogram.
 
     Each knows the ``_count`` of its series and how many of those values lie ``_below`` it.
     """
@@ -93,7 +132,7 @@ def _buckets_at_ranks(values: DataFrame, series: Sequence[str], levels: Sequence
     is_wanted = " OR ".join(_holds(rank) for rank in ranks)
     is_open, is_sortable = "_low < _high", f"_size <= {MAX_GROUP_ROWS.of(values)}"
     buckets = derive(
-        histogram(values, series, magnitude("_value")),
+        coarse,
         _count=f"sum(_size) OVER (PARTITION BY {commas(series)})",
         _below=f"sum(_size) OVER ({window(series, ['_low'])}) - _size",
     ).where(is_wanted)

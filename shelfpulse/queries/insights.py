@@ -146,7 +146,5 @@ def enhanced_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notes on each product row's revenue: its trend and its standing among its peers."""
     products = inputs.product_weeks(spark, data_dir)
     rows = add_row_changes(products, [REVENUE])
-    rows = benchmarks.add_peer_benchmarks(rows, [REVENUE], peers=products)
-    rows = benchmarks.add_performer_flags(rows, [REVENUE], peers=products)
-    notes = commentary.add_standing_notes(rows)
+    notes = commentary.add_standing_notes(benchmarks.add_standing(rows, [REVENUE], peers=products))
     return notes.selectExpr("row_id", "asin", "note_codes", "insight_text")
