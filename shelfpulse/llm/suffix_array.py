@@ -15,6 +15,9 @@ from shelfpulse.functions.sql import commas
 from shelfpulse.llm.distributed import with_preceding
 from shelfpulse.workspace import new_folder, stage
 
+# Finished sequences are put away each time the open suffixes have become this many times fewer.
+_THINNING = 4
+
 
 def sort_suffixes(sequences: DataFrame) -> tuple[DataFrame, int]:
     """Rank all suffixes by prefix doubling (Manber and Myers), and count them.
@@ -23,31 +26,39 @@ def sort_suffixes(sequences: DataFrame) -> tuple[DataFrame, int]:
     ``shared`` symbols in common with the next smaller one, and fewer than twice as many.
 
     Suffixes that agree on ``depth`` symbols are ordered by the rank of the suffix ``depth`` places
-    on, which doubles the depth. Those that stand alone or have ended are set aside, so the work
-    shrinks from pass to pass, and the passes grow with the logarithm of the longest repeat.
+    on, which doubles the depth, so the passes grow with the logarithm of the longest repeat.
+    Suffixes that stand alone or have ended are settled, and a sequence with no other suffix is no
+    longer consulted. The passes that one long repeat needs thus do not shuffle the whole corpus.
     """
-    spark, passes = sequences.sparkSession, []
+    spark, passes, consulted = sequences.sparkSession, [], []
 
     def stored(ranked: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         unsettled = "count_if(is_open AND length > depth)"
         counted, counts = observed(ranked, rows="count(*)", unsettled=unsettled)
         passes.append(new_folder(spark, "suffixes"))
+        consulted.append(passes[-1])
         return stage(counted, passes[-1]).where("is_open"), counts.get
 
-    def with_settled(still_open: DataFrame) -> DataFrame:
-        settled = spark.read.schema(still_open.schema).parquet(*passes).where("NOT is_open")
-        return settled.union(still_open).select("sequence", "pos", "length", "rank", "shared")
+    def settled_in(folders: Sequence[str]) -> DataFrame:
+        return spark.read.schema(still_open.schema).parquet(*folders).where("NOT is_open")
 
     symbols = sequences.selectExpr("sequence", "size(symbols) AS size", "posexplode(symbols)")
     # The depth is a column and no literal, so that all passes share their generated code.
     keyed = derive(symbols, length="size - pos", depth="0", rank="0L", shared="0", next="col")
     still_open, counts = stored(_refine(keyed, "substring(hex(next), 1, 3)"))
-    total = counts["rows"]
+    total = thinned_at = counts["rows"]
     while counts["unsettled"]:
-        known = project(with_settled(still_open), "sequence", ahead="pos", next="rank + 1")
+        if _THINNING * counts["unsettled"] <= thinned_at:
+            unfinished = still_open.select("sequence").distinct()
+            needed = settled_in(consulted).join(unfinished, "sequence", "left_semi")
+            consulted, thinned_at = [new_folder(spark, "suffixes")], counts["unsettled"]
+            stage(needed, consulted[0])
+        ranked = settled_in(consulted).union(still_open)
+        known = project(ranked, "sequence", ahead="pos", next="rank + 1")
         keyed = derive(still_open, ahead="pos + depth").join(known, ["sequence", "ahead"], "left")
         still_open, counts = stored(_refine(keyed.fillna({"next": 0}), _slice_of("next", total)))
-    return with_settled(still_open), total
+    suffixes = settled_in(passes).union(still_open)
+    return suffixes.select("sequence", "pos", "length", "rank", "shared"), total
 
 
 def _slice_of(rank: str, total: int) -> str:

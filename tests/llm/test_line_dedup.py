@@ -14,10 +14,12 @@ from tests.support import plan_of, rows_of
 LONG = "a single line that is long enough to count on its own"
 
 
-def test_ranks_and_common_prefixes_equal_those_of_sorting_all_suffixes(spark):
+@pytest.mark.parametrize("finishing_early", [0, 600])
+def test_ranks_and_common_prefixes_equal_those_of_sorting_all_suffixes(spark, finishing_early):
     draw = random.Random(1)
     strings = ["banana", "banana", "a" * 21, "ab" * 9 + "c", "z"]
     strings += ["".join(draw.choices("ab", k=draw.randint(1, 30))) for _ in range(20)]
+    strings += ["".join(draw.choices("abc", k=draw.randint(1, 4))) for _ in range(finishing_early)]
     rows = [(n, [letter.encode() for letter in string]) for n, string in enumerate(strings)]
     sequences = stage(spark.createDataFrame(rows, "sequence bigint, symbols array<binary>"))
     ordered = sorted(string[pos:] for string in strings for pos in range(len(string)))
