@@ -106,21 +106,24 @@ def _arrivals(spark: SparkSession, source: str, batch_bytes: int, digest: Callab
 
 def _record_sightings(arrivals: DataFrame, log: _Log, state_folder: str) -> None:
     """Run the stream dry, logging each document with the anchor that the state has for it."""
+    spark = arrivals.sparkSession
     # Each task reduces its copies to one row before the shuffle, so a hot digest costs nothing.
     timed = derive(arrivals, seen_at="current_timestamp()")
     entries = aggregate(timed, ["digest"], entry="min(struct(seen_at, doc_id, locator))")
 
     def record(batch: DataFrame, number: int) -> None:
         # A repeated batch is computed too, because that is what commits its state.
-        rows = stage(batch)
+        batch.write.parquet(folder := new_folder(spark, "batch"))
         if number > log.last_batch:
+            # Not in the stream's own session, which lacks the adaptive execution to split a join.
+            rows = spark.read.schema(batch.schema).parquet(folder)
             touched = rows.where("entry IS NOT NULL")
             anchors = project(touched, "digest", anchor_id="entry.doc_id", anchor="entry.locator")
             log.append(number, rows.where("entry IS NULL").drop("entry").join(anchors, "digest"))
 
     writer = union_sources(arrivals, entries).writeStream.outputMode("update").foreachBatch(record)
     writer = writer.option("checkpointLocation", f"{state_folder}/stream")
-    with _state_on_disk(arrivals.sparkSession):
+    with _state_on_disk(spark):
         stream = writer.trigger(availableNow=True).start()
     stream.awaitTermination()
 

@@ -1,10 +1,11 @@
+import pyarrow.parquet as pq
 import pytest
 
 from shelfpulse import storage
 from shelfpulse.llm import queries
 from shelfpulse.llm.exact_dedup import exact_duplicates
 from tests.llm.support import sql_rows, write_documents
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, session_with
 
 
 def groups_of(frame):
@@ -59,3 +60,21 @@ def test_state_outlives_a_stop_and_holds_no_text(spark, tmp_path, monkeypatch):
     assert anchors == {2: 5, 5: 5, 6: 6, 9: 5}
     changelogs = list((tmp_path / "state/stream/state").rglob("*.changelog"))
     assert changelogs and not any(b"ld text" in file.read_bytes() for file in changelogs)
+
+
+def test_the_copies_of_one_text_meet_their_anchor_in_several_tasks(spark, tmp_path):
+    as_if_large = {
+        "spark.sql.files.maxPartitionBytes": "1m",
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    rows = [(n, "copied" if n % 11 else f"text {n}") for n in range(6600)]
+    for part in range(6):
+        write_documents(tmp_path / f"in/{part}.parquet", rows[part::6])
+    session = session_with(spark, as_if_large)
+    groups = exact_duplicates(session, f"{tmp_path}/in", f"{tmp_path}/state")
+    assert groups.where("group_size = 6000 AND keep_id = 6599").count() == 6000
+    files = (tmp_path / "state/sightings").rglob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) <= 2000
