@@ -23,13 +23,12 @@ from shelfpulse.frames import aggregate, columns_of, derive, project
 from shelfpulse.functions.sql import commas, double
 from shelfpulse.llm import blocks
 from shelfpulse.llm.distributed import measured_stage, sum_over_tasks
-from shelfpulse.llm.maxent import SLOTS, WEIGHT_COUNT, MaxEnt
+from shelfpulse.llm.maxent import MaxEnt, Shape
 from shelfpulse.workspace import stage
 
 SMOOTHING = 0.1
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
-_OWN_SLOTS = SLOTS // 2
 _BLOCK_BYTES = 4 << 20
 _SPLITS_PER_LEARNER = 16
 _RESULTS = ("n_tokens", "n_known", "unigram_score", "model_score")
@@ -37,16 +36,20 @@ _RESULTS = ("n_tokens", "n_known", "unigram_score", "model_score")
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent tokens with their counts, and the shared slot of every ending."""
+    """The most frequent tokens with their counts, and the shared slot of every ending.
+
+    The first ``own_slots`` tokens of the head have a slot each.
+    """
 
     head: pa.Array
     head_counts: np.ndarray
+    own_slots: int
     ending_slots: np.ndarray
 
     def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The slot of each token, and its count; 0 for a token beyond the head."""
         places = pc.fill_null(pc.index_in(tokens, self.head), -1).to_numpy()
-        has_own = (places >= 0) & (places < _OWN_SLOTS)
+        has_own = (places >= 0) & (places < self.own_slots)
         slots = np.where(has_own, places, self.ending_slots[_endings(tokens)])
         return slots, np.append(self.head_counts, 0)[places]
 
@@ -61,14 +64,18 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, exchanges: int = 3, rate: float = 1.0, head_size: int = 1 << 18
+    docs: DataFrame,
+    exchanges: int = 3,
+    rate: float = 1.0,
+    head_size: int = 1 << 18,
+    shape: Shape = Shape(),
 ) -> LanguageModel:
     """Count all tokens of all texts, and learn the weights in one pass over all of them.
 
     The pass has ``exchanges`` parts. In each, tasks descend the gradient on their own texts from
     the common weights, and their changes are averaged by tokens (iterative parameter mixing). Only
-    the weights, of fixed size, and the ``head_size`` most frequent short tokens are collected.
-    The weights depend a little on how the table is partitioned; the counts do not.
+    the weights, whose size ``shape`` fixes, and the ``head_size`` most frequent short tokens are
+    collected. The weights depend a little on how the table is partitioned; the counts do not.
     """
     texts = docs.select("text")
     partial = blocks.map_batches(
@@ -79,8 +86,8 @@ def train_language_model(
         tokens="coalesce(sum(n), 0)",
         distinct="count(*)",
     )
-    lexicon, slot_masses = _assign_slots(vocabulary, head_size)
-    maxent = MaxEnt(slot_masses, np.zeros(WEIGHT_COUNT, np.float32))
+    lexicon, slot_masses = _assign_slots(vocabulary, head_size, shape.slots)
+    maxent = MaxEnt(shape, slot_masses, np.zeros(shape.weight_count, np.float32))
     cores = docs.sparkSession.sparkContext.defaultParallelism
     # Every learner sends a whole table of changes, so it is given several splits to learn from.
     learners = max(cores, texts.rdd.getNumPartitions() // _SPLITS_PER_LEARNER)
@@ -142,7 +149,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch(columns | {"ending": _endings(tokens.distinct)})
 
 
-def _assign_slots(vocabulary: DataFrame, head_size: int) -> tuple[Lexicon, np.ndarray]:
+def _assign_slots(vocabulary: DataFrame, head_size: int, slots: int) -> tuple[Lexicon, np.ndarray]:
     """The lexicon and each slot's mass. Frequent endings get a slot each; the rest share one."""
     head = _most_frequent(vocabulary.where("octet_length(token) <= 64"), head_size)
     head_counts, head_endings = head["n"].to_numpy(), head["ending"].to_numpy()
@@ -150,16 +157,17 @@ def _assign_slots(vocabulary: DataFrame, head_size: int) -> tuple[Lexicon, np.nd
     counts, kinds = np.zeros((2, 1 << 16), np.int64)
     counts[by_ending["ending"].to_numpy()] = by_ending["n"].to_numpy()
     kinds[by_ending["ending"].to_numpy()] = by_ending["kinds"].to_numpy()
-    own_counts = head_counts[:_OWN_SLOTS]
-    np.subtract.at(counts, head_endings[:_OWN_SLOTS], own_counts)
-    np.subtract.at(kinds, head_endings[:_OWN_SLOTS], 1)
+    own_slots = slots // 2
+    own_counts = head_counts[:own_slots]
+    np.subtract.at(counts, head_endings[:own_slots], own_counts)
+    np.subtract.at(kinds, head_endings[:own_slots], 1)
     places = np.argsort(np.argsort(-counts, kind="stable"))
-    ending_slots = np.where(counts > 0, np.minimum(_OWN_SLOTS + places, SLOTS - 1), SLOTS - 1)
+    ending_slots = np.where(counts > 0, np.minimum(own_slots + places, slots - 1), slots - 1)
     masses = np.bincount(ending_slots, counts + SMOOTHING * kinds)
     masses[np.unique(ending_slots)] += SMOOTHING
     masses[: len(own_counts)] = own_counts + SMOOTHING
     tokens = head["token"].combine_chunks().cast(pa.large_string())
-    return Lexicon(tokens, head_counts, ending_slots.astype(np.int32)), masses
+    return Lexicon(tokens, head_counts, own_slots, ending_slots.astype(np.int32)), masses
 
 
 def _most_frequent(vocabulary: DataFrame, size: int) -> pa.Table:
@@ -186,7 +194,7 @@ def _mix(texts: DataFrame, lexicon: Lexicon, maxent: MaxEnt, rate: float) -> Max
                 seen += len(tokens.codes)
         return np.append(own.weights - common.weights, np.float32(1)) * np.float32(seen)
 
-    totals = sum_over_tasks(texts, weighted_change, WEIGHT_COUNT + 1, np.float32)
+    totals = sum_over_tasks(texts, weighted_change, len(maxent.weights) + 1, np.float32)
     shared.destroy()
     return replace(maxent, weights=maxent.weights + totals[:-1] / max(totals[-1], 1))
 

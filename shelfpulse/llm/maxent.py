@@ -7,18 +7,10 @@ touches a few short rows, whatever the size of the vocabulary.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 
-CLASSES = 16
-CLASS_SIZE = 32
-SLOTS = CLASSES * CLASS_SIZE
-# How far back each feature looks: a bigram, a trigram, and bigrams that skip one and two tokens.
-FEATURES = ((1,), (1, 2), (2,), (3,))
-_ROW_BITS = 14
-_ROWS = len(FEATURES) << _ROW_BITS
-WEIGHT_COUNT = _ROWS * (CLASSES + CLASS_SIZE)
-
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _TOKENS_PER_STEP = 2048
 # A row met n times in a step moves by its summed gradient over n plus this, which keeps frequent
@@ -26,10 +18,54 @@ _TOKENS_PER_STEP = 2048
 _DAMPING = 16
 
 
+@dataclass(frozen=True)
+class Shape:
+    """The size of a model: ``classes`` of ``class_size`` slots, and ``2 ** bits`` rows a feature.
+
+    Each of ``features`` lists how far back it looks. The defaults are a bigram, a trigram, and
+    bigrams that skip one and two tokens. The work per token grows with the sum of ``classes`` and
+    ``class_size``, and the number of tokens that the model tells apart with their product.
+    """
+
+    classes: int = 16
+    class_size: int = 32
+    bits: int = 14
+    features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
+
+    def __post_init__(self):
+        if any(size < 2 or size % 2 for size in (self.classes, self.class_size)):
+            raise ValueError("classes and class_size must be positive and even")
+        if min(chain(*self.features), default=0) < 1 or not 1 <= self.bits <= 24:
+            raise ValueError("features must look back, and bits lie between 1 and 24")
+
+    @property
+    def slots(self) -> int:
+        return self.classes * self.class_size
+
+    @property
+    def rows(self) -> int:
+        return len(self.features) << self.bits
+
+    @property
+    def weight_count(self) -> int:
+        return self.rows * (self.classes + self.class_size)
+
+    def contexts(self, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each feature and token, the slots that it looks at as one number."""
+        places = np.arange(len(slots)) - np.repeat(offsets[:-1], np.diff(offsets))
+        contexts = np.zeros((len(self.features), len(slots)), np.uint32)
+        for context, distances in zip(contexts, self.features, strict=True):
+            for distance in distances:
+                earlier = np.where(places >= distance, np.roll(slots, distance), self.slots)
+                context[:] = context * (self.slots + 1) + earlier
+        return contexts
+
+
 @dataclass(frozen=True)
 class MaxEnt:
     """``slot_masses`` are the smoothed counts of the slots, to which zero weights amount."""
 
+    shape: Shape
     slot_masses: np.ndarray
     weights: np.ndarray
 
@@ -54,34 +90,24 @@ class MaxEnt:
 
     def _predictions(self, slots: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """For each minibatch and each of the two steps: its table, rows, outcomes and softmax."""
-        class_table, place_table = np.split(self.weights, [_ROWS * CLASSES])
-        masses = np.maximum(self.slot_masses, 1e-12).reshape(CLASSES, CLASS_SIZE)
+        shape = self.shape
+        class_table, place_table = np.split(self.weights, [shape.rows * shape.classes])
+        masses = np.maximum(self.slot_masses, 1e-12).reshape(shape.classes, shape.class_size)
         class_masses = masses.sum(axis=1, keepdims=True)
-        classes, places = np.divmod(slots, CLASS_SIZE)
+        classes, places = np.divmod(slots, shape.class_size)
         levels = (
             (class_table, np.float32(class_masses.T / masses.sum()), 0 * classes, classes),
             (place_table, np.float32(masses / class_masses), classes, places),
         )
-        contexts = _contexts(slots, offsets) * np.uint32(CLASSES)
-        regions = np.arange(len(FEATURES))[:, None] << _ROW_BITS
+        contexts = shape.contexts(slots, offsets) * np.uint32(shape.classes)
+        regions = np.arange(len(shape.features))[:, None] << shape.bits
         for start in range(0, len(slots), _TOKENS_PER_STEP):
             step = slice(start, start + _TOKENS_PER_STEP)
             for weights, priors, given, outcomes in levels:
-                table = weights.reshape(_ROWS, -1)
+                table = weights.reshape(shape.rows, -1)
                 hashes = (contexts[:, step] + given[step].astype(np.uint32)) * _MULTIPLIER
-                rows = (hashes >> 32 - _ROW_BITS) + regions
+                rows = (hashes >> 32 - shape.bits) + regions
                 odds = np.exp(table.take(rows, axis=0).sum(axis=0).clip(-20, 20))
                 odds *= priors.take(given[step], axis=0)
                 odds /= (odds @ np.ones(odds.shape[1], np.float32))[:, None]
                 yield step, table, rows, outcomes[step], odds
-
-
-def _contexts(slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each feature and token, the slots that it looks at as one number."""
-    places = np.arange(len(slots)) - np.repeat(offsets[:-1], np.diff(offsets))
-    contexts = np.zeros((len(FEATURES), len(slots)), np.uint32)
-    for context, distances in zip(contexts, FEATURES, strict=True):
-        for distance in distances:
-            earlier = np.where(places >= distance, np.roll(slots, distance), SLOTS)
-            context[:] = context * (SLOTS + 1) + earlier
-    return contexts
