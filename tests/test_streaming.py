@@ -13,12 +13,12 @@ from shelfpulse.sinks.history import read_history
 from shelfpulse.sinks.reports import read_report
 from shelfpulse.sources.tables import empty_table, schema_of
 from shelfpulse.streaming.alerts import maintain_alerts
-from shelfpulse.streaming.batches import stream_table
+from shelfpulse.streaming.batches import backfill, process_available, stream_table
 from shelfpulse.streaming.history import upsert_history
 from shelfpulse.streaming.profitability import maintain_monthly_profit
 from shelfpulse.streaming.review import IncrementalReview
 from tests.shop import FIRST, SECOND, open_shop, revenue_export
-from tests.support import assert_same_rows, rows_of, write_table
+from tests.support import assert_same_rows, plan_of, rows_of, write_table
 
 
 @contextmanager
@@ -165,3 +165,14 @@ def test_late_restated_and_corrected_exports_end_in_the_batch_review(spark, tmp_
     for section in ("detail", "summary", "top_issues", "key_figures", "findings"):
         streamed, expected = (rows_of(read_report(store, section)) for store in (reports, whole))
         assert_same_rows(streamed, expected, ignoring=["delivery_id"])
+
+
+def test_batches_run_with_the_adaptive_execution_that_splits_hot_keys(spark, awkward_dir, tmp_path):
+    plans = []
+
+    def note_plan(batch, number):
+        plans.append(plan_of(batch.groupBy("asin").count()))
+
+    stream = backfill(spark, awkward_dir, "raw_sales")
+    process_available(stream, Editions(spark, str(tmp_path)), note_plan)
+    assert plans and all(plan.startswith("AdaptiveSparkPlan") for plan in plans)
