@@ -1,29 +1,29 @@
 """Score texts with a hashed maximum-entropy language model learned from the whole corpus.
 
-Tokens are the words of a text with A-Z lower-cased, and then its end. The most frequent tokens have
-a slot of their own, and the others share slots by their ending, so that
+Tokens are the words of a text with A-Z lower-cased, and then its end. Every token seen in training
+has a slot of its own, both to be predicted and in the features of later tokens, and one more slot
+stands for all unknown tokens. Slots are ordered by ending, so that similar words share classes.
 
-    P(token | history) = P(class | history) P(slot | class, history) P(token | slot).
-
-The first two factors are the maximum-entropy model. The last comes from exact, smoothed counts of
-all tokens, with room in each shared slot for an unknown one. The vocabulary grows with the corpus
-and stays a table: tasks get a bounded head of it, and rarer tokens are looked up by a join.
+The vocabulary grows with the corpus and stays a table: tasks get a bounded head of it, and the
+slots of rarer tokens are looked up by a join.
 """
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfpulse.frames import aggregate, columns_of, derive, project
 from shelfpulse.functions.sql import commas, double
 from shelfpulse.llm import blocks
-from shelfpulse.llm.distributed import measured_stage, sum_over_tasks
-from shelfpulse.llm.maxent import MaxEnt, Shape
+from shelfpulse.llm.distributed import sum_over_tasks, with_running_total
+from shelfpulse.llm.maxent import MaxEnt, Shape, Slots
 from shelfpulse.workspace import stage
 
 SMOOTHING = 0.1
@@ -31,27 +31,18 @@ SMOOTHING = 0.1
 END = ""
 _BLOCK_BYTES = 4 << 20
 _SPLITS_PER_LEARNER = 16
+_UNKNOWN_ENDING = 1 << 16
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _RESULTS = ("n_tokens", "n_known", "unigram_score", "model_score")
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent tokens with their counts, and the shared slot of every ending.
-
-    The first ``own_slots`` tokens of the head have a slot each.
-    """
+    """The most frequent tokens with their slots, which spares them the join."""
 
     head: pa.Array
-    head_counts: np.ndarray
-    own_slots: int
-    ending_slots: np.ndarray
-
-    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The slot of each token, and its count; 0 for a token beyond the head."""
-        places = pc.fill_null(pc.index_in(tokens, self.head), -1).to_numpy()
-        has_own = (places >= 0) & (places < self.own_slots)
-        slots = np.where(has_own, places, self.ending_slots[_endings(tokens)])
-        return slots, np.append(self.head_counts, 0)[places]
+    head_slots: np.ndarray
+    unknown_slot: int
 
 
 @dataclass(frozen=True)
@@ -63,38 +54,42 @@ class LanguageModel:
     maxent: MaxEnt
 
 
-def train_language_model(
+def train_language_model(docs: DataFrame, *options, **named_options) -> LanguageModel:
+    """A model of all texts, with the options of ``train_and_score``."""
+    return train_and_score(docs.select("text"), "true", *options, **named_options)[0]
+
+
+def train_and_score(
     docs: DataFrame,
+    training: str,
     exchanges: int = 3,
     rate: float = 1.0,
     head_size: int = 1 << 18,
     shape: Shape = Shape(),
-) -> LanguageModel:
-    """Count all tokens of all texts, and learn the weights in one pass over all of them.
+) -> tuple[LanguageModel, DataFrame]:
+    """A model of the rows that meet the condition ``training``, and ``score_texts`` of all rows.
 
+    All tokens of those rows are counted, and the weights are learned in one pass over all of them.
     The pass has ``exchanges`` parts. In each, tasks descend the gradient on their own texts from
     the common weights, and their changes are averaged by tokens (iterative parameter mixing). Only
-    the weights, whose size ``shape`` fixes, and the ``head_size`` most frequent short tokens are
-    collected. The weights depend a little on how the table is partitioned; the counts do not.
+    the weights, whose size ``shape`` fixes, the ``head_size`` most frequent short tokens and a
+    histogram of counts by ending are collected. The weights depend a little on how the table is
+    partitioned; the counts do not.
     """
-    texts = docs.select("text")
-    partial = blocks.map_batches(
-        blocks.on_all_cores(texts), _count_tokens, "token string, n bigint, ending int"
-    )
-    vocabulary, totals = measured_stage(
-        aggregate(partial, ["token", "ending"], n="sum(n)"),
-        tokens="coalesce(sum(n), 0)",
-        distinct="count(*)",
-    )
-    lexicon, slot_masses = _assign_slots(vocabulary, head_size, shape.slots)
-    maxent = MaxEnt(shape, slot_masses, np.zeros(shape.weight_count, np.float32))
-    cores = docs.sparkSession.sparkContext.defaultParallelism
+    spark, texts = docs.sparkSession, docs.where(training).select("text")
+    rows = _wrapped(docs, part=f"if({training}, pmod(xxhash64(text), {max(exchanges, 1)}), NULL)")
     # Every learner sends a whole table of changes, so it is given several splits to learn from.
-    learners = max(cores, texts.rdd.getNumPartitions() // _SPLITS_PER_LEARNER)
-    for exchange in range(exchanges):
-        share = blocks.on_all_cores(texts.where(f"pmod(xxhash64(text), {exchanges}) = {exchange}"))
-        maxent = _mix(share.coalesce(learners), lexicon, maxent, rate / math.sqrt(exchange + 1))
-    return LanguageModel(vocabulary, totals["tokens"], totals["distinct"], lexicon, maxent)
+    splits = texts.rdd.getNumPartitions()
+    learners = max(spark.sparkContext.defaultParallelism, splits // _SPLITS_PER_LEARNER)
+    with _releasing_shuffles(spark):
+        model = _counted(texts, head_size, shape)
+        encoded, maxent = stage(_encoded(rows, model)), model.maxent
+        for exchange in range(exchanges):
+            share = encoded.where(f"part = {exchange}").select("places", "rare_slots")
+            share = blocks.on_all_cores(share).coalesce(learners)
+            maxent = _mix(share, model.lexicon, maxent, rate / math.sqrt(exchange + 1))
+    model = replace(model, maxent=maxent)
+    return model, _scores(docs, encoded, model)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -107,22 +102,54 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     also by a model trained on nothing. Other columns, nulls included, pass through unless they
     have the name of a result. No rows give no rows.
     """
-    passed = columns_of(docs, without=("text", *_RESULTS))
-    rows = project(blocks.on_all_cores(docs), "text", passed=f"struct({commas(passed or [0])})")
-    scored = _score_by_head(rows, model).drop("text")
-    scored = stage(derive(scored, row="monotonically_increasing_id()"))
-    rare = project(scored, "row", token="explode(rare)").join(model.vocabulary, "token")
-    # The head's figure took every rare token as unknown; known ones get the difference.
-    found = aggregate(rare, ["row"], n_found="count(*)", gain=f"sum(log10(1 + n / {SMOOTHING}D))")
+    return _scores(docs, _encoded(_wrapped(docs), model), model)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a query's shuffle output when it ends, for results that are stored anyway."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
+def _passed(docs: DataFrame) -> list[str]:
+    return columns_of(docs, without=("text", *_RESULTS))
+
+
+def _wrapped(docs: DataFrame, **columns: str) -> DataFrame:
+    passed = f"struct({commas(_passed(docs) or [0])})"
+    return project(blocks.on_all_cores(docs), "text", passed=passed, **columns)
+
+
+def _counted(texts: DataFrame, head_size: int, shape: Shape) -> LanguageModel:
+    """A model with a slot for each token of the texts, and no weights learned yet."""
+    partial = blocks.map_batches(
+        blocks.on_all_cores(texts), _count_tokens, "token string, n bigint, ending int"
+    )
+    counts = derive(aggregate(partial, ["token", "ending"], n="sum(n)"), whole="0")
+    ranked = with_running_total(counts, "1", ["whole"], ["ending", "n", "token"])
+    vocabulary = stage(project(ranked, "token", "ending", "n", slot="preceding"))
+    slots, tokens, distinct = _slots_of(vocabulary)
+    head = _most_frequent(vocabulary.where("octet_length(token) <= 64"), head_size)
+    head_tokens = head["token"].combine_chunks().cast(pa.large_string())
+    lexicon = Lexicon(head_tokens, head["slot"].to_numpy(), distinct)
+    maxent = MaxEnt(shape, slots, np.zeros(shape.weight_count, np.float32))
+    return LanguageModel(vocabulary, tokens, distinct, lexicon, maxent)
+
+
+def _scores(docs: DataFrame, encoded: DataFrame, model: LanguageModel) -> DataFrame:
     total_mass = model.train_tokens + SMOOTHING * (model.distinct_tokens + 1)
-    log_counts = "log_counts + coalesce(gain, 0)"
     return project(
-        scored.drop("rare").join(found, "row", "left"),
-        *(f"passed.{column}" for column in passed),
-        "n_tokens",
-        n_known="n_in_head + coalesce(n_found, 0)",
-        unigram_score=f"{log_counts} - n_tokens * {double(math.log10(total_mass))}",
-        model_score=f"{log_counts} + log_slots",
+        _with_sums(encoded, model),
+        *(f"passed.{column}" for column in _passed(docs)),
+        "sums.n_tokens",
+        "sums.n_known",
+        unigram_score=f"sums.log_counts - sums.n_tokens * {double(math.log10(total_mass))}",
+        model_score="sums.log_slots",
     )
 
 
@@ -149,25 +176,14 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch(columns | {"ending": _endings(tokens.distinct)})
 
 
-def _assign_slots(vocabulary: DataFrame, head_size: int, slots: int) -> tuple[Lexicon, np.ndarray]:
-    """The lexicon and each slot's mass. Frequent endings get a slot each; the rest share one."""
-    head = _most_frequent(vocabulary.where("octet_length(token) <= 64"), head_size)
-    head_counts, head_endings = head["n"].to_numpy(), head["ending"].to_numpy()
-    by_ending = aggregate(vocabulary, ["ending"], n="sum(n)", kinds="count(*)").toArrow()
-    counts, kinds = np.zeros((2, 1 << 16), np.int64)
-    counts[by_ending["ending"].to_numpy()] = by_ending["n"].to_numpy()
-    kinds[by_ending["ending"].to_numpy()] = by_ending["kinds"].to_numpy()
-    own_slots = slots // 2
-    own_counts = head_counts[:own_slots]
-    np.subtract.at(counts, head_endings[:own_slots], own_counts)
-    np.subtract.at(kinds, head_endings[:own_slots], 1)
-    places = np.argsort(np.argsort(-counts, kind="stable"))
-    ending_slots = np.where(counts > 0, np.minimum(own_slots + places, slots - 1), slots - 1)
-    masses = np.bincount(ending_slots, counts + SMOOTHING * kinds)
-    masses[np.unique(ending_slots)] += SMOOTHING
-    masses[: len(own_counts)] = own_counts + SMOOTHING
-    tokens = head["token"].combine_chunks().cast(pa.large_string())
-    return Lexicon(tokens, head_counts, own_slots, ending_slots.astype(np.int32)), masses
+def _slots_of(vocabulary: DataFrame) -> tuple[Slots, int, int]:
+    """The slots, the last for unknown tokens, and the numbers of all and of distinct tokens."""
+    runs = aggregate(vocabulary, ["ending", "n"], size="count(*)").toArrow()
+    runs = runs.sort_by([("ending", "ascending"), ("n", "ascending")])
+    sizes, counts, endings = (runs[name].to_numpy() for name in ("size", "n", "ending"))
+    masses = np.append(counts, 0) + SMOOTHING
+    slots = Slots(np.append(sizes, 1), masses, np.append(endings, _UNKNOWN_ENDING))
+    return slots, int(sizes @ counts), int(sizes.sum())
 
 
 def _most_frequent(vocabulary: DataFrame, size: int) -> pa.Table:
@@ -182,16 +198,79 @@ def _most_frequent(vocabulary: DataFrame, size: int) -> pa.Table:
     return head.toArrow().sort_by([("n", "descending"), ("token", "ascending")])
 
 
+def _encoded(rows: DataFrame, model: LanguageModel) -> DataFrame:
+    """Replace ``text`` by its tokens' ``places`` in the head from 1, and ``rare_slots`` for 0."""
+    shared = rows.sparkSession.sparkContext.broadcast(model.lexicon.head)
+
+    def looked_up(block: pa.Array) -> dict:
+        codes, distinct, offsets = _tokens(block)
+        places = pc.fill_null(pc.index_in(distinct, shared.value), -1).to_numpy()[codes]
+        rare_offsets = blocks.offsets_of(places < 0)[offsets]
+        rare = distinct.take(codes[places < 0]).cast(pa.string())
+        return {
+            "places": _packed(places + 1, offsets).cast(pa.binary()),
+            "rare": pa.ListArray.from_arrays(rare_offsets.astype(np.int32), rare),
+        }
+
+    fields = {"places": "binary", "rare": "array<string>"}
+    by_head = blocks.with_computed(rows, looked_up, fields, block_bytes=_BLOCK_BYTES).drop("text")
+    by_head = stage(derive(by_head, row="monotonically_increasing_id()"))
+    rare = by_head.selectExpr("row", "posexplode(rare) AS (pos, token)")
+    entry = f"struct(pos, coalesce(slot, {model.lexicon.unknown_slot}L) AS slot)"
+    found = aggregate(
+        rare.join(model.vocabulary, "token", "left").repartition("row"),
+        ["row"],
+        rare_slots=f"sort_array(collect_list({entry})).slot",
+    )
+    return by_head.drop("rare").join(found, "row", "left").drop("row")
+
+
+def _packed(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each text's numbers in seven bits a byte, lowest first; the eighth says that more follow."""
+    sizes = 1 + sum((numbers >= 1 << shift).view(np.int8) for shift in (7, 14, 21, 28))
+    bounds = blocks.offsets_of(sizes)
+    content, cells = np.empty(bounds[-1], np.uint8), bounds[:-1]
+    while len(cells):
+        content[cells] = numbers.astype(np.uint8) | 128
+        longer = np.flatnonzero(numbers > 127)
+        numbers, cells = numbers[longer] >> 7, cells[longer] + 1
+    content[bounds[1:] - 1] &= 127
+    return blocks.from_flat(content, bounds[offsets])
+
+
+def _unpacked(block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    content, bounds = blocks.to_flat(block)
+    ends = np.flatnonzero(content < 128)
+    numbers, sizes = content[ends].astype(np.int64), np.diff(ends, prepend=-1)
+    for back in range(1, sizes.max()):
+        longer = np.flatnonzero(sizes > back)
+        numbers[longer] = numbers[longer] << 7 | content[ends[longer] - back] & 127
+    return numbers, np.searchsorted(ends, bounds)
+
+
+def _slot_blocks(
+    places: pa.Array, rare_slots: pa.Array, head_slots: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each block of encoded texts, the slots of its tokens and where each text starts."""
+    done = 0
+    for block in blocks.blocks_of(places, _BLOCK_BYTES // 4):
+        numbers, offsets = _unpacked(block)
+        slots = np.append(-1, head_slots)[numbers]
+        slots[slots < 0] = rare_slots[done : done + len(block)].flatten().to_numpy()
+        done += len(block)
+        yield slots, offsets
+
+
 def _mix(texts: DataFrame, lexicon: Lexicon, maxent: MaxEnt, rate: float) -> MaxEnt:
-    shared = texts.sparkSession.sparkContext.broadcast((lexicon, maxent))
+    shared = texts.sparkSession.sparkContext.broadcast((lexicon.head_slots, maxent))
 
     def weighted_change(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        lexicon, common = shared.value
+        head_slots, common = shared.value
         own, seen = replace(common, weights=common.weights.copy()), 0
         for batch in batches:
-            for tokens in map(_tokens, blocks.blocks_of(batch["text"], _BLOCK_BYTES)):
-                own.learn(lexicon.look_up(tokens.distinct)[0][tokens.codes], tokens.offsets, rate)
-                seen += len(tokens.codes)
+            for slots, offsets in _slot_blocks(batch["places"], batch["rare_slots"], head_slots):
+                own.learn(slots, offsets, rate)
+                seen += len(slots)
         return np.append(own.weights - common.weights, np.float32(1)) * np.float32(seen)
 
     totals = sum_over_tasks(texts, weighted_change, len(maxent.weights) + 1, np.float32)
@@ -199,32 +278,25 @@ def _mix(texts: DataFrame, lexicon: Lexicon, maxent: MaxEnt, rate: float) -> Max
     return replace(maxent, weights=maxent.weights + totals[:-1] / max(totals[-1], 1))
 
 
-def _score_by_head(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """All that can be known of a text without the vocabulary table, and its ``rare`` tokens."""
-    shared = rows.sparkSession.sparkContext.broadcast((model.lexicon, model.maxent))
-
-    def scored(block: pa.Array) -> dict:
-        lexicon, maxent = shared.value
-        codes, distinct, offsets = _tokens(block)
-        slots, counts = lexicon.look_up(distinct)
-        log_slots = maxent.log10_probabilities(slots[codes], offsets)
-        log_slots -= np.log10(maxent.slot_masses[slots])[codes]
-        is_rare = (counts == 0)[codes]
-        rare_offsets = blocks.offsets_of(is_rare)[offsets]
-        rare = distinct.take(codes[is_rare]).cast(pa.string())
-        return {
-            "n_tokens": np.diff(offsets),
-            "n_in_head": np.diff(offsets - rare_offsets),
-            "log_counts": np.add.reduceat(np.log10(counts + SMOOTHING)[codes], offsets[:-1]),
-            "log_slots": np.add.reduceat(log_slots, offsets[:-1]),
-            "rare": pa.ListArray.from_arrays(rare_offsets.astype(np.int32), rare),
-        }
-
-    fields = {
-        "n_tokens": "bigint",
-        "n_in_head": "bigint",
-        "log_counts": "double",
-        "log_slots": "double",
-        "rare": "array<string>",
-    }
-    return blocks.with_computed(rows, scored, fields, block_bytes=_BLOCK_BYTES)
+def _with_sums(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add the ``sums`` over the tokens of each encoded text."""
+    shared = encoded.sparkSession.sparkContext.broadcast((model.lexicon.head_slots, model.maxent))
+    unknown_slot = model.lexicon.unknown_slot
+
+    @F.arrow_udf("n_tokens bigint, n_known bigint, log_counts double, log_slots double")
+    def sums(places: pa.Array, rare_slots: pa.Array) -> pa.Array:
+        head_slots, maxent = shared.value
+        results = []
+        for slots, offsets in _slot_blocks(places, rare_slots, head_slots):
+            terms = {
+                "n_tokens": np.ones_like(slots),
+                "n_known": np.int64(slots != unknown_slot),
+                "log_counts": np.log10(maxent.slots.masses)[maxent.slots.runs_of(slots)],
+                "log_slots": maxent.log10_probabilities(slots, offsets),
+            }
+            totals = [np.add.reduceat(values, offsets[:-1]) for values in terms.values()]
+            results.append(pa.StructArray.from_arrays(totals, list(terms)))
+        return pa.concat_arrays(results)
+
+    # Catalyst copies a deterministic call into each filter and chained call that uses it.
+    return encoded.withColumn("sums", sums.asNondeterministic()("places", "rare_slots"))

@@ -1,8 +1,9 @@
 """The arithmetic of a hashed maximum-entropy model with a class-factored softmax.
 
-The model predicts the *slot* of the next token from the slots before it: first its class, then its
-place in that class. Each feature is hashed to one row of weights for either step, so a prediction
-touches a few short rows, whatever the size of the vocabulary.
+Every token has a *slot* of its own. The model predicts the next slot from the slots before it:
+first its class, then its class within that class, and so on until it stands alone. Classes have
+about equal mass, so frequent tokens take few steps, and a larger vocabulary gets more levels. Each
+feature is hashed to one short row of weights for each step.
 """
 
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from itertools import chain
 
 import numpy as np
 
+from shelfpulse.llm.blocks import mixed, offsets_of
+
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _TOKENS_PER_STEP = 2048
 # A row met n times in a step moves by its summed gradient over n plus this, which keeps frequent
@@ -20,94 +23,132 @@ _DAMPING = 16
 
 @dataclass(frozen=True)
 class Shape:
-    """The size of a model: ``classes`` of ``class_size`` slots, and ``2 ** bits`` rows a feature.
+    """The size of a model: ``classes`` to choose from in a step, and ``2 ** bits`` rows a feature.
 
     Each of ``features`` lists how far back it looks. The defaults are a bigram, a trigram, and
-    bigrams that skip one and two tokens. The work per token grows with the sum of ``classes`` and
-    ``class_size``, and the number of tokens that the model tells apart with their product.
+    bigrams that skip one and two tokens. ``group_features`` look at the groups of earlier tokens,
+    which say something even after a rare one. No shape limits the number of tokens.
     """
 
-    classes: int = 16
-    class_size: int = 32
-    bits: int = 14
+    classes: int = 8
+    bits: int = 17
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
+    group_features: tuple[tuple[int, ...], ...] = ((1,),)
 
     def __post_init__(self):
-        if any(size < 2 or size % 2 for size in (self.classes, self.class_size)):
-            raise ValueError("classes and class_size must be positive and even")
-        if min(chain(*self.features), default=0) < 1 or not 1 <= self.bits <= 24:
+        if self.classes < 2 or self.classes % 2:
+            raise ValueError("classes must be positive and even")
+        distances = chain(*self.features, *self.group_features)
+        if min(distances, default=0) < 1 or not 1 <= self.bits <= 24:
             raise ValueError("features must look back, and bits lie between 1 and 24")
 
-    @property
-    def slots(self) -> int:
-        return self.classes * self.class_size
-
-    @property
-    def rows(self) -> int:
-        return len(self.features) << self.bits
-
     @property
     def weight_count(self) -> int:
-        return self.rows * (self.classes + self.class_size)
+        return (len(self.features) + len(self.group_features) << self.bits) * self.classes
+
 
-    def contexts(self, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each feature and token, the slots that it looks at as one number."""
-        places = np.arange(len(slots)) - np.repeat(offsets[:-1], np.diff(offsets))
-        contexts = np.zeros((len(self.features), len(slots)), np.uint32)
-        for context, distances in zip(contexts, self.features, strict=True):
-            for distance in distances:
-                earlier = np.where(places >= distance, np.roll(slots, distance), self.slots)
-                context[:] = context * (self.slots + 1) + earlier
-        return contexts
+@dataclass(frozen=True)
+class Slots:
+    """All slots in order, as runs of ``sizes`` slots with the same smoothed count and group."""
+
+    sizes: np.ndarray
+    masses: np.ndarray
+    groups: np.ndarray
+
+    def runs_of(self, slots: np.ndarray) -> np.ndarray:
+        return np.searchsorted(np.cumsum(self.sizes), slots, "right")
+
+    def paths(self, slots: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The steps to each of the ascending ``slots``, and each choice's key and prior.
+
+        A step is the number of its choice times ``classes``, plus the class taken; -1 pads a path.
+        """
+        knots, cuts = offsets_of(self.sizes), np.arange(classes + 1)
+        mass_below = np.append(0, np.cumsum(self.sizes * self.masses))
+        low, high, undecided = knots[:1, None], knots[-1:, None], np.arange(len(slots))
+        levels, keys, priors = [], [], []
+        while len(undecided):
+            first, last = np.interp(low, knots, mass_below), np.interp(high, knots, mass_below)
+            even = np.rint(np.interp(first + (last - first) * cuts / classes, mass_below, knots))
+            # Every class gets a slot while there are any, even beside a slot with most of the mass.
+            spare = (even.astype(np.int64) - cuts).clip(low, np.maximum(high - classes, low))
+            bounds = np.minimum(np.maximum.accumulate(spare, axis=1) + cuts, high)
+            starts, stops = bounds[:, :-1].ravel(), bounds[:, 1:].ravel()
+            taken = np.searchsorted(starts, slots[undecided], "right") - 1
+            levels.append(np.full(len(slots), -1, np.int32))
+            levels[-1][undecided] = taken + classes * sum(map(len, keys))
+            keys.append(mixed(mixed(low.astype(np.uint64)) + high.astype(np.uint64)).ravel())
+            class_masses = np.diff(np.interp(bounds, knots, mass_below))
+            priors.append(np.float32(class_masses / (last - first)))
+            is_shared = (stops - starts)[taken] > 1
+            undecided, shared = undecided[is_shared], np.flatnonzero(np.bincount(taken[is_shared]))
+            low, high = starts[shared, None], stops[shared, None]
+        return np.column_stack(levels), np.hstack(keys).astype(np.uint32), np.vstack(priors)
 
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """``slot_masses`` are the smoothed counts of the slots, to which zero weights amount."""
+    """Zero weights amount to the smoothed counts of the ``slots``."""
 
     shape: Shape
-    slot_masses: np.ndarray
+    slots: Slots
     weights: np.ndarray
 
     def log10_probabilities(self, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Of each slot after those before it; a new text starts at each of ``offsets``."""
         logs = np.zeros(len(slots))
-        for step, _, _, outcomes, probabilities in self._predictions(slots, offsets):
-            logs[step] += np.log10(probabilities[np.arange(len(outcomes)), outcomes])
+        for tokens, _, outcomes, probabilities in self._predictions(slots, offsets):
+            np.add.at(logs, tokens, np.log10(probabilities.take(outcomes), dtype=float))
         return logs
 
     def learn(self, slots: np.ndarray, offsets: np.ndarray, rate: float) -> None:
         """One pass of minibatch gradient descent on the log loss, changing ``weights`` in place."""
-        for _, table, rows, outcomes, gradients in self._predictions(slots, offsets):
-            gradients[np.arange(len(outcomes)), outcomes] -= 1
-            # Adding pairs of weights as complex numbers halves the scattered additions.
-            pairs = table.view(np.complex64)
-            for own in rows:
-                sizes = (-rate / (np.bincount(own)[own] + _DAMPING)).astype(np.float32)
-                cells = own[:, None] * pairs.shape[1] + np.arange(pairs.shape[1])
-                changes = (gradients * sizes[:, None]).view(np.complex64)
-                np.add.at(pairs.ravel(), cells.ravel(), changes.ravel())
+        # Adding pairs of weights as complex numbers halves the scattered additions.
+        tables = self._tables().view(np.complex64)
+        for _, rows, outcomes, gradients in self._predictions(slots, offsets):
+            gradients.ravel()[outcomes] -= 1
+            pairs = gradients.view(np.complex64).T.copy()
+            for table, own in zip(tables, rows, strict=True):
+                sizes = (-rate / (np.bincount(own)[own] + _DAMPING)).astype(np.complex64)
+                for column, changes in zip(table.T, pairs * sizes, strict=True):
+                    np.add.at(column, own, changes)
+
+    def _tables(self) -> np.ndarray:
+        return self.weights.reshape(-1, 1 << self.shape.bits, self.shape.classes)
 
     def _predictions(self, slots: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """For each minibatch and each of the two steps: its table, rows, outcomes and softmax."""
-        shape = self.shape
-        class_table, place_table = np.split(self.weights, [shape.rows * shape.classes])
-        masses = np.maximum(self.slot_masses, 1e-12).reshape(shape.classes, shape.class_size)
-        class_masses = masses.sum(axis=1, keepdims=True)
-        classes, places = np.divmod(slots, shape.class_size)
-        levels = (
-            (class_table, np.float32(class_masses.T / masses.sum()), 0 * classes, classes),
-            (place_table, np.float32(masses / class_masses), classes, places),
-        )
-        contexts = shape.contexts(slots, offsets) * np.uint32(shape.classes)
-        regions = np.arange(len(shape.features))[:, None] << shape.bits
+        """For the steps of each minibatch: their tokens, rows, outcomes' cells and softmax."""
+        shape, tables = self.shape, self._tables()
+        distinct, codes = np.unique(slots, return_inverse=True)
+        paths, keys, priors = self.slots.paths(distinct, shape.classes)
+        groups = self.slots.groups[self.slots.runs_of(distinct)][codes]
+        contexts = [
+            *_contexts(slots, offsets, shape.features),
+            *_contexts(groups, offsets, shape.group_features),
+        ]
         for start in range(0, len(slots), _TOKENS_PER_STEP):
-            step = slice(start, start + _TOKENS_PER_STEP)
-            for weights, priors, given, outcomes in levels:
-                table = weights.reshape(shape.rows, -1)
-                hashes = (contexts[:, step] + given[step].astype(np.uint32)) * _MULTIPLIER
-                rows = (hashes >> 32 - shape.bits) + regions
-                odds = np.exp(table.take(rows, axis=0).sum(axis=0).clip(-20, 20))
-                odds *= priors.take(given[step], axis=0)
-                odds /= (odds @ np.ones(odds.shape[1], np.float32))[:, None]
-                yield step, table, rows, outcomes[step], odds
+            steps = paths.take(codes[start : start + _TOKENS_PER_STEP], axis=0)
+            places = np.flatnonzero(steps >= 0)
+            tokens = start + places // steps.shape[1]
+            choices, taken = np.divmod(steps.take(places), shape.classes)
+            given = keys.take(choices)
+            hashes = ((context.take(tokens) ^ given) * _MULTIPLIER for context in contexts)
+            rows = [(hashed >> 32 - shape.bits).astype(np.intp) for hashed in hashes]
+            odds = np.zeros((len(places), shape.classes), np.float32)
+            for table, own in zip(tables, rows, strict=True):
+                odds += table.take(own, axis=0)
+            np.exp(odds.clip(-20, 20, out=odds), out=odds)
+            odds *= priors.take(choices, axis=0)
+            odds /= (odds @ np.ones(shape.classes, np.float32))[:, None]
+            yield tokens, rows, np.arange(len(places)) * shape.classes + taken, odds
+
+
+def _contexts(symbols: np.ndarray, offsets: np.ndarray, features: tuple) -> Iterator[np.ndarray]:
+    """For each feature, a hash of the symbols that it looks at before each token."""
+    places = np.arange(len(symbols)) - np.repeat(offsets[:-1], np.diff(offsets))
+    hashes = mixed(symbols.astype(np.uint64) + 1).astype(np.uint32)
+    for distances in features:
+        context = np.zeros(len(symbols), np.uint32)
+        for distance in distances:
+            context = context * _MULTIPLIER + np.roll(hashes, distance) * (places >= distance)
+        yield context

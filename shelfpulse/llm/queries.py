@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfpulse.frames import derive, project
 from shelfpulse.llm import bpe, language_id, quality_classifier, quality_rules
 from shelfpulse.llm.exact_dedup import exact_duplicates
-from shelfpulse.llm.language_model import score_texts, train_language_model
+from shelfpulse.llm.language_model import train_and_score
 from shelfpulse.llm.line_dedup import remove_repeated_lines
 from shelfpulse.llm.near_dedup import near_duplicate_groups
 from shelfpulse.llm.packing import pack_documents
@@ -95,9 +95,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each text by the language model, and by token counts alone."""
     texts = read_documents(spark, data_dir)
     docs = project(texts, "doc_id", "text", held_out=LANGUAGE_MODEL_HELD_OUT)
-    model = train_language_model(docs.where("NOT held_out"))
+    model, scores = train_and_score(docs, "NOT held_out")
     return project(
-        score_texts(docs, model),
+        scores,
         "doc_id",
         "held_out",
         "n_tokens",
