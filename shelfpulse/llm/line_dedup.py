@@ -22,13 +22,16 @@ def has_word(text: str) -> str:
     return matches(text, r"[^\x20\x09-\x0D]")
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 40) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 2, min_chars: int = 40, min_copies: int = 10
+) -> DataFrame:
     """Keep only the first copy of each repeated run of lines, within and across documents.
 
     A repeat counts if it has at least ``min_lines`` lines, or is one line of at least ``min_chars``
-    characters. Copies are ordered by ``doc_id``, then by line, and may overlap. Lines end at line
-    feeds and compare exactly. Lines without a word are passed over: they neither count nor break
-    a run, and go only from between deleted lines.
+    characters. A shorter line may repeat by chance, but is boilerplate and counts too if the corpus
+    has it at least ``min_copies`` times. Copies are ordered by ``doc_id``, then by line, and may
+    overlap. Lines end at line feeds and compare exactly. Lines without a word are passed over: they
+    neither count nor break a run, and go only from between deleted lines.
 
     Returns every row, with ``text`` cut, ``removed_lines`` and ``removed_runs``: the ``first_line``
     and ``last_line``, counted from 0 in the given text, of each maximal deleted run.
@@ -40,7 +43,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int =
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    runs = _merged(_later_copies(stage(_repeated_stretches(docs)), min_lines, min_chars))
+    sequences = stage(_repeated_stretches(docs))
+    runs = _merged(_later_copies(sequences, min_lines, min_chars, min_copies))
     key, cuts = unused_name(docs, "document"), unused_name(docs, "cuts")
     listed = aggregate(runs, ["document"], cuts="sort_array(collect_list(struct(start, stop)))")
     marked = docs.join(listed.toDF(key, cuts), document_key() == F.col(key), "left")
@@ -77,18 +81,21 @@ def _repeated_stretches(docs: DataFrame) -> DataFrame:
     )
 
 
-def _later_copies(sequences: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _later_copies(
+    sequences: DataFrame, min_lines: int, min_chars: int, min_copies: int
+) -> DataFrame:
     """Each LCP interval is a repeated run, and all its suffixes but the earliest start a copy."""
     suffixes, total = sort_suffixes(sequences)
     intervals = lcp_intervals(lcp_array(suffixes, sequences), total, sorted({1, min_lines}))
     places = sequences.selectExpr("*", "posexplode(chars) AS (pos, size)")
     members = suffixes.join(places, ["sequence", "pos"]).join(intervals, "rank")
-    members = members.where(f"depth = {min_lines} OR size >= {min_chars}")
+    is_long = f"depth = {min_lines} OR size >= {min_chars}"
     keys, place = ["depth", "first_rank"], "struct(document, start + pos AS line)"
-    members = stage(project(members, *keys, "common", place=place))
+    members = stage(project(members, *keys, "common", place=place, is_long=is_long))
     runs = aggregate(members, keys, earliest="min(place)", run_lines="min(common)", n="count(*)")
+    later = split_join(members, runs.where("n > 1"), keys).where("place > earliest")
     return project(
-        split_join(members, runs.where("n > 1"), keys).where("place > earliest"),
+        later.where(f"is_long OR n >= {min_copies}"),
         document="place.document",
         start="place.line",
         stop=f"place.line + if(run_lines >= {min_lines}, run_lines, 1)",

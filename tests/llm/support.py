@@ -102,15 +102,17 @@ def lowered(text):
     return re.sub("[A-Z]+", lambda match: match[0].lower(), text or "")
 
 
-def without_repeated_lines(texts, min_lines=2, min_chars=40):
-    """Read the texts in order, and drop each window of lines, or long line, seen before."""
+def without_repeated_lines(texts, min_lines=2, min_chars=40, min_copies=10):
+    """Read in order, and drop each window of lines, or long or frequent line, seen before."""
+    copies = Counter(line for text in texts for line in (text or "").split("\n"))
     seen, results = set(), []
     for text in texts:
         lines = (text or "").split("\n")
         worded = [n for n, line in enumerate(lines) if words_of(line)]
         gone = set()
         for place, n in enumerate(worded):
-            for size in {min_lines, 1 if len(lines[n]) >= min_chars else min_lines}:
+            counts_alone = len(lines[n]) >= min_chars or copies[lines[n]] >= min_copies
+            for size in {min_lines, 1 if counts_alone else min_lines}:
                 window = tuple(lines[m] for m in worded[place : place + size])
                 if len(window) == size and (size, window) in seen:
                     gone.update(range(place, place + size))

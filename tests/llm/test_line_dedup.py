@@ -51,17 +51,28 @@ def test_sample_texts_equal_those_of_one_pass_in_order(spark, sample_dir, sample
     assert given != texts == without_repeated_lines(given)
 
 
-@pytest.mark.parametrize("min_lines", [1, 4])
-def test_overlapping_runs_among_odd_and_very_long_texts(spark, min_lines):
+@pytest.mark.parametrize("min_lines, min_copies", [(1, 10), (4, 10), (4, 100_000)])
+def test_overlapping_runs_among_odd_and_very_long_texts(spark, min_lines, min_copies):
     draw = random.Random(min_lines)
     lines = ["a", "b", "c", "A", "a ", "", " \t", LONG]
     texts = ["\n".join(draw.choices(lines, k=draw.randint(1, 25))) for _ in range(40)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "x\n" * 9, "\n".join(draw.choices(lines, k=30_000))]
-    result = by_id(remove_repeated_lines(docs_frame(spark, texts), min_lines))
-    expected = without_repeated_lines(texts, min_lines)
+    docs = docs_frame(spark, texts)
+    result = by_id(remove_repeated_lines(docs, min_lines, min_copies=min_copies))
+    expected = without_repeated_lines(texts, min_lines, min_copies=min_copies)
     assert [result[n]["text"] for n in range(len(texts))] == expected
 
 
+def test_short_boilerplate_goes_and_chance_repeats_stay(spark):
+    # The lines are made up for the test. Repeated rows must not make "The." look frequent.
+    shared = ["Share this page"] * 300 + ["Log in"] * 10 + ["The."] * 9
+    rows = [(n, f"before {n}\n{line}\nafter {n}") for n, line in enumerate(shared)]
+    result = by_id(remove_repeated_lines(docs_frame(spark, rows + rows[-3:])))
+    cut = {*range(1, 300), *range(301, 310)}
+    expected = [f"before {n}\nafter {n}" if n in cut else text for n, text in rows]
+    assert [result[n]["text"] for n, _ in rows] == expected
+
+
 def test_runs_repeated_rows_null_ids_and_clashing_columns(spark):
     later = f"own\nx\n\ny\nend\n{LONG}"
     rows = [(None, "x\ny"), (1, LONG), (2, later), (2, later), (3, "x\ny"), (4, "x")]
