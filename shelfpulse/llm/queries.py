@@ -1,4 +1,4 @@
-"""Each corpus operator applied to the whole ``documents`` table of a folder.
+"""Each corpus operator applied to a whole table of a folder, which is mostly ``documents``.
 
 Models learn from a fixed fold of the documents, so that their results on the others, marked
 ``held_out``, show how well they generalise. Vocabularies are looked for in ``tokenizer_dir``, by
@@ -10,13 +10,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.frames import derive, project
-from shelfpulse.llm import bpe, language_id, quality_classifier, quality_rules
+from shelfpulse.llm import bpe, language_id, quality_classifier, quality_rules, resampling
 from shelfpulse.llm.exact_dedup import exact_duplicates
 from shelfpulse.llm.language_model import train_and_score
 from shelfpulse.llm.line_dedup import remove_repeated_lines
 from shelfpulse.llm.near_dedup import near_duplicate_groups
 from shelfpulse.llm.packing import pack_documents
 from shelfpulse.llm.sharding import assign_shards
+from shelfpulse.llm.url_filter import UrlRule, judge_urls, label_by_content, learn_templates
 from shelfpulse.sources.tables import table_path
 from shelfpulse.workspace import new_folder
 
@@ -24,6 +25,12 @@ CLASSIFIER_HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 LANGUAGE_MODEL_HELD_OUT = "crc32(string(doc_id)) % 10 <=> 0"
 MIN_QUALITY_SCORE = 0.7
 VOCABULARY = "byte_bpe_50k"
+URL_RULES = (
+    UrlRule("block", "net"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,3 +216,38 @@ SELECT doc_id, len(words) AS n_words,
     len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM split LEFT JOIN covered USING (doc_id)"""
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the address of each of the ``pages`` is allowed, by a rule or by its path template.
+
+    The templates are learned from what the quality classifier makes of the pages' own content.
+    """
+    pages = spark.read.parquet(table_path(data_dir, "pages"))
+    docs = read_documents(spark, data_dir).where(f"NOT {CLASSIFIER_HELD_OUT}")
+    model = quality_classifier.fit_quality_model(docs, training_labels(spark, data_dir))
+    tree = learn_templates(label_by_content(pages, model))
+    return judge_urls(pages.select("page_id", "url"), tree, URL_RULES).drop("url")
+
+
+URL_RULES_SQL = """
+WITH rules(verdict, host, path) AS (VALUES
+    ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+    ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')),
+located AS (
+    SELECT page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages)
+SELECT page_id, u.host, u.path, r.host || r.path AS rule, r.verdict
+FROM located u
+LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each text looks like those of ``benchmark``, and the rank of the 5% drawn."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    model = resampling.fit_importance(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
+    return resampling.draw(docs, model).drop("document")
