@@ -6,6 +6,7 @@ Both plans give the same rows. The limits are session settings, named in the REA
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,10 @@ class Limit(NamedTuple):
 SMALL_INPUT_BYTES = Limit("spark.shelfpulse.smallInputBytes", 32 << 20)
 MAX_GROUP_ROWS = Limit("spark.shelfpulse.maxGroupRows", 200_000)
 MAX_BROADCAST_ROWS = Limit("spark.shelfpulse.maxBroadcastRows", 200_000)
+MAX_BUCKET_ROWS = Limit("spark.shelfpulse.maxBucketRows", 500_000)
+MAX_PART_BYTES = Limit("spark.shelfpulse.maxPartBytes", 8 << 20)
+
+_BYTES_PER_TASK = 64 << 20
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -31,11 +36,21 @@ def is_small(frame: DataFrame) -> bool:
     No group of such a table can overload a task, so operators skip the job that measures
     groups. The answer comes from file sizes; a source of unknown size is never small.
     """
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    size = sum(int(str(source.stats().sizeInBytes())) for source in _sources(frame))
     return size <= SMALL_INPUT_BYTES.of(frame)
 
 
+def bucket_count(frame: DataFrame, key: str) -> int | None:
+    """The number of buckets, if all that a plan reads is one table bucketed by ``key``."""
+    source, *others = _sources(frame)
+    if others or source.nodeName() != "LogicalRelation" or source.catalogTable().isEmpty():
+        return None
+    buckets = source.catalogTable().get().bucketSpec()
+    if buckets.isEmpty() or buckets.get().bucketColumnNames().mkString(",") != key:
+        return None
+    return buckets.get().numBuckets()
+
+
 def groups_fit_a_task(frame: DataFrame, keys: Sequence[str]) -> bool:
     """Whether every group is known to be small enough to hold in memory."""
     if is_small(frame):
@@ -86,3 +101,14 @@ def cluster(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 def cluster_for_write(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring the rows of each output partition together, splitting those that are large."""
     return cluster(frame, keys) if is_small(frame) else frame.hint("rebalance", *keys)
+
+
+def spread_by_bytes(frame: DataFrame, rows: int, total_bytes: int) -> DataFrame:
+    """Deal out short rows for which tasks will fetch ``total_bytes``, unknown to the planner."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(max(min(rows, cores), total_bytes // _BYTES_PER_TASK, 1))
+
+
+def _sources(frame: DataFrame) -> list[JavaObject]:
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(place) for place in range(leaves.size())]

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from shelfpulse.session import build_session
-from shelfpulse.sizing import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, SMALL_INPUT_BYTES
+from shelfpulse.sizing import MAX_BROADCAST_ROWS, MAX_BUCKET_ROWS, MAX_GROUP_ROWS, SMALL_INPUT_BYTES
 from shelfpulse.sources.tables import SCHEMAS
 from tests.awkward_data import write_awkward_tables
 from tests.support import session_with, write_table
@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.ui.showConsoleProgress": "false",
@@ -29,7 +30,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def cramped(spark):
     """A session in which tiny tables take the plans that are meant for huge and skewed ones."""
-    limits = {SMALL_INPUT_BYTES: -1, MAX_GROUP_ROWS: 6, MAX_BROADCAST_ROWS: 40}
+    limits = {SMALL_INPUT_BYTES: -1, MAX_GROUP_ROWS: 6, MAX_BROADCAST_ROWS: 40, MAX_BUCKET_ROWS: 30}
     return session_with(spark, {limit.setting: value for limit, value in limits.items()})
 
 

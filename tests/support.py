@@ -66,6 +66,15 @@ def files_frame(spark, contents, modified_at=ARRIVAL):
     return spark.createDataFrame(rows, schema_of("drop_files"))
 
 
+def write_files(root, contents):
+    """A real folder from paths and their text or bytes; those without any are left out."""
+    for path, content in contents.items():
+        if content is not None:
+            (root / path).parent.mkdir(parents=True, exist_ok=True)
+            (root / path).write_bytes(content.encode() if isinstance(content, str) else content)
+    return root
+
+
 def workbook_of(**sheets):
     """The bytes of a workbook from the text records of its sheets."""
 
