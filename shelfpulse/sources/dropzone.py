@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.frames import aggregate, derive, project
+from shelfpulse.frames import aggregate, derive, has_column, project
 from shelfpulse.functions import filenames, records
 from shelfpulse.functions.sql import case, extract, matches, text, translated
 from shelfpulse.sizing import attach
@@ -39,13 +39,17 @@ def mark_latest(files: DataFrame, by: str = "modified_at") -> DataFrame:
 
 
 def inventory(files: DataFrame) -> DataFrame:
-    """The data files with their size, the newest of each folder, and what their names tell."""
+    """The data files with their size, the newest of each folder, and what their names tell.
+
+    A mere listing, with ``size_bytes`` in place of ``file_bytes``, will do.
+    """
+    size = "bigint(length(file_bytes))" if has_column(files, "file_bytes") else "size_bytes"
     return project(
         mark_latest(files),
         "file_path",
         "file_name",
         suffix="lower(" + extract("file_name", r"(\.[^.]*)\z") + ")",
-        size_bytes="bigint(length(file_bytes))",
+        size_bytes=size,
         modified_at="modified_at",
         is_latest="is_latest",
         name_date=filenames.name_date("file_name"),
