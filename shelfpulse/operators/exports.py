@@ -1,7 +1,7 @@
 """Reshape weekly exports, whose columns are metrics times periods, into typed rows.
 
-``lay_out`` reads each export's headers once. Rows then pick their cells by position, so nothing
-here shuffles, however many layouts a drop zone holds.
+``lay_out`` reads each export's headers once. Rows then pick their cells by position, so no cell
+is shuffled, however many layouts a drop zone holds.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,7 +15,13 @@ from shelfpulse.functions.arithmetic import percent
 from shelfpulse.functions.arrays import count_where
 from shelfpulse.functions.sql import case, cell_at, let, record, text, texts
 from shelfpulse.metrics import REVIEWED, Metric
-from shelfpulse.sources.sheets import delivery_columns, sheet_rows
+from shelfpulse.sources.sheets import (
+    across_parts,
+    delivery_columns,
+    has_parts,
+    one_per_file,
+    sheet_rows,
+)
 
 # Static headers and the columns that they fill.
 DESCRIPTIONS = {"Brand Name": "brand_name", "SKU": "sku", "Product Title": "product_title"}
@@ -23,13 +29,19 @@ DESCRIPTIONS = {"Brand Name": "brand_name", "SKU": "sku", "Product Title": "prod
 _ID_COLUMN = f"int(array_position(headers, {text(grammar.ID_HEADER)}))"
 _METRIC_COLUMNS = "filter(layout, _column -> _column.period IS NOT NULL)"
 _WEEKS = "array_distinct(array_compact(layout.week_start))"
+_SERVES_WEEK = "_column.week_start = _week OR _column.period_type IN ('t12m', 'month', 'quarter')"
+_IS_BETRAYED = (
+    "_column.unit <=> '%' AND "
+    f"exists(rows, _cells -> {numbers.betrays_points(cell_at('_cells', '_column.column_no'))})"
+)
 
 
 def lay_out(exports: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """Add ``layout``: for each column its metric, unit, period and the Monday of its week.
 
     Week numbers lie in the file's year, except that a file with weeks from 52 and up to 2 runs
-    over New Year.
+    over New Year. The parts of a large export also learn which of its ``point_columns`` are written
+    in percentage points, which any one of its rows may betray.
     """
     decoded = derive_once(
         exports,
@@ -53,7 +65,11 @@ def lay_out(exports: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
         f"transform(_decoded, (_column, _place) -> {column})",
         _crosses="array_min(_decoded.week_number) <= 2 AND array_max(_decoded.week_number) >= 52",
     )
-    return derive_once(decoded, layout=layout).drop("_decoded", "_year")
+    laid_out = derive_once(decoded, layout=layout).drop("_decoded", "_year")
+    if not has_parts(exports):
+        return laid_out
+    betrayed = f"filter(layout, _column -> {_IS_BETRAYED}).column_no"
+    return across_parts(laid_out, point_columns=f"array_distinct(flatten(collect_set({betrayed})))")
 
 
 def metric_cells(exports: DataFrame) -> DataFrame:
@@ -74,7 +90,7 @@ def metric_cells(exports: DataFrame) -> DataFrame:
 
 def percent_cells(laid_out: DataFrame) -> DataFrame:
     """Every cell of a percent column as a fraction, and whether its column was in points."""
-    columns = _sources("filter(layout, _column -> _column.unit = '%')")
+    columns = _sources(laid_out, "filter(layout, _column -> _column.unit = '%')")
     cell = record(
         column_no="_source.column_no", fraction=_value(), column_rescaled="_source.in_points"
     )
@@ -82,18 +98,19 @@ def percent_cells(laid_out: DataFrame) -> DataFrame:
     return rows.selectExpr("file_path", "row_no", f"inline(transform(sources, _source -> {cell}))")
 
 
-def unpivot_weeks(laid_out: DataFrame, metrics: Sequence[Metric] = REVIEWED) -> DataFrame:
+def unpivot_weeks(
+    laid_out: DataFrame, metrics: Sequence[Metric] = REVIEWED, with_totals: bool = False
+) -> DataFrame:
     """One row per product row and week, with a column per metric, null if an export lacks it.
 
     Of several columns for a metric and week the leftmost counts. Columns for a month, a quarter
-    or the trailing twelve months serve every week.
+    or the trailing twelve months serve every week. Totals rows, if asked for, have a null id.
     """
-    serves = "_column.week_start = _week OR _column.period_type IN ('t12m', 'month', 'quarter')"
     columns = let(
         _leftmost(f"array({texts(metric.name for metric in metrics)})", "_serving"),
-        _serving=f"filter(layout, _column -> {serves})",
+        _serving=f"filter(layout, _column -> {_SERVES_WEEK})",
     )
-    week = record(week_start="_week", sources=_sources(columns))
+    week = record(week_start="_week", sources=_sources(laid_out, columns))
     places = {
         name: f"int(array_position(headers, {text(header)}))"
         for header, name in ({grammar.ID_HEADER: "asin"} | DESCRIPTIONS).items()
@@ -103,7 +120,7 @@ def unpivot_weeks(laid_out: DataFrame, metrics: Sequence[Metric] = REVIEWED) ->
     products = derive(
         sheet_rows(planned, *arrival, "weeks", *places),
         **{name: f"nullif({cell_at('cells', name)}, '')" for name in places},
-    ).where("asin IS NOT NULL")
+    ).where("true" if with_totals else "asin IS NOT NULL")
     reading = record(
         week_start="_week.week_start", figures=f"transform(_week.sources, _source -> {_value()})"
     )
@@ -113,6 +130,14 @@ def unpivot_weeks(laid_out: DataFrame, metrics: Sequence[Metric] = REVIEWED) ->
     return project(weeks, *origin, "week_start", *places, **figures)
 
 
+def metrics_by_week(laid_out: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """``file_path, week_start, metric`` wherever ``unpivot_weeks`` has a column to read."""
+    weeks = project(one_per_file(laid_out), "file_path", "layout", _week=f"explode({_WEEKS})")
+    served = f"filter(layout, _column -> {_SERVES_WEEK}).metric_name"
+    found = f"array_intersect(array({texts(metric.name for metric in metrics)}), {served})"
+    return project(weeks, "file_path", week_start="_week", metric=f"explode({found})")
+
+
 def select_week(laid_out: DataFrame, week_number: int | None = None) -> DataFrame:
     """One week of each export in long form, unknown metrics included; by default its highest."""
     week = "array_max(layout.week_number)" if week_number is None else f"{week_number:d}"
@@ -122,7 +147,7 @@ def select_week(laid_out: DataFrame, week_number: int | None = None) -> DataFram
         _usable=f"filter({_METRIC_COLUMNS}, _column -> {fits})",
     )
     chosen = derive_once(derive_once(laid_out, week_number=week), chosen=columns, asin=_ID_COLUMN)
-    planned = derive_once(chosen, names="chosen.metric_name", sources=_sources("chosen"))
+    planned = derive_once(chosen, names="chosen.metric_name", sources=_sources(laid_out, "chosen"))
     rows = sheet_rows(planned, "asin", "week_number", "names", "sources")
     products = derive(rows, asin=cell_at("cells", "asin")).where("asin != ''")
     reading = record(metric_name="_name", metric_value=_value())
@@ -135,9 +160,10 @@ def select_week(laid_out: DataFrame, week_number: int | None = None) -> DataFram
 
 
 def export_products(exports: DataFrame, *kept: str) -> DataFrame:
-    """The distinct products of each export. An export without any has one row with a null id."""
+    """The distinct products of each export. A sheet without any gives one row with a null id."""
     ids = f"array_distinct({_product_ids()})"
-    return project(exports, "file_path", *kept, asin=f"explode_outer({ids})")
+    products = project(exports, "file_path", *kept, asin=f"explode_outer({ids})")
+    return products.distinct() if has_parts(exports) else products
 
 
 def products_of_named_week(exports: DataFrame) -> DataFrame:
@@ -174,13 +200,12 @@ def _leftmost(names: str, columns: str) -> str:
     )
 
 
-def _sources(columns: str) -> str:
+def _sources(laid_out: DataFrame, columns: str) -> str:
     """Where to read each of ``columns``, and whether it is written in percentage points."""
-    betrays = numbers.betrays_points(cell_at("_cells", "_column.column_no"))
-    source = record(
-        column_no="_column.column_no",
-        in_points=f"_column.unit <=> '%' AND exists(rows, _cells -> {betrays})",
-    )
+    in_points = _IS_BETRAYED
+    if has_parts(laid_out):
+        in_points = f"coalesce(array_contains(point_columns, _column.column_no), {in_points})"
+    source = record(column_no="_column.column_no", in_points=in_points)
     return f"transform({columns}, _column -> {source})"
 
 

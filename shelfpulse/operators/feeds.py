@@ -18,7 +18,7 @@ from shelfpulse.functions.sql import (
     stripped,
     text,
 )
-from shelfpulse.sources.sheets import sheet_rows
+from shelfpulse.sources.sheets import across_parts, has_parts, one_per_file, sheet_rows
 from shelfpulse.sources.vocabulary import DEFAULT_FEED_ALIASES, FeedAlias
 
 TEXT_TARGETS = ("asin", "sku", "product_title")
@@ -36,7 +36,7 @@ def column_matches(
     """For each feed and sales column, the header that fills it, if any."""
     targets = dict.fromkeys([*TEXT_TARGETS, *(alias.target_column for alias in aliases)])
     found = stack(
-        _add_header_keys(feeds),
+        _add_header_keys(one_per_file(feeds)),
         ("file_path", "headers"),
         ({"target_column": text(t), "best": _best_match(t, aliases)} for t in targets),
     )
@@ -66,6 +66,9 @@ def dated_rows(feeds: DataFrame, *kept: str) -> DataFrame:
         named_date=f"CAST({filenames.name_date('file_name')} AS TIMESTAMP_NTZ)",
     )
     has_dates = f"date_column > 0 AND exists(rows, _cells -> {_row_date('_cells')} IS NOT NULL)"
+    if has_parts(feeds):
+        located = across_parts(located, has_dates=f"bool_or({has_dates})")
+        has_dates = f"coalesce(has_dates, {has_dates})"
     decided = derive_once(
         located,
         date_source=case(

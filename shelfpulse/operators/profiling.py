@@ -1,18 +1,24 @@
 """Profile the raw cells of sheets, before any cleaning.
 
-A column of one file is no longer than the file, so it is profiled as an array on the spot and
-only the profiles are shuffled.
+A column of a whole sheet is profiled as an array on the spot, and only the profiles are shuffled.
+The columns of a file that comes in parts get the same figures from aggregates over their cells.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
-from shelfpulse.frames import aggregate, derive, derive_once, project
+from shelfpulse.frames import aggregate, derive, derive_once, project, union_sources
 from shelfpulse.functions.arithmetic import denoised, is_beyond, percent, percentile_of, z_score
 from shelfpulse.functions.arrays import array_deviation, array_mean, count_where
 from shelfpulse.functions.numbers import DECIMAL
 from shelfpulse.functions.sql import case, cell_at, is_blank, let, matches, record, stripped
+from shelfpulse.operators.percentiles import group_statistics
 from shelfpulse.operators.statistics import fences
 from shelfpulse.rules import DEFAULT_RULES
+from shelfpulse.sizing import attach
+from shelfpulse.sources.sheets import has_parts
+from shelfpulse.workspace import stage
 
 # Cells that count as missing, in any case but untrimmed.
 MISSING_TOKENS = ("", "N/A", "NA", "null", "none", "NaN")
@@ -47,6 +53,28 @@ NUMERIC_FIGURES = (
     "negative_values",
 )
 
+_DESCRIBED = (*COLUMN, "raw_header", "size_bytes")
+_QUARTILES = (25, 50, 75)
+_LENGTHS = "transform(filled, _cell -> length(_cell))"
+# Each figure of a text column: how those of its parts combine, and its value for some cells.
+_TEXT_FIGURES = {
+    "min_length": ("min", f"array_min({_LENGTHS})"),
+    "max_length": ("max", f"array_max({_LENGTHS})"),
+    "blank_count": ("sum", count_where("filled", "_cell", is_blank("_cell"))),
+    "invalid_ids": ("sum", count_where("filled", "_cell", "NOT " + matches("_cell", ID_FORMAT))),
+}
+# The numbers that each figure of a numeric column counts, and what they are held against.
+_COUNTED = {
+    "outliers_iqr": "_x < _lower OR _x > _upper",
+    "outliers_zscore": is_beyond(z_score("_x", "_mean", "_deviation"), DEFAULT_RULES.z_limit),
+    "negative_values": "_x < 0",
+}
+_YARDSTICKS = {
+    "outliers_iqr": dict(zip(("_lower", "_upper"), fences("p25", "p75"), strict=True)),
+    "outliers_zscore": {"_mean": "mean", "_deviation": "deviation"},
+    "negative_values": {},
+}
+
 
 def profile_columns(sheets: DataFrame) -> DataFrame:
     """One row per column with its general figures and, if it holds numbers, its numeric ones.
@@ -54,15 +82,10 @@ def profile_columns(sheets: DataFrame) -> DataFrame:
     A column is numeric if all cells that are not missing are plain decimal numbers, so ``12%``
     makes it text. Columns of a file without rows have zero ``total_values``.
     """
-    columns = _filled_cells(sheets)
-    return project(
-        _add_distribution(columns),
-        *COLUMN,
-        "raw_header",
-        "size_bytes",
-        **_general_figures(),
-        **_numeric_figures(),
-    )
+    if not has_parts(sheets):
+        return _profile_whole(sheets)
+    whole, parts = sheets.where("part_no IS NULL"), sheets.where("part_no IS NOT NULL")
+    return union_sources(_profile_whole(whole), _profile_parts(parts))
 
 
 def file_quality(profile: DataFrame) -> DataFrame:
@@ -133,55 +156,96 @@ def _filled_cells(sheets: DataFrame) -> DataFrame:
     )
 
 
-def _add_distribution(columns: DataFrame) -> DataFrame:
+def _profile_whole(sheets: DataFrame) -> DataFrame:
     centred = derive(
-        columns,
+        _filled_cells(sheets),
+        number_count="size(numbers)",
+        lowest="get(numbers, 0)",
+        highest="try_element_at(numbers, -1)",
         mean=array_mean("numbers"),
-        **{f"p{level}": percentile_of("numbers", level) for level in (25, 50, 75)},
+        **{f"p{level}": percentile_of("numbers", level) for level in _QUARTILES},
     )
-    return derive(centred, deviation=array_deviation("numbers", "mean"))
+    figures = {
+        "filled_count": "size(filled)",
+        "distinct": "if(is_numeric, size(array_distinct(numbers)), size(array_distinct(filled)))",
+        **{name: figure for name, (_, figure) in _TEXT_FIGURES.items()},
+        **{
+            name: let(count_where("numbers", "_x", condition), **_YARDSTICKS[name])
+            for name, condition in _COUNTED.items()
+        },
+    }
+    spread = derive(centred, deviation=_settled(array_deviation("numbers", "mean")))
+    return _profile(spread, figures)
 
 
-def _general_figures() -> dict[str, str]:
-    def of_text(figure: str) -> str:
-        return f"if(is_numeric, NULL, {figure})"
+def _profile_parts(parts: DataFrame) -> DataFrame:
+    pieces = stage(_filled_cells(parts))
+    columns = stage(
+        aggregate(
+            pieces,
+            _DESCRIBED,
+            total_values="sum(total_values)",
+            is_numeric="bool_and(is_numeric)",
+            _filled_count="sum(size(filled))",
+            **{f"_{name}": f"{merge}({figure})" for name, (merge, figure) in _TEXT_FIGURES.items()},
+        )
+    )
+    typed = attach(pieces.drop("is_numeric"), columns.select(*COLUMN, "is_numeric"), COLUMN)
+    texts = project(typed.where("NOT is_numeric"), *COLUMN, cell="explode(filled)")
+    numbers = project(typed.where("is_numeric"), *COLUMN, _x="explode(numbers)")
+    distinct = aggregate(union_sources(texts, numbers).distinct(), COLUMN, _distinct="count(*)")
 
-    lengths = "transform(filled, _cell -> length(_cell))"
-    unique = "bigint(if(is_numeric, size(array_distinct(numbers)), size(array_distinct(filled))))"
-    missing = "(total_values - size(filled))"
-    bad_ids = count_where("filled", "_cell", "NOT " + matches("_cell", ID_FORMAT))
-    return {
-        "column_type": "if(is_numeric, 'numeric', 'text')",
-        "total_values": "total_values",
-        "null_count": missing,
-        "unique_count": unique,
-        "duplicate_count": f"total_values - unique_count - least({missing}, 1)",
-        "min_length": of_text(f"array_min({lengths})"),
-        "max_length": of_text(f"array_max({lengths})"),
-        "blank_count": of_text(count_where("filled", "_cell", is_blank("_cell"))),
-        "invalid_ids": of_text(f"if({matches('raw_header', ID_HEADERS)}, {bad_ids}, NULL)"),
-    }
+    moments = {"number_count": "count(*)", "lowest": "min(_x)", "highest": "max(_x)"}
+    moments |= {"mean": "avg(_x)", "deviation": "stddev_samp(_x)"}
+    spread = group_statistics(numbers, COLUMN, ["_x"], _QUARTILES, moments)
+    quartiles = {f"p{level}": f"_x_p{level}" for level in _QUARTILES}
+    spread = stage(derive(spread, deviation=_settled("deviation"), **quartiles))
+    limits = {name: value for some in _YARDSTICKS.values() for name, value in some.items()}
+    counts = aggregate(
+        attach(numbers, project(spread, *COLUMN, **limits), COLUMN),
+        COLUMN,
+        **{f"_{name}": f"count_if({condition})" for name, condition in _COUNTED.items()},
+    )
+    for table in (distinct, spread, counts):
+        columns = columns.join(table, list(COLUMN), "left")
+    names = ("filled_count", "distinct", *_TEXT_FIGURES, *_COUNTED)
+    return _profile(columns, {name: f"_{name}" for name in names})
 
 
-def _numeric_figures() -> dict[str, str]:
-    def counted(condition: str, **bindings: str) -> str:
-        count = let(count_where("numbers", "_x", condition), **bindings)
-        return f"if(size(numbers) > 0, {count}, NULL)"
+def _settled(deviation: str) -> str:
+    return f"if(number_count > 1 AND lowest = highest, 0D, {deviation})"
 
-    lowest, highest = "get(numbers, 0)", "try_element_at(numbers, -1)"
-    is_far = is_beyond(z_score("_x", "_mean", "_deviation"), DEFAULT_RULES.z_limit)
-    deviation = f"if(size(numbers) > 1 AND {lowest} = {highest}, 0D, deviation)"
-    lower, upper = fences("p25", "p75")
-    return {
-        "min_value": denoised(lowest),
-        "max_value": denoised(highest),
-        "mean_value": denoised("mean"),
-        "median_value": denoised("p50"),
-        "std_value": denoised(deviation),
-        "outliers_iqr": counted("_x < _lower OR _x > _upper", _lower=lower, _upper=upper),
-        "outliers_zscore": counted(is_far, _mean="mean", _deviation=deviation),
-        "negative_values": case((matches("raw_header", AMOUNT_HEADERS), counted("_x < 0"))),
-    }
+
+def _profile(columns: DataFrame, figures: Mapping[str, str]) -> DataFrame:
+    """Of the ``figures`` and the distribution of each column, those that suit its type and name."""
+
+    def of_text(name: str, condition: str = "true") -> str:
+        return case((f"NOT is_numeric AND {condition}", figures[name]))
+
+    def of_numbers(name: str, condition: str = "true") -> str:
+        return case((f"number_count > 0 AND {condition}", figures[name]))
+
+    return project(
+        columns,
+        *_DESCRIBED,
+        column_type="if(is_numeric, 'numeric', 'text')",
+        total_values="total_values",
+        null_count=f"total_values - {figures['filled_count']}",
+        unique_count=f"coalesce(bigint({figures['distinct']}), 0L)",
+        duplicate_count="total_values - unique_count - least(null_count, 1)",
+        min_length=of_text("min_length"),
+        max_length=of_text("max_length"),
+        blank_count=of_text("blank_count"),
+        invalid_ids=of_text("invalid_ids", matches("raw_header", ID_HEADERS)),
+        min_value=denoised("lowest"),
+        max_value=denoised("highest"),
+        mean_value=denoised("mean"),
+        median_value=denoised("p50"),
+        std_value=denoised("deviation"),
+        outliers_iqr=of_numbers("outliers_iqr"),
+        outliers_zscore=of_numbers("outliers_zscore"),
+        negative_values=of_numbers("negative_values", matches("raw_header", AMOUNT_HEADERS)),
+    )
 
 
 def _file_figures() -> dict[str, str]:

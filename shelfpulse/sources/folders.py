@@ -1,119 +1,82 @@
-"""Real folders as tables of files, listed and read by the executors.
+"""Real folders as tables of files, listed and read by the executors through ``pyarrow.fs``.
 
-Spark's own listing leaves out empty files and all that lies behind a leading underscore or dot,
-and its file stream never looks at a path twice. A drop zone must account for every file, so tasks
-walk it themselves, through ``pyarrow.fs``.
+A drop zone must account for every file, and notice one that is replaced under its name, which
+Spark's own file sources do not.
 """
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse import storage
-from shelfpulse.frames import aggregate, derive, project, union_sources
-from shelfpulse.functions.records import delimiter_of, is_utf8
+from shelfpulse.frames import aggregate, derive, project
+from shelfpulse.functions.sql import record, text
+from shelfpulse.sizing import MAX_PART_BYTES, spread_by_bytes
+from shelfpulse.sources.dropzone import describe_files
+from shelfpulse.sources.listers import lister_for
+from shelfpulse.sources.listing import list_files
+from shelfpulse.sources.parts import LARGE_FILE, LARGE_FILE_TYPE
+from shelfpulse.sources.sheets import NAMED_DAILY
 from shelfpulse.sources.tables import SCHEMAS, schema_of
-from shelfpulse.workspace import measured_checkpoint
 
-_ENTRY_SCHEMA = "path string, file_path string, is_folder boolean, size bigint, micros bigint"
-_BYTES_PER_TASK = 64 << 20
+# The columns of a journal that jobs read.
+JOURNAL_SCHEMA = f"{schema_of('workbook_files')}, {LARGE_FILE} {LARGE_FILE_TYPE}"
 # A file counts as sent again when its time or its size changes.
 _VERSION = ("file_path", "micros", "size")
+_MODIFIED_AT = "CAST(timestamp_micros(micros) AS TIMESTAMP_NTZ)"
+
+
+def list_folder(spark: SparkSession, root: str) -> DataFrame:
+    """``file_path, modified_at, size_bytes`` of all files below ``root``; none is opened."""
+    _, listing = _listing(spark, root)
+    return project(listing, "file_path", modified_at=_MODIFIED_AT, size_bytes="size")
 
 
-def read_folder(spark: SparkSession, root: str) -> DataFrame:
+def read_folder(spark: SparkSession, root: str, part_bytes: int | None = None) -> DataFrame:
     """``file_path, modified_at, file_bytes`` of all files below ``root``, or of one file.
 
-    A file is fetched only if its bytes are used; they are null if it cannot be read.
+    A file is fetched only if its bytes are used; they are null if it cannot be read. A CSV file of
+    more than ``part_bytes``, by default ``MAX_PART_BYTES``, also has its place in ``large_file``,
+    from where ``read_sheets`` takes it in parts of that size instead. Daily reports, which do not
+    grow with the products, stay whole.
     """
-    uri = _uri_of(spark, root)
-    return _fetched(_list_files(spark, uri), uri).select(*SCHEMAS["drop_files"])
+    uri, listing = _listing(spark, root)
+    return _fetched(listing, uri, "true", part_bytes).select(*SCHEMAS["drop_files"], LARGE_FILE)
 
 
 def record_deliveries(spark: SparkSession, root: str, journal: str) -> None:
     """Append the files below ``root`` that are new or replaced to a Parquet table of deliveries.
 
-    ``delivery_id`` rises from call to call. A file that could not be read is tried again.
+    ``delivery_id`` rises from call to call. A file that could not be read is tried again. Of a
+    ``large_file`` only the place is recorded.
     """
-    uri, number = _uri_of(spark, root), 1
-    listing = _list_files(spark, uri)
+    (uri, listing), number = _listing(spark, root), 1
     if storage.exists(spark, journal):
-        schema = f"{schema_of('workbook_files')}, micros bigint, size bigint, was_read boolean"
+        schema = f"{JOURNAL_SCHEMA}, micros bigint, size bigint, was_read boolean"
         known = spark.read.schema(schema).parquet(journal)
         number += aggregate(known, [], last="max(delivery_id)").first().last or 0
         listing = listing.join(known.where("was_read"), list(_VERSION), "left_anti")
         if listing.isEmpty():
             return
     deliveries = derive(
-        _fetched(listing, uri), delivery_id=f"{number}L", was_read="file_bytes IS NOT NULL"
+        _fetched(listing, uri, wanted=f"{LARGE_FILE} IS NULL"),
+        delivery_id=f"{number}L",
+        was_read=f"file_bytes IS NOT NULL OR {LARGE_FILE} IS NOT NULL",
     )
     deliveries.drop("path").write.mode("append").parquet(journal)
 
 
-def read_large_csv(
-    spark: SparkSession,
-    path: str,
-    delimiter: str | None = None,
-    encoding: str | None = None,
-    multiline: bool = False,
-) -> DataFrame:
-    """One CSV file of any size as text columns, through Spark's splittable reader.
+def _listing(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
+    if not storage.exists(spark, root):
+        raise FileNotFoundError(f"{root} does not exist")
+    uri = storage.arrow_uri(storage.qualified(spark, root))
+    return uri, list_files(spark, lister_for(uri, storage.is_folder(spark, root)))
 
-    An encoding that is not given costs a scan to detect. Cells with line breaks need
-    ``multiline``, which reads the file in one task.
-    """
-    lines = spark.read.text(str(path))
-    if encoding is None:
-        encoding = "UTF-8" if lines.where(f"NOT {is_utf8('value')}").isEmpty() else "ISO-8859-1"
-    if delimiter is None:
-        header = lines.where("value != ''").selectExpr(delimiter_of("value")).first()
-        delimiter = header[0] if header else ","
-    dialect = {"sep": delimiter, "encoding": encoding, "escape": '"', "multiLine": multiline}
-    return spark.read.csv(str(path), header=True, **dialect)
 
+def _fetched(listing: DataFrame, uri: str, wanted: str, part_bytes: int | None = None) -> DataFrame:
+    """Add ``modified_at``, ``large_file``, and ``file_bytes`` where ``wanted`` holds."""
 
-def _uri_of(spark: SparkSession, root: str) -> str:
-    if not storage.exists(spark, root):
-        raise FileNotFoundError(f"{root} does not exist")
-    return storage.arrow_uri(storage.qualified(spark, root))
-
-
-def _list_files(spark: SparkSession, uri: str) -> DataFrame:
-    """Walk a tree level by level, with the folders of each level dealt over all tasks."""
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, top = fs.FileSystem.from_uri(uri)
-        for folder in (row for batch in batches for row in batch.to_pylist()):
-            own = system.get_file_info(folder["path"] or top)
-            found = [own] if own.is_file else system.get_file_info(fs.FileSelector(own.path))
-            rows = [
-                {
-                    "path": entry.path,
-                    "file_path": folder["prefix"] + entry.base_name,
-                    "is_folder": entry.type == fs.FileType.Directory,
-                    "size": entry.size or 0,
-                    "micros": (entry.mtime_ns or 0) // 1000,
-                }
-                for entry in found
-            ]
-            yield from pa.Table.from_pylist(rows).to_batches(10_000) if rows else ()
-
-    folders, levels = project(spark.range(1), path="string(NULL)", prefix="''"), []
-    while True:
-        level, found = measured_checkpoint(
-            folders.mapInArrow(entries, _ENTRY_SCHEMA), folders="count_if(is_folder)"
-        )
-        levels.append(level.where("NOT is_folder").drop("is_folder"))
-        if not found["folders"]:
-            return union_sources(*levels)
-        folders = project(level.where("is_folder"), "path", prefix="file_path || '/'")
-        folders = folders.repartition(min(found["folders"], spark.sparkContext.defaultParallelism))
-
-
-def _fetched(listing: DataFrame, uri: str) -> DataFrame:
     @F.arrow_udf("binary")
     def content(paths: pa.Array) -> pa.Array:
         system, _ = fs.FileSystem.from_uri(uri)
@@ -125,10 +88,17 @@ def _fetched(listing: DataFrame, uri: str) -> DataFrame:
             except OSError:
                 return None
 
-        return pa.array(map(read, paths.to_pylist()), pa.binary())
+        return pa.array((path and read(path) for path in paths.to_pylist()), pa.binary())
 
-    size = aggregate(listing, [], files="count(*)", bytes="coalesce(sum(size), 0)").first()
-    cores = listing.sparkSession.sparkContext.defaultParallelism
-    spread = listing.repartition(max(min(size.files, cores), size.bytes // _BYTES_PER_TASK, 1))
-    dated = derive(spread, modified_at="CAST(timestamp_micros(micros) AS TIMESTAMP_NTZ)")
-    return dated.withColumn("file_bytes", content("path"))
+    limit = f"{part_bytes or MAX_PART_BYTES.of(listing):d}L"
+    is_large = f"format = 'csv' AND NOT {NAMED_DAILY} AND size > {limit}"
+    place = record(root=text(uri), path="path", size="size", micros="micros", part_bytes=limit)
+    located = project(
+        describe_files(listing),
+        *listing.columns,
+        modified_at=_MODIFIED_AT,
+        **{LARGE_FILE: f"if({is_large}, {place}, NULL)"},
+    )
+    whole_bytes = f"coalesce(sum(size) FILTER (WHERE {LARGE_FILE} IS NULL), 0)"
+    spread = spread_by_bytes(located, *located.selectExpr("count(*)", whole_bytes).first())
+    return spread.withColumn("file_bytes", content(F.expr(f"if({wanted}, path, NULL)")))

@@ -1,19 +1,25 @@
 """Read delivered files of any layout in one scan.
 
-A *sheet* is a file with its ``headers`` and its ``rows`` of text cells. A delivery is a single
-value of the file table and at most some megabytes long, so whatever concerns one file alone is
-worked out on its row: files are the unit of parallelism, and cells are never shuffled to meet
-their headers.
+A *sheet* is a file with its ``headers`` and its ``rows`` of text cells. A delivery is mostly a
+single value of the file table and at most some megabytes long, so whatever concerns one file alone
+is worked out on its row, and cells are never shuffled to meet their headers.
+
+A large CSV file of a real folder comes as several sheets, its *parts*, which all have its headers.
+They have a ``part_no`` from 0, the number of ``rows_before`` them and that of all ``file_rows``.
+These columns are null for whole files, and absent if there are only such.
 """
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.frames import derive, derive_once, has_column, project
+from shelfpulse.frames import aggregate, derive, derive_once, has_column, project, union_sources
 from shelfpulse.functions import records
 from shelfpulse.functions.headers import ID_HEADER
 from shelfpulse.functions.numbers import finite
-from shelfpulse.functions.sql import case, cell_at, matches, text
+from shelfpulse.functions.sql import case, cell_at, commas, matches, text
+from shelfpulse.sizing import attach
 from shelfpulse.sources.dropzone import EXPORT_FOLDER, describe_files
+from shelfpulse.sources.parts import LARGE_FILE, cut_into_parts
+from shelfpulse.workspace import stage
 
 FILE_COLUMNS = ("file_path", "modified_at", "file_name", "folder", "format", "size_bytes")
 
@@ -43,7 +49,38 @@ def read_sheets(
         ("format = 'csv'", records.csv_records(body, delimiter)),
         ("format = 'json'", records.json_records(records.decoded_text("file_bytes"))),
     )
-    return sheets_from_records(derive_once(spread_files(files), records=parsed))
+    in_parts = []
+    if has_column(files, LARGE_FILE):
+        if not (large := files.where(f"{LARGE_FILE} IS NOT NULL")).isEmpty():
+            in_parts.append(_read_in_parts(large, delimiter, encoding))
+        files = files.where(f"{LARGE_FILE} IS NULL")
+    whole = sheets_from_records(derive_once(spread_files(files), records=parsed))
+    return union_sources(whole, *in_parts)
+
+
+def _read_in_parts(files: DataFrame, delimiter: str | None, encoding: str | None) -> DataFrame:
+    """The parts of large files as stored sheets. One part that is not sound spoils them all."""
+    keys = _delivery_keys(files)
+    parts = describe_files(cut_into_parts(files, keys, delimiter, encoding))
+    bodies = (records.decoded_text("file_bytes", encoding or own) for own in records.ENCODINGS)
+    parsed = records.csv_records(f"if(is_utf8, {commas(bodies)})", delimiter)
+    sheets = sheets_from_records(derive_once(parts, records=parsed), "part_no")
+    sheets = stage(derive(sheets, _rows="bigint(size(rows))"))
+    file = f"PARTITION BY {commas(keys)}"
+    figures = project(
+        sheets,
+        *keys,
+        "part_no",
+        is_sound=f"bool_and(is_sound) OVER ({file})",
+        rows_before=f"sum(_rows) OVER ({file} ORDER BY part_no) - _rows",
+        file_rows=f"sum(_rows) OVER ({file})",
+    )
+    return attach(sheets.drop("is_sound", "_rows"), stage(figures), (*keys, "part_no"))
+
+
+def in_export_folder(files: DataFrame) -> DataFrame:
+    """The files that lie where exports do, so that no other is read."""
+    return describe_files(files).where(IN_EXPORT_FOLDER).select(*files.columns)
 
 
 def delivery_columns(frame: DataFrame) -> list[str]:
@@ -51,6 +88,26 @@ def delivery_columns(frame: DataFrame) -> list[str]:
     return ["delivery_id"] if has_column(frame, "delivery_id") else []
 
 
+def _delivery_keys(frame: DataFrame) -> list[str]:
+    return ["file_path", "modified_at", *delivery_columns(frame)]
+
+
+def has_parts(sheets: DataFrame) -> bool:
+    return has_column(sheets, "part_no")
+
+
+def one_per_file(sheets: DataFrame) -> DataFrame:
+    """Whole files and first parts, for all that depends on names and headers alone."""
+    return sheets.where("coalesce(part_no, 0) = 0") if has_parts(sheets) else sheets
+
+
+def across_parts(sheets: DataFrame, /, **measures: str) -> DataFrame:
+    """Add aggregates over all parts of a file to each of them. They are null for whole files."""
+    keys = _delivery_keys(sheets)
+    figures = aggregate(sheets.where("part_no IS NOT NULL"), keys, **measures)
+    return attach(sheets, stage(figures), keys)
+
+
 def spread_files(files: DataFrame) -> DataFrame:
     """Described and sized files, dealt out to all cores if the scan alone would leave some idle."""
     sized = derive(describe_files(files), size_bytes="bigint(length(file_bytes))")
@@ -60,7 +117,7 @@ def spread_files(files: DataFrame) -> DataFrame:
     return sized.repartition(cores, "file_path")
 
 
-def sheets_from_records(parsed: DataFrame) -> DataFrame:
+def sheets_from_records(parsed: DataFrame, *kept: str) -> DataFrame:
     """Split the ``records`` of each file, null if it is unreadable, into headers and rows."""
     too_long = "exists(records, _record -> size(_record) > size(records[0]))"
     headless = f"{NAMED_DAILY} OR size(records) = 0"
@@ -68,6 +125,7 @@ def sheets_from_records(parsed: DataFrame) -> DataFrame:
         parsed,
         *FILE_COLUMNS,
         *delivery_columns(parsed),
+        *kept,
         is_sound=f"records IS NOT NULL AND ({NAMED_DAILY} OR NOT {too_long})",
         headers=f"if({headless}, array(), records[0])",
         rows=f"if({headless}, records, slice(records, 2, size(records)))",
@@ -77,22 +135,23 @@ def sheets_from_records(parsed: DataFrame) -> DataFrame:
 def manifest(sheets: DataFrame) -> DataFrame:
     """Account for every file: skipped, unsupported, failed, empty or loaded, with its shape."""
     widest = "coalesce(array_max(transform(rows, _row -> size(_row))), 0)"
+    rows = "coalesce(file_rows, size(rows))" if has_parts(sheets) else "size(rows)"
     return project(
-        sheets,
+        one_per_file(sheets),
         "file_path",
-        status=load_status(),
-        row_count="if(is_sound, bigint(size(rows)), NULL)",
+        status=_load_status(rows),
+        row_count=f"if(is_sound, bigint({rows}), NULL)",
         column_count=f"if(is_sound, if({NAMED_DAILY}, {widest}, size(headers)), NULL)",
         file_size_kb="size_bytes / 1024D",
         modified_at="modified_at",
     )
 
 
-def load_status() -> str:
+def _load_status(rows: str) -> str:
     return case(
         ("format IS NULL", "'skipped'"),
         ("NOT is_sound", "if(format = 'workbook', 'unsupported', 'failed')"),
-        ("size(rows) = 0", "'empty'"),
+        (f"{rows} = 0", "'empty'"),
         otherwise="'loaded'",
     )
 
@@ -101,13 +160,14 @@ def rejections(sheets: DataFrame, accepted: str) -> DataFrame:
     """``file_path, reason`` for the data files that do not meet the ``accepted`` condition."""
     reason = case(
         ("size_bytes IS NULL", "'unreadable'"),
+        ("lacks_sheet" if has_column(sheets, "lacks_sheet") else "false", "'no such sheet'"),
         ("NOT is_sound", "if(format = 'workbook', 'unsupported workbook', 'broken')"),
         (NAMED_DAILY, "'daily report'"),
         ("size(headers) = 0", "'empty'"),
         (f"NOT {HAS_ID_COLUMN}", "'no id column'"),
         otherwise="'unsupported format'",
     )
-    refused = sheets.where(f"format IS NOT NULL AND NOT coalesce({accepted}, false)")
+    refused = one_per_file(sheets).where(f"format IS NOT NULL AND NOT coalesce({accepted}, false)")
     return project(refused, "file_path", reason=reason)
 
 
@@ -121,7 +181,7 @@ def file_kinds(sheets: DataFrame) -> DataFrame:
     }
     headers = {"weekly": "(?i)week", "historical": "(?i)t12m"}
     hints = derive(
-        sheets.where(f"{IS_LOADABLE} OR {IS_DAILY_REPORT}"),
+        one_per_file(sheets).where(f"{IS_LOADABLE} OR {IS_DAILY_REPORT}"),
         by_name=case(*((matches("file_name", hint), text(k)) for k, hint in names.items())),
         by_headers=case(
             *(
@@ -140,8 +200,10 @@ def file_kinds(sheets: DataFrame) -> DataFrame:
 
 def sheet_rows(sheets: DataFrame, *kept: str) -> DataFrame:
     """One row per row of a sheet: ``file_path``, ``kept``, ``row_no`` from 1 and ``cells``."""
-    rows = sheets.selectExpr("file_path", *kept, "posexplode_outer(rows) AS (row_no, cells)")
-    return derive(rows.where("cells IS NOT NULL"), row_no="row_no + 1L")
+    before = "coalesce(rows_before, 0L)" if has_parts(sheets) else "0L"
+    numbered = "posexplode_outer(rows) AS (row_no, cells)"
+    rows = project(sheets, "file_path", *kept, numbered, _before=before)
+    return derive(rows.where("cells IS NOT NULL"), row_no="_before + row_no + 1").drop("_before")
 
 
 def sheet_cells(sheets: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Run a stream into stored tables, exactly once.
 
 No row is ever too late for these jobs, so a watermark could never release Spark's own state.
-The state is the stored table instead, and a batch reads and rewrites only the periods it touches.
+The state is the stored table instead, and a batch reads and rewrites only the parts it touches.
 """
 
 import math
@@ -9,9 +9,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfpulse import storage
 from shelfpulse.sinks.editions import Editions
 from shelfpulse.sizing import is_small
-from shelfpulse.sources.folders import record_deliveries
+from shelfpulse.sources.folders import JOURNAL_SCHEMA, record_deliveries
 from shelfpulse.sources.tables import read_table, schema_of, table_path
 from shelfpulse.workspace import new_folder
 
@@ -31,17 +32,21 @@ def process_available(
             apply(batch, number)
 
     writer = stream.writeStream.foreachBatch(apply_once).trigger(availableNow=True)
-    writer.option("checkpointLocation", f"{store.folder}/_progress").start().awaitTermination()
+    writer.option("checkpointLocation", _progress_of(store)).start().awaitTermination()
+
+
+def interrupted_batch(store: Editions) -> int | None:
+    """The batch that was begun but not published before the last stop, if there is one."""
+    number = store.last_batch + 1
+    was_begun = storage.exists(store.spark, f"{_progress_of(store)}/offsets/{number}")
+    return number if was_begun else None
 
 
 def stream_table(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A folder of Parquet files as a stream, in the declared schema of ``table``."""
-    reader = spark.readStream.schema(schema_of(table)).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(path))
+    return _stream_parquet(spark, path, schema_of(table), files_per_batch)
 
 
 def watch_folder(
@@ -49,10 +54,10 @@ def watch_folder(
 ) -> DataFrame:
     """The files below ``root`` as a stream of deliveries; one that is replaced comes again.
 
-    They are first copied to ``journal``, whose Parquet files ``files_per_batch`` counts.
+    They are first recorded in ``journal``, whose Parquet files ``files_per_batch`` counts.
     """
     record_deliveries(spark, root, journal)
-    return stream_table(spark, journal, "workbook_files", files_per_batch)
+    return _stream_parquet(spark, journal, JOURNAL_SCHEMA, files_per_batch)
 
 
 def backfill(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
@@ -68,3 +73,16 @@ def backfill(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -
         stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / pieces)).parquet(path)
         stored = spark.read.schema(stored.schema).parquet(path)
     return stream_table(spark, path, table, math.ceil(len(stored.inputFiles()) / batches))
+
+
+def _progress_of(store: Editions) -> str:
+    return f"{store.folder}/_progress"
+
+
+def _stream_parquet(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None
+) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(str(path))
