@@ -1,20 +1,15 @@
 """Keep the weekly review current as exports arrive, in any order."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.frames import aggregate, derive, has_column, latest_rows, project, union_sources
-from shelfpulse.functions import dates
-from shelfpulse.functions.sql import text
+from shelfpulse.frames import aggregate, derive, has_column, project, union_sources
+from shelfpulse.functions.sql import commas
 from shelfpulse.operators.exports import lay_out
 from shelfpulse.operators.temporal import TRAILING_WEEKS
 from shelfpulse.plans.review import SheetReader, archive_rows
 from shelfpulse.plans.sections import review_sections
 from shelfpulse.plans.transform import (
-    DELIVERY,
-    PRODUCT_WEEK,
     ReviewContext,
     add_vendors,
     newest_rows,
@@ -23,17 +18,16 @@ from shelfpulse.plans.transform import (
 )
 from shelfpulse.sinks.editions import PERIOD, Editions, periods_of
 from shelfpulse.sinks.history import append_history, not_yet_archived
+from shelfpulse.sinks.keyed import KeyedTable
 from shelfpulse.sinks.reports import label_weeks, shelve
-from shelfpulse.sources.sheets import IN_EXPORT_FOLDER, IS_EXPORT, read_sheets, rejections
+from shelfpulse.sources.sheets import IS_EXPORT, in_export_folder, read_sheets, rejections
 from shelfpulse.sources.tables import empty_table
-from shelfpulse.streaming.batches import process_available
+from shelfpulse.streaming.batches import interrupted_batch, process_available
+from shelfpulse.streaming.intake import DELIVERED, PRODUCT_YEAR, Intake, add_year
 from shelfpulse.workspace import stage
 
-# Tables of the intake: the export that stands for each path, its rows by week, and by batch the
-# files that were refused and the first calendar year in which each product changed.
-STANDING, DELIVERED = "standing_exports", "delivered_weeks"
-REJECTED, TOUCHED = "rejected_files", "touched_products"
-# Tables beside the reports: the rows behind them, and how many each product has in each year.
+# Tables beside the reports: the rows behind them by week, and keyed by product the number and the
+# digests of its rows in each year.
 TRANSFORMED, PRODUCT_YEARS = "transformed_weeks", "product_years"
 
 
@@ -45,7 +39,9 @@ class IncrementalReview:
 
     The ``reports`` then catch up. Changes over months, quarters and years reach back to the start
     of a calendar year, so a product is transformed again from the first year in which it changed.
-    Of its past only what the windows need is read, and only weeks that differ are published again.
+    All state is looked up in the buckets of the paths and products at hand, and of a product's
+    past only the years that its windows need. Whole weeks are read only where a row differs from
+    the published one, since their benchmarks then change for everyone.
 
     ``archive_to`` must not be the table behind ``context.history``, or results would depend on
     the order of arrival.
@@ -59,8 +55,9 @@ class IncrementalReview:
         read: SheetReader = read_sheets,
     ) -> None:
         spark = context.history.sparkSession
-        self.intake = Editions(spark, f"{folder}/intake")
+        self.intake = Intake(spark, f"{folder}/intake")
         self.reports = Editions(spark, folder)
+        self._product_years = KeyedTable(self.reports, PRODUCT_YEARS, "asin")
         self._context = context
         self._archive_to = archive_to
         self._read = read
@@ -70,127 +67,97 @@ class IncrementalReview:
 
         A backlog is reported on once, at its end, unless ``publish_each_batch`` is set.
         """
-        first_batch = self.intake.last_batch + 1
+        interrupted = interrupted_batch(self.intake)
 
         def apply(batch: DataFrame, number: int) -> None:
-            self._take_in(batch, number, may_be_replay=number == first_batch)
+            self._take_in(batch, number, is_replay=number == interrupted)
             if publish_each_batch:
                 self._refresh_reports()
 
         process_available(files, self.intake, apply)
         if not self.intake.has(DELIVERED):
-            self._take_in(empty_table(files.sparkSession, "drop_files"), -1, may_be_replay=False)
+            self._take_in(empty_table(files.sparkSession, "drop_files"), -1, is_replay=False)
         self._refresh_reports()
         return self.reports
 
-    def _take_in(self, files: DataFrame, batch: int, may_be_replay: bool) -> None:
+    def _take_in(self, files: DataFrame, batch: int, is_replay: bool) -> None:
         if not has_column(files, "delivery_id"):
             files = derive(files, delivery_id=f"{batch}L")
-        sheets = stage(lay_out(self._read(files).where(IN_EXPORT_FOLDER), self._context.aliases))
+        sheets = stage(lay_out(self._read(in_export_folder(files)), self._context.aliases))
         exports = sheets.where(IS_EXPORT)
-        rows = changed = stage(label_weeks(weeks_of_each_delivery(exports, self._context)))
-        self._archive(rows, may_be_replay)
-
-        covered = "array_distinct(array_compact(layout.week_start))"
-        known = project(exports, *DELIVERY, weeks=covered)
-        if self.intake.has(STANDING):
-            known = union_sources(known, self.intake.read(STANDING).drop(PERIOD))
-        standing = stage(latest_rows(known, DELIVERY[:1], DELIVERY[1:]))
-        if self.intake.has(DELIVERED):
-            replaced = known.join(standing, list(DELIVERY), "left_anti")
-            mondays = project(replaced, week_start="explode(weeks)")
-            weeks = label_weeks(derive(mondays, **dates.iso_week("week_start")))
-            stored = self.intake.read(DELIVERED, periods_of(union_sources(rows, weeks)))
-            changed = union_sources(rows, stored.join(standing, list(DELIVERY), "left_anti"))
-            rows = union_sources(rows, stored.join(exports, list(DELIVERY), "left_anti"))
-
-        of_batch = {PERIOD: text(_batch_label(batch))}
-        touched = aggregate(changed, ["asin"], since="min(year(week_start))")
-        tables = {
-            STANDING: derive(standing, **{PERIOD: "'all'"}),
-            DELIVERED: rows.join(standing, list(DELIVERY), "left_semi"),
-            REJECTED: derive(rejections(sheets, IS_EXPORT), **of_batch),
-            TOUCHED: derive(touched, **of_batch),
-        }
-        self.intake.publish(tables, periods_of(rows), batch)
-
-    def _archive(self, arrived: DataFrame, may_be_replay: bool) -> None:
+        rows = stage(weeks_of_each_delivery(exports, self._context))
+        self._archive(rows, is_replay)
+        self.intake.take_in(exports, rows, rejections(sheets, IS_EXPORT), batch)
+
+    def _archive(self, arrived: DataFrame, is_replay: bool) -> None:
         if self._archive_to is not None:
             rows = archive_rows(add_vendors(arrived, self._context))
-            if may_be_replay:
+            if is_replay:
                 rows = not_yet_archived(rows, self._archive_to)
             append_history(rows, self._archive_to)
 
     def _refresh_reports(self) -> None:
+        pending = range(self.reports.last_batch + 1, self.intake.last_batch + 1)
         if not self.reports.has(TRANSFORMED):
-            table = stage(self._transform(self.intake.read(DELIVERED)))
-            self._publish(table, _product_years(table), set())
-        elif self.reports.last_batch < self.intake.last_batch:
-            self._restate(self._touched_products())
-
-    def _touched_products(self) -> DataFrame:
-        batches = range(self.reports.last_batch + 1, self.intake.last_batch + 1)
-        mentions = self.intake.read(TOUCHED, set(map(_batch_label, batches)))
-        return stage(aggregate(mentions, ["asin"], since="min(since)"))
+            table = stage(self._transform(self.intake.rows_of()))
+            self._publish(table, set(), _summarise_years(table), set())
+        elif pending:
+            self._restate(self.intake.touched_by(pending))
 
     def _restate(self, touched: DataFrame) -> None:
-        def flagged(rows: DataFrame, products: DataFrame, year: str) -> DataFrame:
-            is_due = f"coalesce({year} >= since, false)"
-            return derive(rows.join(products, "asin", "left"), _due=is_due).drop("since", PERIOD)
-
-        def due(rows: DataFrame, products: DataFrame = touched) -> DataFrame:
-            return flagged(rows, products, "year(week_start)").where("_due").drop("_due")
-
-        def others(rows: DataFrame, year: str = "year(week_start)") -> DataFrame:
-            return flagged(rows, touched, year).where("NOT _due").drop("_due")
-
-        needed = stage(self._with_lead_in(touched))
-        delivered = self.intake.read(DELIVERED, _periods_since(self.intake, DELIVERED, needed))
-        fresh = stage(due(self._transform(due(delivered, needed))))
-        stale = self.reports.read(TRANSFORMED, _periods_since(self.reports, TRANSFORMED, touched))
-        weeks = _weeks_that_differ(fresh, due(stale))
-        restated = label_weeks(fresh).where(F.col(PERIOD).isin(weeks)).drop(PERIOD)
-        table = stage(union_sources(restated, others(self.reports.read(TRANSFORMED, weeks))))
-        years = _periods_since(self.reports, PRODUCT_YEARS, touched)
-        counts = others(self.reports.read(PRODUCT_YEARS, years), "year")
-        self._publish(table, union_sources(_product_years(fresh), counts), weeks | years)
-
-    def _with_lead_in(self, touched: DataFrame) -> DataFrame:
-        """Move ``since`` back over whole years with rows, until these fill the longest window."""
-        earlier = self.reports.read(PRODUCT_YEARS).join(touched, "asin").where("year < since")
-        later_rows = "sum(rows) OVER (PARTITION BY asin ORDER BY year DESC) - rows"
-        lead_in = project(earlier, "asin", since="year", later_rows=later_rows)
-        needed = union_sources(touched, lead_in.where(f"later_rows < {max(TRAILING_WEEKS) - 1}"))
-        return aggregate(needed, ["asin"], since="min(since)")
+        products = stage(aggregate(touched, ["asin"], since="min(year)"))
 
-    def _transform(self, delivered: DataFrame) -> DataFrame:
-        return transform_weeks(stage(newest_rows(delivered.drop(PERIOD))), self._context)
+        def flagged(rows: DataFrame) -> DataFrame:
+            joined = rows.join(products, "asin", "left")
+            return project(joined, *rows.columns, _due="coalesce(year >= since, false)")
 
-    def _publish(self, table: DataFrame, product_years: DataFrame, replacing: set[str]) -> None:
-        tables = shelve(review_sections(table, self._context.rules) | {TRANSFORMED: table})
-        tables[PRODUCT_YEARS] = derive(product_years, **{PERIOD: "string(year)"})
-        self.reports.publish(tables, replacing, self.intake.last_batch)
+        def due(rows: DataFrame) -> DataFrame:
+            return flagged(rows).where("_due").drop("_due")
 
+        def others(rows: DataFrame) -> DataFrame:
+            return flagged(rows).where("NOT _due").drop("_due")
 
-def _batch_label(batch: int) -> str:
-    return f"batch-{batch}"
+        buckets = self._product_years.buckets_of(products)
+        published = self._product_years.read(buckets)
+        needed = stage(union_sources(touched, _years_in_reach(published, products)).distinct())
+        fresh = stage(due(add_year(self._transform(self.intake.rows_of(needed)))).drop("year"))
+        summary = stage(_summarise_years(fresh))
+        weeks = _weeks_that_differ(summary, due(published))
+        restated = label_weeks(fresh).where(F.col(PERIOD).isin(weeks))
+        unchanged = others(add_year(self.reports.read(TRANSFORMED, weeks)))
+        table = stage(union_sources(restated, unchanged).drop(PERIOD, "year"))
+        self._publish(table, weeks, union_sources(summary, others(published)), buckets)
 
+    def _transform(self, delivered: DataFrame) -> DataFrame:
+        return transform_weeks(stage(newest_rows(delivered)), self._context)
 
-def _product_years(table: DataFrame) -> DataFrame:
-    return aggregate(derive(table, year="year(week_start)"), ("asin", "year"), rows="count(*)")
+    def _publish(
+        self, table: DataFrame, weeks: set[str], product_years: DataFrame, buckets: set[str]
+    ) -> None:
+        by_week = shelve(review_sections(table, self._context.rules) | {TRANSFORMED: table})
+        self.reports.publish(
+            by_week | {PRODUCT_YEARS: self._product_years.dealt(product_years)},
+            dict.fromkeys(by_week, weeks) | {PRODUCT_YEARS: buckets},
+            self.intake.last_batch,
+        )
 
 
-def _periods_since(store: Editions, table: str, products: DataFrame) -> set[str]:
-    """The stored weeks or years from the earliest calendar year on that a product needs."""
-    first = aggregate(products, [], since="min(since)").first().since
+def _summarise_years(table: DataFrame) -> DataFrame:
+    """Per product and year, its number of ``rows`` and the digest of each of their ``weeks``."""
+    digest = f"unhex(md5(to_json(struct({commas(sorted(table.columns))}))))"
+    rows = add_year(label_weeks(derive(table, digest=digest)))
+    weeks = f"collect_list(struct({PERIOD}, digest))"
+    return aggregate(rows, PRODUCT_YEAR, rows="count(*)", weeks=weeks)
 
-    def calendar_year(period: str) -> int:
-        year, _, week = period.partition("-W")
-        return date.fromisocalendar(int(year), int(week), 1).year if week else int(year)
 
-    return {p for p in store.periods(table) if first is not None and calendar_year(p) >= first}
+def _years_in_reach(published: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product's years from ``since`` on, and before them enough to fill the longest window."""
+    earlier_rows = "if(year < since, rows, 0)"
+    lead_in = f"sum({earlier_rows}) OVER (PARTITION BY asin ORDER BY year DESC) - {earlier_rows}"
+    years = project(published.join(products, "asin"), *PRODUCT_YEAR, lead_in=lead_in)
+    return years.where(f"lead_in < {max(TRAILING_WEEKS) - 1}").drop("lead_in")
 
 
 def _weeks_that_differ(fresh: DataFrame, stale: DataFrame) -> set[str]:
-    rows = label_weeks(derive(union_sources(fresh, stale), digest="md5(to_json(struct(*)))"))
-    return periods_of(rows.groupBy(PERIOD, *PRODUCT_WEEK, "digest").count().where("count = 1"))
+    rows = union_sources(fresh, stale).selectExpr("asin", "inline(weeks)")
+    return periods_of(rows.groupBy(*rows.columns).count().where("count = 1"))

@@ -120,7 +120,7 @@ def test_a_late_export_restates_later_weeks_and_survives_a_stop(spark, tmp_path)
 
 def test_late_restated_and_corrected_exports_end_in_the_batch_review(spark, tmp_path, monkeypatch):
     _, context = open_shop(spark, tmp_path / "shop")
-    standing, weeks_read, read = {}, set(), Editions.read
+    standing, years_read, read = {}, set(), Editions.read
 
     def catch_up(day, *exports):
         files = [
@@ -132,9 +132,10 @@ def test_late_restated_and_corrected_exports_end_in_the_batch_review(spark, tmp_
         review = IncrementalReview(context, tmp_path / "out")
         return review.catch_up(stream_table(spark, tmp_path / "in", "drop_files"))
 
-    def noting_weeks(store, table, periods=None):
+    def noting_years(store, table, periods=None):
         if table == "delivered_weeks":
-            weeks_read.update(store.periods(table) if periods is None else periods)
+            buckets = store.periods(table) if periods is None else periods
+            years_read.update(bucket[:4] for bucket in buckets)
         return read(store, table, periods)
 
     old = [("old-2021", 5, {FIRST: 7}), ("old-2022", 5, {FIRST: 9})]
@@ -149,7 +150,7 @@ def test_late_restated_and_corrected_exports_end_in_the_batch_review(spark, tmp_
         ("wrong-2026", 2, {FIRST: 999}),
         ("moved-2026", 3, {SECOND: 5}),
     )
-    monkeypatch.setattr(Editions, "read", noting_weeks)
+    monkeypatch.setattr(Editions, "read", noting_years)
     reports = catch_up(
         2,
         ("late-2026", 1, {FIRST: 30}),
@@ -157,7 +158,7 @@ def test_late_restated_and_corrected_exports_end_in_the_batch_review(spark, tmp_
         ("wrong-2026", 2, {}),
         ("moved-2026", 6, {SECOND: 5}),
     )
-    assert "2022-W05" in weeks_read and "2021-W05" not in weeks_read
+    assert "2022" in years_read and "2021" not in years_read
 
     files = spark.createDataFrame(list(standing.values()), schema_of("drop_files"))
     whole = run_review(files, context, str(tmp_path / "batch")).reports
