@@ -7,6 +7,7 @@ and metric is its newest write.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfpulse.frames import aggregate, derive, project, stack, union_sources
 from shelfpulse.functions import dates
@@ -14,7 +15,7 @@ from shelfpulse.functions.arithmetic import relative_change
 from shelfpulse.functions.sql import commas, text, texts
 from shelfpulse.metrics import ARCHIVED, CRITICAL, WEEK, Metric, present
 from shelfpulse.operators.calendars import add_week_start
-from shelfpulse.sizing import is_small, lookup
+from shelfpulse.sizing import bucket_count, is_small, lookup
 from shelfpulse.sources.tables import SCHEMAS
 
 KEY = ("asin", *WEEK, "metric_name")
@@ -61,9 +62,11 @@ def history_before(history: DataFrame, batch: DataFrame) -> DataFrame:
     """History rows labelled with the ``week_start`` of the week *after* theirs.
 
     A large history is first cut down to the weeks that precede a week of ``batch``. The calendar
-    bounds their number, and as literals they prune the history's partitions.
+    bounds their number, and as literals they prune the history's partitions. One that is bucketed
+    by product is also cut down to the batch's product-weeks, where it lies.
     """
-    if not is_small(history):
+    buckets = bucket_count(history, "asin")
+    if buckets or not is_small(history):
         mondays = batch.where("week_start IS NOT NULL").selectExpr("week_start").distinct()
         weeks = project(mondays, **dates.iso_week("date_sub(week_start, 7)")).collect()
         conditions = {
@@ -74,7 +77,8 @@ def history_before(history: DataFrame, batch: DataFrame) -> DataFrame:
         for column, values in conditions.items():
             history = history.where(f"{column} IN ({commas(sorted(values)) or 'NULL'})")
     following = f"date_add({dates.week_start(*WEEK)}, 7)"
-    return derive(history, week_start=following).where("week_start IS NOT NULL").drop(*WEEK)
+    earlier = derive(history, week_start=following).where("week_start IS NOT NULL").drop(*WEEK)
+    return _asked_for(earlier, batch, buckets) if buckets else earlier
 
 
 def previous_week_values(
@@ -83,9 +87,11 @@ def previous_week_values(
     """The standing values of the week before, for each product and week of a batch."""
     batch = add_week_start(weekly)
     standing = _standing_before(history, batch, metrics)
-    wanted = batch.selectExpr("asin", "week_start").distinct()
+    if not bucket_count(history, "asin"):
+        wanted = batch.selectExpr("asin", "week_start").distinct()
+        standing = standing.join(wanted, ["asin", "week_start"], "left_semi")
     return project(
-        standing.join(wanted, ["asin", "week_start"], "left_semi"),
+        standing,
         "asin",
         **dates.iso_week("week_start"),
         metric_name="metric_name",
@@ -166,6 +172,17 @@ def products_without_history(matches: DataFrame) -> DataFrame:
     return newcomers.selectExpr("file_path", "week_start", "asin")
 
 
+def _asked_for(history: DataFrame, batch: DataFrame, buckets: int) -> DataFrame:
+    """The rows of a bucketed history whose product and ``week_start`` occur in the batch.
+
+    Spark leaves a side in place only if it is partitioned by all join keys, and no more coarsely
+    than the other. So the batch comes to the buckets as one row per product, with its weeks.
+    """
+    asked = aggregate(batch, ["asin"], weeks="collect_set(week_start)").toDF("_asin", "_weeks")
+    is_asked = F.expr("asin = _asin AND array_contains(_weeks, week_start)")
+    return history.join(asked.repartition(buckets, "_asin"), is_asked, "left_semi")
+
+
 def _standing_before(history: DataFrame, batch: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     relevant = history.where(f"metric_name IN ({texts(metric.name for metric in metrics)})")
     return aggregate(

@@ -5,12 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.metrics import ARCHIVED, CRITICAL, WEEK
-from shelfpulse.operators import history
+from shelfpulse.operators import episodes, history
 from shelfpulse.operators.calendars import add_week_start
 from shelfpulse.plans.audits import audit_history
 from shelfpulse.queries import inputs
 from shelfpulse.queries import shared_sql as sql
-from shelfpulse.sinks.history import append_history, read_history, write_compacted
+from shelfpulse.sinks.history import append_history, fitting_buckets, read_history, write_compacted
 from shelfpulse.sources.tables import read_table
 from shelfpulse.streaming.alerts import maintain_alerts
 from shelfpulse.streaming.batches import backfill
@@ -31,6 +31,17 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_history")
 
 
+def _bucketed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    archive, path = _history(spark, data_dir), new_folder(spark, "bucketed")
+    write_compacted(archive, path, fitting_buckets(archive))
+    return read_history(spark, path)
+
+
+def _weekly_changes(products: DataFrame, archive: DataFrame) -> DataFrame:
+    changes = history.add_calendar_changes(add_week_start(products), archive)
+    return changes.selectExpr("row_id", "asin", *WEEK, *(metric.change() for metric in CRITICAL))
+
+
 def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the history after the weekly table has been archived to it."""
     path = new_folder(spark, "history")
@@ -78,9 +89,7 @@ WHERE metric_name IN {_CRITICAL_NAMES}"""
 
 def wow_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes against exactly the week before, from the weekly table or else the history."""
-    batch = add_week_start(inputs.product_weeks(spark, data_dir))
-    changes = history.add_calendar_changes(batch, _history(spark, data_dir))
-    return changes.selectExpr("row_id", "asin", *WEEK, *(metric.change() for metric in CRITICAL))
+    return _weekly_changes(inputs.product_weeks(spark, data_dir), _history(spark, data_dir))
 
 
 _ARCHIVED_VALUE = "max(metric_value) FILTER (metric_name = '{0}') AS {0}"
@@ -99,6 +108,67 @@ LEFT JOIN (
 ) h ON h.asin = w.asin AND h.week_start = w.week_start - 7"""
 
 
+def bucketed_previous_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the history into buckets of products, and look up last week's values in place."""
+    products = inputs.product_weeks(spark, data_dir)
+    return history.previous_week_values(products, _bucketed_history(spark, data_dir))
+
+
+BUCKETED_PREVIOUS_VALUES_SQL = PREVIOUS_WEEK_VALUES_SQL
+
+
+def bucketed_weekly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the history into buckets of products, and take the weekly changes against it."""
+    products = inputs.product_weeks(spark, data_dir)
+    return _weekly_changes(products, _bucketed_history(spark, data_dir))
+
+
+BUCKETED_WEEKLY_CHANGES_SQL = WOW_FROM_HISTORY_SQL
+
+
+def status_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each product stayed red or amber on each rule, and whether it recovered."""
+    return episodes.status_episodes(_history(spark, data_dir))
+
+
+STATUS_EPISODES_SQL = f"""
+WITH rules(measure, metric_name, red, amber, better) AS (VALUES
+    ('net_ppm', 'Net_PPM', 0.05, 0.15, 1),
+    ('ppm', 'PPM', 0, 0.10, 1),
+    ('contribution_margin', 'Contribution_Margin', -0.10, 0.05, 1),
+    ('fill_rate_sourceable', 'Fill_Rate_Sourceable', 0.70, 0.90, 1),
+    ('soroos_pct', 'SoROOS_Pct', 0.20, 0.10, -1),
+    ('revenue_wow', 'Ordered_Revenue', -0.20, -0.10, 1),
+    ('units_wow', 'Ordered_Units', -0.20, -0.10, 1),
+    ('glance_views_wow', 'Glance_Views', -0.25, -0.10, 1)),
+standing AS (SELECT * FROM {_STANDING} WHERE week_start IS NOT NULL),
+rated AS (
+    SELECT w.asin, measure, w.week_start, better,
+        round(if(measure LIKE '%wow', {sql.change("w.metric_value", "p.metric_value")},
+            w.metric_value), 9) AS v,
+        better * v < better * red AS is_red, better * v < better * amber AS is_bad
+    FROM standing w JOIN rules USING (metric_name)
+    LEFT JOIN standing p
+        ON p.asin = w.asin AND p.metric_name = w.metric_name AND p.week_start = w.week_start - 7
+    WHERE v IS NOT NULL),
+bad AS (
+    SELECT *, lag(week_start) OVER (PARTITION BY asin, measure ORDER BY week_start) AS before
+    FROM rated WHERE is_bad),
+runs AS (
+    SELECT *, max(week_start) FILTER (before IS DISTINCT FROM week_start - 7)
+        OVER (PARTITION BY asin, measure ORDER BY week_start) AS first_week
+    FROM bad),
+episodes AS (
+    SELECT asin, measure, first_week, max(week_start) AS last_week, count(*)::INT AS week_count,
+        count_if(is_red)::INT AS red_weeks, arg_min(v, better * v) AS worst_value
+    FROM runs GROUP BY ALL)
+SELECT e.*, CASE WHEN n.week_start IS NULL THEN 'open'
+    WHEN n.week_start = last_week + 7 AND NOT n.is_bad THEN 'recovered' ELSE 'interrupted' END
+    AS outcome
+FROM episodes e
+ASOF LEFT JOIN rated n ON n.asin = e.asin AND n.measure = e.measure AND last_week < n.week_start"""
+
+
 def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each export's weekly changes can be had; products without history are listed."""
     sheets = inputs.sheets(spark, data_dir)
