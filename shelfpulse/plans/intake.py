@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from shelfpulse.frames import observed
 from shelfpulse.sinks.files import write_csv
 from shelfpulse.sources.sheets import IS_LOADABLE, manifest, rejections, sheet_cells
+from shelfpulse.sources.workbooks import open_workbooks, unread_workbooks, workbook_cells
 from shelfpulse.workspace import stage
 
 log = logging.getLogger(__name__)
@@ -42,3 +43,14 @@ def warn_of_rejections(count: int, folder: str) -> None:
 def archive_cells(sheets: DataFrame, folder: str) -> DataFrame:
     """Write every cell of the loadable sheets to ``cells``, and return them as read back."""
     return stage(sheet_cells(sheets.where(IS_LOADABLE)), f"{folder}/cells")
+
+
+def scan_workbooks(files: DataFrame, folder: str, sheet: str | int | None = None) -> DataFrame:
+    """The typed cells of all sheets, or of the one with that name or number from 1.
+
+    Files that are no sound workbook, or that lack the sheet, are listed in ``rejected_files``.
+    """
+    books = stage(open_workbooks(files))
+    rejected = write_csv(unread_workbooks(books, sheet), f"{folder}/rejected_files")
+    warn_of_rejections(rejected, folder)
+    return workbook_cells(books, sheet)

@@ -58,3 +58,12 @@ def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     scalars = sheets.read_json_scalars(_files(spark, data_dir))
     intake.report_rejections(scalars, "is_sound", new_folder(spark, "json"))
     return sheets.json_values(scalars)
+
+
+def workbook_scan(spark: SparkSession, data_dir: str, sheet: str | int | None = None) -> DataFrame:
+    """Every typed cell of the workbook deliveries, from all sheets or a chosen one.
+
+    Deliveries that are no sound workbook, or that lack the sheet, are reported.
+    """
+    files = read_table(spark, data_dir, "workbook_files")
+    return intake.scan_workbooks(files, new_folder(spark, "workbooks"), sheet)

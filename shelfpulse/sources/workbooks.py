@@ -1,36 +1,135 @@
-"""Read spreadsheet workbooks into the same sheets as CSV deliveries."""
+"""Read spreadsheet workbooks: into the same sheets as CSV deliveries, or cell by typed cell.
+
+A ``sheet`` is chosen by its exact name or by its place among the tabs, from 1.
+"""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfpulse import xlsx
-from shelfpulse.frames import union_sources
+from shelfpulse.frames import project, union_sources
+from shelfpulse.functions import numbers
 from shelfpulse.functions.headers import ID_HEADER
-from shelfpulse.sources.sheets import read_sheets, sheets_from_records, spread_files
+from shelfpulse.functions.sql import case, first_position, text
+from shelfpulse.sources.sheets import (
+    IN_EXPORT_FOLDER,
+    delivery_columns,
+    read_sheets,
+    sheets_from_records,
+    spread_files,
+)
+
+_RECORDS = pa.list_(pa.list_(pa.string()))
+_CHOICE = pa.struct({"records": _RECORDS, "lacks_sheet": pa.bool_()})
+_TABS = pa.list_(pa.struct({"name": pa.string(), "texts": _RECORDS, "types": _RECORDS}))
 
 
-def read_workbooks(files: DataFrame, sheet: str | None = None) -> DataFrame:
-    """One sheet per file: the one named, by default the first with an id column, else the first.
+def read_workbooks(files: DataFrame, sheet: str | int | None = None) -> DataFrame:
+    """One sheet per file: the chosen one, by default the first with an id column, else the first.
 
     Other files, and workbooks that are damaged, encrypted or in the old binary format, come out
-    as not sound.
+    as not sound. So does a workbook that ``lacks_sheet``.
     """
 
-    @F.arrow_udf("array<array<string>>")
+    @F.arrow_udf(from_arrow_type(_CHOICE))
     def unzip(contents: pa.Array) -> pa.Array:
-        records = (xlsx.read_records(content.as_py(), sheet, ID_HEADER) for content in contents)
-        return pa.concat_arrays([pa.array([r], pa.list_(pa.list_(pa.string()))) for r in records])
+        def choice(content: bytes | None) -> pa.Array:
+            tabs = xlsx.read_tabs(content)
+            tab = tabs and xlsx.choose_tab(tabs, sheet, ID_HEADER)
+            return pa.array([(tab and tab.shown(), bool(tabs) and not tab)], _CHOICE)
+
+        return pa.concat_arrays([choice(content.as_py()) for content in contents])
 
-    once = F.explode(F.array(unzip(F.expr("if(format = 'workbook', file_bytes, NULL)"))))
-    return sheets_from_records(spread_files(files).withColumn("records", once))
+    chosen = spread_files(files).select("*", F.inline(F.array(unzip(_workbook_bytes()))))
+    return sheets_from_records(chosen, "lacks_sheet")
 
 
 def read_all_formats(
-    files: DataFrame, delimiter: str | None = None, encoding: str | None = None
+    files: DataFrame,
+    delimiter: str | None = None,
+    encoding: str | None = None,
+    sheet: str | int | None = None,
 ) -> DataFrame:
     """``read_sheets`` with workbooks decoded too; any job takes these sheets in its place."""
     return union_sources(
         read_sheets(files, delimiter, encoding).where("NOT format <=> 'workbook'"),
-        read_workbooks(files).where("format = 'workbook'"),
+        read_workbooks(files, sheet).where("format = 'workbook'"),
+    )
+
+
+def open_workbooks(files: DataFrame) -> DataFrame:
+    """Each file with all its ``tabs``, hidden ones too; null unless it is a sound workbook."""
+
+    @F.arrow_udf(from_arrow_type(_TABS))
+    def unzip(contents: pa.Array) -> pa.Array:
+        tabs = (xlsx.read_tabs(content.as_py()) for content in contents)
+        return pa.concat_arrays([pa.array([some], _TABS) for some in tabs])
+
+    once = F.explode(F.array(unzip(_workbook_bytes())))
+    return spread_files(files).withColumn("tabs", once).drop("file_bytes")
+
+
+def unread_workbooks(books: DataFrame, sheet: str | int | None = None) -> DataFrame:
+    """The ``reason`` for each of ``open_workbooks`` that is not sound or lacks the chosen sheet."""
+    chosen = f"filter(tabs.name, (_name, _place) -> {_is_chosen(sheet, '_name', '_place + 1')})"
+    reason = case(
+        ("NOT format <=> 'workbook'", "'no workbook'"),
+        ("size_bytes IS NULL", "'unreadable'"),
+        ("tabs.name IS NULL", "'unsupported workbook'"),
+        (f"size({chosen}) = 0", "'no such sheet'"),
     )
+    judged = project(books, *delivery_columns(books), "file_path", reason=reason)
+    return judged.where("reason IS NOT NULL")
+
+
+def workbook_cells(books: DataFrame, sheet: str | int | None = None) -> DataFrame:
+    """Every cell below the headers of every sheet of ``open_workbooks``, or of the chosen one.
+
+    ``raw_value`` is the cell's text as it is stored, so 12.5% is ``0.125``, and ``number_value``
+    its number, also where that was typed in as text. ``is_export`` marks the sheet that a review
+    reads by default. Sheets, rows and columns count from 1, whichever sheet is chosen.
+    """
+    origin = (*delivery_columns(books), "file_path")
+    has_ids = f"array_contains(get(_tab.texts, 0), {text(ID_HEADER)})"
+    export_no = f"if({IN_EXPORT_FOLDER}, {first_position('tabs', '_tab', has_ids)}, 0)"
+    tabs = project(books, *origin, "posexplode(tabs) AS (tab_place, tab)", export_no=export_no)
+    tabs = project(
+        tabs.where(_is_chosen(sheet, "tab.name", "tab_place + 1")),
+        *origin,
+        sheet_no="tab_place + 1",
+        sheet_name="tab.name",
+        is_export="export_no = tab_place + 1",
+        headers="get(tab.texts, 0)",
+        records="arrays_zip(tab.texts, tab.types)",
+    )
+    sheet_columns = (*origin, "sheet_no", "sheet_name")
+    kept = (*sheet_columns, "is_export")
+    rows = project(tabs, *kept, "headers", "posexplode(records) AS (row_no, record)")
+    rows = project(rows.where("row_no > 0"), *kept, "row_no", "headers", "record.*")
+    cells = project(rows, *kept, "row_no", "posexplode(arrays_zip(headers, texts, types))")
+    return project(
+        cells,
+        *sheet_columns,
+        row_no="bigint(row_no)",
+        column_no="pos + 1",
+        raw_header="col.headers",
+        cell_type="col.types",
+        raw_value="col.texts",
+        number_value=case(
+            ("col.types = 'text'", numbers.cell_number("col.texts")),
+            ("col.types IN ('number', 'percent')", numbers.finite("try_cast(col.texts AS DOUBLE)")),
+        ),
+        is_export="is_export",
+    )
+
+
+def _workbook_bytes() -> Column:
+    return F.expr("if(format = 'workbook', file_bytes, NULL)")
+
+
+def _is_chosen(sheet: str | int | None, name: str, number: str) -> str:
+    if sheet is None:
+        return "true"
+    return f"{name} = {text(sheet)}" if isinstance(sheet, str) else f"{number} = {sheet:d}"

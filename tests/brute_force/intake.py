@@ -1,4 +1,5 @@
-from tests.brute_force.parsing import JsonNumber, json_cell, json_objects
+from tests.brute_force.parsing import JsonNumber, json_cell, json_objects, number
+from tests.brute_force.workbooks import Workbook
 
 
 def file_inventory(world):
@@ -111,3 +112,24 @@ def json_scan(world):
                         "text_value": None if is_number else json_cell(value),
                         "number_value": float(value) if is_number else None,
                     }
+
+
+def workbook_scan(world):
+    readers = {"number": float, "percent": float, "text": number}
+    for book in (Workbook(**row) for row in world.table("workbook_files")):
+        for sheet_no, (name, records) in enumerate(book.sheets, 1):
+            for row_no, record in enumerate(records[1:], 1):
+                for column, (kind, text) in enumerate(record):
+                    yield {
+                        "delivery_id": book.delivery_id,
+                        "file_path": book.file_path,
+                        "sheet_no": sheet_no,
+                        "sheet_name": name,
+                        "row_no": row_no,
+                        "column_no": column + 1,
+                        "raw_header": records[0][column][1],
+                        "cell_type": kind,
+                        "raw_value": text,
+                        "number_value": readers[kind](text) if kind in readers else None,
+                        "is_export": book.is_export and records is book.with_ids,
+                    }

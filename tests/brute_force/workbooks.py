@@ -3,12 +3,16 @@
 import io
 import re
 from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import cached_property, reduce
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 from zipfile import BadZipFile, ZipFile
 
 from tests.brute_force.parsing import File
 
+_EMPTY, _ID = ("empty", ""), ("text", "ASIN")
+
 
 def _tags(node, name):
     return node.getElementsByTagName(name)
@@ -19,7 +23,8 @@ def _text(node, name):
 
 
 def _column(cell, place):
-    return cell.getAttribute("r").rstrip("0123456789").rjust(3) if cell.hasAttribute("r") else place
+    letters = cell.getAttribute("r").rstrip("0123456789")
+    return reduce(lambda number, letter: 26 * number + ord(letter) - 64, letters, 0) or place
 
 
 def _kinds(styles):
@@ -40,26 +45,36 @@ def _sheets(book):
     strings = parts.get("xl/sharedStrings.xml")
     shared = [_text(item, "t") for item in _tags(strings, "si")] if strings else []
     kinds = list(_kinds(parts["xl/styles.xml"]))
+    is_from_1904 = re.search(rb'date1904="(1|true)"', book.read("xl/workbook.xml"))
+    day_zero = datetime(1904, 1, 1) if is_from_1904 else datetime(1899, 12, 30)
 
-    def shown(cell):
+    def typed(cell):
         kind, stored = cell.getAttribute("t") or "n", _text(cell, "v")
-        if not stored:
-            return _text(cell, "t")
-        if kind != "n":
-            return shared[int(stored)] if kind == "s" else "yes or no" if kind == "b" else stored
-        spellings = {"date": "a date", "percent": f"{float(stored) * 100:.13f}%", "number": stored}
-        return spellings[kinds[int(cell.getAttribute("s") or 0)]]
+        if kind == "n" and stored:
+            kind = kinds[int(cell.getAttribute("s") or 0)]
+            if kind == "date":
+                stored = f"{day_zero + timedelta(float(stored), 0.5):%Y-%m-%d %H:%M:%S}"
+            return kind, stored
+        if kind == "b" and stored:
+            return "boolean", "true" if stored == "1" else "false"
+        written = shared[int(stored)] if kind == "s" and stored else stored or _text(cell, "t")
+        return ("error" if kind == "e" else "text", written) if written else _EMPTY
 
     links = _tags(parts["xl/_rels/workbook.xml.rels"], "Relationship")
     targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
     for sheet in _tags(parts["xl/workbook.xml"], "sheet"):
         part = parts["xl/" + targets[sheet.getAttribute("r:id")].removeprefix("/xl/")]
-        rows = [
-            {_column(cell, n): shown(cell) for n, cell in enumerate(_tags(row, "c"))}
-            for row in _tags(part, "row")
-        ]
-        columns = sorted({column for row in rows for column in row})
-        yield [[row.get(column, "") for column in columns] for row in rows if any(row.values())]
+        lines = (enumerate(_tags(row, "c"), 1) for row in _tags(part, "row"))
+        rows = [{_column(c, n): typed(c) for n, c in line if typed(c) != _EMPTY} for line in lines]
+        columns = range(1, 1 + max((column for row in rows for column in row), default=0))
+        records = [[row.get(column, _EMPTY) for column in columns] for row in rows if row]
+        yield sheet.getAttribute("name"), records
+
+
+def _shown(kind, text):
+    if kind == "percent":
+        return f"{float(text) * 100:.13f}%"
+    return {"date": "a date", "boolean": "yes or no"}.get(kind, text)
 
 
 @dataclass
@@ -70,11 +85,20 @@ class Workbook(File):
         super().__post_init__()
         self.is_export = self.folder == "weekly/performance" and "ASIN" in self.headers
 
-    def _records(self):
+    @cached_property
+    def sheets(self):
+        """The name of each sheet, and its records of (type, text)."""
         if not (self.is_data and self.is_workbook):
-            return None
+            return []
         try:
-            sheets = list(_sheets(ZipFile(io.BytesIO(self.file_bytes or b""))))
+            return list(_sheets(ZipFile(io.BytesIO(self.file_bytes or b""))))
         except (BadZipFile, ExpatError, KeyError):
-            return None
-        return next((records for records in sheets if records and "ASIN" in records[0]), None)
+            return []
+
+    @cached_property
+    def with_ids(self):
+        sheets = (records for _, records in self.sheets)
+        return next((records for records in sheets if records and _ID in records[0]), None)
+
+    def _records(self):
+        return self.with_ids and [[_shown(*cell) for cell in record] for record in self.with_ids]

@@ -8,14 +8,29 @@ import pytest
 from shelfpulse import xlsx
 from shelfpulse.frames import MissingColumns, derive
 from shelfpulse.operators.exports import lay_out, unpivot_weeks
+from shelfpulse.plans.intake import scan_workbooks
 from shelfpulse.sinks.workbooks import render_workbooks, text_block
 from shelfpulse.sources import vocabulary
-from shelfpulse.sources.folders import read_folder, read_large_csv
-from shelfpulse.sources.sheets import IS_EXPORT, manifest, read_sheets, sheet_cells
+from shelfpulse.sources.folders import read_folder
+from shelfpulse.sources.sheets import (
+    IS_EXPORT,
+    manifest,
+    read_sheets,
+    rejections,
+    sheet_cells,
+    sheet_rows,
+)
 from shelfpulse.sources.tables import read_table
 from shelfpulse.sources.workbooks import read_all_formats, read_workbooks
 from shelfpulse.workspace import stage
-from tests.support import assert_same_rows, files_frame, rows_of, write_table
+from tests.support import (
+    assert_same_rows,
+    files_frame,
+    read_csv_report,
+    rows_of,
+    workbook_of,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -77,6 +92,38 @@ def test_workbooks_take_the_same_way_as_csv_exports(spark, workbook):
     assert from_csv.net_ppm == 1.15
 
 
+def test_a_scan_keeps_the_type_and_the_stored_text_of_each_cell(spark, workbook, tmp_path):
+    files = files_frame(spark, {"weekly/performance/a.xlsx": workbook})
+    cells = scan_workbooks(files, str(tmp_path)).orderBy("column_no")
+    assert cells.select("cell_type", "raw_value", "number_value", "is_export").collect() == [
+        ("text", "B000000001", None, True),
+        ("empty", "", None, True),
+        ("percent", "1.15", 1.15, True),
+        ("date", "2026-01-01 00:00:00", None, True),
+        ("number", "2.5", 2.5, True),
+    ]
+
+
+@pytest.mark.parametrize("sheet", ["Late", 3])
+def test_a_chosen_sheet_is_read_alone_and_its_absence_reported(spark, tmp_path, sheet):
+    cover, early, late = [["Note"], ["x"]], [["ASIN"], ["B1"]], [["ASIN"], [], ["B2"], ["B3"]]
+    contents = {
+        "a.xlsx": workbook_of(Cover=cover, Early=early, Late=late),
+        "b.xlsx": workbook_of(late=late),
+        "c.xlsx": workbook_of(Early=early, Blank=[], Late=cover),
+        "d.xlsx": b"cut",
+    }
+    files = files_frame(spark, {f"weekly/performance/{n}": data for n, data in contents.items()})
+    cells = scan_workbooks(files, str(tmp_path), sheet).orderBy("file_path", "row_no")
+    places = cells.select("sheet_no", "row_no", "raw_value", "is_export").collect()
+    assert places == [(3, 1, "B2", False), (3, 2, "B3", False), (3, 1, "x", False)]
+    unread = {"b": "no such sheet", "d": "unsupported workbook"}
+    reported = read_csv_report(tmp_path / "rejected_files")
+    assert {row["file_path"][-6]: row["reason"] for row in reported} == unread
+    refused = rejections(read_all_formats(files, sheet=sheet), IS_EXPORT).collect()
+    assert {path[-6]: reason for path, reason in refused} == unread | {"c": "no id column"}
+
+
 def test_a_folder_accounts_for_deep_underscored_hidden_and_empty_files(spark, tmp_path):
     root = tmp_path / "drop zone"
     loaded = ["top.csv", "a/b c/d (copy).csv", "a/_orders 1.csv", "a/b/c/d/_deep.csv", "_old/b.csv"]
@@ -117,7 +164,8 @@ def test_exports_survive_a_round_trip_through_workbooks(spark, sample_dir):
 
 def test_a_large_csv_is_read_in_its_own_dialect(spark, tmp_path):
     (tmp_path / "big.csv").write_bytes('ASIN;Title\nB1;"Café; ""x"""\n'.encode("latin-1"))
-    assert read_large_csv(spark, tmp_path / "big.csv").collect() == [("B1", 'Café; "x"')]
+    parts = read_sheets(read_folder(spark, tmp_path / "big.csv", part_bytes=8))
+    assert [row.cells for row in sheet_rows(parts).collect()] == [["B1", 'Café; "x"']]
 
 
 def test_a_table_without_its_declared_columns_is_refused(spark, tmp_path):
