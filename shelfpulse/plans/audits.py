@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from shelfpulse.frames import cached
 from shelfpulse.functions.sql import text, texts
-from shelfpulse.operators import catalog, exports, headers, history, profiling
+from shelfpulse.operators import catalog, exports, headers, history, profiling, reconciliation
 from shelfpulse.plans.intake import warn_of_rejections
 from shelfpulse.sinks.files import write_csv, write_csv_reports
 from shelfpulse.sources.dropzone import EXPORT_FOLDER, HISTORICAL_FOLDER
@@ -72,6 +72,16 @@ def headers_pass(verdicts: DataFrame) -> bool:
     return verdicts.where(f"file_path = {text(headers.ALL_FILES)}").first().passed
 
 
+def audit_totals(
+    sheets: DataFrame, aliases: Mapping[str, str], watch_lists: DataFrame, folder: str
+) -> DataFrame:
+    """Trace every export's amounts from its totals line to the review, and return the trace."""
+    candidates = stage(exports.lay_out(sheets.where(IN_EXPORT_FOLDER), aliases))
+    amounts = stage(reconciliation.reconcile_exports(candidates.where(IS_EXPORT), watch_lists))
+    _write(folder, rejected_files=rejections(candidates, IS_EXPORT), amounts=amounts)
+    return amounts
+
+
 def audit_history(sheets: DataFrame, archive: DataFrame, folder: str) -> DataFrame:
     """List each export's products without history, and return the coverage per file."""
     products = stage(exports.products_of_named_week(sheets.where(IS_EXPORT)))

@@ -38,13 +38,18 @@ def percent_rescale(world):
             yield place | {"fraction": file.value(row, i), "column_rescaled": file.in_points[i]}
 
 
+def columns_of_week(world, file, monday):
+    sources = {}
+    for column, header in enumerate(file.decoded):
+        if file.mondays[column] == monday or header.kind in ("t12m", "month", "quarter"):
+            sources.setdefault(header.metric(world.aliases), column)
+    return sources
+
+
 def unpivot_weeks(world, metrics=UNPIVOTED, files=None):
     for file in world.exports if files is None else files:
         for monday in set(file.mondays) - {None}:
-            sources = {}
-            for column, header in enumerate(file.decoded):
-                if file.mondays[column] == monday or header.kind in ("t12m", "month", "quarter"):
-                    sources.setdefault(header.metric(world.aliases), column)
+            sources = columns_of_week(world, file, monday)
             for row_no, asin, row in file.product_rows:
                 found = {metric: file.value(row, column) for metric, column in sources.items()}
                 yield {metric.lower(): found.get(metric) for metric in metrics} | {

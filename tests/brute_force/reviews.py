@@ -194,6 +194,34 @@ def review_findings(world):
                 }
 
 
+def _traced(world, file, monday, column, suppliers):
+    sums = dict.fromkeys(("unlisted", "repeated", "superseded", "published"), 0.0)
+    last_rows = {asin: row_no for row_no, asin, _ in file.product_rows}
+    for row_no, asin, row in file.product_rows:
+        fits = {
+            "unlisted": not world.is_watched(asin),
+            "repeated": row_no < last_rows[asin],
+            "superseded": suppliers.get((asin, monday)) != file.file_path,
+            "published": True,
+        }
+        sums[next(filter(fits.get, fits))] += file.value(row, column) or 0
+    totals = [file.value(row, column) for row in file.rows if not file.static(row, "ASIN")]
+    stated, delivered = totals[-1] if totals else None, sum(sums.values())
+    gap = None if stated is None else stated - delivered
+    amounts = sums | {"stated_total": stated, "delivered": delivered, "totals_gap": gap}
+    return {name: amount and round(amount, 6) for name, amount in amounts.items()}
+
+
+def review_reconciliation(world):
+    suppliers = {(r["asin"], r["week_start"]): r["file_path"] for r in weekly_transform(world)}
+    for file in world.exports:
+        for monday in set(file.mondays) - {None}:
+            for metric, column in reshaping.columns_of_week(world, file, monday).items():
+                if metric in CRITICAL[:3]:
+                    place = {"file_path": file.file_path, "week_start": monday, "metric": metric}
+                    yield place | _traced(world, file, monday, column, suppliers)
+
+
 def run_lineage(world):
     for file in world.exports:
         processed = sum(world.is_watched(asin) for _, asin, _ in file.product_rows)
