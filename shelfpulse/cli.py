@@ -14,8 +14,8 @@ from shelfpulse.frames import MissingColumns
 from shelfpulse.functions.records import DELIMITERS, ENCODINGS
 from shelfpulse.metrics import reviewed_with
 from shelfpulse.operators import profitability
-from shelfpulse.plans import audits, dimensions
-from shelfpulse.plans.intake import report_rejections
+from shelfpulse.operators.episodes import status_episodes
+from shelfpulse.plans import audits, dimensions, intake
 from shelfpulse.plans.review import ReviewScope, run_review
 from shelfpulse.plans.sales import load_sales
 from shelfpulse.plans.transform import ReviewContext
@@ -23,10 +23,10 @@ from shelfpulse.plans.workbooks import deliver_workbooks
 from shelfpulse.rules import Rules
 from shelfpulse.session import build_session
 from shelfpulse.sinks.files import write_tables
-from shelfpulse.sinks.history import read_history, write_compacted
-from shelfpulse.sources import selection
-from shelfpulse.sources.folders import read_folder
-from shelfpulse.sources.sheets import read_sheets
+from shelfpulse.sinks.history import create_history, fitting_buckets, read_history, write_compacted
+from shelfpulse.sources import dropzone, selection
+from shelfpulse.sources.folders import list_folder, read_folder
+from shelfpulse.sources.sheets import in_export_folder, read_sheets
 from shelfpulse.sources.tables import conform, empty_table
 from shelfpulse.sources.vocabulary import DEFAULT_METRIC_ALIASES
 from shelfpulse.sources.workbooks import read_all_formats
@@ -46,9 +46,11 @@ class Run:
         self.rules = Rules.from_settings(settings)
         self.aliases = DEFAULT_METRIC_ALIASES | settings.get("metric_aliases", {})
         self.metrics = reviewed_with(self.aliases.values())
-        read = read_all_formats if options.read_workbooks else read_sheets
-        self.read = partial(read, delimiter=options.delimiter, encoding=options.encoding)
-        self._read_lookup = read
+        dialect = {"delimiter": options.delimiter, "encoding": options.encoding}
+        self.read, self._read_lookup = partial(read_sheets, **dialect), read_sheets
+        if options.read_workbooks or options.sheet is not None:
+            self.read = partial(read_all_formats, sheet=options.sheet, **dialect)
+            self._read_lookup = read_all_formats
 
     @cached_property
     def spark(self) -> SparkSession:
@@ -63,12 +65,17 @@ class Run:
     def files(self) -> DataFrame:
         return read_folder(self.spark, self.options.drop_zone)
 
+    @cached_property
+    def export_sheets(self) -> DataFrame:
+        return self.read(in_export_folder(self.files))
+
     @cached_property
     def watch_lists(self) -> DataFrame:
         if not self.options.watch_lists:
             return empty_table(self.spark, "watch_lists")
         sheets = self._read_lookup(read_folder(self.spark, self.options.watch_lists))
-        report_rejections(sheets, selection.IS_WATCH_LIST, new_folder(self.spark, "selection"))
+        folder = new_folder(self.spark, "selection")
+        intake.report_rejections(sheets, selection.IS_WATCH_LIST, folder)
         return stage(selection.watch_lists_from(sheets))
 
     def vendor_lines(self, path: str | None) -> DataFrame:
@@ -93,6 +100,9 @@ def review(run: Run) -> bool:
     """Review the newest export, a named one or all, and archive the figures."""
     options = run.options
     history = options.history or f"{options.output}/history"
+    if not (options.no_archive or storage.exists(run.spark, history)):
+        cores = run.spark.sparkContext.defaultParallelism
+        create_history(run.spark, history, options.buckets or cores)
     finished = run_review(
         run.files,
         run.review_context(read_history(run.spark, history)),
@@ -139,15 +149,44 @@ def profit(run: Run) -> bool:
     return True
 
 
+def inventory(run: Run) -> bool:
+    """List the data files with their size, date and vendor, without opening any."""
+    listing = list_folder(run.spark, run.options.drop_zone)
+    tables = {"files": dropzone.inventory(listing), "weeks": dropzone.reporting_weeks(listing)}
+    write_tables(run.folder, **tables)
+    return True
+
+
+def scan(run: Run) -> bool:
+    """Account for every file, and archive every cell as it was delivered."""
+    sheets = stage(run.read(run.files))
+    intake.account_for_files(sheets, run.folder)
+    intake.archive_cells(sheets, run.folder)
+    return True
+
+
+def scan_workbooks(run: Run) -> bool:
+    """Write the typed cells of all workbooks, from all sheets or a chosen one."""
+    books = dropzone.describe_files(run.files).where("format = 'workbook'")
+    write_tables(run.folder, cells=intake.scan_workbooks(books, run.folder, run.options.sheet))
+    return True
+
+
 def audit_quality(run: Run) -> bool:
     """Profile every export for missing cells and weak critical columns."""
-    audits.audit_quality(run.read(run.files), run.folder)
+    audits.audit_quality(run.export_sheets, run.folder)
     return True
 
 
 def audit_overlap(run: Run) -> bool:
     """Reconcile the products of every export with the watch lists."""
-    audits.audit_overlap(run.read(run.files), run.watch_lists, run.folder)
+    audits.audit_overlap(run.export_sheets, run.watch_lists, run.folder)
+    return True
+
+
+def audit_totals(run: Run) -> bool:
+    """Trace every export's revenue, units and views from its totals line to the review."""
+    audits.audit_totals(run.export_sheets, run.aliases, run.watch_lists, run.folder)
     return True
 
 
@@ -171,11 +210,25 @@ def refresh_vendors(run: Run) -> bool:
 
 
 def compact_history(run: Run) -> bool:
-    """Write the standing values of a history to a new folder."""
-    write_compacted(read_history(run.spark, run.options.history), run.options.output)
+    """Write the standing values of a history to a new folder, bucketed by product."""
+    history = read_history(run.spark, run.options.history)
+    write_compacted(history, run.options.output, run.options.buckets or fitting_buckets(history))
+    return True
+
+
+def episodes(run: Run) -> bool:
+    """Find how long each product of a history stayed red or amber, and whether it recovered."""
+    history = read_history(run.spark, run.options.history)
+    write_tables(run.folder, episodes=status_episodes(history, run.rules))
     return True
 
 
+def positive(value: str) -> int:
+    if int(value) < 1:
+        raise ValueError(value)
+    return int(value)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfpulse", description="Vendor analytics on Spark.")
     jobs = parser.add_subparsers(dest="job", required=True)
@@ -184,7 +237,9 @@ def build_parser() -> argparse.ArgumentParser:
         name = action.__name__.replace("_", "-")
         summary = action.__doc__
         command = jobs.add_parser(name, help=summary.replace("%", "%%"), description=summary)
-        command.set_defaults(action=action, read_workbooks=False, delimiter=None, encoding=None)
+        command.set_defaults(
+            action=action, read_workbooks=False, sheet=None, delimiter=None, encoding=None
+        )
         option = command.add_argument
         option("--output", "-o", required=True, help="where results are written")
         option("--settings", help="JSON file with thresholds, weights and metric aliases")
@@ -196,6 +251,9 @@ def build_parser() -> argparse.ArgumentParser:
             option("--read-workbooks", action="store_true", help="decode .xlsx deliveries too")
             option("--delimiter", choices=DELIMITERS, help="of CSV deliveries (default: detected)")
             option("--encoding", choices=ENCODINGS, help="of CSV deliveries (default: detected)")
+            choose = command.add_mutually_exclusive_group().add_argument
+            choose("--sheet", help="read this sheet of workbooks (default: the first with ASIN)")
+            choose("--sheet-no", dest="sheet", type=positive, help="the same by its place, from 1")
         return option
 
     option = job(review)
@@ -205,6 +263,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--week", "-w", type=int, help="publish only this week number")
     option("--only", choices=("vendor", "portfolio"), help="publish only this kind of report")
     option("--history", help="the history table (default: <output>/history)")
+    option("--buckets", type=positive, help="of a history that is new (default: one a core)")
     option("--no-archive", action="store_true", help="do not append to the history")
     option("--write-workbooks", action="store_true", help="also deliver reports as workbooks")
 
@@ -216,10 +275,16 @@ def build_parser() -> argparse.ArgumentParser:
     option("--calendar", help="fiscal calendar as CSV (default: years from 1 February)")
     option("--listed-only", action="store_true", help="keep only watch-listed products")
 
-    for audit in (audit_quality, audit_overlap, audit_headers):
+    for intake_job in (inventory, scan, scan_workbooks):
+        job(intake_job)
+    for audit in (audit_quality, audit_overlap, audit_totals, audit_headers):
         job(audit)
     job(refresh_vendors)("--discard-names", action="store_true", help="name vendors by their code")
-    job(compact_history, reads_files=False)("history", help="the history table to compact")
+    job(episodes, reads_files=False)("history", help="the history table to read")
+
+    option = job(compact_history, reads_files=False)
+    option("history", help="the history table to compact")
+    option("--buckets", type=positive, help="of the new history (default: as its weeks need)")
     return parser
 
 

@@ -8,8 +8,9 @@ from shelfpulse import cli
 from shelfpulse.sinks.editions import Editions
 from shelfpulse.sinks.history import read_history
 from shelfpulse.sinks.reports import read_report
+from shelfpulse.sizing import bucket_count
 from tests.shop import DELIVERIES, EXPORT_PATH, FIRST, SECOND
-from tests.support import read_csv_report
+from tests.support import read_csv_report, workbook_of
 
 
 @pytest.fixture
@@ -34,6 +35,11 @@ def report(home, name):
     return read_csv_report(path)
 
 
+def stored(spark, home, name):
+    (path,) = (home / "out").glob(f"*/{name}")
+    return spark.read.parquet(str(path))
+
+
 def test_review_applies_settings_and_archives(spark, home):
     (home / "settings.json").write_text(json.dumps({"weights": {"Net_PPM": 0}}))
     assert run(home, "review", "--settings", home / "settings.json") == 0
@@ -42,6 +48,38 @@ def test_review_applies_settings_and_archives(spark, home):
     assert (summary.revenue, summary.top_metric) == (150, "Ordered_Revenue")
     assert cli.main(["compact-history", f"{home}/out/history", "-o", f"{home}/compacted"]) == 0
     assert read_history(spark, f"{home}/compacted").count() == 6
+    for history in ("out/history", "compacted"):
+        assert bucket_count(read_history(spark, f"{home}/{history}"), "asin")
+    assert cli.main(["episodes", f"{home}/compacted", "-o", f"{home}/out"]) == 0
+    episodes = stored(spark, home, "episodes").select("measure", "outcome").collect()
+    assert sorted(episodes) == [("net_ppm", "open"), ("revenue_wow", "open")]
+
+
+def test_jobs_read_a_chosen_sheet(spark, home):
+    draft, final = ([["ASIN", "Product GMS($)(Week 9 )"], [FIRST, sold]] for sold in ("1", "2"))
+    path = "weekly/performance/book-2025.xlsx"
+    (home / "drop" / path).write_bytes(workbook_of(Draft=draft, Final=final, Notes=[["Text"]]))
+    assert run(home, "review", "--file", path, "--sheet-no", 3) == 2
+    assert run(home, "review", "--file", path, "--sheet", "Final") == 0
+    assert read_history(spark, f"{home}/out/history").first().metric_value == 2
+    assert run(home, "scan-workbooks", "--sheet-no", 1) == 0
+    assert {cell.raw_value for cell in stored(spark, home, "cells").collect()} == {FIRST, "1"}
+
+
+def test_inventory_and_scan_account_for_all_files(spark, home):
+    assert [run(home, job) for job in ("inventory", "scan")] == [0, 0]
+    sizes = dict(stored(spark, home, "files").select("file_path", "size_bytes").collect())
+    assert sizes == {path: len(text) for path, text in DELIVERIES.items()}
+    assert [stored(spark, home, name).count() for name in ("manifest", "cells")] == [3, 3 * 9 + 2]
+
+
+def test_totals_audit_traces_each_amount(home):
+    assert run(home, "audit-totals") == 0
+    amounts = {(row["week_start"], row["metric"]): row for row in report(home, "amounts")}
+    revenue = amounts["2025-12-08", "Ordered_Revenue"]
+    traced = [revenue[name] for name in ("stated_total", "totals_gap", "unlisted", "published")]
+    assert (len(amounts), traced) == (4, ["230.0", "0.0", "80.0", "150.0"])
+    assert len(report(home, "rejected_files")) == 2
 
 
 def test_review_of_one_vendor_and_week_without_archiving(home):
