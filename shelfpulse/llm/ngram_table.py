@@ -1,4 +1,4 @@
-"""The word n-grams of a block of texts, interned batch by batch in an open-addressed table.
+"""The word n-grams of a block of texts, interned batch by batch in open-addressed tables.
 
 Here a *word* is a run of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased.
 An n-gram is a run of words within one text, joined by single spaces.
@@ -6,6 +6,7 @@ An n-gram is a run of words within one text, joined by single spaces.
 
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,15 +14,48 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from shelfpulse.llm import blocks
+from shelfpulse.llm import blocks, short_hashes
+from shelfpulse.llm.short_hashes import STRIPE
 
-# The n-grams that start at this many words share a table, however long a text is.
-WORDS_PER_BATCH = 1 << 14
+# A batch is the n-grams that start at this many words, however long a text is.
+WORDS_PER_BATCH = 1 << 16
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
-_SPACE = pa.scalar(b" ", pa.large_binary())
+# For each length, the bits of a fixed-width string that are in use.
+_IN_USE = (np.tri(STRIPE, k=-1, dtype=np.uint8) * 255).view(np.uint64)
 _FREE = -1
 
 
+class Ngrams(NamedTuple):
+    """Byte strings without a zero byte.
+
+    Short ones are of fixed width and ordered by length, with the ``bounds`` between the lengths
+    from 0 up. Any others are Python objects.
+    """
+
+    strings: np.ndarray
+    bounds: np.ndarray | None = None
+
+    def keys(self) -> np.ndarray:
+        return self._hashed(short_hashes.xxh64, xxhash.xxh64_intdigest)
+
+    def checksums(self) -> np.ndarray:
+        return self._hashed(short_hashes.crc32, zlib.crc32)
+
+    def take(self, ascending: np.ndarray) -> "Ngrams":
+        bounds = None if self.bounds is None else np.searchsorted(ascending, self.bounds)
+        return Ngrams(self.strings.take(ascending), bounds)
+
+    def _hashed(self, together: Callable, alone: Callable) -> np.ndarray:
+        if self.bounds is None:
+            return np.fromiter(map(alone, self.strings), np.uint64, len(self.strings))
+        rows = self.strings.view(np.uint8).reshape(-1, STRIPE)
+        hashes = np.empty(len(rows), np.uint64)
+        for length, (start, stop) in enumerate(pairwise(self.bounds.tolist())):
+            if start < stop:
+                hashes[start:stop] = together(rows[start:stop, :length])
+        return hashes
+
+
 class NgramTable(NamedTuple):
     """One slot for each distinct n-gram, with its bucket and count; free slots count 0."""
 
@@ -31,68 +65,88 @@ class NgramTable(NamedTuple):
     slots: np.ndarray
 
     @classmethod
-    def of(
-        cls,
-        ngrams: np.ndarray,
-        bucket_count: int,
-        key_of: Callable[[bytes], int] = xxhash.xxh64_intdigest,
-    ) -> "NgramTable":
-        """Intern byte strings by linear probing, with all that are unplaced probing at once.
-
-        A slot matches only if its key and then its bytes are equal, so keys may collide. The
-        bucket, the CRC-32 modulo ``bucket_count``, is computed once for each slot.
+    def of(cls, ngrams: Ngrams, bucket_count: int) -> "NgramTable":
+        """Intern n-grams by linear probing from their XXH64 keys, all unplaced ones at once.
+
+        A slot points at the occurrence that claimed it, and matches only if its key and then its
+        bytes are equal, so keys may collide. The bucket, the CRC-32 modulo ``bucket_count``, is
+        computed once for each slot.
         """
-        wanted = np.fromiter(map(key_of, ngrams), np.uint64, len(ngrams))
-        size = 1 << (2 * len(ngrams)).bit_length()
-        keys, holders = np.zeros(size, np.uint64), np.full(size, _FREE)
-        slots, waiting = (wanted & np.uint64(size - 1)).view(np.int64), np.arange(len(ngrams))
+        keys, strings = ngrams.keys(), ngrams.strings
+        size = 1 << (3 * len(keys) // 2).bit_length()
+        holders = np.full(size, _FREE, np.int32)
+        slots = (keys & np.uint64(size - 1)).view(np.int64)
+        waiting = occurrences = np.arange(len(keys))
         while len(waiting):
-            tried = slots[waiting]
-            is_free = holders[tried] == _FREE
-            claimed = tried[is_free]
-            holders[claimed] = waiting[is_free]
-            keys[claimed] = wanted[holders[claimed]]
-            met, is_placed = holders[tried], keys[tried] == wanted[waiting]
-            hits = np.flatnonzero(is_placed & (met != waiting))
-            is_placed[hits] = ngrams[met[hits]] == ngrams[waiting[hits]]
-            waiting = waiting[~is_placed]
-            slots[waiting] = (slots[waiting] + 1) & (size - 1)
-        used, buckets = np.flatnonzero(holders != _FREE), np.zeros(size, np.int64)
-        checksums = np.fromiter(map(zlib.crc32, ngrams[holders[used]]), np.uint32, len(used))
-        buckets[used] = checksums % np.uint32(bucket_count)
+            tried = slots.take(waiting)
+            met = holders.take(tried)
+            holders[tried] = np.where(met == _FREE, waiting, met)
+            met = holders.take(tried)
+            others = np.flatnonzero(met != waiting)
+            waiting, met = waiting.take(others), met.take(others)
+            differs = keys.take(met) != keys.take(waiting)
+            hits = np.flatnonzero(~differs)
+            differs[hits] = strings.take(met.take(hits)) != strings.take(waiting.take(hits))
+            waiting = waiting.compress(differs)
+            slots[waiting] = (slots.take(waiting) + 1) & (size - 1)
+        claimers = np.flatnonzero(holders.take(slots) == occurrences)
+        buckets = np.zeros(size, np.int32)
+        buckets[slots.take(claimers)] = ngrams.take(claimers).checksums() % np.uint64(bucket_count)
         return cls(buckets, np.bincount(slots, minlength=size), slots)
 
 
 class WordRuns(NamedTuple):
-    """The words of a block, text after text, and the place of each word's text in the block."""
+    """The words of a block, each followed by one space, so that any n-gram is a stretch of them.
 
-    words: pa.Array
+    ``starts`` ends with the end of the last word's space. ``owners`` is the place of each word's
+    text in the block.
+    """
+
+    content: np.ndarray
+    starts: np.ndarray
     owners: np.ndarray
 
     @classmethod
     def of(cls, block: pa.Array) -> "WordRuns":
-        content, bounds = blocks.to_flat(pc.ascii_lower(block))
-        in_word = _IN_WORD[content]
-        follows_word = np.concatenate([[False], in_word])
-        follows_word[bounds] = False
-        starts_word = in_word & ~follows_word[:-1]
-        letters = content[in_word]
-        offsets = np.append(np.flatnonzero(starts_word[in_word]), len(letters))
-        counts = np.diff(np.searchsorted(np.flatnonzero(starts_word), bounds))
-        return cls(blocks.from_flat(letters, offsets), np.repeat(np.arange(len(block)), counts))
+        given, bounds = blocks.to_flat(pc.ascii_lower(block))
+        apart = np.insert(given, bounds, ord(" "))
+        in_word = _IN_WORD.take(apart)
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+        firsts, ends = edges[::2], edges[1::2]
+        apart[ends], in_word[ends] = ord(" "), True
+        counts = np.diff(np.searchsorted(firsts, bounds + np.arange(len(bounds))))
+        return cls(
+            np.pad(apart[in_word], (0, STRIPE)),
+            blocks.offsets_of(ends - firsts + 1),
+            np.repeat(np.arange(len(block)), counts),
+        )
 
     def tables(self, longest: int, bucket_count: int) -> Iterator[tuple[NgramTable, np.ndarray]]:
-        """For each batch, the table of its n-grams of up to ``longest`` words, and their texts."""
-        for start in range(0, len(self.words), WORDS_PER_BATCH):
-            reach = slice(start, start + WORDS_PER_BATCH + longest - 1)
-            words, owners = self.words[reach], self.owners[reach]
-            runs = words[:WORDS_PER_BATCH]
-            ngrams, texts = [runs], [owners[: len(runs)]]
-            for last in range(1, min(longest, len(words))):
-                following = words[last : last + WORDS_PER_BATCH]
-                runs = pc.binary_join_element_wise(runs[: len(following)], following, _SPACE)
-                within_text = owners[: len(runs)] == owners[last : last + len(runs)]
-                ngrams.append(runs.filter(within_text))
-                texts.append(owners[: len(runs)][within_text])
-            table = NgramTable.of(blocks.as_bytes(pa.concat_arrays(ngrams)), bucket_count)
-            yield table, np.concatenate(texts)
+        """Tables of all n-grams of up to ``longest`` words, each with its occurrences' texts.
+
+        A batch has one table for its short n-grams and one for the few others.
+        """
+        for first in range(0, len(self.owners), WORDS_PER_BATCH):
+            spans = (self._spans(first, words) for words in range(1, longest + 1))
+            starts, lengths, texts = map(np.concatenate, zip(*spans, strict=True))
+            capped = np.minimum(lengths, STRIPE).astype(np.uint8)
+            bounds = blocks.offsets_of(np.bincount(capped, minlength=STRIPE)[:STRIPE])
+            short, long = np.split(np.argsort(capped, kind="stable"), bounds[-1:])
+            fixed = Ngrams(self._fixed_width(starts.take(short), bounds), bounds)
+            yield NgramTable.of(fixed, bucket_count), texts.take(short)
+            stretches = map(slice, starts[long].tolist(), (starts[long] + lengths[long]).tolist())
+            strings = (self.content.data[stretch].tobytes() for stretch in stretches)
+            yield NgramTable.of(Ngrams(np.fromiter(strings, object)), bucket_count), texts[long]
+
+    def _spans(self, first: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, length and text of each run of so many words in the batch from ``first``."""
+        closers = self.owners[first + words - 1 :][:WORDS_PER_BATCH]
+        openers = first + np.flatnonzero(self.owners[first : first + len(closers)] == closers)
+        starts = self.starts.take(openers)
+        return starts, self.starts.take(openers + words) - starts - 1, self.owners.take(openers)
+
+    def _fixed_width(self, starts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        count = len(self.content) - STRIPE + 1
+        strings = np.ndarray(count, f"S{STRIPE}", self.content, strides=1)[starts]
+        strings.view(np.uint64)[:] &= np.repeat(_IN_USE, np.diff(bounds), axis=0).ravel()
+        return strings

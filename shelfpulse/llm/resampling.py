@@ -46,7 +46,7 @@ class Features:
             for batch in batches:
                 for words in map(WordRuns.of, blocks.blocks_of(batch["text"])):
                     for table, _ in words.tables(self.longest, self.buckets):
-                        np.add.at(totals, table.buckets, table.counts.astype(float))
+                        totals += np.bincount(table.buckets, table.counts, self.buckets)
             return totals
 
         texts = blocks.on_all_cores(docs.select("text"))
@@ -121,7 +121,7 @@ def _weighed(docs: DataFrame, model: ImportanceModel) -> DataFrame:
         counts, weights = np.zeros((2, len(block)), np.int64)
         for table, texts in words.tables(features.longest, features.buckets):
             counts += np.bincount(texts, minlength=len(block))
-            np.add.at(weights, texts, gains.value[table.buckets][table.slots])
+            np.add.at(weights, texts, gains.value.take(table.buckets.take(table.slots)))
         n_words = np.bincount(words.owners, minlength=len(block))
         return {"n_features": counts, "weight": weights, "n_words": n_words}
 

@@ -6,10 +6,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from shelfpulse.frames import derive
-from shelfpulse.llm import queries
-from shelfpulse.llm.ngram_table import WORDS_PER_BATCH, NgramTable
+from shelfpulse.llm import queries, short_hashes
+from shelfpulse.llm.ngram_table import WORDS_PER_BATCH, Ngrams, NgramTable
 from shelfpulse.llm.resampling import (
     Features,
     ImportanceModel,
@@ -55,10 +56,18 @@ def plain_draw(docs, targets, percent=5):
     return rows
 
 
-@pytest.mark.parametrize("options", [{}, {"key_of": len}, {"key_of": lambda _: 2**64 - 1}])
-def test_colliding_keys_are_told_apart_by_their_bytes(options):
+@pytest.mark.parametrize("length", range(1, short_hashes.STRIPE))
+def test_short_hashes_equal_those_of_the_libraries(length):
+    rows = np.random.default_rng(length).integers(0, 256, (50, length), np.uint8)
+    assert short_hashes.xxh64(rows).tolist() == list(map(xxhash.xxh64_intdigest, rows))
+    assert short_hashes.crc32(rows).tolist() == list(map(zlib.crc32, rows))
+
+
+@pytest.mark.parametrize("key_of", [xxhash.xxh64_intdigest, len, lambda _: 2**64 - 1])
+def test_colliding_keys_are_told_apart_by_their_bytes(key_of, monkeypatch):
+    monkeypatch.setattr(xxhash, "xxh64_intdigest", key_of)
     ngrams = np.array([word.encode() for word in prose(0, 300).split()], object)
-    table = NgramTable.of(ngrams, 97, **options)
+    table = NgramTable.of(Ngrams(ngrams), 97)
     assert table.buckets[table.slots].tolist() == [zlib.crc32(ngram) % 97 for ngram in ngrams]
     assert table.counts[table.slots].tolist() == [list(ngrams).count(ngram) for ngram in ngrams]
     assert np.count_nonzero(table.counts) == len(set(ngrams))
@@ -75,7 +84,8 @@ def test_the_query_equals_a_plain_draw(spark, sample_dir, sample_docs):
 @pytest.mark.parametrize("percent, targets", [(30, [prose(0), None]), (100, []), (0, [""])])
 def test_odd_repeated_and_very_long_texts(spark, percent, targets):
     texts = [*ODD_TEXTS, "A_b`C{d}9:Z@", "end", "start of", *map(prose, range(30))]
-    texts += [prose(1, words) for words in (19, 20, WORDS_PER_BATCH + 1, 5 * WORDS_PER_BATCH)]
+    texts += [" ".join("x" * size for size in (31, 32, 33, 500, 500, 15, 15, 16))]
+    texts += [prose(1, words) for words in (19, 20, WORDS_PER_BATCH + 1, 2 * WORDS_PER_BATCH + 5)]
     docs = [*enumerate(texts), (20, texts[20]), (-4, prose(0))]
     frame = docs_frame(spark, docs)
     result = draw(frame, fit_importance(frame, docs_frame(spark, targets)), percent)
