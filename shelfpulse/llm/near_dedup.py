@@ -4,7 +4,8 @@
 2. In each bucket of a band, the members are paired with one centre only: a star.
 3. Candidates are confirmed on their full sets, and the links are joined into components.
 4. A star misses two members that are alike but unlike its centre. So the nodes of the buckets that
-   still span several components get an exact check, for links between components alone.
+   still span several components get an exact check, for links between components alone. Rare
+   shingles give few candidates; where they would give many, ``crowds`` finds the links instead.
 """
 
 import hashlib
@@ -21,10 +22,14 @@ from shelfpulse.frames import aggregate, derive, project, top_rows
 from shelfpulse.functions.sql import commas
 from shelfpulse.llm import blocks, minhash
 from shelfpulse.llm.components import connected_components
+from shelfpulse.llm.crowds import crowd_links
 from shelfpulse.llm.distributed import salted_join, split_join
 from shelfpulse.sizing import attach
 from shelfpulse.workspace import stage
 
+# A shingle that would give its nodes more candidates than this on average makes them a crowd.
+_MAX_CANDIDATES = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -166,7 +171,7 @@ def _in_mixed_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _bridges(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every pair of these nodes from two components that could still be linked.
+    """Pairs of these nodes that could be linked, enough to join all components that are.
 
     This is the prefix and position filter of Xiao et al. (2008), which loses no link. With the
     rarest shingles first, two sets share at most the ``rest`` that follows their first common
@@ -186,7 +191,33 @@ def _bridges(texts: DataFrame, similarity: Similarity) -> DataFrame:
         rest="row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle)",
     )
     probes = stage(ranked.where(f"100L * rest >= {similarity.percent} * size").drop("holders"))
-    smaller = probes.where(similarity.reached("bigint(rest)", "size", "size"))
+    can_be_smaller = similarity.reached("bigint(rest)", "size", "size")
+    crowded = stage(_crowded_shingles(probes, can_be_smaller))
+    smaller = probes.where(can_be_smaller).join(crowded, "shingle", "left_anti")
+    pairs = _hopeful_pairs(probes, smaller, similarity)
+    if crowded.isEmpty():
+        return pairs
+    ties = stage(probes.join(crowded, "shingle").select("node", "hub").distinct())
+    crowds = _with_root(ties.select("node").distinct(), connected_components(ties))
+    members = stage(sets.join(crowds.toDF("node", "crowd"), "node"))
+    return pairs.union(crowd_links(members, similarity.percent)).distinct()
+
+
+def _crowded_shingles(probes: DataFrame, can_be_smaller: str) -> DataFrame:
+    """The shingles that would pair too many nodes across components, each with one as its hub."""
+    by_root = aggregate(
+        probes,
+        ["shingle", "root"],
+        asking="double(count(*))",
+        offered=f"count_if({can_be_smaller})",
+        hub="min(node)",
+    )
+    candidates = "sum(offered) - sum(asking * offered) / sum(asking)"
+    shingles = aggregate(by_root, ["shingle"], candidates=candidates, hub="min(hub)")
+    return shingles.where(f"candidates > {_MAX_CANDIDATES}").drop("candidates")
+
+
+def _hopeful_pairs(probes: DataFrame, smaller: DataFrame, similarity: Similarity) -> DataFrame:
     others = project(
         smaller, "shingle", other="node", other_root="root", other_size="size", other_rest="rest"
     )

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from shelfpulse.frames import derive
-from shelfpulse.llm import minhash, queries
+from shelfpulse.llm import crowds, minhash, near_dedup, queries
 from shelfpulse.llm.components import connected_components
 from shelfpulse.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import by_id, docs_frame, near_duplicate_rows, prose
@@ -52,6 +52,31 @@ def test_thresholds_chains_and_crowded_buckets(cramped):
     assert_same_rows(rows_of(groups), expected)
 
 
+@pytest.mark.parametrize("count, block_shingles", [(250, 20_000), (1000, crowds.BLOCK_SHINGLES)])
+def test_pages_of_one_template_are_not_paired_all_with_all(
+    spark, monkeypatch, count, block_shingles
+):
+    # Most pairs lie a little under the threshold. Every tenth page has a twin, and a fifth are
+    # so close to the template that they form one large component.
+    draw, texts, compared = random.Random(count), [], []
+    for n in range(count):
+        edits = draw.sample(range(200), 1 if n % 5 == 4 else 7)
+        page = " ".join(f"edit{n}" if at in edits else f"w{at}" for at in range(200))
+        texts.append(f"{texts[-1]} twin" if n % 10 == 1 else page)
+    confirmed = near_dedup._confirmed
+
+    def counting(candidates, *others):
+        compared.append(candidates.count())
+        return confirmed(candidates, *others)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    monkeypatch.setattr(crowds, "BLOCK_SHINGLES", block_shingles)
+    groups = near_duplicate_groups(docs_frame(spark, texts)).drop("document")
+    assert_same_rows(rows_of(groups), near_duplicate_rows(dict(enumerate(texts))))
+    stars, bridges = compared
+    assert stars < 20 * count and 0 < bridges < 3 * count
+
+
 def test_two_members_unlike_their_centre_are_still_linked(spark):
     # With one bin, the texts share their only bucket if its least word is among the common ones.
     common = " ".join(f"c{n}" for n in range(2000))
