@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.frames import aggregate, columns_of, derive, project
-from shelfpulse.functions.sql import commas, double
+from shelfpulse.functions.sql import case, commas, double
 from shelfpulse.llm.blocks import document_key, unused_name
 from shelfpulse.llm.distributed import measured_stage, split_join, with_running_total
 from shelfpulse.sizing import attach
@@ -22,6 +22,8 @@ DIMENSIONS = ("xxhash64(lang)", "xxhash64(source)", "log1p(n_chars)")
 _RESULTS = ("document", "size", "shard", "slot")
 _UNIT = ("text_hash", "part")
 _NODE = ("shard", "leaves")
+# A group that no shard can hold is dealt into parts of about this share of one.
+_PART_SHARE = 0.05
 
 
 def assign_shards(
@@ -29,7 +31,6 @@ def assign_shards(
     target_bytes: int = 1 << 30,
     shards: int | None = None,
     dimensions: Sequence[str] = DIMENSIONS,
-    max_group_share: float = 0.05,
 ) -> DataFrame:
     """Give each row a ``shard`` from 0, and a ``slot`` in it, without gaps from 0.
 
@@ -38,9 +39,10 @@ def assign_shards(
     number of leaves is split in their proportion. ``dimensions`` are numeric SQL expressions, and
     a node is split along the one in which it is widest, relative to the whole corpus.
 
-    Equal texts move as one, in parts if they exceed ``max_group_share`` of a shard, and a cut is
-    off by at most half such a unit. Slots follow ``doc_id``. Returns these three columns, the key
-    ``document`` that ``write_shards`` needs, and the other columns except ``text``.
+    Equal texts share a shard, unless they are more than a whole shard between them. The group that
+    lies across a median goes to one side, and its neighbours make up for it on the other. Slots
+    follow ``doc_id``. Returns these three columns, the key ``document`` that ``write_shards``
+    needs, and the other columns except ``text``.
 
     A null text is as large as an empty one, and a null coordinate is 0. Ties are cut by a hash of
     the text. Repeated rows and null ids get slots of their own. A text is never cut, so a very
@@ -63,7 +65,7 @@ def assign_shards(
     )
     shards = shards or max(-(-totals["bytes"] // target_bytes), 1)
     extents = [totals[f"extent_{n}"] or 1 for n in range(len(dimensions))]
-    rows = stage(_in_units(rows, max(max_group_share * totals["bytes"] / shards, 1)))
+    rows = stage(_in_units(rows, max(totals["bytes"] / shards, 1)))
     units = aggregate(rows, _UNIT, at="min(at)", weight="sum(size)")
     units = stage(derive(units, shard="0", leaves=str(shards)))
     for level in range((shards - 1).bit_length()):
@@ -83,12 +85,14 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
     ordered.drop(key).write.partitionBy("shard").parquet(path)
 
 
-def _in_units(rows: DataFrame, max_bytes: float) -> DataFrame:
-    """Deal the documents of each text into as many parts as keep them near ``max_bytes``."""
+def _in_units(rows: DataFrame, shard_bytes: float) -> DataFrame:
+    """Deal the documents of each text that would overfill a shard into parts."""
     rows = derive(rows, text_hash="document.text_hash")
-    groups = aggregate(rows, ["text_hash"], parts=f"ceil(sum(size) / {double(max_bytes)})")
+    groups = aggregate(rows, ["text_hash"], bytes="sum(size)")
+    parts = f"ceil(bytes / {double(_PART_SHARE * shard_bytes)})"
+    overfull = project(groups.where(f"bytes > {double(shard_bytes)}"), "text_hash", parts=parts)
     return derive(
-        split_join(rows, groups.where("parts > 1"), ["text_hash"], "left"),
+        split_join(rows, overfull, ["text_hash"], "left"),
         part="pmod(xxhash64(document), coalesce(parts, 1))",
         row="monotonically_increasing_id()",
     ).drop("parts")
@@ -102,9 +106,22 @@ def _split(units: DataFrame, extents: Sequence[float], node_count: int) -> DataF
     along = derive(attach(units, nodes, _NODE, count=node_count), place="element_at(at, axis)")
     ordered = with_running_total(along, "weight", ["shard"], ["place", *_UNIT])
     half = "int(leaves div 2)"
-    is_lower = f"preceding + weight / 2 < total * ({half} / leaves)"
+    median = f"total * ({half} / leaves)"
+    across = project(
+        ordered.where(f"preceding < {median} AND {median} < preceding + weight"),
+        *_NODE,
+        across_at="preceding",
+        across_weight="weight",
+        goes_lower=f"preceding + weight / 2 < {median}",
+    )
+    shift = case(
+        ("goes_lower AND preceding < across_at", "across_weight"),
+        ("NOT goes_lower AND preceding > across_at", "-across_weight"),
+        otherwise="0",
+    )
+    is_lower = f"preceding + {shift} + weight / 2 < {median}"
     return project(
-        ordered,
+        attach(ordered, across, _NODE, count=node_count),
         *_UNIT,
         "at",
         "weight",

@@ -1,7 +1,11 @@
+import random
 import zlib
 from collections import defaultdict
+from itertools import accumulate
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from shelfpulse.frames import derive
 from shelfpulse.llm import queries
@@ -25,11 +29,52 @@ def assert_whole(rows, data_dir):
         assert 0 <= shard < 8 and sorted(slots) == list(range(len(slots)))
 
 
-def test_sample_shards_have_near_equal_bytes(spark, sample_dir):
+def plain_tree(units, extents, shard, leaves):
+    """The shard of each (coordinates, weight), by recursion over sorted lists."""
+    if leaves == 1 or not units:
+        return dict.fromkeys(units, shard)
+    axes = zip(*(at for at, _ in units), strict=True)
+    widths = [(max(axis) - min(axis)) / extent for axis, extent in zip(axes, extents, strict=True)]
+    units = sorted(units, key=lambda unit: unit[0][widths.index(max(widths))])
+    half = leaves // 2
+    median = sum(weight for _, weight in units) * (half / leaves)
+
+    def with_ends(ordered):
+        return zip(ordered, accumulate(weight for _, weight in ordered), strict=True)
+
+    for unit, end in with_ends(units):
+        if end - unit[1] < median < end:
+            others = [other for other in units if other != unit]
+            units = [unit, *others] if end - unit[1] / 2 < median else [*others, unit]
+    lower = [unit for unit, end in with_ends(units) if end - unit[1] / 2 < median]
+    upper = plain_tree(units[len(lower) :], extents, shard + half, leaves - half)
+    return plain_tree(lower, extents, shard, half) | upper
+
+
+def test_the_tree_equals_a_plain_recursion_and_large_groups_stay_whole(spark):
+    draw, rows = random.Random(0), []
+    for n in range(400):
+        text, at = f"{n:03}" + "x" * draw.randrange(40), (draw.random(), draw.gauss(0, 50))
+        rows += [(len(rows) + copy, text, *at) for copy in range(1 if n % 80 else 30)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, x double, y double")
+    placed = rows_of(assign_shards(docs, shards=7, dimensions=["x", "y"]))
+    placed = [row | {"at": (row["x"], row["y"])} for row in placed]
+    weights, sizes = totals(placed, "at", "size"), totals(placed, "shard", "size")
+    extents = [max(axis) - min(axis) for axis in zip(*weights, strict=True)]
+    expected = plain_tree(list(weights.items()), extents, 0, 7)
+    assert all(row["shard"] == expected[row["at"], weights[row["at"]]] for row in placed)
+    assert max(weights.values()) > 0.3 * sizes.total() / 7
+    assert max(sizes.values()) < 1.03 * sizes.total() / 7
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_sample_shards_have_near_equal_bytes_and_whole_groups(spark, sample_dir, scale):
+    sample_dir = Path(sample_dir).with_name(scale)
     result = queries.shard_assignment(spark, sample_dir)
     assert "Python" not in plan_of(result)
     rows = rows_of(result)
     assert_whole(rows, sample_dir)
+    assert all(len(set(shards)) == 1 for shards in grouped(rows, "text_crc32", "shard").values())
     sizes = totals(rows, "shard", "size")
     assert len(sizes) == 8 and all(abs(8 * s / sizes.total() - 1) < 0.05 for s in sizes.values())
 
