@@ -2,11 +2,13 @@
 
 import base64
 import json
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
+from functools import cache, cached_property
+from itertools import groupby
 from pathlib import Path
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 
 from shelfpulse.llm.blocks import ARROW_BATCH_BYTES, byte_lengths, on_all_cores, with_computed
@@ -16,15 +18,34 @@ from shelfpulse.llm.bpe_codec import ID_TYPE, BpeCodec
 ENCODING_BLOCK_BYTES = ARROW_BATCH_BYTES * 5 // 4
 
 
+@cache
+def unknown_to_tokenizers() -> str:
+    """A class of the letters and digits that are newer than the Unicode of ``tokenizers``.
+
+    The ``regex`` module follows Unicode more closely than the tokenizer libraries do, which split
+    these characters off as signs. The library is asked once, here, and workers never load it.
+    """
+    from tokenizers import Regex, normalizers
+
+    alphanumeric = r"[\p{L}\p{N}]"
+    # Letters and digits lie in the first four planes.
+    known = "".join(regex.findall(f"{alphanumeric}+", "".join(map(chr, range(4 << 16)))))
+    newer = normalizers.Replace(Regex(f"{alphanumeric}+"), "").normalize_str(known)
+    runs = groupby(enumerate(newer), lambda numbered: ord(numbered[1]) - numbered[0])
+    spans = ("".join(character for _, character in run) for _, run in runs)
+    return r"[\p{Cn}" + "".join(f"{span[0]}-{span[-1]}" for span in spans) + "]"
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Tokens and their ranks. The lookup tables are built where they are used, in the workers."""
 
     ranks: dict[bytes, int]
+    unassigned: str = field(default_factory=unknown_to_tokenizers)
 
     @cached_property
     def codec(self) -> BpeCodec:
-        return BpeCodec(self.ranks)
+        return BpeCodec(self.ranks, self.unassigned)
 
 
 def load_ranks(path: str) -> Vocabulary:

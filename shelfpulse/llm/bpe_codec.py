@@ -30,11 +30,16 @@ _SPANS_AT_ONCE = 1 << 16
 
 
 class BpeCodec:
-    """Encodes and decodes by a vocabulary that maps byte strings to their ranks, the ids."""
+    """Encodes and decodes by a vocabulary that maps byte strings to their ranks, the ids.
 
-    def __init__(self, ranks: Mapping[bytes, int]):
+    ``unassigned`` is a character class of what must count neither as a letter nor as a digit.
+    """
+
+    def __init__(self, ranks: Mapping[bytes, int], unassigned: str = r"\p{Cn}"):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary has a token for each of the 256 bytes")
+        narrowed = regex.sub(r"\\p\{[LN]\}", lambda own: f"[{own[0]}--{unassigned}]", SPLIT_PATTERN)
+        self._pre_tokens_beyond_ascii = regex.compile(narrowed, regex.VERSION1)
         self._ranks = dict(ranks)
         self._no_token = max(ranks.values()) + 1
         by_id = {rank: token for token, rank in ranks.items()}
@@ -76,7 +81,8 @@ class BpeCodec:
 
     def _encode_spans(self, spans: pa.Array) -> pa.Array:
         texts = (span.decode(errors="replace") for span in blocks.as_bytes(spans))
-        found = list(map(_PRE_TOKENS.findall, texts))
+        plain, beyond_ascii = _PRE_TOKENS.findall, self._pre_tokens_beyond_ascii.findall
+        found = [plain(text) if text.isascii() else beyond_ascii(text) for text in texts]
         pre_tokens = pa.array(list(chain.from_iterable(found)), pa.large_binary())
         codes, distinct = blocks.numbered(pre_tokens)
         offsets = blocks.offsets_of(np.fromiter(map(len, found), np.int64, len(found)))

@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import json
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from shelfpulse.frames import derive
 from shelfpulse.llm import bpe, queries
@@ -51,6 +53,16 @@ def test_ids_equal_those_of_tiktoken(codec, library, texts):
     assert encoded(codec, texts) == [library.encode_ordinary(text) for text in texts]
 
 
+def test_every_code_point_is_split_as_the_libraries_split_it(codec, library):
+    # A sign takes the apostrophe with it; a letter or a digit leaves it to the contraction.
+    codes = [*range(0xD800), *range(0xE000, 0x40000), *range(0x40000, 0x110000, 97)]
+    texts = ["".join(f"a{chr(code)}'s " for code in some) for some in batched(codes, 2000)]
+    ids = encoded(codec, texts)
+    assert ids == library.encode_ordinary_batch(texts)
+    tokenizer = Tokenizer.from_file(queries.vocabulary_path("json"))
+    assert ids == [row.ids for row in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_pre_tokens_of_every_length_with_tied_pairs(name):
     path = Path(queries.vocabulary_path("tiktoken")).with_name(name)
