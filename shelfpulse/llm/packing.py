@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfpulse.llm.blocks import as_bytes, blocks_of, map_batches, on_all_cores
+from shelfpulse.llm.blocks import as_bytes, blocks_of, map_batches
 from shelfpulse.llm.bpe import ENCODING_BLOCK_BYTES, Vocabulary
 from shelfpulse.llm.bpe_codec import ID_TYPE
 
@@ -63,7 +63,8 @@ def pack_documents(
 
     A null or empty text is just ``end_id``, and a text of any length is packed whole. Each row is
     a document, also if it repeats or has a null id. Other columns are not read, and no rows give
-    no rows. A task sorts its rows first, so it packs them the same way if it has to run again.
+    no rows. A task sorts its rows first, so it packs them the same way if it has to run again;
+    of equally long remainders the earlier is dealt first. Pools follow the table's partitions.
     """
     if min(capacity, min_gap, pool_size) < 1:
         raise ValueError("capacity, min_gap and pool_size must be at least 1")
@@ -85,7 +86,7 @@ def pack_documents(
         for some in batched(rows, max(_TOKENS_PER_BATCH // capacity, 1)):
             yield pa.RecordBatch.from_pylist(list(some), _SEQUENCES)
 
-    texts = on_all_cores(docs.select("doc_id", "text")).sortWithinPartitions("doc_id", "text")
+    texts = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
     return map_batches(texts, pack, from_arrow_schema(_SEQUENCES).toDDL())
 
 
