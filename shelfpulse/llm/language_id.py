@@ -20,6 +20,7 @@ from shelfpulse.llm import blocks
 from shelfpulse.llm.distributed import sum_over_tasks
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 2048
 _LETTER = r"\p{L}"
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _TEXTS_AT_ONCE = 128
@@ -99,18 +100,20 @@ def fit_language_classifier(
 ) -> LanguageClassifier:
     """Learn from every document that has a ``lang`` and a ``text`` with a letter.
 
-    Only the n-grams of at most ``landmarks`` texts, an equal share for each language, are
-    collected; more languages than that are refused. ``ridge`` is the penalty per example.
+    Only the n-grams of ``landmarks`` texts are collected: an equal share for each language, and at
+    least one. A column with more than ``MAX_LANGUAGES`` values is refused as holding something
+    else. ``ridge`` is the penalty per example.
     """
     examples = docs.where(f"lang IS NOT NULL AND {matches('text', _LETTER)}").select("lang", "text")
     sizes = aggregate(examples, ["lang"], texts="approx_count_distinct(xxhash64(text))")
-    texts_by_language = dict(sorted(sizes.limit(landmarks + 1).collect()))
+    texts_by_language = dict(sorted(sizes.limit(MAX_LANGUAGES + 1).collect()))
     languages = tuple(texts_by_language)
-    if len(languages) > landmarks:
-        raise ValueError("there are more languages than landmarks")
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     if not languages:
         return LanguageClassifier(spectrum, (), np.zeros(0, int), np.zeros((0, 0), np.float32))
-    packed = _choose_landmarks(examples, texts_by_language, landmarks // len(languages), spectrum)
+    each = max(landmarks // len(languages), 1)
+    packed = _choose_landmarks(examples, texts_by_language, each, spectrum)
     grams = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(packed)))
     present = np.array([np.unpackbits(bits)[grams] for bits in packed])
     basis = present.T / np.sqrt(present.sum(axis=1), dtype=np.float32)

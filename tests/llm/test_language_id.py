@@ -63,5 +63,18 @@ def test_one_language_or_none_with_repeats_and_clashes(spark, lang, predicted):
     assert [(row["lang_pred"], row["draw"]) for row in rows] == [(predicted, 2)] * 3
 
 
+def test_more_languages_than_landmarks_get_one_each(spark):
+    scripts = {f"script{n}": "".join(chr(0x4E00 + 4 * n + k) for k in range(4)) for n in range(300)}
+    docs = spark.createDataFrame(list(scripts.items()), "lang string, text string")
+    rows = rows_of(identify_languages(docs, fit_language_classifier(docs)))
+    assert len(rows) == 300 and all(row["lang_pred"] == row["lang"] for row in rows)
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    docs = spark.createDataFrame([("b", "same"), ("a", "same")], "lang string, text string")
+    rows = rows_of(identify_languages(docs, fit_language_classifier(docs)))
+    assert [(row["lang_pred"], row["lang_score"]) for row in rows] == [("a", 0.5)] * 2
+
+
 def test_no_documents(spark, no_documents_dir):
     assert queries.language_predictions(spark, no_documents_dir).count() == 0
