@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse import storage
 from shelfpulse.frames import aggregate, derive, project, union_sources
+from shelfpulse.functions.sql import texts
 from shelfpulse.llm.blocks import as_bytes, with_computed
 from shelfpulse.llm.distributed import salted_join, split_join
 from shelfpulse.sizing import attach
@@ -143,12 +144,18 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def _differing_from_anchor(hits: DataFrame, source: str) -> DataFrame:
-    """The locator and normalised bytes of each hit that only shares its anchor's digest."""
+    """The locator and normalised bytes of each hit that only shares its anchor's digest.
+
+    Only the files that hold a hit or its anchor are opened. Their names are collected, which are
+    no more than Spark itself lists for the source.
+    """
 
     def normalised(block: pa.Array) -> dict:
         return {"content": pc.ascii_lower(block).cast(pa.binary())}
 
-    docs = hits.sparkSession.read.schema(_DOCUMENT_SCHEMA).parquet(source)
+    files = project(hits, file="explode(array(locator.file, anchor.file))").distinct().collect()
+    is_named = f"_metadata.file_path IN ({texts(row.file for row in files) or 'NULL'})"
+    docs = hits.sparkSession.read.schema(_DOCUMENT_SCHEMA).parquet(source).where(is_named)
     wanted = project(hits, locator="explode(array(locator, anchor))").distinct()
     fetched = attach(project(docs, "text", locator=_LOCATOR), wanted, ["locator"], "left_semi")
     contents = stage(with_computed(fetched, normalised, {"content": "binary"}).drop("text"))

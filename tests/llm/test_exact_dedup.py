@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -39,6 +40,23 @@ def test_colliding_digests_are_told_apart_by_bytes_across_batches(cramped, tmp_p
     assert (tmp_path / "state/sightings/1").exists()
 
 
+def test_a_later_call_opens_only_new_files_and_those_of_their_anchors(spark, tmp_path):
+    def groups():
+        by_length = exact_duplicates(spark, *folders, digest=lambda text: bytes([len(text)]))
+        return [row[:3] for row in groups_of(by_length)]
+
+    folders = (f"{tmp_path}/in", f"{tmp_path}/state")
+    write_documents(tmp_path / "in/100% anchors é.parquet", [(1, "cat")])
+    write_documents(tmp_path / "in/others.parquet", [(2, "horse"), (3, "Horse")])
+    assert groups() == [(1, 1, 1), (2, 3, 2), (3, 3, 2)]
+    # Damaged on purpose, so that opening it would fail.
+    (tmp_path / "in/others.parquet").write_bytes(b"no longer Parquet")
+    clashing = dict.fromkeys(("digest", "locator", "kept", "entry"), [7, None])
+    new = pa.table({"doc_id": [4, 5], "text": ["CAT", "dog"]} | clashing)
+    pq.write_table(new, tmp_path / "in/new one.parquet")
+    assert groups() == [(1, 4, 2), (2, 3, 2), (3, 3, 2), (4, 4, 2), (5, 5, 1)]
+
+
 def test_state_outlives_a_stop_and_holds_no_text(spark, tmp_path, monkeypatch):
     source, state = f"{tmp_path}/in", f"{tmp_path}/state"
     write_documents(f"{source}/a.parquet", [(5, "Old text"), (6, "other")])
