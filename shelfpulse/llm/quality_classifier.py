@@ -47,8 +47,11 @@ class Gaussian:
 
 @dataclass(frozen=True)
 class QualityModel:
+    """``can_judge`` is false if a class had no example, so that all texts score the same."""
+
     bad: Gaussian
     good: Gaussian
+    can_judge: bool
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         log_odds = self.good.log_density(features) - self.bad.log_density(features)
@@ -89,7 +92,7 @@ def fit_quality_model(
     for prior, (mean, covariance) in zip(priors, moments, strict=True):
         blended = (1 - pooling) * covariance + pooling * pooled
         classes.append(Gaussian.of(mean, (1 - shrinkage) * blended + shrinkage * target, prior))
-    return QualityModel(*classes)
+    return QualityModel(*classes, can_judge=bool(sizes.all()))
 
 
 def _mean_and_covariance(cross_products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

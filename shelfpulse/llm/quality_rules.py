@@ -83,7 +83,8 @@ def learn_rules(
 
     At most ``max_examples`` labelled documents, chosen by hash, are collected, as rows of numbers.
     Learning ends when no rule is found that is right for ``min_precision`` of what it covers.
-    Without both good and bad examples the list is empty.
+    Without both good and bad examples the list is empty. Of thresholds with equal gain, that on the
+    earlier of ``MEASURES`` wins, then the upper limit, then the lower value.
     """
     draw = f"pmod(xxhash64(doc_id, quality, {commas(COUNTS)}), {1 << 52}) / {1 << 52}"
     measured = project(labelled_statistics(docs, labels), "quality", draw=draw, **MEASURES)

@@ -61,13 +61,14 @@ def address_parts(url: str) -> dict[str, str]:
 def label_by_content(pages: DataFrame, model: QualityModel) -> DataFrame:
     """``url`` and ``is_bad`` of fetched pages: whether their ``html`` more likely holds junk.
 
-    A page without ``html`` was not fetched and gives no row.
+    A page without ``html`` was not fetched and gives no row. Nor does any other if the model has
+    not seen both good and bad texts.
     """
     content = substitute(substitute("html", _ASIDES), _LINE_BREAKS, "\n")
     content = substitute(content, "<[^<>]*+>")
     for entity, character in _ENTITIES.items():
         content = f"replace({content}, {text(entity)}, {text(character)})"
-    texts = project(pages.where("html IS NOT NULL"), "url", text=content)
+    texts = project(pages.where(f"html IS NOT NULL AND {model.can_judge}"), "url", text=content)
     return project(score_quality(texts, model), "url", is_bad="quality_score < 0.5D")
 
 

@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -112,3 +114,59 @@ def test_the_first_rule_that_holds_is_named_with_repeats_and_clashes(spark):
 
 def test_no_documents_get_no_scores(spark, no_documents_dir):
     assert queries.quality_scores(spark, no_documents_dir).count() == 0
+
+
+def plain_cover(rows):
+    """Sequential covering over (values, is_bad), trying every threshold on every row."""
+
+    def within(rule, some):
+        return [r for r in some if all((r[0][n] > limit) == above for n, above, limit in rule)]
+
+    def bad_share(some, smoothing=0):
+        return (sum(is_bad for _, is_bad in some) + smoothing) / (len(some) + 2 * smoothing)
+
+    def gain(part, some):
+        inside = within([part], some)
+        share = bad_share(inside)
+        return share and sum(bad for _, bad in inside) * np.log(share / bad_share(some))
+
+    def grown(some):
+        columns = [sorted({values[n] for values, _ in some}) for n in range(len(MEASURES))]
+        parts = [
+            (n, above, (low + high) / 2)
+            for n, column in enumerate(columns)
+            for above in (False, True)
+            for low, high in pairwise(column)
+        ]
+        best = max(parts, key=lambda part: gain(part, some), default=None)
+        return [best, *grown(within([best], some))] if best and gain(best, some) > 1e-9 else []
+
+    found = []
+    for third in range(3):
+        by_label = ([row for row in rows if row[1] == label] for label in (False, True))
+        unseen = [row for some in by_label for n, row in enumerate(some, 1) if n % 3 == third]
+        whole = grown([row for row in rows if row not in unseen])
+        beginnings = [whole[:size] for size in range(1, len(whole) + 1)]
+        rule = max(beginnings, key=lambda rule: bad_share(within(rule, unseen), 1), default=None)
+        tested = [within(rule, some) for some in (unseen, rows)] if rule else [[]]
+        if tested[0] and min(map(bad_share, tested)) >= 0.8:
+            found.append(rule)
+    if not found:
+        return []
+    rule = max(found, key=lambda rule: bad_share(within(rule, rows), 1))
+    covered = within(rule, rows)
+    limits = {(list(MEASURES)[n], above): limit for n, above, limit in rule}
+    return [limits, *plain_cover([row for row in rows if row not in covered])]
+
+
+def test_learned_rules_equal_those_of_a_plain_search_and_ties_go_to_the_first_measure():
+    draw = np.random.default_rng(0)
+    examples = draw.integers(0, 8, (300, len(MEASURES))).astype(float)
+    examples[:, 5] = examples[:, 0]
+    is_bad = (examples[:, 0] > 5) | (examples[:, 1] < 3) & (examples[:, 2] > 3)
+    is_bad ^= draw.random(300) < 0.03
+    rules = cover(examples, is_bad, 0.8).rules
+    limits = [{(measure, above): limit for measure, above, limit in rule} for rule in rules]
+    assert limits == plain_cover(list(zip(examples.tolist(), is_bad.tolist(), strict=True)))
+    used = {measure for rule in limits for measure, _ in rule}
+    assert used >= set(list(MEASURES)[:3]) and list(MEASURES)[5] not in used
