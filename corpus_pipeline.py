@@ -2,10 +2,11 @@
 
 Each stage takes a session, all documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given, so a stage can be left out or rerun.
-Nulls, empty and very long texts, repeated rows and empty tables are treated as the operators
-state; a column of any other name passes through unchanged.
+Texts of any length are read whole, a column of any other name passes through unchanged, nulls
+included, and no rows give no rows.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,24 +29,35 @@ from shelfpulse.llm.queries import (
 )
 from shelfpulse.workspace import stage
 
+log = logging.getLogger(__name__)
+
 MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which includes all texts without a word."""
+    """Drop what the quality classifier rejects, which includes null and wordless texts.
+
+    Equal texts and repeated rows get the same verdict, and a score right at the cut passes. Unless
+    there are both good and bad documents to learn from, nothing can be judged and all stay.
+    """
     examples = docs.where(f"NOT {CLASSIFIER_HELD_OUT}")
     model = fit_quality_model(examples, training_labels(spark, sf_dir))
+    if not model.can_judge:
+        log.warning("good or bad labels are lacking, so no document is dropped for its quality")
+        return docs
     scored = score_quality(_wrapped(docs), model)
     return scored.where(F.col("quality_score") >= MIN_QUALITY_SCORE).select("given.*")
 
 
 def keep_identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those for which no language outweighs all the others.
+    """Drop texts without a letter, and those for which no language has half of the weight.
 
-    If no document has a ``lang`` to learn from, nothing can be judged and all stay.
+    Null and empty texts have no letter. A tie of two languages passes, and equal texts and repeated
+    rows get the same verdict. If no document has a ``lang`` to learn from, all stay.
     """
     classifier = fit_language_classifier(docs.where(f"NOT {CLASSIFIER_HELD_OUT}"))
     if not classifier.languages:
+        log.warning("no document has a language, so none is dropped for it")
         return docs
     identified = identify_languages(_wrapped(docs), classifier)
     return identified.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE).select("given.*")
@@ -54,7 +66,8 @@ def keep_identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of repeated lines, and drop the documents that this leaves wordless.
 
-    ``n_chars`` is brought up to date where a text was cut.
+    ``n_chars`` is brought up to date where a text was cut. Null and empty texts stay as they are.
+    Of equal texts the one with the smallest id keeps its lines; repeated rows are cut alike.
     """
     rows = _wrapped(docs).withColumn("given", F.col("given").withField("text", F.lit("")))
     cut = remove_repeated_lines(rows).where(f"removed_lines = 0 OR {has_word('text')}")
@@ -65,12 +78,19 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once."""
+    """Keep the document with the smallest id of each group of near duplicates, once.
+
+    A null id counts as smallest. Null and wordless texts are like no other and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack into sequences of 1,024 tokens: one row per piece of a document, with its ids."""
+    """Pack into sequences of 1,024 tokens: one row per piece of a document, with its ids.
+
+    A null or empty text is one end token. Every row is packed, repeated or not, and of equally
+    long ones that with the smaller id first.
+    """
     return pieces_of(pack_documents(docs, load_tokenizer_json(vocabulary_path("json"))))
 
 
