@@ -65,6 +65,7 @@ def test_planted_cases_odd_rows_and_clashing_columns(spark, codec, tmp_path):
         (304, ""),
         rows[9],
         (None, prose(305)),
+        (306, prose(306, 4000)),
     ]
     data_dir = write_corpus(tmp_path, rows, labels)
     clashing = ["given", "quality_score", "lang_pred", "removed_lines", "document"]
@@ -78,5 +79,15 @@ def test_planted_cases_odd_rows_and_clashing_columns(spark, codec, tmp_path):
     assert unpacked(outputs[4], codec) == texts_of(outputs[3])
 
 
+def test_without_labels_all_odd_and_very_long_texts_reach_the_end(spark, codec, tmp_path, caplog):
+    long = prose(1, 150_000, line_words=5000)
+    texts = [None, "", " ", junk(0), long, prose(2), prose(2), long.replace("\n", " ") + " more"]
+    data_dir = write_corpus(tmp_path, list(enumerate(texts)), labels=[(3, 0)])
+    outputs = outputs_of_stages(spark, read_documents(spark, data_dir), data_dir)
+    assert [len(output) for output in outputs[:4]] == [8, 8, 7, 6]
+    assert unpacked(outputs[4], codec) == {n: text or "" for n, text in enumerate(texts[:6])}
+    assert "labels are lacking" in caplog.text and "no document has a language" in caplog.text
+
+
 def test_no_documents(spark, no_documents_dir):
     assert corpus_pipeline.run(spark, no_documents_dir).count() == 0
