@@ -174,7 +174,8 @@ def _search(
 
     spark, cell = anchors.sparkSession, ("anchor_block", "row_block")
     blocks.prepare_workers(spark)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Each block of rows returns its own best matches, so there are no more than the cores need.
+    tasks = 2 * spark.sparkContext.defaultParallelism
     row_blocks = max(index.blocks_for(index.size), -(-tasks // anchor_blocks))
     sides = (
         derive(anchors, anchor_block=one_of(anchor_blocks), row_block=each_of(row_blocks)),

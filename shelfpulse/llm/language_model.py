@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.frames import aggregate, columns_of, derive, project
+from shelfpulse.frames import aggregate, columns_of, derive, has_column, project
 from shelfpulse.functions.sql import commas, double
 from shelfpulse.llm import blocks
 from shelfpulse.llm.distributed import sum_over_tasks, with_running_total
@@ -30,7 +31,8 @@ SMOOTHING = 0.1
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
 _BLOCK_BYTES = 4 << 20
-_SPLITS_PER_LEARNER = 16
+# Tokens of one ending start with equal mass if their counts lie in the same half of a doubling.
+_COUNT_BAND = "int(2 * log2(n))"
 _UNKNOWN_ENDING = 1 << 16
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _RESULTS = ("n_tokens", "n_known", "unigram_score", "model_score")
@@ -38,10 +40,11 @@ _RESULTS = ("n_tokens", "n_known", "unigram_score", "model_score")
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent tokens with their slots, which spares them the join."""
+    """The most frequent tokens with their slots and counts, which spares them the join."""
 
     head: pa.Array
     head_slots: np.ndarray
+    head_counts: np.ndarray
     unknown_slot: int
 
 
@@ -56,7 +59,8 @@ class LanguageModel:
 
 def train_language_model(docs: DataFrame, *options, **named_options) -> LanguageModel:
     """A model of all texts, with the options of ``train_and_score``."""
-    return train_and_score(docs.select("text"), "true", *options, **named_options)[0]
+    texts = docs.select(*(name for name in ("doc_id", "text") if has_column(docs, name)))
+    return train_and_score(texts, "true", *options, **named_options)[0]
 
 
 def train_and_score(
@@ -66,28 +70,31 @@ def train_and_score(
     rate: float = 1.0,
     head_size: int = 1 << 18,
     shape: Shape = Shape(),
+    learner_tokens: int = 1 << 21,
 ) -> tuple[LanguageModel, DataFrame]:
     """A model of the rows that meet the condition ``training``, and ``score_texts`` of all rows.
 
     All tokens of those rows are counted, and the weights are learned in one pass over all of them.
-    The pass has ``exchanges`` parts. In each, tasks descend the gradient on their own texts from
-    the common weights, and their changes are averaged by tokens (iterative parameter mixing). Only
-    the weights, whose size ``shape`` fixes, the ``head_size`` most frequent short tokens and a
-    histogram of counts by ending are collected. The weights depend a little on how the table is
-    partitioned; the counts do not.
+    The pass has ``exchanges`` parts. In each, a hash of text and id deals the rows to learners of
+    about ``learner_tokens``, one a task. They descend the gradient from the common weights, and
+    their changes are combined row by row (see ``MaxEnt.updated``). So the model follows from the
+    data alone, whatever the partitions and cores. Larger learners shuffle less.
+
+    Three things of bounded size are collected: the weights, whose size ``shape`` fixes, the
+    ``head_size`` most frequent short tokens, and a row for each two-byte ending and band of counts.
     """
-    spark, texts = docs.sparkSession, docs.where(training).select("text")
-    rows = _wrapped(docs, part=f"if({training}, pmod(xxhash64(text), {max(exchanges, 1)}), NULL)")
-    # Every learner sends a whole table of changes, so it is given several splits to learn from.
-    splits = texts.rdd.getNumPartitions()
-    learners = max(spark.sparkContext.defaultParallelism, splits // _SPLITS_PER_LEARNER)
-    with _releasing_shuffles(spark):
-        model = _counted(texts, head_size, shape)
+    identity = "text, doc_id" if has_column(docs, "doc_id") else "text"
+    rows = _wrapped(docs, lot=f"if({training}, shiftrightunsigned(xxhash64({identity}), 1), NULL)")
+    with _releasing_shuffles(docs.sparkSession):
+        model = _counted(docs.where(training).select("text"), head_size, shape)
         encoded, maxent = stage(_encoded(rows, model)), model.maxent
         for exchange in range(exchanges):
-            share = encoded.where(f"part = {exchange}").select("places", "rare_slots")
-            share = blocks.on_all_cores(share).coalesce(learners)
-            maxent = _mix(share, model.lexicon, maxent, rate / math.sqrt(exchange + 1))
+            learners = max(-(-model.train_tokens // (exchanges * learner_tokens)), 1)
+            share = encoded.where(f"lot % {exchanges} = {exchange}")
+            learner = F.expr(f"int(lot div {exchanges} % {learners})")
+            dealt = share.repartitionById(learners, learner).sortWithinPartitions("lot")
+            texts = dealt.select("places", "rare_slots")
+            maxent = _mix(texts, model.lexicon, maxent, rate / math.sqrt(exchange + 1))
     model = replace(model, maxent=maxent)
     return model, _scores(docs, encoded, model)
 
@@ -136,19 +143,20 @@ def _counted(texts: DataFrame, head_size: int, shape: Shape) -> LanguageModel:
     slots, tokens, distinct = _slots_of(vocabulary)
     head = _most_frequent(vocabulary.where("octet_length(token) <= 64"), head_size)
     head_tokens = head["token"].combine_chunks().cast(pa.large_string())
-    lexicon = Lexicon(head_tokens, head["slot"].to_numpy(), distinct)
+    lexicon = Lexicon(head_tokens, head["slot"].to_numpy(), head["n"].to_numpy(), distinct)
     maxent = MaxEnt(shape, slots, np.zeros(shape.weight_count, np.float32))
     return LanguageModel(vocabulary, tokens, distinct, lexicon, maxent)
 
 
 def _scores(docs: DataFrame, encoded: DataFrame, model: LanguageModel) -> DataFrame:
     total_mass = model.train_tokens + SMOOTHING * (model.distinct_tokens + 1)
+    log_counts = "head_logs + coalesce(rare_logs, 0D)"
     return project(
         _with_sums(encoded, model),
         *(f"passed.{column}" for column in _passed(docs)),
         "sums.n_tokens",
         "sums.n_known",
-        unigram_score=f"sums.log_counts - sums.n_tokens * {double(math.log10(total_mass))}",
+        unigram_score=f"{log_counts} - sums.n_tokens * {double(math.log10(total_mass))}",
         model_score="sums.log_slots",
     )
 
@@ -178,12 +186,13 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _slots_of(vocabulary: DataFrame) -> tuple[Slots, int, int]:
     """The slots, the last for unknown tokens, and the numbers of all and of distinct tokens."""
-    runs = aggregate(vocabulary, ["ending", "n"], size="count(*)").toArrow()
-    runs = runs.sort_by([("ending", "ascending"), ("n", "ascending")])
+    banded = derive(vocabulary, band=_COUNT_BAND)
+    runs = aggregate(banded, ["ending", "band"], size="count(*)", n="sum(n)").toArrow()
+    runs = runs.sort_by([("ending", "ascending"), ("band", "ascending")])
     sizes, counts, endings = (runs[name].to_numpy() for name in ("size", "n", "ending"))
-    masses = np.append(counts, 0) + SMOOTHING
+    masses = np.append(counts / sizes, 0) + SMOOTHING
     slots = Slots(np.append(sizes, 1), masses, np.append(endings, _UNKNOWN_ENDING))
-    return slots, int(sizes @ counts), int(sizes.sum())
+    return slots, int(counts.sum()), int(sizes.sum())
 
 
 def _most_frequent(vocabulary: DataFrame, size: int) -> pa.Table:
@@ -199,20 +208,25 @@ def _most_frequent(vocabulary: DataFrame, size: int) -> pa.Table:
 
 
 def _encoded(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """Replace ``text`` by its tokens' ``places`` in the head from 1, and ``rare_slots`` for 0."""
-    shared = rows.sparkSession.sparkContext.broadcast(model.lexicon.head)
+    """Replace ``text`` by its tokens' ``places`` in the head from 1, and ``rare_slots`` for 0.
+
+    ``head_logs`` and ``rare_logs`` sum the logarithms of the smoothed counts of either kind.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(model.lexicon)
 
     def looked_up(block: pa.Array) -> dict:
         codes, distinct, offsets = _tokens(block)
-        places = pc.fill_null(pc.index_in(distinct, shared.value), -1).to_numpy()[codes]
+        places = pc.fill_null(pc.index_in(distinct, shared.value.head), -1).to_numpy()[codes]
         rare_offsets = blocks.offsets_of(places < 0)[offsets]
         rare = distinct.take(codes[places < 0]).cast(pa.string())
+        logs = np.append(np.log10(shared.value.head_counts + SMOOTHING), 0)
         return {
+            "head_logs": np.add.reduceat(logs[places], offsets[:-1]),
             "places": _packed(places + 1, offsets).cast(pa.binary()),
             "rare": pa.ListArray.from_arrays(rare_offsets.astype(np.int32), rare),
         }
 
-    fields = {"places": "binary", "rare": "array<string>"}
+    fields = {"head_logs": "double", "places": "binary", "rare": "array<string>"}
     by_head = blocks.with_computed(rows, looked_up, fields, block_bytes=_BLOCK_BYTES).drop("text")
     by_head = stage(derive(by_head, row="monotonically_increasing_id()"))
     rare = by_head.selectExpr("row", "posexplode(rare) AS (pos, token)")
@@ -221,6 +235,7 @@ def _encoded(rows: DataFrame, model: LanguageModel) -> DataFrame:
         rare.join(model.vocabulary, "token", "left").repartition("row"),
         ["row"],
         rare_slots=f"sort_array(collect_list({entry})).slot",
+        rare_logs=f"sum(log10(coalesce(n, 0) + {double(SMOOTHING)}))",
     )
     return by_head.drop("rare").join(found, "row", "left").drop("row")
 
@@ -264,18 +279,14 @@ def _slot_blocks(
 def _mix(texts: DataFrame, lexicon: Lexicon, maxent: MaxEnt, rate: float) -> MaxEnt:
     shared = texts.sparkSession.sparkContext.broadcast((lexicon.head_slots, maxent))
 
-    def weighted_change(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    def update(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         head_slots, common = shared.value
-        own, seen = replace(common, weights=common.weights.copy()), 0
-        for batch in batches:
-            for slots, offsets in _slot_blocks(batch["places"], batch["rare_slots"], head_slots):
-                own.learn(slots, offsets, rate)
-                seen += len(slots)
-        return np.append(own.weights - common.weights, np.float32(1)) * np.float32(seen)
-
-    totals = sum_over_tasks(texts, weighted_change, len(maxent.weights) + 1, np.float32)
+        some = (_slot_blocks(batch["places"], batch["rare_slots"], head_slots) for batch in batches)
+        return common.update_from(chain.from_iterable(some), rate)
+
+    summed = sum_over_tasks(texts, update, maxent.shape.update_size, np.float32)
     shared.destroy()
-    return replace(maxent, weights=maxent.weights + totals[:-1] / max(totals[-1], 1))
+    return maxent.updated(summed)
 
 
 def _with_sums(encoded: DataFrame, model: LanguageModel) -> DataFrame:
@@ -283,7 +294,7 @@ def _with_sums(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast((model.lexicon.head_slots, model.maxent))
     unknown_slot = model.lexicon.unknown_slot
 
-    @F.arrow_udf("n_tokens bigint, n_known bigint, log_counts double, log_slots double")
+    @F.arrow_udf("n_tokens bigint, n_known bigint, log_slots double")
     def sums(places: pa.Array, rare_slots: pa.Array) -> pa.Array:
         head_slots, maxent = shared.value
         results = []
@@ -291,7 +302,6 @@ def _with_sums(encoded: DataFrame, model: LanguageModel) -> DataFrame:
             terms = {
                 "n_tokens": np.ones_like(slots),
                 "n_known": np.int64(slots != unknown_slot),
-                "log_counts": np.log10(maxent.slots.masses)[maxent.slots.runs_of(slots)],
                 "log_slots": maxent.log10_probabilities(slots, offsets),
             }
             totals = [np.add.reduceat(values, offsets[:-1]) for values in terms.values()]

@@ -6,8 +6,8 @@ about equal mass, so frequent tokens take few steps, and a larger vocabulary get
 feature is hashed to one short row of weights for each step.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import numpy as np
@@ -19,6 +19,8 @@ _TOKENS_PER_STEP = 2048
 # A row met n times in a step moves by its summed gradient over n plus this, which keeps frequent
 # rows from overshooting and rare rows from trusting a single example.
 _DAMPING = 16
+# After so many visits a row has gone about half the way to its best weights.
+_HALFWAY_VISITS = 96
 
 
 @dataclass(frozen=True)
@@ -42,14 +44,22 @@ class Shape:
         if min(distances, default=0) < 1 or not 1 <= self.bits <= 24:
             raise ValueError("features must look back, and bits lie between 1 and 24")
 
+    @property
+    def row_count(self) -> int:
+        return len(self.features) + len(self.group_features) << self.bits
+
     @property
     def weight_count(self) -> int:
-        return (len(self.features) + len(self.group_features) << self.bits) * self.classes
+        return self.row_count * self.classes
+
+    @property
+    def update_size(self) -> int:
+        return self.weight_count + 2 * self.row_count
 
 
 @dataclass(frozen=True)
 class Slots:
-    """All slots in order, as runs of ``sizes`` slots with the same smoothed count and group."""
+    """All slots in order, as runs of ``sizes`` slots with the same mass and group."""
 
     sizes: np.ndarray
     masses: np.ndarray
@@ -88,7 +98,7 @@ class Slots:
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """Zero weights amount to the smoothed counts of the ``slots``."""
+    """Zero weights amount to the masses of the ``slots``."""
 
     shape: Shape
     slots: Slots
@@ -101,17 +111,49 @@ class MaxEnt:
             np.add.at(logs, tokens, np.log10(probabilities.take(outcomes), dtype=float))
         return logs
 
-    def learn(self, slots: np.ndarray, offsets: np.ndarray, rate: float) -> None:
-        """One pass of minibatch gradient descent on the log loss, changing ``weights`` in place."""
+    def learn(self, slots: np.ndarray, offsets: np.ndarray, rate: float) -> np.ndarray:
+        """One pass of minibatch gradient descent on the log loss, changing ``weights`` in place.
+
+        Returns how often each row was visited.
+        """
         # Adding pairs of weights as complex numbers halves the scattered additions.
         tables = self._tables().view(np.complex64)
+        visits = np.zeros(tables.shape[:2], np.int32)
         for _, rows, outcomes, gradients in self._predictions(slots, offsets):
             gradients.ravel()[outcomes] -= 1
             pairs = gradients.view(np.complex64).T.copy()
-            for table, own in zip(tables, rows, strict=True):
-                sizes = (-rate / (np.bincount(own)[own] + _DAMPING)).astype(np.complex64)
+            for table, visited, own in zip(tables, visits, rows, strict=True):
+                before = visited.take(own) - _DAMPING
+                np.add.at(visited, own, np.int32(1))
+                sizes = (-rate / (visited.take(own) - before)).astype(np.complex64)
                 for column, changes in zip(table.T, pairs * sizes, strict=True):
                     np.add.at(column, own, changes)
+        return visits.ravel()
+
+    def update_from(self, texts: Iterable[tuple[np.ndarray, ...]], rate: float) -> np.ndarray:
+        """What a copy learns from blocks of slots and offsets: its changes, visits and progress."""
+        update = np.zeros(self.shape.update_size, np.float32)
+        changes, visits, progress = self._parts_of(update)
+        own = replace(self, weights=np.add(changes, self.weights, out=changes))
+        for slots, offsets in texts:
+            visits += own.learn(slots, offsets, rate)
+        changes -= self.weights
+        progress += _progress(visits)
+        return update
+
+    def updated(self, summed: np.ndarray) -> "MaxEnt":
+        """The model after the sum of the updates of any number of learners.
+
+        Each row moves as far as all its visits would have taken one learner. The changes of a rare
+        row thus add up, those of a frequent one are averaged, and a learner that never met a row
+        has no say in it.
+        """
+        changes, visits, progress = self._parts_of(summed)
+        shares = _progress(visits) / np.where(progress > 0, progress, 1)
+        return replace(self, weights=self.weights + changes * shares.repeat(self.shape.classes))
+
+    def _parts_of(self, update: np.ndarray) -> list[np.ndarray]:
+        return np.split(update, [self.shape.weight_count, -self.shape.row_count])
 
     def _tables(self) -> np.ndarray:
         return self.weights.reshape(-1, 1 << self.shape.bits, self.shape.classes)
@@ -143,6 +185,10 @@ class MaxEnt:
             yield tokens, rows, np.arange(len(places)) * shape.classes + taken, odds
 
 
+def _progress(visits: np.ndarray) -> np.ndarray:
+    return visits / (visits + _HALFWAY_VISITS)
+
+
 def _contexts(symbols: np.ndarray, offsets: np.ndarray, features: tuple) -> Iterator[np.ndarray]:
     """For each feature, a hash of the symbols that it looks at before each token."""
     places = np.arange(len(symbols)) - np.repeat(offsets[:-1], np.diff(offsets))
