@@ -8,15 +8,16 @@ of one key stays the same as the table grows, and growth never rewrites an untou
 
 import math
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.frames import aggregate, derive
+from shelfpulse.frames import aggregate, derive, union_sources
 from shelfpulse.functions.sql import case, text, texts
 from shelfpulse.sinks.editions import PERIOD, Editions, periods_of
 from shelfpulse.sizing import MAX_BUCKET_ROWS
+from shelfpulse.workspace import stage
 
 _HASH_BITS = 64
 # A bucket is published as the period <segment>-h<bits>.
@@ -48,8 +49,24 @@ class KeyedTable:
     def read(self, buckets: Collection[str] | None = None) -> DataFrame:
         return self.store.read(self.name, buckets).drop(PERIOD)
 
+    def around(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
+        """All that is stored in the buckets of ``rows``, and those buckets."""
+        buckets = self.buckets_of(rows)
+        return self.read(buckets) if self.exists else rows.limit(0), buckets
+
+    def upsert(
+        self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], batch: int | None = None
+    ) -> None:
+        """Replace the buckets of ``rows`` by what ``merge`` makes of these and the stored ones."""
+        stored, buckets = self.around(rows)
+        merged = stage(merge(union_sources(rows, stored)))
+        self.store.publish({self.name: self.dealt(merged)}, buckets, batch)
+
     def dealt(self, rows: DataFrame) -> DataFrame:
-        """The whole new content of some buckets, ready to be published in their place."""
+        """The whole new content of some buckets, ready to be published in their place.
+
+        ``rows`` is read twice.
+        """
         located, limit = self._located(rows), MAX_BUCKET_ROWS.of(rows)
         sizes = aggregate(
             located, [PERIOD], rows="count(*)", keys=f"approx_count_distinct({self.key})"

@@ -36,10 +36,10 @@ def list_folder(spark: SparkSession, root: str) -> DataFrame:
 def read_folder(spark: SparkSession, root: str, part_bytes: int | None = None) -> DataFrame:
     """``file_path, modified_at, file_bytes`` of all files below ``root``, or of one file.
 
-    A file is fetched only if its bytes are used; they are null if it cannot be read. A CSV file of
-    more than ``part_bytes``, by default ``MAX_PART_BYTES``, also has its place in ``large_file``,
-    from where ``read_sheets`` takes it in parts of that size instead. Daily reports, which do not
-    grow with the products, stay whole.
+    A file is fetched only if its bytes are used; they are null if it cannot be read. A CSV or JSON
+    file of more than ``part_bytes``, by default ``MAX_PART_BYTES``, also has its place in
+    ``large_file``, from where ``read_sheets`` takes it in parts of that size instead. Daily
+    reports, which do not grow with the products, stay whole.
     """
     uri, listing = _listing(spark, root)
     return _fetched(listing, uri, "true", part_bytes).select(*SCHEMAS["drop_files"], LARGE_FILE)
@@ -91,7 +91,7 @@ def _fetched(listing: DataFrame, uri: str, wanted: str, part_bytes: int | None =
         return pa.array((path and read(path) for path in paths.to_pylist()), pa.binary())
 
     limit = f"{part_bytes or MAX_PART_BYTES.of(listing):d}L"
-    is_large = f"format = 'csv' AND NOT {NAMED_DAILY} AND size > {limit}"
+    is_large = f"format IN ('csv', 'json') AND NOT {NAMED_DAILY} AND size > {limit}"
     place = record(root=text(uri), path="path", size="size", micros="micros", part_bytes=limit)
     located = project(
         describe_files(listing),

@@ -74,7 +74,7 @@ def scan_range(stream: BinaryIO, head: Mapping[str, Any], start: int, stop: int)
     delimiter = head["delimiter"]
     resumed = _record_end(lines, delimiter)
     return {
-        "is_utf8": _is_utf8(lines),
+        "is_utf8": is_utf8(lines),
         "plain_start": first if lines else None,
         "quoted_start": None if resumed is None else first + resumed,
         "opens": _ends_quoted(lines, 0, delimiter),
@@ -89,6 +89,14 @@ def read_part(stream: BinaryIO, header_end: int, start: int, stop: int) -> bytes
     return headers + stream.read(max(stop - start, 0))
 
 
+def is_utf8(content: bytes) -> bool:
+    try:
+        content.decode()
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
 def _match_end(pattern: str, lines: bytes, start: int, delimiter: str) -> int | None:
     found = re.compile(pattern.replace("§", delimiter).encode()).match(lines, start)
     return found and found.end()
@@ -100,11 +108,3 @@ def _record_end(lines: bytes, delimiter: str) -> int | None:
 
 def _ends_quoted(lines: bytes, start: int, delimiter: str) -> bool:
     return _match_end(_UP_TO_OPEN_QUOTE, lines, start, delimiter) < len(lines)
-
-
-def _is_utf8(lines: bytes) -> bool:
-    try:
-        lines.decode()
-    except UnicodeDecodeError:
-        return False
-    return True

@@ -1,9 +1,10 @@
-"""Cut large CSV files into parts of whole records, reading their byte ranges in parallel.
+"""Cut large CSV and JSON files into parts of whole records, reading their byte ranges in parallel.
 
-A line break may lie within a quoted cell, so where a record starts depends on all that precedes
-it. Tasks first scan their ranges for both possibilities (see ``line_scan``). A prefix scan over
-these few figures then gives the true state at each range, and with it the record starts. Tasks
-finally fetch the bytes between two starts. Files are read twice, and their bytes never shuffled.
+A line break or a brace may lie within quotes, so where a record starts depends on all that precedes
+it. Tasks first scan their ranges for both possibilities (see ``line_scan`` and ``object_scan``). A
+prefix scan over these few figures then gives the true state at each range, and with it the record
+starts. Tasks finally fetch the bytes between two starts. Files are read twice, and their bytes
+never shuffled.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -16,9 +17,10 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from shelfpulse.frames import derive, project
 from shelfpulse.functions.records import DELIMITERS
-from shelfpulse.functions.sql import commas, text
+from shelfpulse.functions.sql import commas, record, text
 from shelfpulse.sizing import spread_by_bytes
-from shelfpulse.sources.line_scan import MAX_RECORD_BYTES, opened, read_head, read_part, scan_range
+from shelfpulse.sources import line_scan, object_scan
+from shelfpulse.sources.line_scan import MAX_RECORD_BYTES, opened
 from shelfpulse.workspace import stage
 
 # The column of a file table that says where a large file lies, in which version, and how to cut it.
@@ -26,45 +28,50 @@ LARGE_FILE = "large_file"
 LARGE_FILE_TYPE = "struct<root string, path string, size bigint, micros bigint, part_bytes bigint>"
 
 
-def cut_into_parts(
+def cut_csv(
     files: DataFrame, keys: Sequence[str], delimiter: str | None, encoding: str | None
 ) -> DataFrame:
     """For each ``large_file``, known by ``keys``, small files that hold its rows between them.
 
-    Each has a ``part_no`` from 0, ``file_bytes`` that start with the headers, and the
+    Each has a ``part_no`` from 0, ``is_last``, ``file_bytes`` that start with the headers, and the
     ``size_bytes`` and ``is_utf8`` of the whole file. A file in which a quote stays open has one
     part without bytes. So has one that cannot be read as it was listed, and it has no size either.
     """
     delimiters = DELIMITERS[delimiter] if delimiter else "".join(DELIMITERS.values())
     files = files.select(*keys, LARGE_FILE)
-    ranges = _scanned(files, delimiters, skips_mark=encoding != "latin-1")
+
+    def scanned(some: DataFrame, skips_mark: bool) -> DataFrame:
+        headed = _with_reading(
+            derive(some, delimiters=text(delimiters), skips_mark=str(skips_mark)),
+            "head struct<text_start: bigint, delimiter: string, header_end: bigint>",
+            line_scan.read_head,
+            ("delimiters", "skips_mark"),
+        )
+        return _scanned(some, headed, line_scan.scan_range, ("head", "start", "stop"))
+
+    ranges = scanned(files, skips_mark=encoding != "latin-1")
     if encoding is None:
         # In a file that turns out to be Latin-1, what looked like a byte order mark is text.
         misread = ranges.where("head.text_start > 0 AND NOT scan.is_utf8")
         if not misread.isEmpty():
-            again = _scanned(misread.select(*files.columns).distinct(), delimiters, False)
+            again = scanned(misread.select(*files.columns).distinct(), skips_mark=False)
             ranges = ranges.join(again, list(keys), "left_anti").unionByName(again)
-    parts = stage(_bounds(ranges, keys))
-    count, total = parts.selectExpr("count(*)", "sum(if(is_whole, stop - start, 0))").first()
-    wanted = derive(parts, **{LARGE_FILE: f"if(is_whole, {LARGE_FILE}, NULL)"})
-    fetched = _with_reading(
-        spread_by_bytes(wanted, count, total),
-        "file_bytes binary",
-        read_part,
-        ("header_end", "start", "stop"),
-    )
-    return fetched.select(*keys, "part_no", "size_bytes", "is_utf8", "file_bytes")
+    return _fetched(ranges, keys, line_scan.read_part, ("header_end", "start", "stop"))
+
+
+def cut_json(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same for JSON files. Every part but the last ends in an empty object that is no row."""
+    files = files.select(*keys, LARGE_FILE)
+    headless = derive(files, head=record(text_start="0L", header_end="0L"))
+    ranges = _scanned(files, headless, object_scan.scan_range, ("start", "stop"))
+    return _fetched(ranges, keys, object_scan.read_part, ("start", "stop"))
 
 
-def _scanned(files: DataFrame, delimiters: str, skips_mark: bool) -> DataFrame:
+def _scanned(
+    files: DataFrame, headed: DataFrame, scan: Callable[..., Any], arguments: Sequence[str]
+) -> DataFrame:
     """One stored row for each range of each file, with the file's ``head`` and its own ``scan``."""
     step, size = f"{LARGE_FILE}.part_bytes", f"{LARGE_FILE}.size"
-    headed = _with_reading(
-        derive(files, delimiters=text(delimiters), skips_mark=str(skips_mark)),
-        "head struct<text_start: bigint, delimiter: string, header_end: bigint>",
-        read_head,
-        ("delimiters", "skips_mark"),
-    )
     starts = f"sequence(head.text_start, greatest({size} - 1, head.text_start), {step})"
     ranges = project(headed, *files.columns, "head", start=f"explode_outer({starts})")
     ranges = derive(
@@ -74,13 +81,25 @@ def _scanned(files: DataFrame, delimiters: str, skips_mark: bool) -> DataFrame:
     )
     count, total = files.selectExpr(f"sum({size} div {step} + 1)", f"sum({size})").first()
     fields = "plain_start: bigint, quoted_start: bigint, opens: boolean, stays_open: boolean"
-    return stage(
-        _with_reading(
-            spread_by_bytes(ranges, count, total),
-            f"scan struct<is_utf8: boolean, {fields}>",
-            scan_range,
-            ("head", "start", "stop"),
-        )
+    column = f"scan struct<is_utf8: boolean, {fields}>"
+    return stage(_with_reading(spread_by_bytes(ranges, count, total), column, scan, arguments))
+
+
+def _fetched(
+    ranges: DataFrame, keys: Sequence[str], read: Callable[..., bytes], arguments: Sequence[str]
+) -> DataFrame:
+    """The parts that follow from scanned ranges, with the ``file_bytes`` that ``read`` gives."""
+    parts = stage(_bounds(ranges, keys))
+    count, total = parts.selectExpr("count(*)", "sum(if(is_whole, stop - start, 0))").first()
+    wanted = derive(parts, **{LARGE_FILE: f"if(is_whole, {LARGE_FILE}, NULL)"})
+    return project(
+        _with_reading(spread_by_bytes(wanted, count, total), "file_bytes binary", read, arguments),
+        *keys,
+        "part_no",
+        "size_bytes",
+        "is_utf8",
+        "file_bytes",
+        is_last="stop <=> size_bytes",
     )
 
 

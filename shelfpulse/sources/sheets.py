@@ -4,21 +4,23 @@ A *sheet* is a file with its ``headers`` and its ``rows`` of text cells. A deliv
 single value of the file table and at most some megabytes long, so whatever concerns one file alone
 is worked out on its row, and cells are never shuffled to meet their headers.
 
-A large CSV file of a real folder comes as several sheets, its *parts*, which all have its headers.
+A large file of a real folder comes as several sheets, its *parts*, which all have its headers.
 They have a ``part_no`` from 0, the number of ``rows_before`` them and that of all ``file_rows``.
 These columns are null for whole files, and absent if there are only such.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from shelfpulse.frames import aggregate, derive, derive_once, has_column, project, union_sources
 from shelfpulse.functions import records
 from shelfpulse.functions.headers import ID_HEADER
 from shelfpulse.functions.numbers import finite
-from shelfpulse.functions.sql import case, cell_at, commas, matches, text
+from shelfpulse.functions.sql import case, cell_at, commas, let, matches, text
 from shelfpulse.sizing import attach
 from shelfpulse.sources.dropzone import EXPORT_FOLDER, describe_files
-from shelfpulse.sources.parts import LARGE_FILE, cut_into_parts
+from shelfpulse.sources.parts import LARGE_FILE, cut_csv, cut_json
 from shelfpulse.workspace import stage
 
 FILE_COLUMNS = ("file_path", "modified_at", "file_name", "folder", "format", "size_bytes")
@@ -49,22 +51,60 @@ def read_sheets(
         ("format = 'csv'", records.csv_records(body, delimiter)),
         ("format = 'json'", records.json_records(records.decoded_text("file_bytes"))),
     )
-    in_parts = []
-    if has_column(files, LARGE_FILE):
-        if not (large := files.where(f"{LARGE_FILE} IS NOT NULL")).isEmpty():
-            in_parts.append(_read_in_parts(large, delimiter, encoding))
-        files = files.where(f"{LARGE_FILE} IS NULL")
-    whole = sheets_from_records(derive_once(spread_files(files), records=parsed))
-    return union_sources(whole, *in_parts)
+    small, large = _by_size(files)
+    sheets = [sheets_from_records(derive_once(spread_files(small), records=parsed))]
+    if "csv" in large:
+        sheets.append(_csv_in_parts(large["csv"], delimiter, encoding))
+    if "json" in large:
+        sheets.append(_json_in_parts(large["json"], records.json_text))
+    return union_sources(*sheets)
+
+
+def _by_size(files: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The files that are read whole, and the large ones of each format that has any."""
+    if not has_column(files, LARGE_FILE):
+        return files, {}
+    large = describe_files(files.where(f"{LARGE_FILE} IS NOT NULL"))
+    formats = (row.format for row in large.select("format").distinct().collect())
+    by_format = {name: large.where(f"format = {text(name)}") for name in formats}
+    return files.where(f"{LARGE_FILE} IS NULL"), by_format
+
+
+def _csv_in_parts(files: DataFrame, delimiter: str | None, encoding: str | None) -> DataFrame:
+    parts = describe_files(cut_csv(files, _delivery_keys(files), delimiter, encoding))
+    bodies = (records.decoded_text("file_bytes", encoding or own) for own in records.ENCODINGS)
+    parsed = records.csv_records(f"if(is_utf8, {commas(bodies)})", delimiter)
+    return _stored_parts(sheets_from_records(derive_once(parts, records=parsed), "part_no"))
 
 
-def _read_in_parts(files: DataFrame, delimiter: str | None, encoding: str | None) -> DataFrame:
-    """The parts of large files as stored sheets. One part that is not sound spoils them all."""
+def _json_in_parts(files: DataFrame, render: Callable[[str], str]) -> DataFrame:
+    """A part knows only its own keys, so its rows are laid out again under those of the file."""
     keys = _delivery_keys(files)
-    parts = describe_files(cut_into_parts(files, keys, delimiter, encoding))
-    bodies = (records.decoded_text("file_bytes", encoding or own) for own in records.ENCODINGS)
-    parsed = records.csv_records(f"if(is_utf8, {commas(bodies)})", delimiter)
-    sheets = sheets_from_records(derive_once(parts, records=parsed), "part_no")
+    bodies = (records.decoded_text("file_bytes", own) for own in records.ENCODINGS)
+    parsed = records.json_records(f"if(is_utf8, {commas(bodies)})", render)
+    parts = derive_once(describe_files(cut_json(files, keys)), records=parsed)
+    parts = derive(parts, records="slice(records, 1, size(records) - int(NOT is_last))")
+    sheets = _stored_parts(sheets_from_records(parts, "part_no"))
+
+    seen = project(sheets, *keys, "part_no", "posexplode(headers) AS (place, header)")
+    firsts = aggregate(seen, (*keys, "header"), first="min(struct(part_no, place))")
+    in_order = "sort_array(collect_list(struct(first, header))).header"
+    headed = attach(sheets, stage(aggregate(firsts, keys, _headers=in_order)), keys)
+    cell = f"coalesce(get(_row, _place - 1), {render(text('null'))})"
+    laid_out = let(
+        f"transform(rows, _row -> transform(_places, _place -> {cell}))",
+        _places="transform(_headers, _header -> int(array_position(headers, _header)))",
+    )
+    return derive(
+        headed,
+        rows=f"if(headers != _headers, {laid_out}, rows)",
+        headers="coalesce(_headers, headers)",
+    ).drop("_headers")
+
+
+def _stored_parts(sheets: DataFrame) -> DataFrame:
+    """Parts with their place among the file's rows. One that is not sound spoils them all."""
+    keys = _delivery_keys(sheets)
     sheets = stage(derive(sheets, _rows="bigint(size(rows))"))
     file = f"PARTITION BY {commas(keys)}"
     figures = project(
@@ -227,9 +267,17 @@ def sheet_cells(sheets: DataFrame) -> DataFrame:
 
 def read_json_scalars(files: DataFrame) -> DataFrame:
     """The JSON files as sheets whose cells are still written as in the file, quotes and all."""
-    parsed = records.json_records(records.decoded_text("file_bytes"), render=lambda token: token)
-    json_files = spread_files(files).where("format = 'json'")
-    return sheets_from_records(derive_once(json_files, records=parsed))
+
+    def as_written(token: str) -> str:
+        return token
+
+    parsed = records.json_records(records.decoded_text("file_bytes"), as_written)
+    small, large = _by_size(files)
+    json_files = spread_files(small).where("format = 'json'")
+    sheets = sheets_from_records(derive_once(json_files, records=parsed))
+    if "json" in large:
+        sheets = union_sources(sheets, _json_in_parts(large["json"], as_written))
+    return sheets
 
 
 def json_values(scalars: DataFrame) -> DataFrame:

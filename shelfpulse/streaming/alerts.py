@@ -1,52 +1,56 @@
 """Keep revenue-drop alerts current as weeks arrive late or are restated."""
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from shelfpulse.frames import aggregate, derive, project, union_sources
 from shelfpulse.functions.arithmetic import relative_change
-from shelfpulse.functions.sql import texts
+from shelfpulse.functions.sql import commas
 from shelfpulse.operators.calendars import add_week_start
 from shelfpulse.operators.series import window
 from shelfpulse.operators.status import column_status
 from shelfpulse.rules import DEFAULT_RULES, Rules
-from shelfpulse.sinks.editions import PERIOD, Editions, periods_of
+from shelfpulse.sinks.editions import Editions
+from shelfpulse.sinks.keyed import KeyedTable
 from shelfpulse.sources.tables import empty_table
 from shelfpulse.streaming.batches import process_available
+from shelfpulse.workspace import stage
 
 REVENUE, ALERTS = "standing_revenue", "alerts"
+_PRODUCT_WEEK = ["asin", "week_start"]
 
 
 def maintain_alerts(weekly: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Fold a stream of weekly rows into the alerts at ``folder``, and return them.
 
-    A week's revenue bears on its own alert and on that of the week after, so a batch has both
-    judged anew; an alert that no longer holds is withdrawn.
+    A product's revenue in a week bears on its alert there and on that of the week after, so a batch
+    has both judged anew; an alert that no longer holds is withdrawn. Each week lies in buckets of
+    products, and only those of the batch's products are read.
     """
     store = Editions(weekly.sparkSession, folder)
+    revenue, alerts = (
+        KeyedTable(store, name, "asin", segment="string(week_start)") for name in (REVENUE, ALERTS)
+    )
 
     def update(batch: DataFrame, number: int | None) -> None:
-        arrived = _dated_revenue(batch)
-        touched = periods_of(arrived)
-        judged = _shifted(touched, 0, 1)
-        if store.has(REVENUE):
-            arrived = union_sources(arrived, store.read(REVENUE, _shifted(touched, -1, 0, 1)))
-        standing = aggregate(
-            arrived,
-            ("asin", "week_start", PERIOD),
-            row_id="max(row_id)",
-            ordered_revenue="max_by(ordered_revenue, row_id)",
-        )
-        in_scope = f"{PERIOD} IN ({texts(sorted(judged)) or 'NULL'})"
-        tables = {REVENUE: standing, ALERTS: revenue_alerts(standing, rules)}
-        store.publish({name: t.where(in_scope) for name, t in tables.items()}, judged, number)
+        dated = add_week_start(batch).where("asin IS NOT NULL AND week_start IS NOT NULL")
+        arrived = stage(_newest(dated))
+        judged = _shifted(arrived, 0, 1)
+        neighbours, _ = revenue.around(_shifted(arrived, -1, 0, 1))
+        raised = revenue_alerts(_newest(union_sources(arrived, neighbours)), rules)
+        raised = raised.join(judged, _PRODUCT_WEEK, "left_semi")
+        old_alerts, alert_buckets = alerts.around(judged)
+        untouched = old_alerts.join(judged, _PRODUCT_WEEK, "left_anti")
+        old_revenue, revenue_buckets = revenue.around(arrived)
+        tables = {
+            REVENUE: revenue.dealt(stage(_newest(union_sources(arrived, old_revenue)))),
+            ALERTS: alerts.dealt(stage(union_sources(raised, untouched))),
+        }
+        store.publish(tables, {REVENUE: revenue_buckets, ALERTS: alert_buckets}, number)
 
     process_available(weekly, store, update)
-    if not store.has(ALERTS):
+    if not alerts.exists:
         update(empty_table(weekly.sparkSession, "weekly_metrics"), None)
-    return store.read(ALERTS).drop(PERIOD)
+    return alerts.read()
 
 
 def revenue_alerts(standing: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -62,12 +66,13 @@ def revenue_alerts(standing: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return rated.where("status IN ('RED', 'AMBER')")
 
 
-def _dated_revenue(weekly: DataFrame) -> DataFrame:
-    dated = add_week_start(weekly).where("asin IS NOT NULL AND week_start IS NOT NULL")
-    kept = ("asin", "week_start", "row_id", "ordered_revenue")
-    return project(dated, *kept, **{PERIOD: "string(week_start)"})
+def _newest(rows: DataFrame) -> DataFrame:
+    return aggregate(
+        rows, _PRODUCT_WEEK, row_id="max(row_id)", ordered_revenue="max_by(ordered_revenue, row_id)"
+    )
 
 
-def _shifted(mondays: Collection[str], *weeks: int) -> set[str]:
-    days = (date.fromisoformat(monday).toordinal() + 7 * n for monday in mondays for n in weeks)
-    return {str(date.fromordinal(day)) for day in days if 1 <= day <= date.max.toordinal()}
+def _shifted(rows: DataFrame, *weeks: int) -> DataFrame:
+    """Each row's product with the weeks that lie so many after its own."""
+    mondays = commas(f"date_add(week_start, {7 * later})" for later in weeks)
+    return project(rows, "asin", week_start=f"explode(array({mondays}))")

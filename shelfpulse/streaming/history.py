@@ -1,7 +1,8 @@
 """Keep a table of standing weekly values current.
 
 The table is stored wide, with one row per product and week and the newest write of each metric
-side by side. A merge then moves a ninth of the rows that the long form has.
+side by side. A merge then moves a ninth of the rows that the long form has. Each week lies in
+buckets of products, so a late row rewrites its bucket and not its week.
 """
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,11 @@ from shelfpulse.frames import aggregate, project, stack, union_sources
 from shelfpulse.functions.sql import record, text, texts
 from shelfpulse.metrics import ARCHIVED, WEEK
 from shelfpulse.operators.history import KEY, RECENCY, standing_values
-from shelfpulse.sinks.editions import PERIOD, Editions, periods_of
-from shelfpulse.sinks.reports import label_weeks
+from shelfpulse.sinks.editions import PERIOD, Editions
+from shelfpulse.sinks.keyed import KeyedTable
+from shelfpulse.sinks.reports import WEEK_LABEL, label_weeks
 from shelfpulse.streaming.batches import process_available
+from shelfpulse.workspace import stage
 
 # The metrics that weekly rows write, and any others that the opening history holds.
 STANDING, OTHERS = "standing_values", "other_values"
@@ -26,15 +29,14 @@ def upsert_history(weekly: DataFrame, opening_history: DataFrame, folder: str) -
     written, so neither the order of rows nor replays change the outcome.
     """
     store = Editions(weekly.sparkSession, folder)
-    if not store.has(STANDING):
+    standing = KeyedTable(store, STANDING, "asin", segment=WEEK_LABEL)
+    if not standing.exists:
         others = opening_history.where(f"metric_name NOT IN ({texts(m.name for m in ARCHIVED)})")
-        archived = _newest_writes(_archived_writes(opening_history))
+        archived = standing.dealt(stage(_newest_writes(_archived_writes(opening_history))))
         store.publish({STANDING: archived, OTHERS: label_weeks(standing_values(others))})
 
     def upsert(batch: DataFrame, number: int) -> None:
-        stored = store.read(STANDING, periods_of(label_weeks(batch)))
-        merged = _newest_writes(union_sources(_weekly_writes(batch), stored))
-        store.publish({STANDING: merged}, batch=number)
+        standing.upsert(_weekly_writes(batch), _newest_writes, number)
 
     process_available(weekly, store, upsert)
     return read_standing_values(store)
@@ -66,4 +68,4 @@ def _weekly_writes(weekly: DataFrame) -> DataFrame:
 
 def _newest_writes(writes: DataFrame) -> DataFrame:
     newest = {metric.column: f"max({metric.column})" for metric in ARCHIVED}
-    return label_weeks(aggregate(writes, _PRODUCT_WEEK, **newest))
+    return aggregate(writes, _PRODUCT_WEEK, **newest)

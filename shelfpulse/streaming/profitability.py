@@ -1,37 +1,34 @@
 """Keep profit per product and fiscal month current as sales lines arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from shelfpulse.frames import derive, union_sources
 from shelfpulse.operators import profitability
-from shelfpulse.sinks.editions import PERIOD, Editions, periods_of
+from shelfpulse.sinks.editions import Editions
+from shelfpulse.sinks.keyed import KeyedTable
 from shelfpulse.sources.tables import empty_table
 from shelfpulse.streaming.batches import process_available
+from shelfpulse.workspace import stage
 
 TOTALS = "monthly_totals"
+_MONTH_LABEL = "concat(string(fiscal_year), '-M', string(fiscal_month))"
 
 
 def maintain_monthly_profit(sales: DataFrame, calendar: DataFrame | None, folder: str) -> DataFrame:
     """Add a stream of sales lines to the totals at ``folder``, and return them with margins.
 
-    A late line simply rewrites its own month. Totals are stored unrounded, so the way that lines
-    were batched leaves no trace.
+    A late line rewrites only the bucket of its product in its own month. Totals are stored
+    unrounded, so the way that lines were batched leaves no trace.
     """
     store = Editions(sales.sparkSession, folder)
-    key = ("asin", *profitability.FISCAL_MONTH, PERIOD)
+    totals = KeyedTable(store, TOTALS, "asin", segment=_MONTH_LABEL)
+    add_up = partial(profitability.add_up, keys=("asin", *profitability.FISCAL_MONTH))
 
     def add(batch: DataFrame, number: int | None) -> None:
-        totals = _label_months(profitability.monthly_totals(batch, calendar))
-        if store.has(TOTALS):
-            touched = periods_of(_label_months(profitability.lines_on_calendar(batch, calendar)))
-            totals = profitability.add_up(union_sources(totals, store.read(TOTALS, touched)), key)
-        store.publish({TOTALS: totals}, batch=number)
+        totals.upsert(stage(profitability.monthly_totals(batch, calendar)), add_up, number)
 
     process_available(sales, store, add)
-    if not store.has(TOTALS):
+    if not totals.exists:
         add(empty_table(sales.sparkSession, "raw_sales"), None)
-    return profitability.add_net_margin(store.read(TOTALS).drop(PERIOD))
-
-
-def _label_months(frame: DataFrame) -> DataFrame:
-    return derive(frame, **{PERIOD: "concat(string(fiscal_year), '-M', string(fiscal_month))"})
+    return profitability.add_net_margin(totals.read())

@@ -1,8 +1,9 @@
-"""CSV files that are read in byte ranges give what whole ones give, in every job.
+"""CSV and JSON files that are read in byte ranges give what whole ones give, in every job.
 
 All files are made up for the tests, and many are damaged on purpose.
 """
 
+import json
 import random
 
 import pytest
@@ -31,6 +32,9 @@ LATE_EVIDENCE = {
     "historical/dated.csv": "ASIN,Date\n" + "B1,soon\n" * 30 + "B2,2026-01-05\n",
     "historical/latin.csv": "ASIN;Title\n".encode() + 'B1;"é; ""x"""\n'.encode() * 20 + b"B2;\xe9",
     "historical/marked.csv": b'\xef\xbb\xbf"a\nb",c\n' + b"x\n" * 60 + b"\xe9",
+    "historical/keys.json": '{"SKU": "s", "ASIN": "B1"}\n' * 20 + '{"CCOGS": 2, "ASIN": "B2"}',
+    "historical/latin.json": b"[" + '{"ASIN": "é"},'.encode() * 20 + b'{"ASIN": "\xe9"}]',
+    "historical/open.json": "[" + '{"ASIN": "B1"},' * 20 + '{"ASIN": "B2"}',
 }
 RESULTS = {
     "cells": lambda sheets: reading.sheet_cells(sheets.where(IS_LOADABLE)),
@@ -75,7 +79,35 @@ def test_any_mix_of_quotes_and_line_breaks_is_cut_between_records(spark, tmp_pat
         + draw.choice([b"", b"", b"", b"\xe9"])
         for n in range(150)
     }
-    sheets = read_sheets(read_folder(spark, write_files(tmp_path, contents), part_bytes))
+    assert_parts_hold_the_records(spark, tmp_path, contents, part_bytes)
+
+
+@pytest.mark.parametrize("part_bytes", [1, 11])
+def test_any_mix_of_braces_and_escapes_is_cut_between_objects(spark, tmp_path, part_bytes):
+    draw = random.Random(part_bytes)
+
+    def string():
+        return "".join(draw.choices(['"', "\\", "{", "},{", "\n", "é", "日", "a"], k=3))
+
+    def content():
+        keys, gap = ["a", "b", string()], draw.choice(["", " ", "\r\n"])
+        values = [string(), string(), 1.5, None, True]
+        items = ({key: draw.choice(values) for key in draw.sample(keys, n % 3)} for n in range(5))
+        objects = [json.dumps(item, ensure_ascii=False) for item in items]
+        body = draw.choice([f"{gap}[{gap}{f',{gap}'.join(objects)}]{gap}", "\n".join(objects)])
+        whole = (draw.choice(["", "", "﻿"]) + body).encode()
+        # Half of the files have one byte dropped, replaced or added, mostly next to a brace.
+        braces = [place for place, byte in enumerate(whole) if byte in b"{}"]
+        place = max(draw.choice(braces) + draw.choice([-1, 0, 1, 3]), 0)
+        damage = draw.choice([b"", b",", b'"', b"\\", b"\n", b"{", b"]", b"\xe9"])
+        return draw.choice([whole, whole[:place] + damage + whole[place + draw.randint(0, 1) :]])
+
+    contents = {f"{n}.json": content() for n in range(150)}
+    assert_parts_hold_the_records(spark, tmp_path, contents, part_bytes)
+
+
+def assert_parts_hold_the_records(spark, folder, contents, part_bytes):
+    sheets = read_sheets(read_folder(spark, write_files(folder, contents), part_bytes))
     found = dict.fromkeys(contents)
     for part in sorted(rows_of(sheets.where("is_sound")), key=lambda part: part["part_no"]):
         records = found[part["file_path"]] = found[part["file_path"]] or [part["headers"]]
@@ -86,6 +118,16 @@ def test_any_mix_of_quotes_and_line_breaks_is_cut_between_records(spark, tmp_pat
     assert found == {f.file_path: [f.headers, *f.rows] if f.is_sound else None for f in files}
 
 
+def test_an_array_on_one_line_is_read_by_several_tasks_with_its_types(spark, tmp_path):
+    items = [{"id": f'}},{{"{n}', "n" if n < 9_000 else "late": n} for n in range(10_000)]
+    root = write_files(tmp_path, {"big.json": json.dumps(items)})
+    scalars = reading.read_json_scalars(read_folder(spark, root, part_bytes=30_000))
+    assert scalars.count() > 10
+    values = reading.json_values(scalars).drop("file_path").collect()
+    found = {(row, key): number if text is None else text for row, key, text, number in values}
+    assert found == {(n, key): item[key] for n, item in enumerate(items, 1) for key in item}
+
+
 def test_one_file_with_quoted_line_breaks_is_read_by_several_tasks(spark, tmp_path):
     titles = [f'line one\nB{n},"two"\n' if n % 3 else f'{n}" wide' for n in range(30_000)]
     quoted = ('"' + t.replace('"', '""') + '"' if "\n" in t else t for t in titles)
