@@ -9,10 +9,9 @@ slots of rarer tokens are looked up by a join.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +21,8 @@ from pyspark.sql import functions as F
 
 from shelfpulse.frames import aggregate, columns_of, derive, has_column, project
 from shelfpulse.functions.sql import commas, double
-from shelfpulse.llm import blocks
-from shelfpulse.llm.distributed import sum_over_tasks, with_running_total
+from shelfpulse.llm import blocks, mixing
+from shelfpulse.llm.distributed import with_running_total
 from shelfpulse.llm.maxent import MaxEnt, Shape, Slots
 from shelfpulse.workspace import stage
 
@@ -33,6 +32,8 @@ END = ""
 _BLOCK_BYTES = 4 << 20
 # Tokens of one ending start with equal mass if their counts lie in the same half of a doubling.
 _COUNT_BAND = "int(2 * log2(n))"
+# A learner reads so many tokens for each row of a feature, so that it sends less than it reads.
+_TOKENS_PER_ROW = 16
 _UNKNOWN_ENDING = 1 << 16
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _RESULTS = ("n_tokens", "n_known", "unigram_score", "model_score")
@@ -69,33 +70,35 @@ def train_and_score(
     exchanges: int = 3,
     rate: float = 1.0,
     head_size: int = 1 << 18,
-    shape: Shape = Shape(),
-    learner_tokens: int = 1 << 21,
+    shape: Shape | Callable[[int], Shape] = Shape.for_corpus,
+    learner_tokens: int | None = None,
 ) -> tuple[LanguageModel, DataFrame]:
     """A model of the rows that meet the condition ``training``, and ``score_texts`` of all rows.
 
     All tokens of those rows are counted, and the weights are learned in one pass over all of them.
     The pass has ``exchanges`` parts. In each, a hash of text and id deals the rows to learners of
     about ``learner_tokens``, one a task. They descend the gradient from the common weights, and
-    their changes are combined row by row (see ``MaxEnt.updated``). So the model follows from the
-    data alone, whatever the partitions and cores. Larger learners shuffle less.
+    their changes are combined row by row (see ``mixing``). So the model follows from the data
+    alone, whatever the partitions and cores. ``shape`` may be a function of the number of tokens,
+    and by default learners grow with it, so that the shuffles stay in proportion to the corpus.
 
-    Three things of bounded size are collected: the weights, whose size ``shape`` fixes, the
-    ``head_size`` most frequent short tokens, and a row for each two-byte ending and band of counts.
+    Three things of bounded size are collected: one combined change of the weights for each part,
+    the ``head_size`` most frequent short tokens, and a row for each two-byte ending and band of
+    counts.
     """
     identity = "text, doc_id" if has_column(docs, "doc_id") else "text"
     rows = _wrapped(docs, lot=f"if({training}, shiftrightunsigned(xxhash64({identity}), 1), NULL)")
     with _releasing_shuffles(docs.sparkSession):
         model = _counted(docs.where(training).select("text"), head_size, shape)
-        encoded, maxent = stage(_encoded(rows, model)), model.maxent
+        learner_tokens = learner_tokens or _TOKENS_PER_ROW << model.maxent.shape.bits
+        encoded = stage(_encoded(rows, model))
         for exchange in range(exchanges):
             learners = max(-(-model.train_tokens // (exchanges * learner_tokens)), 1)
             share = encoded.where(f"lot % {exchanges} = {exchange}")
             learner = F.expr(f"int(lot div {exchanges} % {learners})")
             dealt = share.repartitionById(learners, learner).sortWithinPartitions("lot")
             texts = dealt.select("places", "rare_slots")
-            maxent = _mix(texts, model.lexicon, maxent, rate / math.sqrt(exchange + 1))
-    model = replace(model, maxent=maxent)
+            _teach(model, texts, learners, rate / math.sqrt(exchange + 1))
     return model, _scores(docs, encoded, model)
 
 
@@ -132,18 +135,22 @@ def _wrapped(docs: DataFrame, **columns: str) -> DataFrame:
     return project(blocks.on_all_cores(docs), "text", passed=passed, **columns)
 
 
-def _counted(texts: DataFrame, head_size: int, shape: Shape) -> LanguageModel:
+def _counted(
+    texts: DataFrame, head_size: int, shape: Shape | Callable[[int], Shape]
+) -> LanguageModel:
     """A model with a slot for each token of the texts, and no weights learned yet."""
     partial = blocks.map_batches(
         blocks.on_all_cores(texts), _count_tokens, "token string, n bigint, ending int"
     )
-    counts = derive(aggregate(partial, ["token", "ending"], n="sum(n)"), whole="0")
-    ranked = with_running_total(counts, "1", ["whole"], ["ending", "n", "token"])
+    # These are totals of whole blocks already, which Spark need not try to combine before it deals.
+    counts = stage(aggregate(partial.repartition("token"), ["token", "ending"], n="sum(n)"))
+    ranked = with_running_total(derive(counts, whole="0"), "1", ["whole"], ["ending", "n", "token"])
     vocabulary = stage(project(ranked, "token", "ending", "n", slot="preceding"))
     slots, tokens, distinct = _slots_of(vocabulary)
     head = _most_frequent(vocabulary.where("octet_length(token) <= 64"), head_size)
     head_tokens = head["token"].combine_chunks().cast(pa.large_string())
     lexicon = Lexicon(head_tokens, head["slot"].to_numpy(), head["n"].to_numpy(), distinct)
+    shape = shape(tokens) if callable(shape) else shape
     maxent = MaxEnt(shape, slots, np.zeros(shape.weight_count, np.float32))
     return LanguageModel(vocabulary, tokens, distinct, lexicon, maxent)
 
@@ -276,17 +283,22 @@ def _slot_blocks(
         yield slots, offsets
 
 
-def _mix(texts: DataFrame, lexicon: Lexicon, maxent: MaxEnt, rate: float) -> MaxEnt:
-    shared = texts.sparkSession.sparkContext.broadcast((lexicon.head_slots, maxent))
+def _teach(model: LanguageModel, texts: DataFrame, learners: int, rate: float) -> None:
+    """Change the weights by what the ``learners`` partitions of encoded texts teach."""
+    unweighted = replace(model.maxent, weights=np.empty(0, np.float32))
+    shared = texts.sparkSession.sparkContext.broadcast((model.lexicon.head_slots, unweighted))
 
-    def update(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        head_slots, common = shared.value
-        some = (_slot_blocks(batch["places"], batch["rare_slots"], head_slots) for batch in batches)
-        return common.update_from(chain.from_iterable(some), rate)
-
-    summed = sum_over_tasks(texts, update, maxent.shape.update_size, np.float32)
+    def learn(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> np.ndarray:
+        head_slots, maxent = shared.value
+        own, visits = replace(maxent, weights=weights), np.zeros(len(weights))
+        for batch in batches:
+            for slots, offsets in _slot_blocks(batch["places"], batch["rare_slots"], head_slots):
+                visits += own.learn(slots, offsets, rate)
+        return visits
+
+    rows = model.maxent.weights.reshape(-1, model.maxent.shape.classes)
+    mixing.exchange(texts, learners, learn, rows)
     shared.destroy()
-    return maxent.updated(summed)
 
 
 def _with_sums(encoded: DataFrame, model: LanguageModel) -> DataFrame:

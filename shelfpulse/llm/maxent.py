@@ -6,21 +6,22 @@ about equal mass, so frequent tokens take few steps, and a larger vocabulary get
 feature is hashed to one short row of weights for each step.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 
-from shelfpulse.llm.blocks import mixed, offsets_of
+from shelfpulse.llm.blocks import mixed, numbered, offsets_of
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _TOKENS_PER_STEP = 2048
 # A row met n times in a step moves by its summed gradient over n plus this, which keeps frequent
 # rows from overshooting and rare rows from trusting a single example.
 _DAMPING = 16
-# After so many visits a row has gone about half the way to its best weights.
-_HALFWAY_VISITS = 96
+# Logits are kept where their exponentials are ordinary floats. Empty classes get the least.
+_LOGITS = (-60, 30)
 
 
 @dataclass(frozen=True)
@@ -44,17 +45,18 @@ class Shape:
         if min(distances, default=0) < 1 or not 1 <= self.bits <= 24:
             raise ValueError("features must look back, and bits lie between 1 and 24")
 
-    @property
-    def row_count(self) -> int:
-        return len(self.features) + len(self.group_features) << self.bits
+    @classmethod
+    def for_corpus(cls, tokens: int, max_bits: int = 20) -> "Shape":
+        """A shape whose tables grow with the square root of a corpus, from the default size on.
 
-    @property
-    def weight_count(self) -> int:
-        return self.row_count * self.classes
+        Learners are as large as the tables need, so this lets both their size and their number
+        grow. ``max_bits`` bounds the memory: a copy of the weights takes ``160 << bits`` bytes.
+        """
+        return cls(bits=min(max(round(math.log2(tokens + 1) / 2) + 5, cls.bits), max_bits))
 
     @property
-    def update_size(self) -> int:
-        return self.weight_count + 2 * self.row_count
+    def weight_count(self) -> int:
+        return (len(self.features) + len(self.group_features) << self.bits) * self.classes
 
 
 @dataclass(frozen=True)
@@ -69,31 +71,34 @@ class Slots:
         return np.searchsorted(np.cumsum(self.sizes), slots, "right")
 
     def paths(self, slots: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The steps to each of the ascending ``slots``, and each choice's key and prior.
+        """The steps to each of the ascending ``slots``, and each choice's key and log priors.
 
         A step is the number of its choice times ``classes``, plus the class taken; -1 pads a path.
         """
-        knots, cuts = offsets_of(self.sizes), np.arange(classes + 1)
+        knots, cuts = offsets_of(self.sizes), np.arange(classes + 1)[:, None]
         mass_below = np.append(0, np.cumsum(self.sizes * self.masses))
-        low, high, undecided = knots[:1, None], knots[-1:, None], np.arange(len(slots))
+        low, high, undecided = knots[:1], knots[-1:], np.arange(len(slots))
         levels, keys, priors = [], [], []
         while len(undecided):
             first, last = np.interp(low, knots, mass_below), np.interp(high, knots, mass_below)
             even = np.rint(np.interp(first + (last - first) * cuts / classes, mass_below, knots))
             # Every class gets a slot while there are any, even beside a slot with most of the mass.
             spare = (even.astype(np.int64) - cuts).clip(low, np.maximum(high - classes, low))
-            bounds = np.minimum(np.maximum.accumulate(spare, axis=1) + cuts, high)
-            starts, stops = bounds[:, :-1].ravel(), bounds[:, 1:].ravel()
+            for lower, upper in zip(spare, spare[1:], strict=False):
+                np.maximum(lower, upper, out=upper)
+            bounds = np.minimum(spare + cuts, high)
+            starts, stops = bounds[:-1].ravel("F"), bounds[1:].ravel("F")
             taken = np.searchsorted(starts, slots[undecided], "right") - 1
             levels.append(np.full(len(slots), -1, np.int32))
             levels[-1][undecided] = taken + classes * sum(map(len, keys))
-            keys.append(mixed(mixed(low.astype(np.uint64)) + high.astype(np.uint64)).ravel())
-            class_masses = np.diff(np.interp(bounds, knots, mass_below))
-            priors.append(np.float32(class_masses / (last - first)))
-            is_shared = (stops - starts)[taken] > 1
-            undecided, shared = undecided[is_shared], np.flatnonzero(np.bincount(taken[is_shared]))
-            low, high = starts[shared, None], stops[shared, None]
-        return np.column_stack(levels), np.hstack(keys).astype(np.uint32), np.vstack(priors)
+            keys.append(mixed(mixed(low.astype(np.uint64)) + high.astype(np.uint64)))
+            masses = np.diff(np.interp(bounds, knots, mass_below), axis=0) / (last - first)
+            priors.append(np.log(np.float32(masses).clip(math.exp(_LOGITS[0]))))
+            is_shared = stops[taken] - starts[taken] > 1
+            undecided, shared = undecided[is_shared], taken[is_shared]
+            shared = shared[np.diff(shared, prepend=-1) > 0]
+            low, high = starts[shared], stops[shared]
+        return np.column_stack(levels), np.uint32(np.hstack(keys)), np.hstack(priors).T.copy()
 
 
 @dataclass(frozen=True)
@@ -107,8 +112,8 @@ class MaxEnt:
     def log10_probabilities(self, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Of each slot after those before it; a new text starts at each of ``offsets``."""
         logs = np.zeros(len(slots))
-        for tokens, _, outcomes, probabilities in self._predictions(slots, offsets):
-            np.add.at(logs, tokens, np.log10(probabilities.take(outcomes), dtype=float))
+        for tokens, _, outcomes, odds, totals in self._predictions(slots, offsets):
+            np.add.at(logs, tokens, np.log10(odds.take(outcomes) / totals).astype(float))
         return logs
 
     def learn(self, slots: np.ndarray, offsets: np.ndarray, rate: float) -> np.ndarray:
@@ -119,82 +124,62 @@ class MaxEnt:
         # Adding pairs of weights as complex numbers halves the scattered additions.
         tables = self._tables().view(np.complex64)
         visits = np.zeros(tables.shape[:2], np.int32)
-        for _, rows, outcomes, gradients in self._predictions(slots, offsets):
-            gradients.ravel()[outcomes] -= 1
-            pairs = gradients.view(np.complex64).T.copy()
+        for _, rows, outcomes, odds, totals in self._predictions(slots, offsets):
+            odds.ravel()[outcomes] -= totals
+            pairs, rates = odds.view(np.complex64).T.copy(), -rate / totals
             for table, visited, own in zip(tables, visits, rows, strict=True):
                 before = visited.take(own) - _DAMPING
                 np.add.at(visited, own, np.int32(1))
-                sizes = (-rate / (visited.take(own) - before)).astype(np.complex64)
-                for column, changes in zip(table.T, pairs * sizes, strict=True):
-                    np.add.at(column, own, changes)
+                sizes = np.complex64(rates / np.float32(visited.take(own) - before))
+                for column, gradients in zip(table.T, pairs, strict=True):
+                    np.add.at(column, own, gradients * sizes)
         return visits.ravel()
 
-    def update_from(self, texts: Iterable[tuple[np.ndarray, ...]], rate: float) -> np.ndarray:
-        """What a copy learns from blocks of slots and offsets: its changes, visits and progress."""
-        update = np.zeros(self.shape.update_size, np.float32)
-        changes, visits, progress = self._parts_of(update)
-        own = replace(self, weights=np.add(changes, self.weights, out=changes))
-        for slots, offsets in texts:
-            visits += own.learn(slots, offsets, rate)
-        changes -= self.weights
-        progress += _progress(visits)
-        return update
-
-    def updated(self, summed: np.ndarray) -> "MaxEnt":
-        """The model after the sum of the updates of any number of learners.
-
-        Each row moves as far as all its visits would have taken one learner. The changes of a rare
-        row thus add up, those of a frequent one are averaged, and a learner that never met a row
-        has no say in it.
-        """
-        changes, visits, progress = self._parts_of(summed)
-        shares = _progress(visits) / np.where(progress > 0, progress, 1)
-        return replace(self, weights=self.weights + changes * shares.repeat(self.shape.classes))
-
-    def _parts_of(self, update: np.ndarray) -> list[np.ndarray]:
-        return np.split(update, [self.shape.weight_count, -self.shape.row_count])
-
     def _tables(self) -> np.ndarray:
         return self.weights.reshape(-1, 1 << self.shape.bits, self.shape.classes)
 
     def _predictions(self, slots: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """For the steps of each minibatch: their tokens, rows, outcomes' cells and softmax."""
+        """For the steps of each minibatch: tokens, rows, outcomes' cells, odds and their totals."""
         shape, tables = self.shape, self._tables()
-        distinct, codes = np.unique(slots, return_inverse=True)
+        codes, distinct = _numbered_in_order(slots)
         paths, keys, priors = self.slots.paths(distinct, shape.classes)
-        groups = self.slots.groups[self.slots.runs_of(distinct)][codes]
+        groups = self.slots.groups[self.slots.runs_of(distinct)]
         contexts = [
-            *_contexts(slots, offsets, shape.features),
-            *_contexts(groups, offsets, shape.group_features),
+            *_contexts(distinct, codes, offsets, shape.features),
+            *_contexts(groups, codes, offsets, shape.group_features),
         ]
         for start in range(0, len(slots), _TOKENS_PER_STEP):
             steps = paths.take(codes[start : start + _TOKENS_PER_STEP], axis=0)
             places = np.flatnonzero(steps >= 0)
-            tokens = start + places // steps.shape[1]
-            choices, taken = np.divmod(steps.take(places), shape.classes)
-            given = keys.take(choices)
+            tokens, taken = start + places // steps.shape[1], np.intp(steps.take(places))
+            choices = taken // shape.classes
+            given, odds = keys.take(choices), priors.take(choices, axis=0)
             hashes = ((context.take(tokens) ^ given) * _MULTIPLIER for context in contexts)
-            rows = [(hashed >> 32 - shape.bits).astype(np.intp) for hashed in hashes]
-            odds = np.zeros((len(places), shape.classes), np.float32)
+            rows = [np.intp(hashed >> 32 - shape.bits) for hashed in hashes]
             for table, own in zip(tables, rows, strict=True):
                 odds += table.take(own, axis=0)
-            np.exp(odds.clip(-20, 20, out=odds), out=odds)
-            odds *= priors.take(choices, axis=0)
-            odds /= (odds @ np.ones(shape.classes, np.float32))[:, None]
-            yield tokens, rows, np.arange(len(places)) * shape.classes + taken, odds
+            np.exp(odds.clip(*_LOGITS, out=odds), out=odds)
+            outcomes = taken + (np.arange(len(places)) - choices) * shape.classes
+            yield tokens, rows, outcomes, odds, odds @ np.ones(shape.classes, np.float32)
 
 
-def _progress(visits: np.ndarray) -> np.ndarray:
-    return visits / (visits + _HALFWAY_VISITS)
+def _numbered_in_order(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each slot among the ascending distinct ones, and those; only they are sorted."""
+    codes, found = numbered(slots)
+    distinct, places = np.unique(found.to_numpy(), return_inverse=True)
+    return places.take(codes), distinct
 
 
-def _contexts(symbols: np.ndarray, offsets: np.ndarray, features: tuple) -> Iterator[np.ndarray]:
+def _contexts(
+    symbols: np.ndarray, codes: np.ndarray, offsets: np.ndarray, features: tuple
+) -> Iterator[np.ndarray]:
     """For each feature, a hash of the symbols that it looks at before each token."""
-    places = np.arange(len(symbols)) - np.repeat(offsets[:-1], np.diff(offsets))
-    hashes = mixed(symbols.astype(np.uint64) + 1).astype(np.uint32)
-    for distances in features:
-        context = np.zeros(len(symbols), np.uint32)
-        for distance in distances:
-            context = context * _MULTIPLIER + np.roll(hashes, distance) * (places >= distance)
+    earlier = [np.uint32(mixed(symbols.astype(np.uint64) + 1)).take(codes)]
+    for _ in range(max(chain(*features), default=0)):
+        earlier.append(np.roll(earlier[-1], 1))
+        earlier[-1][offsets[:-1]] = 0
+    for first, *others in features:
+        context = earlier[first]
+        for distance in others:
+            context = context * _MULTIPLIER + earlier[distance]
         yield context
