@@ -63,6 +63,7 @@ def _repeated_stretches(docs: DataFrame) -> DataFrame:
         symbol="unhex(substring(sha2(col, 256), 1, 32))",
         chars="length(col)",
     )
+    lines = stage(lines)
     repeated = lines.groupBy("symbol").count().where("count > 1").select("symbol")
     by_line = "OVER (PARTITION BY document ORDER BY line)"
     stretches = derive(

@@ -17,6 +17,8 @@ from shelfpulse.workspace import new_folder, stage
 
 # Finished sequences are put away each time the open suffixes have become this many times fewer.
 _THINNING = 4
+# So many places of a sequence share a shuffle key, which deals a long one over many tasks.
+_PIECE = 32
 
 
 def sort_suffixes(sequences: DataFrame) -> tuple[DataFrame, int]:
@@ -49,8 +51,7 @@ def sort_suffixes(sequences: DataFrame) -> tuple[DataFrame, int]:
     total = thinned_at = counts["rows"]
     while counts["unsettled"]:
         if _THINNING * counts["unsettled"] <= thinned_at:
-            unfinished = still_open.select("sequence").distinct()
-            needed = settled_in(consulted).join(unfinished, "sequence", "left_semi")
+            needed = _ahead_of(still_open, settled_in(consulted))
             consulted, thinned_at = [new_folder(spark, "suffixes")], counts["unsettled"]
             stage(needed, consulted[0])
         ranked = settled_in(consulted).union(still_open)
@@ -61,6 +62,15 @@ def sort_suffixes(sequences: DataFrame) -> tuple[DataFrame, int]:
     return suffixes.select("sequence", "pos", "length", "rank", "shared"), total
 
 
+def _ahead_of(still_open: DataFrame, settled: DataFrame) -> DataFrame:
+    """The settled suffixes in the pieces of a sequence that an open suffix may yet look at."""
+    pieces = f"sequence(min(pos + depth) div {_PIECE}, max(pos + length) div {_PIECE})"
+    reach = aggregate(still_open, ["sequence"], pieces=pieces)
+    wanted = project(reach, "sequence", piece="explode(pieces)")
+    in_pieces = derive(settled, piece=f"pos div {_PIECE}")
+    return in_pieces.join(wanted, ["sequence", "piece"], "left_semi").drop("piece")
+
+
 def _slice_of(rank: str, total: int) -> str:
     """Cuts ranks below ``total`` into about as many slices as a slice has ranks."""
     return f"{rank} div {math.isqrt(total) + 1}"
