@@ -19,6 +19,7 @@ from shelfpulse.sizing import is_small
 # A block of this size and its working arrays stay in the processor's cache.
 BLOCK_BYTES = 1 << 18
 ARROW_BATCH_BYTES = 12 << 20
+_CACHE_LINE = 64
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -112,6 +113,15 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return offsets
 
 
+def aligned_copy(values: np.ndarray) -> np.ndarray:
+    """A copy that starts on a cache line, so that none of its short rows lies across two."""
+    spare = np.empty(values.nbytes + _CACHE_LINE, np.uint8)
+    content = spare[-spare.ctypes.data % _CACHE_LINE :][: values.nbytes]
+    copy = content.view(values.dtype).reshape(values.shape)
+    copy[...] = values
+    return copy
+
+
 def to_flat(block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a block end to end, without a copy, and the offsets of its texts in them."""
     _, bounds, content = block.buffers()

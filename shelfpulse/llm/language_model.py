@@ -309,7 +309,7 @@ def _with_sums(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     @F.arrow_udf("n_tokens bigint, n_known bigint, log_slots double")
     def sums(places: pa.Array, rare_slots: pa.Array) -> pa.Array:
         head_slots, maxent = shared.value
-        results = []
+        maxent, results = replace(maxent, weights=blocks.aligned_copy(maxent.weights)), []
         for slots, offsets in _slot_blocks(places, rare_slots, head_slots):
             terms = {
                 "n_tokens": np.ones_like(slots),

@@ -4,6 +4,10 @@ Every token has a *slot* of its own. The model predicts the next slot from the s
 first its class, then its class within that class, and so on until it stands alone. Classes have
 about equal mass, so frequent tokens take few steps, and a larger vocabulary gets more levels. Each
 feature is hashed to one short row of weights for each step.
+
+Looking up rows all over a large table is what takes the time. So each of the coarse classes that
+the first steps lead to has a section of the table for its finer steps, and these are taken class
+by class, while that section stays in the processor's cache.
 """
 
 import math
@@ -16,7 +20,8 @@ import numpy as np
 from shelfpulse.llm.blocks import mixed, numbered, offsets_of
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_TOKENS_PER_STEP = 2048
+_TOKENS_PER_BATCH = 2048
+_COARSE_STEPS = 2
 # A row met n times in a step moves by its summed gradient over n plus this, which keeps frequent
 # rows from overshooting and rare rows from trusting a single example.
 _DAMPING = 16
@@ -140,27 +145,50 @@ class MaxEnt:
 
     def _predictions(self, slots: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """For the steps of each minibatch: tokens, rows, outcomes' cells, odds and their totals."""
-        shape, tables = self.shape, self._tables()
+        shape = self.shape
         codes, distinct = _numbered_in_order(slots)
         paths, keys, priors = self.slots.paths(distinct, shape.classes)
         groups = self.slots.groups[self.slots.runs_of(distinct)]
-        contexts = [
-            *_contexts(distinct, codes, offsets, shape.features),
-            *_contexts(groups, codes, offsets, shape.group_features),
-        ]
-        for start in range(0, len(slots), _TOKENS_PER_STEP):
-            steps = paths.take(codes[start : start + _TOKENS_PER_STEP], axis=0)
+        looks = ((distinct, shape.features), (groups, shape.group_features))
+        contexts = np.column_stack([c for s, f in looks for c in _contexts(s, codes, offsets, f)])
+
+        def predicted(tokens: np.ndarray, part: np.ndarray, section: int, sections: int) -> tuple:
+            steps = part.take(codes.take(tokens), axis=0)
             places = np.flatnonzero(steps >= 0)
-            tokens, taken = start + places // steps.shape[1], np.intp(steps.take(places))
+            owners, taken = places // steps.shape[1], np.intp(steps.take(places))
             choices = taken // shape.classes
             given, odds = keys.take(choices), priors.take(choices, axis=0)
-            hashes = ((context.take(tokens) ^ given) * _MULTIPLIER for context in contexts)
-            rows = [np.intp(hashed >> 32 - shape.bits) for hashed in hashes]
-            for table, own in zip(tables, rows, strict=True):
-                odds += table.take(own, axis=0)
+            first_row, rows = (section << shape.bits) // sections, []
+            for table, context in zip(self._tables(), contexts.take(tokens, 0).T, strict=True):
+                hashed = (context.take(owners) ^ given) * _MULTIPLIER >> 32 - shape.bits
+                rows.append(np.intp(hashed // sections + first_row))
+                odds += table.take(rows[-1], axis=0)
             np.exp(odds.clip(*_LOGITS, out=odds), out=odds)
             outcomes = taken + (np.arange(len(places)) - choices) * shape.classes
-            yield tokens, rows, outcomes, odds, odds @ np.ones(shape.classes, np.float32)
+            totals = odds @ np.ones(shape.classes, np.float32)
+            return tokens.take(owners), rows, outcomes, odds, totals
+
+        coarse, fine = map(np.ascontiguousarray, np.hsplit(paths, [_COARSE_STEPS]))
+        for tokens in _minibatches(np.arange(len(slots))):
+            yield predicted(tokens, coarse, 0, 1)
+        if fine.size:
+            digits = shape.classes ** np.arange(_COARSE_STEPS)[::-1]
+            sections = np.where(fine[:, 0] >= 0, coarse % shape.classes @ digits, -1)
+            for section, members in _members(sections, codes):
+                for tokens in _minibatches(members):
+                    yield predicted(tokens, fine, section, shape.classes**_COARSE_STEPS)
+
+
+def _minibatches(tokens: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(tokens, -(-len(tokens) // _TOKENS_PER_BATCH))
+
+
+def _members(sections: np.ndarray, codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each section but -1 with its tokens, in their order."""
+    # Narrow numbers are sorted by radix.
+    numbers = (sections + 1).astype(np.min_scalar_type(sections.max() + 1)).take(codes)
+    runs = np.split(np.argsort(numbers, kind="stable"), np.cumsum(np.bincount(numbers)))
+    return ((section, tokens) for section, tokens in enumerate(runs[1:]) if len(tokens))
 
 
 def _numbered_in_order(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

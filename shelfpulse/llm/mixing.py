@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfpulse.frames import derive
-from shelfpulse.llm.blocks import map_batches
+from shelfpulse.llm.blocks import aligned_copy, map_batches
 
 _ROWS_PER_CHUNK = 1 << 13
 _LEARNERS_PER_GROUP = 256
@@ -33,7 +33,7 @@ def exchange(examples: DataFrame, learners: int, learn: Learner, weights: np.nda
     shared, width = examples.sparkSession.sparkContext.broadcast(weights), weights.shape[1]
 
     def updates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value.copy()
+        own = aligned_copy(shared.value)
         visits = learn(batches, own)
         for first in range(0, len(own), _ROWS_PER_CHUNK):
             rows = slice(first, first + _ROWS_PER_CHUNK)
