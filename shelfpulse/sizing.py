@@ -91,6 +91,13 @@ def attach(
     return joined.drop(*twins.values())
 
 
+def few_keys(frame: DataFrame, key: str) -> DataFrame | None:
+    """The distinct values of a column, marked for broadcast; None if they are too many for that."""
+    limit = MAX_BROADCAST_ROWS.of(frame)
+    keys, size = measured_checkpoint(frame.select(key).distinct().limit(limit + 1), rows="count(*)")
+    return F.broadcast(keys) if size["rows"] <= limit else None
+
+
 def cluster(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by keys. A small table is kept on all cores instead of being coalesced."""
     if is_small(frame):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.frames import aggregate, derive, has_column, project, union_sources
 from shelfpulse.functions.sql import commas
-from shelfpulse.operators.exports import lay_out
+from shelfpulse.operators.exports import export_products, lay_out
 from shelfpulse.operators.temporal import TRAILING_WEEKS
 from shelfpulse.plans.review import SheetReader, archive_rows
 from shelfpulse.plans.sections import review_sections
@@ -85,16 +85,16 @@ class IncrementalReview:
             files = derive(files, delivery_id=f"{batch}L")
         sheets = stage(lay_out(self._read(in_export_folder(files)), self._context.aliases))
         exports = sheets.where(IS_EXPORT)
-        rows = stage(weeks_of_each_delivery(exports, self._context))
-        self._archive(rows, is_replay)
+        context = self._context.for_products(export_products(exports))
+        rows = stage(weeks_of_each_delivery(exports, context))
+        if self._archive_to is not None:
+            self._archive(archive_rows(add_vendors(rows, context)), is_replay)
         self.intake.take_in(exports, rows, rejections(sheets, IS_EXPORT), batch)
 
-    def _archive(self, arrived: DataFrame, is_replay: bool) -> None:
-        if self._archive_to is not None:
-            rows = archive_rows(add_vendors(arrived, self._context))
-            if is_replay:
-                rows = not_yet_archived(rows, self._archive_to)
-            append_history(rows, self._archive_to)
+    def _archive(self, rows: DataFrame, is_replay: bool) -> None:
+        if is_replay:
+            rows = not_yet_archived(rows, self._archive_to)
+        append_history(rows, self._archive_to)
 
     def _refresh_reports(self) -> None:
         pending = range(self.reports.last_batch + 1, self.intake.last_batch + 1)
@@ -129,7 +129,8 @@ class IncrementalReview:
         self._publish(table, weeks, union_sources(summary, others(published)), buckets)
 
     def _transform(self, delivered: DataFrame) -> DataFrame:
-        return transform_weeks(stage(newest_rows(delivered)), self._context)
+        weeks = stage(newest_rows(delivered))
+        return transform_weeks(weeks, self._context.for_products(weeks))
 
     def _publish(
         self, table: DataFrame, weeks: set[str], product_years: DataFrame, buckets: set[str]
