@@ -23,7 +23,7 @@ from shelfpulse.functions.sql import commas
 from shelfpulse.llm import blocks, minhash
 from shelfpulse.llm.components import connected_components
 from shelfpulse.llm.crowds import crowd_links
-from shelfpulse.llm.distributed import salted_join, split_join
+from shelfpulse.llm.distributed import measured_stage, salted_join, split_join
 from shelfpulse.sizing import attach
 from shelfpulse.workspace import stage
 
@@ -90,11 +90,26 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows, unchanged, that ``near_duplicate_groups`` keeps; of repeated rows only one."""
+    """The rows, unchanged, that ``near_duplicate_groups`` keeps; of repeated rows only one.
+
+    What goes or repeats is found on narrow rows. While that is little, no other text is shuffled.
+    """
+    groups = near_duplicate_groups(docs, similarity)
+    counted = aggregate(groups, ["document"], kept="bool_and(kept)", rows="count(*)")
+    exceptions, sizes = measured_stage(
+        counted.where("NOT kept OR rows > 1"), total="count(*)", repeated="count_if(kept)"
+    )
     key = blocks.unused_name(docs, "document")
-    kept = near_duplicate_groups(docs, similarity).where("kept").select("document").toDF(key)
-    distinct = docs.withColumn(key, blocks.document_key()).dropDuplicates([key])
-    return distinct.join(kept, key, "left_semi").drop(key)
+    keyed = docs.withColumn(key, blocks.document_key())
+
+    def matched(some: DataFrame, how: str, count: int) -> DataFrame:
+        return attach(keyed, some.select("document").toDF(key), [key], how, count)
+
+    staying = matched(exceptions, "left_anti", sizes["total"])
+    if sizes["repeated"]:
+        repeated = matched(exceptions.where("kept"), "left_semi", sizes["repeated"])
+        staying = staying.union(repeated.dropDuplicates([key]))
+    return staying.drop(key)
 
 
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:

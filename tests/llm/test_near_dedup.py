@@ -10,7 +10,7 @@ from shelfpulse.llm import crowds, minhash, near_dedup, queries
 from shelfpulse.llm.components import connected_components
 from shelfpulse.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import by_id, docs_frame, near_duplicate_rows, prose
-from tests.support import assert_same_rows, load_table, rows_of
+from tests.support import assert_same_rows, load_table, plan_of, rows_of
 
 
 @pytest.mark.parametrize("size", [4, 40, 4000])
@@ -52,7 +52,10 @@ def test_thresholds_chains_and_crowded_buckets(cramped):
     assert_same_rows(rows_of(groups), expected)
 
 
-@pytest.mark.parametrize("count, block_shingles", [(250, 20_000), (1000, crowds.BLOCK_SHINGLES)])
+@pytest.mark.parametrize(
+    "count, block_shingles",
+    [(250, 20_000), *((count, crowds.BLOCK_SHINGLES) for count in (500, 1000, 2000))],
+)
 def test_pages_of_one_template_are_not_paired_all_with_all(
     spark, monkeypatch, count, block_shingles
 ):
@@ -93,3 +96,9 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert staying.columns == docs.columns
     expected = [(None, prose(1)), (2, prose(2)), (2, prose(3)), (3, None), (4, None)]
     assert Counter(tuple(row[:2]) for row in staying.collect()) == Counter(expected)
+
+
+def test_no_text_is_shuffled_to_drop_a_few(cramped):
+    staying = drop_near_duplicates(docs_frame(cramped, [*map(prose, range(60)), prose(7) + " x"]))
+    assert "Exchange hashpartitioning" not in plan_of(staying)
+    assert sorted(by_id(staying)) == list(range(60))
