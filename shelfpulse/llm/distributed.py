@@ -82,10 +82,7 @@ def with_running_total(
 
 
 def sum_over_tasks(
-    frame: DataFrame,
-    compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
-    size: int,
-    dtype: type = np.float64,
+    frame: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
 ) -> np.ndarray:
     """The sum of the vectors of ``size`` values that ``compute`` makes of each partition.
 
@@ -93,22 +90,22 @@ def sum_over_tasks(
     """
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = compute(batches).astype(dtype, copy=False)
+        vector = compute(batches).astype(float, copy=False)
         for chunk, start in enumerate(range(0, size, _CHUNK_VALUES)):
             if (values := vector[start : start + _CHUNK_VALUES]).any():
                 yield pa.record_batch({"chunk": np.int32([chunk]), "content": [values.tobytes()]})
 
     def added(rows: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part.as_py(), dtype).astype(float) for part in rows["content"])
-        content = pa.array([total.astype(dtype).tobytes()])
+        total = sum(np.frombuffer(part.as_py()) for part in rows["content"])
+        content = pa.array([total.tobytes()])
         return rows.select(["chunk", "branch"])[:1].append_column("content", content)
 
     parts = map_batches(frame, chunks, "chunk int, content binary")
     parts = derive(parts, branch=f"int(spark_partition_id() div {_TASKS_PER_SUM})")
     for keys in (["chunk", "branch"], ["chunk"]):
         parts = parts.groupBy(*keys).applyInArrow(added, _CHUNK_SCHEMA)
-    vector = np.zeros(size, dtype)
+    vector = np.zeros(size)
     for row in parts.collect():
-        values = np.frombuffer(row.content, dtype)
+        values = np.frombuffer(row.content)
         vector[row.chunk * _CHUNK_VALUES :][: len(values)] = values
     return vector

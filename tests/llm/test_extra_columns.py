@@ -14,6 +14,7 @@ from shelfpulse.llm.line_dedup import remove_repeated_lines
 from shelfpulse.llm.near_dedup import drop_near_duplicates
 from shelfpulse.llm.quality_classifier import fit_quality_model, score_quality
 from shelfpulse.llm.quality_rules import apply_rules, learn_rules
+from shelfpulse.llm.resampling import draw, fit_importance
 from shelfpulse.llm.sharding import assign_shards
 from shelfpulse.workspace import stage
 from tests.llm.support import DOCUMENTS, junk, prose, write_corpus
@@ -25,6 +26,7 @@ OPERATORS = {
     "sharding": lambda docs, **_: assign_shards(docs, shards=2),
     "language_id": lambda docs, **_: identify_languages(docs, fit_language_classifier(docs)),
     "language_model": lambda docs, **_: score_texts(docs, train_language_model(docs, exchanges=0)),
+    "resampling": lambda docs, **_: draw(docs, fit_importance(docs, docs.where("doc_id < 3")), 50),
     "classifier": lambda docs, labels, **_: score_quality(docs, fit_quality_model(docs, labels)),
     "rules": lambda docs, labels, **_: apply_rules(docs, learn_rules(docs, labels)),
     "bpe": lambda docs, ranks, **_: bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks),
