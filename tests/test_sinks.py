@@ -72,7 +72,7 @@ def test_appending_again_and_compacting_change_no_standing_value(spark, awkward_
     for stored in (path, f"{path}-compacted"):
         standing = standing_values(read_history(spark, stored))
         assert_same_rows(rows_of(standing), rows_of(standing_values(history)))
-    with pytest.raises(PySparkException, match="already exists"):
+    with pytest.raises(FileExistsError, match="exists already"):
         write_compacted(read_history(spark, path), path)
     with pytest.raises(MissingColumns):
         append_history(history.drop("source_file"), path)
