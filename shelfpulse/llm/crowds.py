@@ -15,8 +15,10 @@ from shelfpulse.llm import blocks
 from shelfpulse.llm.distributed import split_join
 from shelfpulse.workspace import stage
 
-# A block holds about so many shingles. Each node counts as some more, which bounds their number.
+# A block holds up to so many shingles. Each node counts as some more, which bounds their number.
 BLOCK_SHINGLES, _SHINGLES_PER_NODE = 1 << 20, 512
+# A crowd that would fill just a few blocks is cut into this many smaller ones, for many tasks.
+_SMALLER_BLOCKS = 16
 _SHINGLES_AT_ONCE = 2048
 # Small components share blocks. A large one has its own, which need not meet each other.
 _SHARED = -1
@@ -30,8 +32,11 @@ def crowd_links(members: DataFrame, percent: int) -> DataFrame:
     """
     weight = f"sum(n_shingles + {_SHINGLES_PER_NODE})"
     components = aggregate(members, ["crowd", "root"], weight=weight)
-    owned = stage(derive(components, owner=f"if(weight > {BLOCK_SHINGLES}, root, {_SHARED})"))
-    owners = aggregate(owned, ["crowd", "owner"], parts=f"ceil(sum(weight) / {BLOCK_SHINGLES})")
+    share = f"greatest(sum(weight), {BLOCK_SHINGLES}) / {_SMALLER_BLOCKS}"
+    capacities = aggregate(components, ["crowd"], capacity=f"least({share}, {BLOCK_SHINGLES})")
+    owned = split_join(components, capacities, ["crowd"])
+    owned = stage(derive(owned, owner=f"if(weight > capacity, root, {_SHARED})"))
+    owners = aggregate(owned, ["crowd", "owner"], parts="ceil(sum(weight) / max(capacity))")
     sized = split_join(owned, owners, ["crowd", "owner"]).select("root", "owner", "parts")
     block = "xxhash64(crowd, owner, part)"
     placed = derive(split_join(members, sized, ["root"]), part="pmod(xxhash64(node), parts)")

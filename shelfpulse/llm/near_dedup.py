@@ -215,7 +215,7 @@ def _bridges(texts: DataFrame, similarity: Similarity) -> DataFrame:
     ties = stage(probes.join(crowded, "shingle").select("node", "hub").distinct())
     crowds = _with_root(ties.select("node").distinct(), connected_components(ties))
     members = stage(sets.join(crowds.toDF("node", "crowd"), "node"))
-    return pairs.union(crowd_links(members, similarity.percent)).distinct()
+    return pairs.union(stage(crowd_links(members, similarity.percent))).distinct()
 
 
 def _crowded_shingles(probes: DataFrame, can_be_smaller: str) -> DataFrame:
