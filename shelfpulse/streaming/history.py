@@ -1,25 +1,31 @@
 """Keep a table of standing weekly values current.
 
-The table is stored wide, with one row per product and week and the newest write of each metric
-side by side. A merge then moves a ninth of the rows that the long form has. Each week lies in
-buckets of products, so a late row rewrites its bucket and not its week.
+The table is stored wide: a row has the values of a product and week that stand from one time and
+source, side by side. Mostly that is all of them, so a merge moves a ninth of the rows that the long
+form has, and their time and source once. Each week lies in buckets of products, so a late row
+rewrites its bucket and not its week.
 """
 
 from pyspark.sql import DataFrame
 
 from shelfpulse.frames import aggregate, project, stack, union_sources
-from shelfpulse.functions.sql import record, text, texts
+from shelfpulse.functions.sql import commas, text, texts
 from shelfpulse.metrics import ARCHIVED, WEEK
-from shelfpulse.operators.history import KEY, RECENCY, standing_values
+from shelfpulse.operators.history import standing_values
+from shelfpulse.operators.series import window
 from shelfpulse.sinks.editions import PERIOD, Editions
 from shelfpulse.sinks.keyed import KeyedTable
 from shelfpulse.sinks.reports import WEEK_LABEL, label_weeks
+from shelfpulse.sizing import cluster
 from shelfpulse.streaming.batches import process_available
 from shelfpulse.workspace import stage
 
 # The metrics that weekly rows write, and any others that the opening history holds.
 STANDING, OTHERS = "standing_values", "other_values"
 _PRODUCT_WEEK = ("asin", *WEEK)
+_ORIGIN = ("processed_timestamp", "source_file")
+_WRITE = (*_PRODUCT_WEEK, *_ORIGIN)
+_VALUES = tuple(metric.column for metric in ARCHIVED)
 
 
 def upsert_history(weekly: DataFrame, opening_history: DataFrame, folder: str) -> DataFrame:
@@ -44,28 +50,30 @@ def upsert_history(weekly: DataFrame, opening_history: DataFrame, folder: str) -
 
 def read_standing_values(store: Editions) -> DataFrame:
     """One row per product, week and metric that has a value."""
-    metrics = ({"metric_name": text(metric.name), "write": metric.column} for metric in ARCHIVED)
-    writes = stack(store.read(STANDING), _PRODUCT_WEEK, metrics).where("write IS NOT NULL")
-    return union_sources(store.read(OTHERS).drop(PERIOD), writes.selectExpr(*KEY, "write.*"))
-
-
-def _write(condition: str, *recency: str) -> str:
-    return f"if({condition}, {record(**dict(zip(RECENCY, recency, strict=True)))}, NULL)"
+    metrics = ({"metric_name": text(m.name), "metric_value": m.column} for m in ARCHIVED)
+    values = stack(store.read(STANDING), _WRITE, metrics).where("metric_value IS NOT NULL")
+    return union_sources(store.read(OTHERS).drop(PERIOD), values)
 
 
 def _archived_writes(history: DataFrame) -> DataFrame:
-    writes = {m.column: _write(f"metric_name = {text(m.name)}", *RECENCY) for m in ARCHIVED}
-    return project(history, *_PRODUCT_WEEK, **writes)
+    values = {m.column: f"if(metric_name = {text(m.name)}, metric_value, NULL)" for m in ARCHIVED}
+    return _greatest_values(project(history, *_WRITE, **values))
 
 
 def _weekly_writes(weekly: DataFrame) -> DataFrame:
-    writes = {
-        column: _write(f"{column} IS NOT NULL", "loaded_at", "source_file", column)
-        for column in (metric.column for metric in ARCHIVED)
-    }
-    return project(weekly.where("asin IS NOT NULL"), *_PRODUCT_WEEK, **writes)
+    kept = (*_PRODUCT_WEEK, "source_file", *_VALUES)
+    return project(weekly.where("asin IS NOT NULL"), *kept, processed_timestamp="loaded_at")
+
+
+def _greatest_values(writes: DataFrame) -> DataFrame:
+    """Of writes with the same time and source, the greatest value is the newest."""
+    return aggregate(writes, _WRITE, **{column: f"max({column})" for column in _VALUES})
 
 
 def _newest_writes(writes: DataFrame) -> DataFrame:
-    newest = {metric.column: f"max({metric.column})" for metric in ARCHIVED}
-    return aggregate(writes, _PRODUCT_WEEK, **newest)
+    """Blank the values that a newer write replaces, and drop the writes that have none left."""
+    newest_first = window(_PRODUCT_WEEK, [f"{column} DESC" for column in _ORIGIN])
+    so_far = f"OVER ({newest_first} ROWS UNBOUNDED PRECEDING)"
+    standing = {column: f"if(count({column}) {so_far} = 1, {column}, NULL)" for column in _VALUES}
+    rows = project(_greatest_values(cluster(writes, _PRODUCT_WEEK)), *_WRITE, **standing)
+    return rows.where(f"coalesce({commas(_VALUES)}) IS NOT NULL")
