@@ -19,6 +19,7 @@ from shelfpulse.sources.listing import list_files
 from shelfpulse.sources.parts import LARGE_FILE, LARGE_FILE_TYPE
 from shelfpulse.sources.sheets import NAMED_DAILY
 from shelfpulse.sources.tables import SCHEMAS, schema_of
+from shelfpulse.workspace import stage
 
 # The columns of a journal that jobs read.
 JOURNAL_SCHEMA = f"{schema_of('workbook_files')}, {LARGE_FILE} {LARGE_FILE_TYPE}"
@@ -33,15 +34,28 @@ def list_folder(spark: SparkSession, root: str) -> DataFrame:
     return project(listing, "file_path", modified_at=_MODIFIED_AT, size_bytes="size")
 
 
-def read_folder(spark: SparkSession, root: str, part_bytes: int | None = None) -> DataFrame:
+def read_folder(
+    spark: SparkSession,
+    root: str,
+    part_bytes: int | None = None,
+    arrivals: DataFrame | None = None,
+) -> DataFrame:
     """``file_path, modified_at, file_bytes`` of all files below ``root``, or of one file.
 
     A file is fetched only if its bytes are used; they are null if it cannot be read. A CSV or JSON
     file of more than ``part_bytes``, by default ``MAX_PART_BYTES``, also has its place in
     ``large_file``, from where ``read_sheets`` takes it in parts of that size instead. Daily
     reports, which do not grow with the products, stay whole.
+
+    A copied folder has lost its times. ``arrivals`` then names the files to read, by ``file_path``,
+    with their true ``modified_at``. Prefer it to a join with the result: Spark takes that for as
+    small as the listing, and would broadcast the contents of all files through its driver.
     """
     uri, listing = _listing(spark, root)
+    if arrivals is None:
+        listing = derive(listing, modified_at=_MODIFIED_AT)
+    else:
+        listing = stage(listing.join(arrivals.select("file_path", "modified_at"), "file_path"))
     return _fetched(listing, uri, "true", part_bytes).select(*SCHEMAS["drop_files"], LARGE_FILE)
 
 
@@ -60,7 +74,7 @@ def record_deliveries(spark: SparkSession, root: str, journal: str) -> None:
         if listing.isEmpty():
             return
     deliveries = derive(
-        _fetched(listing, uri, wanted=f"{LARGE_FILE} IS NULL"),
+        _fetched(derive(listing, modified_at=_MODIFIED_AT), uri, wanted=f"{LARGE_FILE} IS NULL"),
         delivery_id=f"{number}L",
         was_read=f"file_bytes IS NOT NULL OR {LARGE_FILE} IS NOT NULL",
     )
@@ -75,7 +89,7 @@ def _listing(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
 
 
 def _fetched(listing: DataFrame, uri: str, wanted: str, part_bytes: int | None = None) -> DataFrame:
-    """Add ``modified_at``, ``large_file``, and ``file_bytes`` where ``wanted`` holds."""
+    """Add ``large_file``, and ``file_bytes`` where ``wanted`` holds."""
 
     @F.arrow_udf("binary")
     def content(paths: pa.Array) -> pa.Array:
@@ -96,7 +110,6 @@ def _fetched(listing: DataFrame, uri: str, wanted: str, part_bytes: int | None =
     located = project(
         describe_files(listing),
         *listing.columns,
-        modified_at=_MODIFIED_AT,
         **{LARGE_FILE: f"if({is_large}, {place}, NULL)"},
     )
     whole_bytes = f"coalesce(sum(size) FILTER (WHERE {LARGE_FILE} IS NULL), 0)"
