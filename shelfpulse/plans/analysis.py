@@ -35,7 +35,7 @@ def analyze_performance(
         | status.status_measures(rated, rules, among="asin IS NOT NULL")
         | moments(columns)
     )
-    checked = derive(quality.mark_failures(weekly, checks), **blanked)
+    checked = derive(quality.mark_failures(quality.mark_repeats(weekly, WEEK), checks), **blanked)
     figures = stage(group_statistics(checked, WEEK, columns, [50], measures))
     of_products = figures.where("total_rows > 0")
     flagged = add_anomaly_flags(status.add_statuses(weekly, rules), rules, figures=figures)
