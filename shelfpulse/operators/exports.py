@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.frames import derive, derive_once, project
+from shelfpulse.frames import derive, derive_once, has_column, project
 from shelfpulse.functions import dates, filenames, numbers
 from shelfpulse.functions import headers as grammar
 from shelfpulse.functions.arithmetic import percent
@@ -42,6 +42,8 @@ def lay_out(exports: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     Week numbers lie in the file's year, except that a file with weeks from 52 and up to 2 runs
     over New Year. The parts of a large export also learn which of its ``point_columns`` are written
     in percentage points, which any one of its rows may betray.
+
+    The ``product_ids`` are set apart, so that audits of stored exports need not read their cells.
     """
     decoded = derive_once(
         exports,
@@ -66,6 +68,7 @@ def lay_out(exports: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
         _crosses="array_min(_decoded.week_number) <= 2 AND array_max(_decoded.week_number) >= 52",
     )
     laid_out = derive_once(decoded, layout=layout).drop("_decoded", "_year")
+    laid_out = derive(laid_out, product_ids=_product_ids(exports))
     if not has_parts(exports):
         return laid_out
     betrayed = f"filter(layout, _column -> {_IS_BETRAYED}).column_no"
@@ -161,7 +164,7 @@ def select_week(laid_out: DataFrame, week_number: int | None = None) -> DataFram
 
 def export_products(exports: DataFrame, *kept: str) -> DataFrame:
     """The distinct products of each export. A sheet without any gives one row with a null id."""
-    ids = f"array_distinct({_product_ids()})"
+    ids = f"array_distinct({_product_ids(exports)})"
     products = project(exports, "file_path", *kept, asin=f"explode_outer({ids})")
     return products.distinct() if has_parts(exports) else products
 
@@ -182,12 +185,13 @@ def export_lines(laid_out: DataFrame) -> DataFrame:
     """The id of every product row, with its export's ``weeks`` and share of decoded headers."""
     decoded = count_where("layout", "_column", "_column.period_type != 'undecoded'")
     facts = derive_once(laid_out, weeks=_WEEKS, parse_success_rate=percent(decoded, "size(layout)"))
-    return project(
-        facts, "file_path", "weeks", "parse_success_rate", asin=f"explode({_product_ids()})"
-    )
+    ids = _product_ids(laid_out)
+    return project(facts, "file_path", "weeks", "parse_success_rate", asin=f"explode({ids})")
 
 
-def _product_ids() -> str:
+def _product_ids(exports: DataFrame) -> str:
+    if has_column(exports, "product_ids"):
+        return "product_ids"
     ids = f"transform(rows, _cells -> {cell_at('_cells', '_id_column')})"
     return let(f"array_remove({ids}, '')", _id_column=_ID_COLUMN)
 
