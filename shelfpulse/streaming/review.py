@@ -8,7 +8,7 @@ from shelfpulse.functions.sql import commas
 from shelfpulse.operators.exports import export_products, lay_out
 from shelfpulse.operators.temporal import TRAILING_WEEKS
 from shelfpulse.plans.review import SheetReader, archive_rows
-from shelfpulse.plans.sections import review_sections
+from shelfpulse.plans.sections import review_sections, stage_by_report
 from shelfpulse.plans.transform import (
     ReviewContext,
     add_vendors,
@@ -16,10 +16,11 @@ from shelfpulse.plans.transform import (
     transform_weeks,
     weeks_of_each_delivery,
 )
+from shelfpulse.session import compilable_code
 from shelfpulse.sinks.editions import PERIOD, Editions, periods_of
 from shelfpulse.sinks.history import append_history, not_yet_archived
 from shelfpulse.sinks.keyed import KeyedTable
-from shelfpulse.sinks.reports import label_weeks, shelve
+from shelfpulse.sinks.reports import DETAIL, label_weeks, shelve
 from shelfpulse.sources.sheets import IS_EXPORT, in_export_folder, read_sheets, rejections
 from shelfpulse.sources.tables import empty_table
 from shelfpulse.streaming.batches import interrupted_batch, process_available
@@ -74,10 +75,11 @@ class IncrementalReview:
             if publish_each_batch:
                 self._refresh_reports()
 
-        process_available(files, self.intake, apply)
-        if not self.intake.has(DELIVERED):
-            self._take_in(empty_table(files.sparkSession, "drop_files"), -1, is_replay=False)
-        self._refresh_reports()
+        with compilable_code(files.sparkSession):
+            process_available(files, self.intake, apply)
+            if not self.intake.has(DELIVERED):
+                self._take_in(empty_table(files.sparkSession, "drop_files"), -1, is_replay=False)
+            self._refresh_reports()
         return self.reports
 
     def _take_in(self, files: DataFrame, batch: int, is_replay: bool) -> None:
@@ -99,7 +101,7 @@ class IncrementalReview:
     def _refresh_reports(self) -> None:
         pending = range(self.reports.last_batch + 1, self.intake.last_batch + 1)
         if not self.reports.has(TRANSFORMED):
-            table = stage(self._transform(self.intake.rows_of()))
+            table = stage_by_report(self._transform(self.intake.rows_of()))
             self._publish(table, set(), _summarise_years(table), set())
         elif pending:
             self._restate(self.intake.touched_by(pending))
@@ -125,7 +127,7 @@ class IncrementalReview:
         weeks = _weeks_that_differ(summary, due(published))
         restated = label_weeks(fresh).where(F.col(PERIOD).isin(weeks))
         unchanged = others(add_year(self.reports.read(TRANSFORMED, weeks)))
-        table = stage(union_sources(restated, unchanged).drop(PERIOD, "year"))
+        table = stage_by_report(union_sources(restated, unchanged).drop(PERIOD, "year"))
         self._publish(table, weeks, union_sources(summary, others(published)), buckets)
 
     def _transform(self, delivered: DataFrame) -> DataFrame:
@@ -140,17 +142,24 @@ class IncrementalReview:
             by_week | {PRODUCT_YEARS: self._product_years.dealt(product_years)},
             dict.fromkeys(by_week, weeks) | {PRODUCT_YEARS: buckets},
             self.intake.last_batch,
+            lined_up=(DETAIL, TRANSFORMED),
         )
 
 
 def _summarise_years(table: DataFrame) -> DataFrame:
     """Per product and year, its number of ``rows`` and the digest of each of their ``weeks``."""
-    digest = f"unhex(md5(to_json(struct({commas(sorted(table.columns))}))))"
-    rows = add_year(label_weeks(derive(table, digest=digest)))
+    rows = add_year(label_weeks(derive(table, digest=_digest(sorted(table.columns)))))
     weeks = f"collect_list(struct({PERIOD}, digest))"
     return aggregate(rows, PRODUCT_YEAR, rows="count(*)", weeks=weeks)
 
 
+def _digest(columns: list[str]) -> str:
+    """128 bits that tell rows apart. The hash passes over nulls, so their places are hashed too."""
+    fields = commas((*columns, *(f"{column} IS NULL" for column in columns)))
+    halves = (f"lpad(hex(xxhash64({seed}, {fields})), 16, '0')" for seed in (0, 1))
+    return f"unhex(concat({commas(halves)}))"
+
+
 def _years_in_reach(published: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's years from ``since`` on, and before them enough to fill the longest window."""
     earlier_rows = "if(year < since, rows, 0)"
